@@ -11,6 +11,7 @@ from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.sessions import is_play
 from playtally.functions.sql import aggregate, with_columns
 from playtally.functions.times import MINUTE, whole_periods
+from playtally.operators.joins import key_set, without_matches
 from playtally.operators.repeats import once_per_identity
 from playtally.schema import HAS_PLAYER, PLAYER
 
@@ -50,12 +51,13 @@ def score_players(labelled: DataFrame, limits: Limits = Limits(), rules: Rules =
         for reason, evidence in REASONS.items()
     )
     score = f"greatest({', '.join(excess.values())})"
-    return with_columns(signals, {"score": score, "reasons": f"concat_ws(',', {reasons})", "is_abnormal": f"{score} > 1"})
+    verdict = {"score": score, "reasons": f"concat_ws(',', {reasons})", "is_abnormal": f"{score} > 1"}
+    return with_columns(signals, verdict)
 
 
 def without_abnormal(events: DataFrame, scores: DataFrame) -> DataFrame:
     """The events of everyone else, and those without a player."""
-    return events.join(scores.where("is_abnormal").select(PLAYER), PLAYER, "left_anti")
+    return without_matches(events, key_set(scores.where("is_abnormal"), [PLAYER]), [PLAYER])
 
 
 def _activity(events: DataFrame, rules: Rules) -> DataFrame:

@@ -16,7 +16,7 @@ from playtally.events.time_features import local_daypart
 from playtally.functions.ordering import first_value, stamped
 from playtally.functions.sql import aggregate, literal, named, with_columns
 from playtally.operators.components import least_connected
-from playtally.operators.joins import stacked
+from playtally.operators.joins import join_on, stacked
 from playtally.operators.repeats import once_per_identity
 from playtally.operators.timeline import ROW_NUMBER, Next, Overall, Previous, Timeline
 from playtally.runtime import checkpointed
@@ -121,7 +121,8 @@ def survival_curves(events: DataFrame, today: date, rules: Rules = DEFAULT_RULES
 def channel_results(events: DataFrame) -> DataFrame:
     """Players, payers, retention and revenue by the traffic source that first brought each player."""
     events = once_per_identity(events.where(HAS_PLAYER), only="event_value_in_usd IS NOT NULL")
-    channel = "struct(traffic_source__source AS source, traffic_source__medium AS medium, traffic_source__name AS campaign)"
+    parts = {"source": "traffic_source__source", "medium": "traffic_source__medium", "campaign": "traffic_source__name"}
+    channel = f"struct({', '.join(parts.values())})"
     day = {
         "channel": f"min({stamped(channel, 'traffic_source__source IS NOT NULL')})",
         "paid": "bool_or(event_name = 'in_app_purchase')",
@@ -148,7 +149,7 @@ def channel_results(events: DataFrame) -> DataFrame:
         "revenue_7d_usd": "sum(early_revenue)",
         "revenue_per_player": "avg(revenue)",
     }
-    keys = [f"channel.{part} AS {part}" for part in ("source", "medium", "campaign")]
+    keys = [f"channel.{column} AS {name}" for name, column in parts.items()]
     return aggregate(aggregate(days, [PLAYER], player), keys, totals)
 
 
@@ -208,10 +209,14 @@ def account_groups(events: DataFrame) -> DataFrame:
     seen = checkpointed(aggregate(events.where(HAS_PLAYER), sightings, {"first_date": "min(event_date)"}))
     links = seen.where("account IS NOT NULL")
     owners = aggregate(links, ["account"], {"owner": f"min({PLAYER})"})
-    roots = least_connected(links.join(owners, "account").select(PLAYER, "owner")).toDF(PLAYER, "root")
+    roots = least_connected(join_on(links, owners, ["account"]).select(PLAYER, "owner")).toDF(PLAYER, "root")
 
     facts = stacked([seen.drop("account"), owners.toDF("account", PLAYER)])
     players = aggregate(facts, [PLAYER], {"first_date": "min(first_date)", "accounts_owned": "count(account)"})
     players = checkpointed(with_columns(players.join(roots, PLAYER, "left"), {"group_id": f"coalesce(root, {PLAYER})"}))
-    group = {"group_players": "count(*)", "group_accounts": "sum(accounts_owned)", "group_first_date": "min(first_date)"}
-    return players.join(aggregate(players, ["group_id"], group), "group_id").select(PLAYER, "group_id", *group)
+    group = {
+        "group_players": "count(*)",
+        "group_accounts": "sum(accounts_owned)",
+        "group_first_date": "min(first_date)",
+    }
+    return join_on(players, aggregate(players, ["group_id"], group), ["group_id"]).select(PLAYER, "group_id", *group)

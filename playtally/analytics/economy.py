@@ -9,7 +9,6 @@ from playtally.operators.repeats import once_per_identity
 from playtally.operators.timeline import RunningSum, Timeline
 from playtally.schema import HAS_PLAYER, PLAYER
 
-GOLD_PARAMS = ("currency_name", "gold", "earned_amount", "spent_amount")
 GOLD_TOLERANCE = 0.5
 
 
@@ -20,7 +19,8 @@ def reconcile_gold(labelled: DataFrame) -> DataFrame:
     """
     is_report = "(raw_event_name = 'start_currencies' AND event_params__gold IS NOT NULL)"
     earns, spends = "raw_event_name = 'earn_virtual_currency'", "raw_event_name = 'spend_virtual_currency'"
-    entries = once_per_identity(labelled.where(f"{HAS_PLAYER} AND (raw_event_name = 'start_currencies' OR {earns} OR {spends})"))
+    bears_on_gold = f"raw_event_name = 'start_currencies' OR {earns} OR {spends}"
+    entries = once_per_identity(labelled.where(f"{HAS_PLAYER} AND ({bears_on_gold})"))
     entries = entries.where(f"{is_report} OR event_params__currency_name = 'Gold'")
     entries = Timeline.of(labelled, [PLAYER]).scan(entries, {"reports_so_far": RunningSum(flag(is_report))})
 
@@ -42,7 +42,7 @@ def reconcile_gold(labelled: DataFrame) -> DataFrame:
     )
 
 
-def weekly_flows(described: DataFrame) -> DataFrame:
+def weekly_flows(enriched: DataFrame) -> DataFrame:
     """Weekly sources and sinks of each currency, with shares and running totals."""
     earned = "event_name = 'Earned Virtual Currency'"
     keys = [
@@ -60,5 +60,5 @@ def weekly_flows(described: DataFrame) -> DataFrame:
         "week_share": "try_divide(total_amount, sum(total_amount) OVER (PARTITION BY week_start, currency, direction))",
         "amount_to_date": "sum(total_amount) OVER (PARTITION BY currency, direction, channel ORDER BY week_start)",
     }
-    flows = described.where(f"{earned} OR event_name = 'Spent Virtual Currency'")
+    flows = enriched.where(f"{earned} OR event_name = 'Spent Virtual Currency'")
     return with_columns(aggregate(flows, keys, figures), context)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.flatten import param_entries
 from playtally.events.progress import is_unknown_tier
-from playtally.functions.params import keys_from_last, last_entry, param_value
+from playtally.functions.params import last_entry, param_value
 from playtally.functions.sql import aggregate, literal, one_of, with_columns
 from playtally.functions.times import midnight_micros, utc_date
 from playtally.operators.columns import require_columns
@@ -48,8 +48,7 @@ def validate(export: DataFrame, folder: str, start_date: date, rules: Rules = DE
     require_columns(export, _REQUIRED_COLUMNS, "The export")
     checks = validation_rules(start_date, rules)
     params = {f"event_params__{key}": key for key in ("ga_session_id", "current_tier")}
-    reversed_keys = keys_from_last("event_params")
-    checked = with_columns(export, {name: last_entry("event_params", reversed_keys, key) for name, key in params.items()})
+    checked = with_columns(export, {name: last_entry("event_params", key) for name, key in params.items()})
     checked = with_columns(checked, {name: param_value(name, "bigint", rules.keep_zeros) for name in params})
     failed = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in checks.items())
     checked = with_columns(checked, {"failed_rules": f"array_compact(array({failed}))"}).drop(*params)
@@ -91,7 +90,8 @@ def label_usage(flat: DataFrame, label_table: DataFrame, params: Sequence[str] =
     """Which raw values have a label, which lack one, and which labels no event uses."""
     fields = {"event_name": "event_name", **{key: f"event_params__{key}" for key in params}}
     pairs = ", ".join(f"{literal(field)}, {column}" for field, column in fields.items())
-    values = flat.selectExpr(PLAYER, f"stack({len(fields)}, {pairs}) AS (field_name, raw_value)").where("raw_value IS NOT NULL")
+    values = flat.selectExpr(PLAYER, f"stack({len(fields)}, {pairs}) AS (field_name, raw_value)")
+    values = values.where("raw_value IS NOT NULL")
     keys = ["field_name", "raw_value"]
     used = aggregate(values, keys, {"events": "count(*)", "players": f"count(DISTINCT {PLAYER})"})
     listed = aggregate(label_table.where(one_of("field_name", fields)), keys, {"label": "min(label)"})
@@ -108,7 +108,11 @@ def lateness(export: DataFrame) -> DataFrame:
     """How many days each day's events took to arrive, and how often they were sent again."""
     days = {"own_day": _compact_date("event_date"), "arrival_day": _compact_date("right(table_id, 8)")}
     dated = with_columns(export, days).dropna(subset=list(days))
-    event = {"export_date": "min(own_day)", "days_late": "datediff(min(arrival_day), min(own_day))", "copies": "count(*)"}
+    event = {
+        "export_date": "min(own_day)",
+        "days_late": "datediff(min(arrival_day), min(own_day))",
+        "copies": "count(*)",
+    }
     figures = {"event_count": "count(*)", "extra_copies": "sum(copies - 1)"}
     profile = aggregate(aggregate(dated, IDENTITY, event), ["export_date", "days_late"], figures)
     arrived = "sum(event_count) OVER (PARTITION BY export_date ORDER BY days_late)"

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.analytics import abnormal, audience, economy, gameplay, journeys, quality, sketches, stability
 from playtally.dataset import START_DATE, TODAY, Dataset
+from playtally.events.enrich import QUESTION_PARAMS
 from playtally.events.sessions import SESSION_CONTEXT_PARAMS
-from playtally.runtime import checkpointed, scratch_folder
+from playtally.events.spending import SPEND_PARAMS, add_spend_categories
+from playtally.runtime import scratch_folder
 from playtally.sources import files
-from playtally.summaries.kpis import kpi_row
+from playtally.summaries.kpis import KPI_PARAMS, kpi_row
+from playtally.summaries.measures import GOLD_PARAMS
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,13 +56,13 @@ def identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 def question_dropoff(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """For each question, how many players reach it, solve it, and quit the game at it."""
     data = Dataset(spark, folder)
-    return gameplay.dropoff(data.declared(), data.labels, today)
+    return gameplay.dropoff(data.flat(*QUESTION_PARAMS), data.labels, today)
 
 
 def question_solve_times(spark: SparkSession, folder: str) -> DataFrame:
     """For each question, how often an attempt is solved and how long that takes."""
     data = Dataset(spark, folder)
-    return gameplay.solve_times(data.declared(), data.labels)
+    return gameplay.solve_times(data.flat(*QUESTION_PARAMS), data.labels)
 
 
 def mini_game_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,12 +93,14 @@ def uninstall_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each reported gold balance against the previous one plus earnings and spending."""
-    return economy.reconcile_gold(Dataset(spark, folder).labelled(*economy.GOLD_PARAMS))
+    return economy.reconcile_gold(Dataset(spark, folder).labelled(*GOLD_PARAMS))
 
 
 def economy_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly sources and sinks of each in-game currency, with shares and running totals."""
-    return economy.weekly_flows(Dataset(spark, folder).described())
+    data = Dataset(spark, folder)
+    events = add_spend_categories(data.flat(*GOLD_PARAMS, *SPEND_PARAMS, "where_its_earned"))
+    return economy.weekly_flows(data.labels.apply(events))
 
 
 def ad_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,10 +171,10 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def abnormal_players(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's score for bot-like pace, impossible gold gains and test-farm behaviour."""
-    return abnormal.score_players(Dataset(spark, folder).labelled(*economy.GOLD_PARAMS))
+    return abnormal.score_players(Dataset(spark, folder).labelled(*GOLD_PARAMS))
 
 
 def kpi_summary_normal_players(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures without bots, cheats and test farms."""
-    events = Dataset(spark, folder).labelled("ga_session_id", "tutorial_video")
-    return kpi_row(abnormal.without_abnormal(events, checkpointed(abnormal_players(spark, folder).where("is_abnormal"))))
+    events = Dataset(spark, folder).labelled(*KPI_PARAMS)
+    return kpi_row(abnormal.without_abnormal(events, abnormal_players(spark, folder)))

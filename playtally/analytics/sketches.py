@@ -40,18 +40,20 @@ def active_player_estimates(sketches: DataFrame, spans: Sequence[int] = SPANS) -
     return sketches.selectExpr("country", "event_date", "event_count", *map(estimate, spans))
 
 
-def duration_quantiles(events: DataFrame, rules: Rules = DEFAULT_RULES, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def duration_quantiles(
+    events: DataFrame, rules: Rules = DEFAULT_RULES, percentiles: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Approximate percentiles of session length and of the pause between events, per platform."""
     lengths = per_session(events, {"platform": first_value("platform"), "seconds": f"{played_millis(rules)} / 1000D"})
     pauses = add_session_context(events, rules).where(IN_SESSION)
     values = stacked(
         [
-            lengths.where("seconds IS NOT NULL").selectExpr("'session_duration_seconds' AS measure", "platform", "seconds"),
+            lengths.selectExpr("'session_duration_seconds' AS measure", "platform", "seconds"),
             pauses.selectExpr("'event_duration_seconds' AS measure", "platform", "event_duration_seconds AS seconds"),
         ]
-    )
-    fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    summary = {"value_count": "count(*)", "found": f"percentile_approx(seconds, array({fractions}), {QUANTILE_ACCURACY})"}
+    ).where("seconds IS NOT NULL")
+    fractions = f"array({', '.join(f'{percentile / 100}D' for percentile in percentiles)})"
+    summary = {"value_count": "count(*)", "found": f"percentile_approx(seconds, {fractions}, {QUANTILE_ACCURACY})"}
     rows = ", ".join(f"{percentile}, value_count, found[{place}]" for place, percentile in enumerate(percentiles))
     return aggregate(values, ["measure", "platform"], summary).selectExpr(
         "measure", "platform", f"stack({len(percentiles)}, {rows}) AS (percentile, value_count, seconds)"

@@ -28,7 +28,8 @@ def ad_requests(events: DataFrame) -> DataFrame:
     is_step = one_of("event_name", [*AD_STAGES.values(), "ad_closed"])
     steps = events.where(f"{is_step} AND {HAS_PLAYER} AND event_params__ad_id IS NOT NULL")
     placement = {
-        key: f"coalesce({first_value(f'event_params__{key}')}, {literal(UNKNOWN)})" for key in ("ad_network", "ad_unit_id")
+        key: f"coalesce({first_value(f'event_params__{key}')}, {literal(UNKNOWN)})"
+        for key in ("ad_network", "ad_unit_id")
     }
     reached = {stage: f"bool_or(event_name = '{name}')" for stage, name in AD_STAGES.items()}
     figures = {
@@ -54,7 +55,8 @@ def failure_streaks(events: DataFrame, min_failures: int = 3) -> DataFrame:
         "last_error_code": last_value("event_params__ad_error_code", "TRUE"),
         "recovered": "count_if(load_follows) > 0",
     }
-    runs = aggregate(attempts.where(f"NOT {is_load}"), [*SESSION, "loads_so_far"], {"first": f"min({stamped('TRUE')})", **figures})
+    failures = attempts.where(f"NOT {is_load}")
+    runs = aggregate(failures, [*SESSION, "loads_so_far"], {"first": f"min({stamped('TRUE')})", **figures})
     streaks = runs.where(f"failure_count >= {min_failures}").select(*SESSION, "first.*", *figures)
     return sessions.scan(streaks, {"streak_no": ROW_NUMBER}).selectExpr(
         PLAYER, f"{SESSION_ID} AS session_id", "CAST(streak_no AS INT) AS streak_no", *figures
@@ -92,7 +94,10 @@ def spikes(events: DataFrame, baseline_days: int = 7, factor: int = 2, min_error
     counts = {"event_count": "count(*)", **{name: count_equal("event_name", name) for name in ERROR_NAMES}}
     days = aggregate(once_per_identity(events), ["platform", "event_date"], counts)
     errors = days.unpivot(["platform", "event_date", "event_count"], list(ERROR_NAMES), "error_name", "error_count")
-    before = f"OVER (PARTITION BY platform, error_name ORDER BY unix_date(event_date) RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
+    before = (
+        "OVER (PARTITION BY platform, error_name ORDER BY unix_date(event_date)"
+        f" RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
+    )
     # The products can exceed 64 bits.
     is_jump = (
         "CAST(error_count AS DECIMAL(18)) * baseline_events"

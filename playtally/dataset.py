@@ -9,12 +9,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import DEFAULT_RULES, Rules, Vocabulary
-from playtally.events.enrich import describe, enrich
+from playtally.events.enrich import enrich
 from playtally.events.flatten import ParamKeys, flatten
 from playtally.events.labels import Labels
 from playtally.events.prelabelled import standardize
 from playtally.functions.sql import one_of
-from playtally.runtime import collect_at_most
+from playtally.runtime import collect_at_most, tune
 from playtally.sources.files import with_file_row
 
 # The reporting period that named queries use unless they are given another.
@@ -39,6 +39,9 @@ class Dataset:
     folder: str
     rules: Rules = DEFAULT_RULES
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -59,21 +62,13 @@ class Dataset:
         """Flat events with raw values, and columns for just these parameters."""
         return flatten(self.export, ParamKeys.of(*event_params), self.rules)
 
-    def declared(self) -> DataFrame:
-        """Flat events with raw values, and columns for all declared parameters."""
-        return flatten(self.export, rules=self.rules)
-
     def labelled(self, *event_params: str) -> DataFrame:
         """Flat events with display names, and columns for just these parameters."""
         return self.labels.apply(self.flat(*event_params))
 
-    def described(self) -> DataFrame:
-        """Events with every feature that needs no other event."""
-        return describe(self.declared(), self.labels, self.rules)
-
     def enriched(self) -> DataFrame:
         """Events with every feature."""
-        return enrich(self.declared(), self.labels, self.rules)
+        return enrich(flatten(self.export, rules=self.rules), self.labels, self.rules)
 
     def prelabelled(self) -> DataFrame:
         """The renamed edition's events, which arrive flat."""

@@ -1,4 +1,8 @@
-"""The enrichment steps in their order. Steps that match raw values come before labelling."""
+"""The enrichment steps in their order. Steps that match raw values come before labelling.
+
+``enrich`` runs them all. ``locate`` and ``at_questions`` are cheaper routes for jobs that only
+need to know which question an event belongs to.
+"""
 
 from __future__ import annotations
 
@@ -20,26 +24,30 @@ from playtally.operators.repeats import once_per_identity
 from playtally.operators.timeline import Timeline
 from playtally.schema import SESSION
 
+# The parameters that ``locate`` and ``at_questions`` read.
+QUESTION_PARAMS = ("ga_session_id", "character_name", "current_tier", "current_qi", "answered_wrong")
 
-def default_wrong_answers(events: DataFrame) -> DataFrame:
-    """A question answered at the first try reports zero mistakes, which the export turns into null."""
-    wrong = "event_params__answered_wrong"
-    return with_columns(events, {wrong: f"coalesce({wrong}, IF(event_name = 'Question Completed', 0L, NULL))"})
+
+def enrich(flat: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add session, time, mini-game, purchase and question features, and labels. Sessions must be complete."""
+    events = with_columns(add_session_context(flat, rules), time_features(rules) | mini_game_features(rules))
+    return _number_and_label(add_spend_categories(events, rules), labels, rules)
 
 
-def describe(flat: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Everything that an event tells by itself: times, mini-game and purchase details, and labels.
+def enrich_export(
+    export: DataFrame, labels: Labels, start_date: date | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The full enriched table, with a column for every parameter key in the export.
 
-    This needs no shuffle, and is enough for summaries that don't use carried progress.
+    Events before the start date are removed first, so a session that it cuts may lose its duration.
     """
-    events = with_columns(flat, time_features(rules) | mini_game_features(rules))
-    return default_wrong_answers(labels.apply(add_spend_categories(events, rules)))
+    export = since(export, start_date)
+    return enrich(flatten(export, discover_keys(export), rules), labels, rules)
 
 
-def enrich(flat: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Described events that also know their session and question. Sessions must be complete in the input."""
-    events = add_question_index(add_session_context(flat, rules), rules)
-    return add_question_address(describe(events, labels, rules))
+def locate(flat: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Labelled events, each with the question it belongs to."""
+    return _number_and_label(carry_progress(flat, Timeline.of(flat, SESSION)), labels, rules)
 
 
 def at_questions(
@@ -50,24 +58,22 @@ def at_questions(
     once: bool = False,
     sessions: Timeline | None = None,
 ) -> DataFrame:
-    """Only the events with these labels, described and placed at their question; with ``once``, without repeats.
+    """Like ``locate``, for only the events with these labels; with ``once``, without repeats.
 
     Other events matter only if they report progress, so most rows are dropped before any shuffle.
     """
     is_wanted = one_of("event_name", names)
     reports_progress = " OR ".join(f"{name} IS NOT NULL" for name in PROGRESS_COLUMNS)
     events = labels.apply(flat, ["event_name"]).where(f"{is_wanted} OR {reports_progress}")
-    events = with_columns(once_per_identity(events) if once else events, {"event_name": "raw_event_name"})
-    events = add_question_index(carry_progress(events, sessions or Timeline.of(flat, SESSION)), rules)
-    return add_question_address(describe(events, labels, rules)).where(is_wanted)
+    events = carry_progress(once_per_identity(events) if once else events, sessions or Timeline.of(flat, SESSION))
+    return _number_and_label(with_columns(events, {"event_name": "raw_event_name"}), labels, rules).where(is_wanted)
 
 
-def enrich_export(
-    export: DataFrame, labels: Labels, start_date: date | None = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The full enriched table, with a column for every parameter key in the export.
+def default_wrong_answers(events: DataFrame) -> DataFrame:
+    """A question answered at the first try reports zero mistakes, which the export turns into null."""
+    wrong = "event_params__answered_wrong"
+    return with_columns(events, {wrong: f"coalesce({wrong}, IF(event_name = 'Question Completed', 0L, NULL))"})
 
-    Events before the start date are removed first, so a session that it cuts may lose its duration.
-    """
-    export = since(export, start_date)
-    return enrich(flatten(export, discover_keys(export), rules), labels, rules)
+
+def _number_and_label(events: DataFrame, labels: Labels, rules: Rules) -> DataFrame:
+    return add_question_address(default_wrong_answers(labels.apply(add_question_index(events, rules))))

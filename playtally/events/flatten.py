@@ -48,30 +48,32 @@ def flatten(
     """One column per scalar, per record field (``geo__city``) and per parameter (``event_params__gold``).
 
     Records keep any fields beyond the declared ones, and whatever the input lacks is null.
-    ``event_date`` becomes the UTC date of the event's time. ``raw_event_name`` and ``file_row``
+    ``event_date`` becomes the UTC date of ``event_datetime``. ``raw_event_name`` and ``file_row``
     are added so that events can still be ordered once they are labelled. Columns that are no
     part of the export are dropped unless ``keep`` names them.
     """
     require_columns(export, ["event_timestamp", "event_name"], "The export")
     export = with_absent_as_null(export, _EXPORT_TYPES)
-    wanted = [(source, key) for source, listed in keys.by_list.items() for key in listed]
-    entries = export.selectExpr("*", *[f"{keys_from_last(source)} AS _keys_{source}" for source in keys.by_list])
-    entries = entries.selectExpr(
-        "*",
-        *[f"{last_entry(source, f'_keys_{source}', key)} AS _entry_{n}" for n, (source, key) in enumerate(wanted)],
+    plain = _plain_columns(export.schema)
+    plain += [(name, identifier(name)) for name in (*keep, *(PARAM_PREFIXES if keys.keep_lists else ()))]
+    params = [(source, key) for source, listed in keys.by_list.items() for key in listed]
+
+    # Record fields are taken in the projection next to the scan, or Spark would read their records whole.
+    picked = export.selectExpr(
+        *(f"{value} AS _plain_{n}" for n, (_, value) in enumerate(plain)),
+        *(f"{last_entry(source, key)} AS _entry_{n}" for n, (source, key) in enumerate(params)),
     )
-
-    columns = _plain_columns(export.schema)
-    for n, (source, key) in enumerate(wanted):
-        value = param_value(f"_entry_{n}", NUMERIC_PARAMS.get(key, "string"), rules.keep_zeros)
-        columns.append((flat_name(PARAM_PREFIXES[source], key), value))
-    columns += [(name, identifier(name)) for name in (*keep, *(PARAM_PREFIXES if keys.keep_lists else ()))]
-    names, values = zip(*columns)
-    return entries.selectExpr(*[f"{value} AS _{n}" for n, value in enumerate(values)]).toDF(*distinct_names(names))
+    types = [NUMERIC_PARAMS.get(key, "string") for _, key in params]
+    typed = picked.selectExpr(
+        *(f"_plain_{n}" for n in range(len(plain))),
+        *(f"{param_value(f'_entry_{n}', each, rules.keep_zeros)} AS _value_{n}" for n, each in enumerate(types)),
+    )
+    names = [name for name, _ in plain] + [flat_name(PARAM_PREFIXES[source], key) for source, key in params]
+    return typed.toDF(*distinct_names(names))
 
 
 def _plain_columns(schema: StructType) -> list[tuple[str, str]]:
-    columns = {"event_date": utc_date("event_timestamp")}
+    columns = {"event_datetime": "timestamp_micros(event_timestamp)", "event_date": utc_date("event_timestamp")}
     for declared in EVENT_SCHEMA:
         if isinstance(declared.dataType, StructType):
             columns |= record_columns(declared.name, schema[declared.name].dataType)

@@ -72,8 +72,9 @@ def mini_game_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase with its category (doll, permanent, consumable, board item or key) and its item."""
-    events = Dataset(spark, folder).flat("spent_to", "where_its_spent")
-    purchases = spending.add_spend_categories(events.where(f"coalesce({spending.TARGET}, {spending.PLACE}) IS NOT NULL"))
+    events = Dataset(spark, folder).flat(*spending.SPEND_PARAMS)
+    is_purchase = f"coalesce({spending.PLACE}, {spending.TARGET}) IS NOT NULL"
+    purchases = spending.add_spend_categories(events.where(is_purchase))
     return purchases.selectExpr(*IDENTITY, spending.PLACE, spending.TARGET, *spending.ITEM_COLUMNS.values())
 
 

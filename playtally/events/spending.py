@@ -10,6 +10,7 @@ from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.sql import literal, one_of, with_columns
 from playtally.functions.text import leftmost_word, stripped
 
+SPEND_PARAMS = ("spent_to", "where_its_spent")
 TARGET = "event_params__spent_to"
 PLACE = "event_params__where_its_spent"
 

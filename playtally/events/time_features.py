@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions import times
-from playtally.functions.sql import Expressions, with_columns
+from playtally.functions.sql import Expressions
 
 # The export's moments in epoch microseconds, by the stem of the columns made from them.
 _MOMENTS = {
@@ -15,7 +13,8 @@ _MOMENTS = {
     "event_first_touch": "user_first_touch_timestamp",
     "user__first_open": "try_multiply(user__first_open_time, 1000L)",
 }
-_LOCAL_MICROS = f"try_add(event_timestamp, try_multiply(coalesce(device__time_zone_offset_seconds, 0L), {times.SECOND}L))"
+_DEVICE_OFFSET = f"try_multiply(coalesce(device__time_zone_offset_seconds, 0L), {times.SECOND}L)"
+_LOCAL_MICROS = f"try_add(event_timestamp, {_DEVICE_OFFSET})"
 
 
 def timestamps() -> Expressions:
@@ -35,11 +34,15 @@ def time_since_previous() -> Expressions:
     return {"time_delta": times.in_seconds("try_subtract(event_timestamp, event_previous_timestamp)")}
 
 
+def server_delay(rules: Rules = DEFAULT_RULES) -> Expressions:
+    return {"event_server_delay_seconds": f"event_server_timestamp_offset / {rules.server_offset_per_second}D"}
+
+
 def converted_units(rules: Rules = DEFAULT_RULES) -> Expressions:
     return {
         "device__time_zone_offset_hours": "device__time_zone_offset_seconds / 3600D",
         "event_params__engagement_time_seconds": "event_params__engagement_time_msec / 1000D",
-        "event_server_delay_seconds": f"event_server_timestamp_offset / {rules.server_offset_per_second}D",
+        **server_delay(rules),
         "event_params__time_spent_seconds": "event_params__time_spent",
     }
 
@@ -62,8 +65,5 @@ def time_features(rules: Rules = DEFAULT_RULES) -> Expressions:
     """All of the above, with each moment's timestamp, date and time side by side."""
     parts = timestamps() | date_and_time_parts()
     moments = {f"{stem}_{part}": parts[f"{stem}_{part}"] for stem in _MOMENTS for part in ("datetime", "date", "time")}
-    return moments | time_since_previous() | converted_units(rules) | day_of_week() | local_clock() | local_daypart(rules)
-
-
-def add_time_features(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return with_columns(events, time_features(rules))
+    durations = time_since_previous() | converted_units(rules)
+    return moments | durations | day_of_week() | local_clock() | local_daypart(rules)

@@ -14,13 +14,14 @@ def keys_from_last(entries: str) -> str:
     return f"reverse({entries}.key)"
 
 
-def last_entry(entries: str, reversed_keys: str, key: str) -> str:
+def last_entry(entries: str, key: str) -> str:
     """The value record of the list's last entry with this key, or null.
 
     A search by position stays in generated code, which ``filter`` with a lambda would not,
     and tolerates the null and repeated keys that ``map_from_entries`` rejects.
     """
-    return f"get({entries}, array_size({entries}) - CAST(array_position({reversed_keys}, {literal(key)}) AS INT)).value"
+    from_last = f"CAST(array_position({keys_from_last(entries)}, {literal(key)}) AS INT)"
+    return f"get({entries}, array_size({entries}) - {from_last}).value"
 
 
 def param_value(record: str, sql_type: str = "string", keep_zeros: bool = False) -> str:

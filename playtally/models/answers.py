@@ -12,6 +12,7 @@ from playtally.events.enrich import at_questions
 from playtally.events.labels import Labels
 from playtally.functions.sql import aggregate, flag, literal, with_columns
 from playtally.models.logistic import fit_probability
+from playtally.operators.joins import join_on
 from playtally.operators.timeline import RunningSum, Timeline
 from playtally.runtime import checkpointed
 from playtally.schema import HAS_PLAYER, PLAYER
@@ -68,4 +69,5 @@ def _with_earlier_totals(rows: DataFrame, key: str, clock: str, amounts: Mapping
     """Add each amount's sum over the key's rows that are strictly earlier by the clock."""
     moments = aggregate(rows, [key, clock], {f"_{name}": f"sum({amount})" for name, amount in amounts.items()})
     totals = Timeline.of(rows, [key], [clock]).scan(moments, {name: RunningSum(f"_{name}") for name in amounts})
-    return rows.join(totals.selectExpr(key, clock, *(f"{name} - _{name} AS {name}" for name in amounts)), [key, clock])
+    earlier = totals.selectExpr(key, clock, *(f"{name} - _{name} AS {name}" for name in amounts))
+    return join_on(rows, earlier, [key, clock])

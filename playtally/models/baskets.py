@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.sql import aggregate, with_columns
 from playtally.models.clustering import with_clusters
+from playtally.operators.joins import join_on, with_matches
 from playtally.operators.repeats import first_rows
 from playtally.operators.timeline import ROW_NUMBER, Timeline
 from playtally.runtime import checkpointed
@@ -38,12 +39,13 @@ def frequent_sets(purchases: DataFrame, one_in: int = 50, min_players: int = 3)
     items = aggregate(purchases, ["item"], {"owners": "count(*)"}).where(f"owners >= {needed}")
 
     # Baskets are cut down to frequent items before they are gathered, which bounds their size.
-    baskets = checkpointed(aggregate(purchases.join(items, "item", "left_semi"), [PLAYER], {"items": "collect_list(item)"}))
+    frequent = with_matches(purchases, items, ["item"])
+    baskets = checkpointed(aggregate(frequent, [PLAYER], {"items": "collect_list(item)"}))
     support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
     sets = FPGrowth(minSupport=support).fit(baskets).freqItemsets
     members = sets.selectExpr("sort_array(items) AS item_set", "freq AS player_count", "explode(items) AS item")
     return (
-        members.join(items, "item")
+        join_on(members, items, ["item"])
         .groupBy("item_set", "player_count")
         .agg(F.product(F.col("owners") / buyers).alias("by_chance"))
         .selectExpr(
@@ -65,10 +67,10 @@ def recommend(purchases: DataFrame, count: int = 3, tastes: int = 8, attempts: i
     """
     purchases = checkpointed(purchases)
     latest = f"IF(count(*) >= {MIN_ITEMS_TO_HOLD_OUT}, max(struct(first_bought, item)).item, NULL)"
-    training = purchases.join(aggregate(purchases, [PLAYER], {"held_out": latest}), PLAYER)
+    training = join_on(purchases, aggregate(purchases, [PLAYER], {"held_out": latest}), [PLAYER])
     training = checkpointed(training.where("NOT item <=> held_out"))
     players = checkpointed(_taste_groups(training, tastes, attempts))
-    rankings = _rankings(training.select(PLAYER, "item").join(players, PLAYER), players, tastes)
+    rankings = _rankings(join_on(training.select(PLAYER, "item"), players, [PLAYER]), players, tastes)
 
     candidates = (
         players.selectExpr("*", f"explode(sequence(1L, owned + {count})) AS rank")
@@ -85,19 +87,22 @@ def _taste_groups(training: DataFrame, tastes: int, attempts: int) -> DataFrame:
         "held_out": "max(held_out)",
         "owned": "count(*)",
         "slots": f"collect_set(pmod(xxhash64(item), {_TASTE_SLOTS}))",
-        "weight": "1",
     }
     hashing = HashingTF(inputCol="slots", outputCol="basket", numFeatures=_TASTE_SLOTS, binary=True)
-    baskets = Normalizer(inputCol="basket", outputCol="features").transform(hashing.transform(aggregate(training, [PLAYER], basket)))
-    return with_clusters(baskets.drop("slots", "basket"), [PLAYER], tastes, attempts).drop("features", "weight")
+    baskets = hashing.transform(aggregate(training, [PLAYER], basket))
+    baskets = Normalizer(inputCol="basket", outputCol="features").transform(baskets).drop("slots", "basket")
+    return with_clusters(checkpointed(baskets), tastes, attempts)
 
 
 def _rankings(owned: DataFrame, players: DataFrame, tastes: int) -> DataFrame:
     """Every item's score and rank in each taste group: the share of the group that owns it, smoothed."""
     sizes = dict(players.groupBy("cluster").count().collect())
     by_everyone = f"{_PRIOR_BUYERS} * count(*) / {max(sum(sizes.values()), 1)}"
-    shares = (f"(count_if(cluster = {each}) + {by_everyone}) / {sizes.get(each, 0) + _PRIOR_BUYERS}" for each in range(tastes))
-    scores = aggregate(owned, ["item"], {"shares": f"array({', '.join(shares)})"})
-    scores = scores.selectExpr("item", "posexplode(shares) AS (cluster, score)")
+    shares = ", ".join(
+        f"{taste}, (count_if(cluster = {taste}) + {by_everyone}) / {sizes.get(taste, 0) + _PRIOR_BUYERS}"
+        for taste in range(1, tastes + 1)
+    )
+    scores = aggregate(owned, ["item"], {"shares": f"map({shares})"})
+    scores = scores.selectExpr("item", "explode(shares) AS (cluster, score)")
     scores = checkpointed(with_columns(scores, {"descending": "-score"}))
-    return Timeline.of(scores, ["cluster"], ["descending", "item"]).scan(scores, {"rank": ROW_NUMBER}).drop("descending")
+    return Timeline.of(scores, ["cluster"], ["descending", "item"]).scan(scores, {"rank": ROW_NUMBER})

@@ -38,7 +38,8 @@ def predict_churn(events: DataFrame, today: date, test_from: date) -> DataFrame:
     }
     observed_before = today - timedelta(days=ABSENCE_DAYS)
     players = checkpointed(with_columns(days, outcome).where(f"day_no = 1 AND first_date < {literal(observed_before)}"))
-    probability = fit_probability(players.where("data_split = 'train'"), "churned", [f"log1p({name})" for name in _FIRST_DAY])
+    features = [f"log1p({name})" for name in _FIRST_DAY]
+    probability = fit_probability(players.where("data_split = 'train'"), "churned", features)
     return players.selectExpr(
         PLAYER, "first_date", "first_day_events", "data_split", "churned", f"{probability} AS churn_probability"
     )

@@ -2,32 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from playtally.functions.sql import aggregate, with_columns
+from playtally.operators.joins import join_on
 from playtally.runtime import checkpointed, run_together
 
 _POINTS_PER_TASK = 200_000
+# Among fewer points than this, seeding takes a step per cluster, so that it finds enough different ones.
+_FEW_POINTS = 100
 
 
-def with_clusters(points: DataFrame, keys: Sequence[str], clusters: int, attempts: int) -> DataFrame:
-    """Add a ``cluster`` number to rows with a ``features`` vector, a ``weight`` and unique keys.
+def with_clusters(rows: DataFrame, clusters: int, attempts: int) -> DataFrame:
+    """Replace the rows' ``features`` vector by a ``cluster`` number, counted from 1 and from the largest.
 
-    The seeding depends on how rows are laid out, so they are laid out by their keys. Of several
-    seeds, the one that uses the most clusters and then fits closest wins.
+    Equal vectors become one weighted point. The rows are read twice, so they should be checkpointed.
     """
+    points = checkpointed(aggregate(rows, ["features"], {"weight": "count(*)"}))
     count = points.count()
-    if count == 0:
-        return points.withColumn("cluster", F.lit(0))
-    laid_out = checkpointed(points.repartition(count // _POINTS_PER_TASK + 1, *keys).sortWithinPartitions(*keys))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=3, maxIter=40, tol=0.01, weightCol="weight", predictionCol="cluster").fit(laid_out)
-
-    def misfit(model: KMeansModel) -> tuple[int, float]:
-        return -sum(size > 0 for size in model.summary.clusterSizes), float(f"{model.summary.trainingCost:.9g}")
-
-    return min(run_together(points.sparkSession, fit, range(attempts)), key=misfit).transform(laid_out)
+    if count <= clusters:
+        assigned = with_columns(points, {"prediction": "row_number() OVER (ORDER BY features)"})
+    else:
+        assigned = _best_model(points, count, clusters, attempts).transform(points)
+    numbers = aggregate(assigned, ["prediction"], {"size": "sum(weight)"}).selectExpr(
+        "prediction", "row_number() OVER (ORDER BY size DESC, prediction) AS cluster"
+    )
+    by_point = assigned.join(numbers, "prediction").select("features", "cluster")
+    return join_on(rows, by_point, ["features"]).drop("features")
+
+
+def _best_model(points: DataFrame, count: int, clusters: int, attempts: int) -> KMeansModel:
+    """Of several seeds, the one that uses the most clusters and then fits closest."""
+    # Seeding depends on how points are laid out, so the layout must depend on nothing but the points.
+    laid_out = points.repartition(count // _POINTS_PER_TASK + 1, "features").sortWithinPartitions("features")
+    laid_out = checkpointed(laid_out)
+    seeding_steps = clusters if count < _FEW_POINTS else 3
+
+    def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
+        means = KMeans(k=clusters, seed=seed, initSteps=seeding_steps, maxIter=40, tol=0.01, weightCol="weight")
+        model = means.fit(laid_out)
+        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        # The cost's last digits depend on the order in which tasks finish.
+        return unused, float(f"{model.summary.trainingCost:.9g}"), seed, model
+
+    *_, best = min(run_together(points.sparkSession, attempt, range(attempts)))
+    return best

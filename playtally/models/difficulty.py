@@ -26,7 +26,8 @@ _REMEMBERED_PASSES = 8
 
 def rate_questions(answers: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Each question's answer counts, its difficulty, and the chance that an average player misses it."""
-    cells = checkpointed(aggregate(answers, [PLAYER, "question_address"], {"tries": "count(*)", "misses": "count_if(missed)"}))
+    outcomes = {"tries": "count(*)", "misses": "count_if(missed)"}
+    cells = checkpointed(aggregate(answers, [PLAYER, "question_address"], outcomes))
     counts = {"answer_count": "sum(tries)", "miss_count": "sum(misses)", "player_count": "count(*)"}
     numbers = checkpointed(axis(cells, ["question_address"], "number"))
     size = numbers.count()

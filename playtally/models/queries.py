@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.analytics.journeys import transitions
 from playtally.dataset import TODAY, Dataset
+from playtally.events.enrich import QUESTION_PARAMS
+from playtally.events.spending import SPEND_PARAMS
 from playtally.models import answers, baskets, churn, difficulty, outlook, segments
 
 # Players who began, and answers given, from these dates on are kept out of training.
@@ -53,8 +55,8 @@ def player_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _answers(data: Dataset) -> DataFrame:
-    return answers.answers(data.declared(), data.labels)
+    return answers.answers(data.flat(*QUESTION_PARAMS), data.labels)
 
 
 def _purchases(data: Dataset) -> DataFrame:
-    return baskets.shop_purchases(data.flat("spent_to", "where_its_spent"))
+    return baskets.shop_purchases(data.flat(*SPEND_PARAMS))

@@ -14,9 +14,8 @@ from playtally.summaries.measures import event_counts
 
 FEATURES = {
     "session_count": f"count(DISTINCT {SESSION_ID})",
-    **event_counts(
-        questions="question_completed", ads="ad_rewarded", mini_games="mini_game_started", spends="spend_virtual_currency"
-    ),
+    **event_counts(questions="question_completed", ads="ad_rewarded"),
+    **event_counts(mini_games="mini_game_started", spends="spend_virtual_currency"),
 }
 
 
@@ -30,11 +29,5 @@ def play_styles(events: DataFrame, segments: int = 5, attempts: int = 3) -> Data
     players = checkpointed(aggregate(events.where(HAS_PLAYER), [PLAYER], FEATURES))
     spreads = players.selectExpr(*(f"stddev_pop(log1p({name}))" for name in names)).first()
     scaled = [f"log1p({name}) / {spread:.9e}D" if spread else "0D" for name, spread in zip(names, spreads)]
-
-    points = aggregate(players, names, {"weight": "count(*)"})
-    points = points.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    clustered = with_clusters(points, names, segments, attempts)
-    numbers = aggregate(clustered, ["cluster"], {"players": "sum(weight)"}).selectExpr(
-        "cluster", "row_number() OVER (ORDER BY players DESC, cluster) AS segment"
-    )
-    return players.join(clustered.join(numbers, "cluster"), names).select(PLAYER, *names, "segment")
+    points = players.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    return with_clusters(points, segments, attempts).withColumnRenamed("cluster", "segment")

@@ -52,7 +52,8 @@ def with_absent_as_null(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def conform_to_header(rows: DataFrame, header: Sequence[str]) -> DataFrame:
     """Exactly the header's columns in its order. Names that the table lacks, case included, are left null."""
     present = set(rows.columns)
-    return rows.select([(column(name) if name in present else F.lit(None).cast("string")).alias(name) for name in header])
+    empty = F.lit(None).cast("string")
+    return rows.select([(column(name) if name in present else empty).alias(name) for name in header])
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from playtally.functions.sql import aggregate
+from playtally.operators.joins import join_on
 from playtally.runtime import checkpointed
 
 
@@ -31,13 +32,13 @@ def _least_neighbour(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least node in its neighbourhood."""
-    moved = links.selectExpr("node", "root AS centre").join(_least_neighbour(links), "centre", "left")
+    moved = join_on(links.selectExpr("node", "root AS centre"), _least_neighbour(links), ["centre"], "left")
     return moved.selectExpr("node", "coalesce(least, centre) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    moved = links.selectExpr("node AS centre", "root").join(_least_neighbour(links), "centre")
+    moved = join_on(links.selectExpr("node AS centre", "root"), _least_neighbour(links), ["centre"])
     return moved.selectExpr("IF(root = least, centre, root) AS node", "least AS root").distinct()
 
 

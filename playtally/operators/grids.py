@@ -22,9 +22,8 @@ def axis(cells: DataFrame, order: Sequence[str], position: str) -> DataFrame:
 def along_axis(rows: DataFrame, values: DataFrame, position: str) -> DataFrame:
     """Give each row one cell at every position of an axis, so that a chart shows gaps as zeros."""
     length = values.agg(F.max(position)).scalar()
-    return rows.withColumn("_length", length).selectExpr("*", f"explode(sequence(1, _length)) AS {position}").join(
-        values, position
-    ).drop("_length")
+    places = rows.withColumn("_length", length).selectExpr("*", f"explode(sequence(1, _length)) AS {position}")
+    return places.drop("_length").join(values, position)
 
 
 def column_limit(rows: DataFrame) -> int:

@@ -1,4 +1,4 @@
-"""Joins on keys that may be null, and stacking tables."""
+"""Joins whose keys may be null or hot, and stacking tables."""
 
 from __future__ import annotations
 
@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.sql import identifier
+from playtally.runtime import checkpointed
 
+MAX_BROADCAST_BYTES = 64 * 2**20
 
-def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left-sided equi-join in which null matches null. The keys appear once."""
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left-sided equi-join in which null matches null, and a key may be hot on the left.
+
+    Adaptive execution splits a hot key among tasks only if each side comes straight from a shuffle,
+    which a side just aggregated by the same key does not. Null-safe keys give both a shuffle of their own.
+    """
     renamed = {key: f"_right_{number}" for number, key in enumerate(keys)}
     same = " AND ".join(f"{identifier(key)} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
@@ -20,12 +27,22 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def with_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs among the others."""
-    return join_with_nulls(rows, others.select(*keys), keys, "left_semi")
+    return join_on(rows, others.select(*keys), keys, "left_semi")
 
 
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur among the others."""
-    return join_with_nulls(rows, others.select(*keys), keys, "left_anti")
+    return join_on(rows, others.select(*keys), keys, "left_anti")
+
+
+def key_set(rows: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The distinct keys, for picking rows out of a far larger table.
+
+    They are measured. If they are few they are broadcast, so that the large table isn't shuffled.
+    """
+    found = checkpointed(rows.select(*keys).distinct())
+    (size,) = found.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(found) if size <= max_broadcast_bytes else found
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:

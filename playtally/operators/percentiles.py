@@ -18,7 +18,8 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     counts = checkpointed(aggregate(rows, [*keys, f"{value} AS value"], {"frequency": "count(*)"}))
     known = "IF(value IS NULL, 0L, frequency)"
-    return Timeline.of(counts, keys, ["value"]).scan(counts, {"up_to": RunningSum(known), "known": Overall(known, "sum")})
+    running = {"up_to": RunningSum(known), "known": Overall(known, "sum")}
+    return Timeline.of(counts, keys, ["value"]).scan(counts, running)
 
 
 def percentile(fraction: float) -> str:

@@ -198,12 +198,16 @@ class Timeline:
         position = F.expr(self._position)
         cut_type = rows.select(position).schema[0].dataType
         cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), ArrayType(cut_type), _EXACT_JSON)
-        strides = [2**power for power in range(len(self._cuts).bit_length(), -1, -1)]
+        strides = F.lit([2**power for power in reversed(range(len(self._cuts).bit_length()))])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+        def search(place: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
-        return F.when(F.expr(self._is_oversized), F.aggregate(F.lit(strides), F.lit(0), advance))
+            return F.aggregate(strides, F.lit(0), advance)
+
+        # Passing the position through an array works it out once rather than at every step.
+        return F.when(F.expr(self._is_oversized), F.transform(F.array(position.cast(cut_type.toNullable())), search)[0])
 
     @property
     def _group(self) -> str:

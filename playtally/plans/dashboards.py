@@ -32,7 +32,11 @@ _COMMON = (PLAYER, "event_name", "event_date", "app_info__version")
 _WHEN = ("event_datetime", SESSION_ID)
 _PROGRESS = (*_params("character_name", "current_tier"), "cumulative_question_index")
 _QUESTION = ("question_address", *_PROGRESS, *_params("current_question_index"))
-_CURRENCY = _params("currency_name", "earned_amount", "where_its_earned", "how_its_earned", "spent_amount", "where_its_spent")
+_CURRENCY = (
+    *_params("currency_name", "earned_amount", "where_its_earned", "how_its_earned"),
+    *_params("spent_amount", "where_its_spent"),
+)
+_ACTIVITY = ("question_address", *_params("mini_game_name", "ad_unit_id", "menu_name"))
 _SESSION_TIMES = (
     *(f"session_duration_{unit}" for unit in ("seconds", "minutes", "hours")),
     *("session_start_time", "session_end_time", "ts_daytime_named", "ts_weekday"),
@@ -40,10 +44,7 @@ _SESSION_TIMES = (
 _DEVICE = tuple(f"device__{name}" for name in ("category", "operating_system", "operating_system_version", "language"))
 
 TOPICS = {
-    "sessions": Topic(
-        f"{SESSION_ID} IS NOT NULL",
-        (*_WHEN, *_SESSION_TIMES, "question_address", *_params("mini_game_name", "ad_unit_id", "menu_name"), "geo__country"),
-    ),
+    "sessions": Topic(f"{SESSION_ID} IS NOT NULL", (*_WHEN, *_SESSION_TIMES, *_ACTIVITY, "geo__country")),
     "players": Topic(HAS_PLAYER, (SESSION_ID, "geo__country")),
     "character": Topic("event_params__character_name IS NOT NULL", _PROGRESS),
     "questions": Topic("event_params__current_question_index IS NOT NULL", (*_QUESTION, *_params("answered_wrong"))),
@@ -88,7 +89,9 @@ def export_presentation(enriched: DataFrame, titles: Mapping[str, str], folder:
     events = titled_columns(enriched, titles)
     exported = files.store(retitled(events, titles), f"{folder}/events")
     counts = {f"_{place}": f"count({identifier(name)})" for place, name in enumerate(exported.columns, start=1)}
-    facts = [f"{literal(titles[name])}, {place}, row_count, _{place}" for place, name in enumerate(events.columns, start=1)]
+    facts = [
+        f"{literal(titles[name])}, {place}, row_count, _{place}" for place, name in enumerate(events.columns, start=1)
+    ]
     return aggregate(exported, [], {"row_count": "count(*)", **counts}).selectExpr(
         f"stack({len(facts)}, {', '.join(facts)}) AS (title, column_position, row_count, filled_rows)"
     )

@@ -7,20 +7,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import DEFAULT_RULES, Rules
-from playtally.events.enrich import enrich
 from playtally.events.flatten import ParamKeys, flatten
 from playtally.events.labels import Labels
 from playtally.functions.ordering import stamped
 from playtally.functions.partitions import BY_EVENT_DAY, BY_PLAYER, by_session_day
 from playtally.functions.sql import aggregate, flag, identifier, with_columns
 from playtally.operators.columns import with_absent_as_null
-from playtally.operators.joins import stacked, with_matches, without_matches
+from playtally.operators.joins import key_set, stacked, with_matches, without_matches
 from playtally.operators.repeats import first_rows
-from playtally.runtime import checkpointed, scratch_folder
-from playtally.schema import FILE_ROW, HAS_PLAYER, IDENTITY, IN_SESSION, PLAYER, SESSION, SESSION_ID
+from playtally.runtime import checkpointed
+from playtally.schema import EVENT_ORDER, FILE_ROW, HAS_PLAYER, IDENTITY, IN_SESSION, PLAYER, SESSION, SESSION_ID
 from playtally.sources import files
 from playtally.sources.merge_table import MergeTable
-from playtally.summaries.sessions import session_table
+from playtally.summaries.sessions import SESSION_PARAMS, session_table_from_flat
 
 # Which of an event's rows stands: the latest delivery, then the first shard, then the first country.
 # The hash settles what is left, so that the order of merges never does.
@@ -68,27 +67,33 @@ class SessionHistory:
 
     def build(self, export: DataFrame) -> None:
         """Store the sessions of the regular export."""
-        sessions = self._summarise(flatten(export, rules=self._rules))
+        sessions = self._summarise(self._flatten(export))
         self._sessions.upsert(with_columns(sessions, {"refresh_action": "'unchanged'"}), SESSION)
 
     def refresh(self, export: DataFrame, delivery: DataFrame) -> None:
-        """Take in the delivered events that the export lacks. Repeating this, wholly or in part, is harmless."""
-        delivered = delivery.selectExpr(*IDENTITY).distinct()
-        known = with_matches(export.selectExpr(*IDENTITY), delivered, IDENTITY).distinct()
-        new = checkpointed(without_matches(delivery, known, IDENTITY))
+        """Take in the delivered events that the export lacks. Repeating this, wholly or in part, is harmless.
+
+        For a delivery of ordinary size the export is only scanned, never shuffled.
+        """
+        known = with_matches(export.selectExpr(*IDENTITY), key_set(delivery, IDENTITY), IDENTITY).distinct()
+        new = checkpointed(self._flatten(without_matches(delivery, known, IDENTITY), "delivered_at", "table_id"))
         self._late_events.merge(new, self._first_delivery)
 
-        touched = flatten(new, ParamKeys.of("ga_session_id"), self._rules).where(IN_SESSION).select(*SESSION).distinct()
-        events = flatten(stacked([export, self._late_events.read()]), rules=self._rules)
-        events = files.store(events.join(touched, list(SESSION), "left_semi"), scratch_folder(new.sparkSession, "touched"))
-        self._sessions.merge(self._summarise(events), self._replace)
+        events = stacked([self._flatten(export), self._late_events.read()])
+        touched = checkpointed(with_matches(events, key_set(new.where(IN_SESSION), SESSION), SESSION))
+        self._sessions.merge(self._summarise(touched), self._replace)
 
     def read(self) -> DataFrame:
         """The sessions, with ``refresh_action`` telling what late events did to each."""
         return self._sessions.read()
 
+    def _flatten(self, export: DataFrame, *keep: str) -> DataFrame:
+        flat = flatten(export, ParamKeys.of(*SESSION_PARAMS), self._rules, keep)
+        params = [f"event_params__{key}" for key in SESSION_PARAMS]
+        return flat.selectExpr(PLAYER, "event_name", *EVENT_ORDER, *params, *keep)
+
     def _summarise(self, flat: DataFrame) -> DataFrame:
-        return session_table(enrich(flat, self._labels, self._rules), self._rules)
+        return session_table_from_flat(flat, self._labels, self._rules)
 
     @staticmethod
     def _first_delivery(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -109,19 +114,6 @@ class PlayerHistory:
     also stores the session ids and dates that it saw first, as rows rather than as lists per player.
     """
 
-    # How the stored state of a player and that of a batch become one.
-    _COMBINED = {
-        "first_micros": "min(first_micros)",
-        "last_micros": "max(last_micros)",
-        "total_events": "sum(total_events)",
-        "total_sessions": "sum(total_sessions)",
-        "active_days": "sum(active_days)",
-        "total_ads_watched": "sum(total_ads_watched)",
-        "total_questions_answered": "sum(total_questions_answered)",
-        "country": "min(country)",
-        "version": "max(version)",
-    }
-
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._players = MergeTable(spark, f"{folder}/players", BY_PLAYER)
@@ -144,8 +136,7 @@ class PlayerHistory:
             "country": f"min({stamped('geo__country')})",
             "version": f"max({stamped('app_info__version')})",
         }
-        changes = stacked([aggregate(events, [PLAYER], totals), firsts])
-        self._players.merge(changes, lambda stored, new: aggregate(stacked([stored, new]), [PLAYER], self._COMBINED), batch)
+        self._players.merge(stacked([aggregate(events, [PLAYER], totals), firsts]), self._combine, batch)
 
     def read(self) -> DataFrame:
         return self._players.read().selectExpr(
@@ -161,6 +152,16 @@ class PlayerHistory:
             "version.value AS version",
         )
 
+    @staticmethod
+    def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        counts = ("total_events", "total_sessions", "active_days", "total_ads_watched", "total_questions_answered")
+        combined = {
+            **{name: f"sum({name})" for name in counts},
+            **{name: f"min({name})" for name in ("first_micros", "country")},
+            **{name: f"max({name})" for name in ("last_micros", "version")},
+        }
+        return aggregate(stacked([stored, new]), [PLAYER], combined)
+
     def _store_firsts(self, events: DataFrame, batch: str, merged: list[str]) -> DataFrame:
         """Only merged batches count as earlier, so what an interrupted one left behind does no harm."""
         pairs = f"stack(2, TRUE, {SESSION_ID}, FALSE, CAST(unix_date(event_date) AS BIGINT)) AS (is_session, value)"

@@ -1,4 +1,4 @@
-"""The jobs as named queries. Each writes to ``output``, or to a fresh scratch folder, and reports from what it wrote."""
+"""The jobs as named queries. Each writes under ``output``, or a fresh scratch folder, and reads its result back."""
 
 from __future__ import annotations
 

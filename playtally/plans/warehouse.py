@@ -79,7 +79,7 @@ def write_summary_tables(
     return dict(run_together(enriched.sparkSession, write, names))
 
 
-def read_summary_tables(spark: SparkSession, folder: str, names: Iterable[str] = SUMMARY_TABLES) -> dict[str, DataFrame]:
+def read_summary_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return dict(run_together(spark, lambda name: (name, spark.read.parquet(f"{folder}/{name}")), names))
 
 
@@ -116,8 +116,8 @@ def publish_report(
     }
 
     def publish(name: str) -> DataFrame:
-        published = files.store(datasets[name](), dataset_folder(folder, name))
-        return aggregate(published, [], {"dataset": literal(name), "page": literal(REPORT_PAGES[name]), "row_count": "count(*)"})
+        facts = {"dataset": literal(name), "page": literal(REPORT_PAGES[name]), "row_count": "count(*)"}
+        return aggregate(files.store(datasets[name](), dataset_folder(folder, name)), [], facts)
 
     return stacked(run_together(enriched.sparkSession, publish, REPORT_PAGES))
 

@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Settings that change speed but never results. They can be applied to a running session.
+TUNING = {
+    # The JVM never compiles a longer method, and wide event rows easily generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Nested events compress so well that even a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +28,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 10
@@ -29,7 +41,15 @@ MAX_CONCURRENT_JOBS = 10
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Results are the same in any other session."""
     builder = SparkSession.builder.appName("playtally").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING`` wherever the session has no value of its own."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -26,17 +26,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status``, and for accepted lines the nested ``event``. No line can fail the job."""
-    parsed = with_columns(lines, {"_text": stripped("line")})
-    parsed = with_columns(parsed, {"_json": f"IF({is_json('_text', _LINE_SCHEMA)}, {parse_json('_text', _LINE_SCHEMA)}, NULL)"})
+    value = f"IF({is_json('_text', _LINE_SCHEMA)}, {parse_json('_text', _LINE_SCHEMA)}, NULL)"
+    parsed = with_columns(with_columns(lines, {"_text": stripped("line")}), {"_json": value})
     name = "IF(schema_of_variant(_json.event_name) = 'STRING', CAST(_json.event_name AS STRING), NULL)"
     status = f"""CASE
         WHEN coalesce(_text, '') = '' THEN '{BLANK}'
         WHEN _json IS NULL THEN '{MALFORMED}'
         WHEN _json.event_timestamp IS NOT NULL AND {name} <> '' THEN '{ACCEPTED}'
         ELSE '{INCOMPLETE}' END"""
-    fields = ", ".join(f"{name if field == 'event_name' else f'_json.{field}'} AS {field}" for field in EVENT_SCHEMA.names)
+    fields = {field: f"_json.{field}" for field in EVENT_SCHEMA.names} | {"event_name": name}
+    event = f"struct({', '.join(f'{sql} AS {field}' for field, sql in fields.items())})"
     classified = with_columns(parsed, {"status": status})
-    return with_columns(classified, {"event": f"IF(status = '{ACCEPTED}', struct({fields}), NULL)"}).drop("_text", "_json")
+    return with_columns(classified, {"event": f"IF(status = '{ACCEPTED}', {event}, NULL)"}).drop("_text", "_json")
 
 
 def load_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -74,4 +75,5 @@ def parse_nested_columns(export: DataFrame) -> DataFrame:
     checked = with_columns(texts, {f"_is_{name}": is_json(name, shape) for name, shape in shapes.items()})
     restored = {name: f"IF(_is_{name}, {parse_json(name, shape)}, NULL)" for name, shape in shapes.items()}
     unreadable = " + ".join(["0", *(flag(f"{name} IS NOT NULL AND NOT _is_{name}") for name in shapes)])
-    return with_columns(checked, {**restored, "unreadable_columns": unreadable}).drop(*(f"_is_{name}" for name in shapes))
+    parsed = with_columns(checked, {**restored, "unreadable_columns": unreadable})
+    return parsed.drop(*(f"_is_{name}" for name in shapes))

@@ -118,7 +118,9 @@ class MergeTable:
 
     def _current(self) -> _Version:
         names = files.list_names(self.spark, self._versions)
-        return _Version(**json.loads(files.read_text(self.spark, f"{self._versions}/{names[-1]}"))) if names else _Version()
+        if not names:
+            return _Version()
+        return _Version(**json.loads(files.read_text(self.spark, f"{self._versions}/{names[-1]}")))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Rebalancing joins small partitions and splits large ones, so files are of even size."""

@@ -74,8 +74,8 @@ def jsonl_ingest_quarantine(spark: SparkSession, folder: str, output: str | None
     """Load a JSON Lines export, setting unusable lines aside, and tell what became of every line."""
     lines = Dataset(spark, folder).table("event_lines")
     events, quarantine = json_input.load_lines(lines, output or scratch_folder(spark, "lines"))
-    accepted = flatten(with_columns(events, _LIST_SIZES), ParamKeys.of("ga_session_id"), keep=["line_id", "param_count"])
-    accepted = accepted.selectExpr(
+    events = with_columns(events, _LIST_SIZES)
+    accepted = flatten(events, ParamKeys.of("ga_session_id"), keep=["line_id", "param_count"]).selectExpr(
         "line_id",
         f"'{json_input.ACCEPTED}' AS status",
         "event_timestamp",

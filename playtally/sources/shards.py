@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from playtally.functions.sql import aggregate, literal, one_of, with_columns
 from playtally.functions.text import stripped
@@ -56,6 +57,24 @@ def inventory(stored: DataFrame) -> DataFrame:
     return aggregate(stored, [SHARD], totals)
 
 
+def filled_counts(stored: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Per shard, its events, its players, and under each name the rows in which that field is filled.
+
+    This shows when a field appeared in the export or vanished from it.
+    """
+    counts = {"event_count": "count(*)", "player_count": f"count(DISTINCT {PLAYER})"}
+    for name, field in fields.items():
+        counts[name] = f"count({field if _has_field(stored.schema, field) else 'NULL'})"
+    return aggregate(stored, ["table_id"], counts)
+
+
+def _has_field(record: DataType, path: str) -> bool:
+    name, _, rest = path.partition(".")
+    if not isinstance(record, StructType) or name not in record.names:
+        return False
+    return not rest or _has_field(record[name].dataType, rest)
+
+
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All shards in a folder as one table, with each row's place in its file.
 

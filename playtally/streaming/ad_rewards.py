@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.events.flatten import ParamKeys, flatten
 from playtally.functions.partitions import BY_EVENT_DAY
-from playtally.functions.sql import aggregate, with_columns
+from playtally.functions.sql import aggregate
 from playtally.functions.times import DAY, SECOND, in_seconds, whole_periods
 from playtally.operators.timeline import Carried, Timeline
 from playtally.runtime import checkpointed
@@ -62,4 +62,4 @@ class AdRewardMatch(MergingJob):
         timeline = Timeline.of(signals, _AD, ["_backwards", "is_display"])
         scanned = timeline.scan(signals, {"_nearest": Carried("IF(is_display, NULL, event_timestamp)")})
         in_time = f"IF(is_display AND _nearest - event_timestamp <= {self.max_wait}, _nearest, NULL)"
-        return with_columns(scanned, {"reward_micros": f"least(reward_micros, {in_time})"}).drop("_backwards", "_nearest")
+        return scanned.selectExpr(*_SIGNAL, f"least(reward_micros, {in_time}) AS reward_micros")

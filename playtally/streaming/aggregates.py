@@ -41,8 +41,8 @@ class DailyActivity(MergingJob):
         )
         firsts = sightings.where("value IS NOT NULL").dropDuplicates(["event_date", "kind", "value"])
         facts = stacked([events.select(*day, "event_name", "device__operating_system"), firsts.drop("value")])
-        counts = day_counts() | {"unique_users": "count_if(kind = 'player')", "unique_sessions": "count_if(kind = 'session')"}
-        return aggregate(facts, ["event_date", "ts_weekday AS weekday"], counts)
+        distinct = {"unique_users": "count_if(kind = 'player')", "unique_sessions": "count_if(kind = 'session')"}
+        return aggregate(facts, ["event_date", "ts_weekday AS weekday"], day_counts() | distinct)
 
     def merge(self, changes: DataFrame) -> None:
         self.table.upsert(changes, ["event_date"])
@@ -83,9 +83,15 @@ class ErrorAlerts(MergingJob):
         self.min_errors, self.events_per_error = min_errors, events_per_error
 
     def changes(self, export: DataFrame) -> DataFrame:
-        events = export.selectExpr("timestamp_micros(event_timestamp) AS time", "app_info.version AS app_version", "event_name")
-        counts = {"event_count": "count(*)", **event_counts(exception_count="app_exception", ad_failure_count="ad_load_failed")}
-        return aggregate(events, ["window(time, '1 hour', '15 minutes') AS hour", "app_version"], counts).selectExpr(
+        keys = [
+            "window(timestamp_micros(event_timestamp), '1 hour', '15 minutes') AS hour",
+            "app_info.version AS app_version",
+        ]
+        counts = {
+            "event_count": "count(*)",
+            **event_counts(exception_count="app_exception", ad_failure_count="ad_load_failed"),
+        }
+        return aggregate(export, keys, counts).selectExpr(
             "hour.start AS window_start",
             "hour.end AS window_end",
             "app_version",

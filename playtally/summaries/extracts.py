@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import DEFAULT_RULES
 from playtally.dataset import Dataset
+from playtally.events.enrich import QUESTION_PARAMS, locate
+from playtally.events.spending import SPEND_PARAMS, add_spend_categories
 from playtally.schema import PLAYER
-from playtally.summaries import measures, onboarding, players, questions, sessions
+from playtally.summaries import measures, onboarding, players, queries, questions, sessions
 from playtally.summaries.players import per_player
 from playtally.summaries.sessions import per_counted_session
 
@@ -25,7 +27,8 @@ def session_base(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_questions(spark: SparkSession, folder: str) -> DataFrame:
     """The characters served in each session, in order, with the mean tier and mean wrong answers."""
-    return per_counted_session(Dataset(spark, folder).enriched(), sessions.questions())
+    data = Dataset(spark, folder)
+    return per_counted_session(locate(data.flat(*QUESTION_PARAMS), data.labels), sessions.questions())
 
 
 def session_wheel(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,12 +44,12 @@ def session_ads(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_consumables(spark: SparkSession, folder: str) -> DataFrame:
     """Potions, incense and amulets bought per session."""
-    return per_counted_session(Dataset(spark, folder).described(), measures.consumables(_WORDS))
+    return per_counted_session(_with_purchases(Dataset(spark, folder)), measures.consumables(_WORDS))
 
 
 def session_energy_items(spark: SparkSession, folder: str) -> DataFrame:
     """Energy items used per session."""
-    return per_counted_session(Dataset(spark, folder).described(), measures.energy_items(_WORDS))
+    return per_counted_session(_with_purchases(Dataset(spark, folder)), measures.energy_items(_WORDS))
 
 
 def session_last_event(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,4 +107,8 @@ def user_milestones(spark: SparkSession, folder: str) -> DataFrame:
 
 def question_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Starts, answers, purchases, item use and ads per question and session id."""
-    return questions.question_counts(Dataset(spark, folder).enriched())
+    return queries.by_questions(spark, folder).drop(*questions.RATIOS)
+
+
+def _with_purchases(data: Dataset) -> DataFrame:
+    return data.labels.apply(add_spend_categories(data.flat("ga_session_id", *SPEND_PARAMS)))

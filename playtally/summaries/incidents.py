@@ -11,6 +11,7 @@ from playtally.schema import EVENT_ORDER, PLAYER, SESSION_ID
 AD_EVENTS = ("Ad Loaded", "Ad Closed", "Ad Displayed", "Ad Rewarded", "Ad Load Failed", "Ad Clicked")
 ERROR_EVENTS = ("App Exception", "Ad Load Failed")
 UNKNOWN = "Unknown/Missing"
+AD_PARAMS = ("ad_id", "ad_unit_id", "ad_network", "ad_placement", "ad_reward_type", "ad_instance", "ad_error_code")
 
 # Reports group ads by these, so a missing value gets a name of its own.
 _AD_DIMENSIONS = (

@@ -16,6 +16,9 @@ from playtally.summaries.days import distinct_sessions
 from playtally.summaries.players import TUTORIAL_VIEWS
 from playtally.summaries.retention import HORIZONS, retained_counts, retention_pct
 
+# The parameters that the KPIs read.
+KPI_PARAMS = ("ga_session_id", "tutorial_video")
+
 
 def kpi_row(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Reach, sessions, ads, retention, errors and tutorial completion, from labelled events."""

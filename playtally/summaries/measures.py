@@ -11,6 +11,8 @@ from playtally.events.mini_games import RESULT
 from playtally.events.spending import CONSUMABLE, TARGET
 from playtally.functions.sql import Expressions, count_equal, flag, literal
 
+GOLD_PARAMS = ("currency_name", "gold", "earned_amount", "spent_amount")
+
 
 def event_counts(**names: str) -> Expressions:
     """For each column, the rows with that labelled event name."""
@@ -39,7 +41,8 @@ def energy_items(words: Vocabulary) -> Expressions:
 
 
 def scroll(words: Vocabulary) -> Expressions:
-    return {"scroll_opened": count_equal("event_params__menu_name", words.scroll_menu_name, "event_name = 'Menu Opened'")}
+    is_opening = "event_name = 'Menu Opened'"
+    return {"scroll_opened": count_equal("event_params__menu_name", words.scroll_menu_name, is_opening)}
 
 
 def gold(rules: Rules) -> Expressions:

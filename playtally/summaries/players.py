@@ -23,6 +23,8 @@ from playtally.schema import HAS_PLAYER, PLAYER, SESSION, SESSION_ID
 from playtally.summaries import measures
 
 ENGAGED_MINUTES = 10
+# The parameters that the player table reads.
+PLAYER_PARAMS = ("ga_session_id", "character_name", "mini_game_ri", "tutorial_video")
 
 # Profile column -> the event column whose first known value it holds.
 PROFILE_SOURCES = {

@@ -11,7 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.dataset import TODAY, Dataset
-from playtally.events.enrich import at_questions
+from playtally.events.enrich import QUESTION_PARAMS, at_questions, locate
+from playtally.events.sessions import SESSION_CONTEXT_PARAMS, add_session_context
+from playtally.events.spending import SPEND_PARAMS, add_spend_categories
+from playtally.events.time_features import day_of_week, local_daypart, server_delay
+from playtally.functions.sql import with_columns
 from playtally.summaries import (
     charts,
     days,
@@ -25,38 +29,41 @@ from playtally.summaries import (
     sessions,
 )
 
-_PLAYER_PARAMS = ("ga_session_id", "character_name", "mini_game_ri", "tutorial_video")
-
 
 def by_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Duration, questions, wheel, ads, gold, items and last action of every session over 15 seconds."""
-    return sessions.session_table(Dataset(spark, folder).enriched())
+    data = Dataset(spark, folder)
+    return sessions.session_table_from_flat(data.flat(*sessions.SESSION_PARAMS), data.labels)
 
 
 def by_users(spark: SparkSession, folder: str) -> DataFrame:
     """Profile, play time, activity counts and last action of every player."""
-    return players.player_table(Dataset(spark, folder).labelled(*_PLAYER_PARAMS))
+    return players.player_table(Dataset(spark, folder).labelled(*players.PLAYER_PARAMS))
 
 
 def by_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Starts, answers, purchases, item use and ads per question and session id, with ratios to starts."""
-    return questions.question_table(Dataset(spark, folder).enriched())
+    data = Dataset(spark, folder)
+    events = add_spend_categories(data.flat(*QUESTION_PARAMS, *SPEND_PARAMS, "menu_name"))
+    return questions.question_table(locate(events, data.labels))
 
 
 def by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Players, installs, removals, sessions, ads and questions per UTC date."""
-    return days.day_table(Dataset(spark, folder).described())
+    return days.day_table(_by_weekday(Dataset(spark, folder)))
 
 
 def by_ads(spark: SparkSession, folder: str) -> DataFrame:
     """Every ad event with its network, its placement, the question being played and the time of day."""
     data = Dataset(spark, folder)
-    return incidents.ad_table(at_questions(data.declared(), incidents.AD_EVENTS, data.labels))
+    times = day_of_week() | local_daypart() | server_delay()
+    events = with_columns(data.flat(*QUESTION_PARAMS, *incidents.AD_PARAMS), times)
+    return incidents.ad_table(at_questions(events, incidents.AD_EVENTS, data.labels))
 
 
 def technical_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every crash and ad load failure, with the event and menu just before it."""
-    return incidents.error_table(Dataset(spark, folder).enriched())
+    return incidents.error_table(_with_previous_event(Dataset(spark, folder)))
 
 
 def most_active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,13 +73,13 @@ def most_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row of headline figures on reach, sessions, ads, retention, errors and the tutorial."""
-    return kpis.kpi_row(Dataset(spark, folder).labelled("ga_session_id", "tutorial_video"))
+    return kpis.kpi_row(Dataset(spark, folder).labelled(*kpis.KPI_PARAMS))
 
 
 def session_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The gold account of every session, and whether the player went into debt for a doll."""
     data = Dataset(spark, folder)
-    events = data.labelled("ga_session_id", "currency_name", "gold", "earned_amount", "spent_amount")
+    events = data.labelled("ga_session_id", *measures.GOLD_PARAMS)
     return sessions.per_session(events, measures.gold(data.rules))
 
 
@@ -154,7 +161,7 @@ def daily_ad_pivots(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The day table as it is stored: activity counts followed by the ad columns."""
-    return days.day_table_with_ads(Dataset(spark, folder).described())
+    return days.day_table_with_ads(_by_weekday(Dataset(spark, folder), *days.AD_PREFIXES))
 
 
 def session_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,4 +187,13 @@ def newest_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_technical_events(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 most recent crashes and ad load failures, each with what preceded it."""
-    return incidents.latest_errors(Dataset(spark, folder).enriched())
+    return incidents.latest_errors(_with_previous_event(Dataset(spark, folder)))
+
+
+def _by_weekday(data: Dataset, *params: str) -> DataFrame:
+    return data.labels.apply(with_columns(data.flat("ga_session_id", *params), day_of_week()))
+
+
+def _with_previous_event(data: Dataset) -> DataFrame:
+    events = add_session_context(data.flat(*SESSION_CONTEXT_PARAMS, *incidents.AD_PARAMS))
+    return data.labels.apply(with_columns(events, server_delay()))

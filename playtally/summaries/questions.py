@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.numbers import ratio, scaled
@@ -47,7 +48,9 @@ def question_counts(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         "answered_wrong": "coalesce(sum(event_params__answered_wrong), 0L)",
         **measures.event_counts(ads_watched="Ad Rewarded"),
     }
-    keys = ["question_address", *QUESTION.values(), SESSION_ID, *([PLAYER] if rules.separate_shared_session_ids else [])]
+    keys = ["question_address", *QUESTION.values(), SESSION_ID]
+    if rules.separate_shared_session_ids:
+        keys.append(PLAYER)
     return aggregate(enriched.where(f"question_address IS NOT NULL AND {SESSION_ID} IS NOT NULL"), keys, counts)
 
 
@@ -80,5 +83,6 @@ def matrices(questions: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Matrices ready to draw: a row per metric and character, and a column such as ``T1-Q3`` per question."""
     cells = mean_ratios(questions, metrics).unpivot(list(QUESTION), list(metrics), "metric", "mean_ratio")
     titles = {"title": "concat('T', tier, '-Q', question_index)", "place": "struct(tier, question_index)"}
-    wide = widen(checkpointed(with_columns(cells, titles)), ["metric", "character_name"], "title", "mean_ratio", "place")
-    return with_columns(wide, {"_name": "lower(character_name)"}).orderBy("metric", "_name", "character_name").drop("_name")
+    cells = checkpointed(with_columns(cells, titles))
+    wide = widen(cells, ["metric", "character_name"], "title", "mean_ratio", order="place")
+    return wide.orderBy("metric", F.lower("character_name"), "character_name")

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.config import DEFAULT_RULES, Rules
+from playtally.events.enrich import QUESTION_PARAMS, locate
+from playtally.events.labels import Labels
 from playtally.events.prelabelled import SPAN_MICROS
 from playtally.events.sessions import played_millis
+from playtally.events.spending import SPEND_PARAMS, add_spend_categories
 from playtally.functions.numbers import rounded, scaled
 from playtally.functions.ordering import stamped
 from playtally.functions.sql import Expressions, aggregate, one_of, with_columns
@@ -21,6 +24,9 @@ DURATION = "session_duration_seconds"
 LONG_SESSION_SECONDS = 600
 CHARACTERS_PER_PURCHASE = 3
 
+# The parameters that the session table reads.
+SESSION_PARAMS = (*QUESTION_PARAMS, *SPEND_PARAMS, *measures.GOLD_PARAMS, "mini_game_ri")
+
 START_TIME = {"session_start_time": "timestamp_micros(min(event_timestamp))"}
 ADS = measures.event_counts(ads_watched_count="Ad Rewarded")
 
@@ -88,11 +94,17 @@ def session_table(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         **measures.energy_items(words),
         **last_event(rules),
     }
-    sessions = with_long_session_flag(per_counted_session(enriched, aggregates, rules, duration=f"max({DURATION})"))
+    duration = f"max({DURATION})" if DURATION in enriched.columns else None
+    sessions = with_long_session_flag(per_counted_session(enriched, aggregates, rules, duration))
     bought = f"coalesce(customer_character_count, 0L) DIV {CHARACTERS_PER_PURCHASE}"
     return with_columns(sessions, {"bought_new_customer": bought})
 
 
+def session_table_from_flat(flat: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The same table from flat events with ``SESSION_PARAMS``, enriched only as far as it needs."""
+    return session_table(locate(add_spend_categories(flat, rules), labels, rules), rules)
+
+
 def item_usage(prelabelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Item, menu and wheel use per session of a renamed edition, under the usual column names."""
     words = rules.vocabulary

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -49,12 +50,51 @@ def event(name: str, at: float = 0, player: str | None = "a", session: int | Non
     }
 
 
-def export(spark: SparkSession, *events: dict) -> DataFrame:
-    return spark.createDataFrame(arrow_events(events))
+def _evening(name: str, at: float, player: str = "a", session: int | None = 1, **params: Any) -> dict:
+    return event(name, at, player, session, device={"time_zone_offset_seconds": 3 * HOUR}, **params)
+
+
+# A small story whose every figure was worked out by hand.
+TWO_EVENINGS = (
+    _evening("session_start", 0),
+    _evening("start_currencies", 1, gold=2500),
+    _evening("question_started", 10, character_name="t", current_tier=2, current_qi=10),
+    _evening("ad_rewarded", 20, ad_network="n1"),
+    _evening("question_completed", 30, answered_wrong=2),
+    _evening("spend_virtual_currency", 300, currency_name="gold", spent_amount=2000, spent_to="pipdoll"),
+    _evening("user_engagement", 600),
+    _evening("app_remove", 1800),
+    _evening("session_start", 13 * HOUR, session=2),
+    _evening("ad_load_failed", 13 * HOUR + 15, session=2),
+    _evening("first_open", -10 * HOUR, "b", None),
+    _evening("menu_opened", -10 * HOUR + 5, "b", 3, menu_name="shop_menu"),
+    _evening("app_exception", -10 * HOUR + 9, "b", 3),
+)
+
+
+class Interrupted(Exception):
+    """Stands for a job being stopped."""
+
 
+def interrupt(*_: Any) -> None:
+    raise Interrupted
 
-def arrow_events(events: Sequence[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(events), to_arrow_schema(SHARD_SCHEMA))
+
+def initial_plan(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan after running it, with what adaptive execution changed."""
+    rows.collect()
+    return initial_plan(rows).split("== Initial Plan ==")[0]
+
+
+def export(spark: SparkSession, *events: dict) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(list(events), to_arrow_schema(SHARD_SCHEMA)))
 
 
 def values(rows: DataFrame, *columns: str, order: Sequence[str] = ("event_timestamp",)) -> list:
@@ -104,7 +144,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    naive = pa.timestamp("us")
+    columns = [column.cast(naive) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     return pa.table(columns, names=table.column_names)
 
 
