@@ -11,14 +11,14 @@ from playtally.events.enrich import at_questions
 from playtally.events.labels import Labels
 from playtally.events.mini_games import maze_features
 from playtally.functions.ordering import stamped
-from playtally.functions.sql import aggregate, literal, one_of
+from playtally.functions.sql import aggregate, filter_here, literal, one_of
 from playtally.functions.times import in_seconds
 from playtally.operators.joins import stacked
 from playtally.operators.percentiles import distribution, percentile
 from playtally.operators.repeats import once_per_identity
 from playtally.operators.timeline import Next, Timeline
 from playtally.runtime import checkpointed
-from playtally.schema import IN_SESSION, PLAYER, SESSION
+from playtally.schema import HAS_PLAYER, IN_SESSION, PLAYER, SESSION
 from playtally.summaries.questions import QUESTION
 
 STARTED, COMPLETED = "Question Started", "Question Completed"
@@ -27,7 +27,8 @@ _GAME_STARTED, _GAME_WON, _GAME_LOST = "Mini-game Started", "Mini-game Completed
 
 def dropoff(flat: DataFrame, labels: Labels, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each question, the players who reached it, who solved it, and who went inactive with it as their last."""
-    events = at_questions(flat, [STARTED, COMPLETED], labels, rules).dropna(subset=[PLAYER, "question_address"])
+    events = at_questions(flat, [STARTED, COMPLETED], labels, rules)
+    events = filter_here(events, f"{HAS_PLAYER} AND question_address IS NOT NULL")
     coordinates = ", ".join(f"{column} AS {name}" for name, column in QUESTION.items())
     visit = {
         "last_start": f"max({stamped('TRUE', f'event_name = {literal(STARTED)}')})",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.sessions import add_session_context, played_millis
 from playtally.functions.ordering import first_value
-from playtally.functions.sql import aggregate, one_of
+from playtally.functions.sql import aggregate, filter_here, one_of
 from playtally.operators.grids import along_axis, axis
 from playtally.operators.joins import stacked
 from playtally.runtime import checkpointed
@@ -45,7 +45,7 @@ def duration_quantiles(
 ) -> DataFrame:
     """Approximate percentiles of session length and of the pause between events, per platform."""
     lengths = per_session(events, {"platform": first_value("platform"), "seconds": f"{played_millis(rules)} / 1000D"})
-    pauses = add_session_context(events, rules).where(IN_SESSION)
+    pauses = filter_here(add_session_context(events, rules), IN_SESSION)
     values = stacked(
         [
             lengths.selectExpr("'session_duration_seconds' AS measure", "platform", "seconds"),
@@ -78,7 +78,8 @@ def heavy_players(events: DataFrame, one_in: int = 100) -> DataFrame:
 def audience_overlap(labelled: DataFrame) -> DataFrame:
     """How many players each two characters share, from one theta sketch per character."""
     character = "event_params__character_name"
-    starts = labelled.where(f"raw_event_name = 'question_started' AND {HAS_PLAYER} AND {character} IS NOT NULL")
+    starts = labelled.where(f"raw_event_name = 'question_started' AND {HAS_PLAYER}")
+    starts = filter_here(starts, f"{character} IS NOT NULL")
     sketch = {"players": f"theta_sketch_agg(xxhash64({PLAYER}), {SKETCH_BITS})"}
     audiences = checkpointed(aggregate(starts, [f"{character} AS character"], sketch))
 

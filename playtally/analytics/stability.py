@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from playtally.functions.ordering import first_value, last_value, stamped
-from playtally.functions.sql import aggregate, count_equal, flag, literal, one_of, with_columns
+from playtally.functions.sql import aggregate, count_equal, filter_here, flag, literal, one_of, with_columns
 from playtally.operators.repeats import once_per_identity
 from playtally.operators.timeline import ROW_NUMBER, Next, RunningSum, Timeline
 from playtally.schema import HAS_PLAYER, IN_SESSION, PLAYER, SESSION, SESSION_ID
@@ -26,7 +26,7 @@ ERROR_NAMES = ("app_exception", "ad_load_failed")
 def ad_requests(events: DataFrame) -> DataFrame:
     """How far ad requests get from loading to reward, per network and unit."""
     is_step = one_of("event_name", [*AD_STAGES.values(), "ad_closed"])
-    steps = events.where(f"{is_step} AND {HAS_PLAYER} AND event_params__ad_id IS NOT NULL")
+    steps = filter_here(events.where(f"{is_step} AND {HAS_PLAYER}"), "event_params__ad_id IS NOT NULL")
     placement = {
         key: f"coalesce({first_value(f'event_params__{key}')}, {literal(UNKNOWN)})"
         for key in ("ad_network", "ad_unit_id")

@@ -32,5 +32,5 @@ def _resolve(name: str, tables: dict[str, str]) -> str:
         for use in first_line.removeprefix(_USES).split(","):
             table, _, source = (part.strip() for part in use.partition("="))
             if table not in tables:
-                tables[table] = _resolve(source or table, tables)
+                tables[table] = definition(source) if source else _resolve(table, tables)
     return text

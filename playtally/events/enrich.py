@@ -17,9 +17,9 @@ from playtally.events.labels import Labels
 from playtally.events.mini_games import mini_game_features
 from playtally.events.progress import add_question_address, add_question_index
 from playtally.events.sessions import PROGRESS_COLUMNS, add_session_context, carry_progress
-from playtally.events.spending import add_spend_categories
+from playtally.events.spending import TARGET, add_spend_categories
 from playtally.events.time_features import time_features
-from playtally.functions.sql import one_of, with_columns
+from playtally.functions.sql import filter_here, one_of, with_columns
 from playtally.operators.repeats import once_per_identity
 from playtally.operators.timeline import Timeline
 from playtally.schema import SESSION
@@ -31,7 +31,7 @@ QUESTION_PARAMS = ("ga_session_id", "character_name", "current_tier", "current_q
 def enrich(flat: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add session, time, mini-game, purchase and question features, and labels. Sessions must be complete."""
     events = with_columns(add_session_context(flat, rules), time_features(rules) | mini_game_features(rules))
-    return _number_and_label(add_spend_categories(events, rules), labels, rules)
+    return _finish(events, labels, rules)
 
 
 def enrich_export(
@@ -46,8 +46,8 @@ def enrich_export(
 
 
 def locate(flat: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Labelled events, each with the question it belongs to."""
-    return _number_and_label(carry_progress(flat, Timeline.of(flat, SESSION)), labels, rules)
+    """Labelled events, each with the question it belongs to, and with spend categories if they have the parameters."""
+    return _finish(carry_progress(flat, Timeline.of(flat, SESSION)), labels, rules)
 
 
 def at_questions(
@@ -64,9 +64,9 @@ def at_questions(
     """
     is_wanted = one_of("event_name", names)
     reports_progress = " OR ".join(f"{name} IS NOT NULL" for name in PROGRESS_COLUMNS)
-    events = labels.apply(flat, ["event_name"]).where(f"{is_wanted} OR {reports_progress}")
+    events = filter_here(labels.apply(flat, ["event_name"]), f"{is_wanted} OR {reports_progress}")
     events = carry_progress(once_per_identity(events) if once else events, sessions or Timeline.of(flat, SESSION))
-    return _number_and_label(with_columns(events, {"event_name": "raw_event_name"}), labels, rules).where(is_wanted)
+    return _finish(with_columns(events, {"event_name": "raw_event_name"}), labels, rules).where(is_wanted)
 
 
 def default_wrong_answers(events: DataFrame) -> DataFrame:
@@ -75,5 +75,7 @@ def default_wrong_answers(events: DataFrame) -> DataFrame:
     return with_columns(events, {wrong: f"coalesce({wrong}, IF(event_name = 'Question Completed', 0L, NULL))"})
 
 
-def _number_and_label(events: DataFrame, labels: Labels, rules: Rules) -> DataFrame:
+def _finish(events: DataFrame, labels: Labels, rules: Rules) -> DataFrame:
+    if TARGET in events.columns:
+        events = add_spend_categories(events, rules)
     return add_question_address(default_wrong_answers(labels.apply(add_question_index(events, rules))))

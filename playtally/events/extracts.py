@@ -13,7 +13,7 @@ from playtally.dataset import START_DATE, Dataset
 from playtally.events import enrich, mini_games, queries, spending, time_features
 from playtally.events.flatten import long_params, since
 from playtally.events.sessions import PROGRESS_COLUMNS
-from playtally.functions.sql import literal
+from playtally.functions.sql import filter_here, literal
 from playtally.schema import IDENTITY, SESSION, SESSION_ID
 
 
@@ -164,10 +164,11 @@ def spend_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, folder: str, prefix: str, *features: str) -> DataFrame:
-    results = queries.mini_game_features(spark, folder).where(f"startswith({mini_games.RESULT}, {literal(prefix)})")
+    is_of_kind = f"startswith({mini_games.RESULT}, {literal(prefix)})"
+    results = filter_here(queries.mini_game_features(spark, folder), is_of_kind)
     return results.selectExpr(*IDENTITY, mini_games.RESULT, *features)
 
 
 def _purchases(spark: SparkSession, folder: str, category: str) -> DataFrame:
-    purchases = queries.spend_categories(spark, folder).where(f"{spending.TARGET} = {literal(category)}")
+    purchases = filter_here(queries.spend_categories(spark, folder), f"{spending.TARGET} = {literal(category)}")
     return purchases.drop(spending.TARGET, *(name for kind, name in spending.ITEM_COLUMNS.items() if kind != category))

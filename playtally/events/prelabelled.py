@@ -7,6 +7,7 @@ first event to its last.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import TimestampNTZType
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.progress import QUESTION_ADDRESS, cumulative_index
@@ -54,13 +55,18 @@ _OPTIONAL_COLUMNS = {
 
 
 def standardize(events: DataFrame) -> DataFrame:
-    """Give the events the ordering and other columns that summaries read; absent ones are null."""
+    """Give the events the ordering and other columns that summaries read. Times without a zone are taken as UTC."""
     require_columns(events, ["event_datetime", "event_name"], "The table of flat events")
     micros = "unix_micros(event_datetime)"
-    return with_columns(
-        with_absent_as_null(normalize_names(events), _OPTIONAL_COLUMNS),
-        {"event_timestamp": micros, "event_date": times.utc_date(micros), "raw_event_name": "event_name"},
-    )
+    if isinstance(events.schema["event_datetime"].dataType, TimestampNTZType):
+        micros = f"timestampdiff(MICROSECOND, {times.wall_clock('0')}, event_datetime)"
+    ordering = {
+        "event_timestamp": micros,
+        "event_datetime": f"timestamp_micros({micros})",
+        "event_date": times.utc_date(micros),
+        "raw_event_name": "event_name",
+    }
+    return with_columns(with_absent_as_null(normalize_names(events), _OPTIONAL_COLUMNS), ordering)
 
 
 def enrich_prelabelled(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

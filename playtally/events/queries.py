@@ -10,7 +10,7 @@ from playtally.events.flatten import ParamKeys, discover_keys, flatten
 from playtally.events.prelabelled import FEATURE_COLUMNS, enrich_prelabelled
 from playtally.events.sessions import PROGRESS_COLUMNS, SESSION_CONTEXT_PARAMS, add_session_context
 from playtally.events.time_features import time_features
-from playtally.functions.sql import named, with_columns
+from playtally.functions.sql import filter_here, named, with_columns
 from playtally.schema import FILE_ROW, IDENTITY, SESSION, SESSION_ID
 
 _TIME_KEYS = ParamKeys({"event_params": ["engagement_time_msec", "time_spent"], "user_properties": ["first_open_time"]})
@@ -66,7 +66,7 @@ def invalid_tier_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def mini_game_features(spark: SparkSession, folder: str) -> DataFrame:
     """Maze, buff and earned-buff details of every mini-game result."""
-    results = Dataset(spark, folder).flat("mini_game_ri").where(f"{mini_games.RESULT} IS NOT NULL")
+    results = filter_here(Dataset(spark, folder).flat("mini_game_ri"), f"{mini_games.RESULT} IS NOT NULL")
     return results.select(*IDENTITY, mini_games.RESULT, *named(mini_games.mini_game_features()))
 
 
@@ -74,7 +74,7 @@ def spend_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase with its category (doll, permanent, consumable, board item or key) and its item."""
     events = Dataset(spark, folder).flat(*spending.SPEND_PARAMS)
     is_purchase = f"coalesce({spending.PLACE}, {spending.TARGET}) IS NOT NULL"
-    purchases = spending.add_spend_categories(events.where(is_purchase))
+    purchases = spending.add_spend_categories(filter_here(events, is_purchase))
     return purchases.selectExpr(*IDENTITY, spending.PLACE, spending.TARGET, *spending.ITEM_COLUMNS.values())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.sql import literal, one_of, with_columns
-from playtally.functions.text import leftmost_word, stripped
+from playtally.functions.text import any_word, first_match, stripped
 
 SPEND_PARAMS = ("spent_to", "where_its_spent")
 TARGET = "event_params__spent_to"
@@ -34,8 +34,8 @@ class _Category(NamedTuple):
 
 def _categories(rules: Rules) -> list[_Category]:
     def by_words(name: str, words: tuple[str, ...]) -> _Category:
-        item = leftmost_word(TARGET, words)
-        return _Category(name, f"{item} IS NOT NULL", item)
+        pattern = any_word(words)
+        return _Category(name, f"{TARGET} RLIKE {literal(pattern)}", first_match(TARGET, pattern))
 
     on_board = f"{one_of(PLACE, rules.board_places)} AND ({one_of(TARGET, _NEVER_BOARD_ITEMS)}) IS NOT TRUE"
     return [
@@ -51,10 +51,9 @@ def add_spend_categories(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     """Replace a purchase's raw target by the first category that fits, and put the item in that category's column."""
     categories = _categories(rules)
     first_fit = " ".join(f"WHEN {category.fits} THEN {literal(category.name)}" for category in categories)
-    items = {
-        ITEM_COLUMNS[category.name]: f"IF(_category = {literal(category.name)}, {category.item}, NULL)"
-        for category in categories
-        if category.item
-    }
-    categorised = with_columns(events, {"_category": f"CASE {first_fit} END"})
-    return with_columns(categorised, {TARGET: f"coalesce(_category, {TARGET})", **items}).drop("_category")
+    columns = {TARGET: f"CASE {first_fit} ELSE {TARGET} END"}
+    for place, category in enumerate(categories):
+        if category.item:
+            taken = " ".join(f"WHEN {earlier.fits} THEN NULL" for earlier in categories[:place])
+            columns[ITEM_COLUMNS[category.name]] = f"CASE {taken} WHEN {category.fits} THEN {category.item} END"
+    return with_columns(events, columns)

@@ -52,6 +52,15 @@ def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()}) if expressions else rows
 
 
+def filter_here(rows: DataFrame, condition: str) -> DataFrame:
+    """Like ``where``, for conditions on columns that are costly to compute, such as parameters.
+
+    Spark moves a plain filter towards the scan by copying those columns' expressions into it, and
+    so computes them several times over. It leaves a generator where it is.
+    """
+    return rows.selectExpr("*", f"explode(IF({condition}, array(TRUE), NULL)) AS _kept").drop("_kept")
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """One row per distinct key. A key is a column name or ``<expression> AS <name>``."""
     return rows.groupBy(*[F.expr(key) for key in keys]).agg(*named(measures))

@@ -20,9 +20,9 @@ def stripped(text: str) -> str:
 
 
 def first_match(text: str, pattern: str, group: int = 0) -> str:
-    return f"nullif(regexp_extract({text}, {literal(pattern)}, {group}), '')"
+    return f"get(regexp_extract_all({text}, {literal(pattern)}, {group}), 0)"
 
 
-def leftmost_word(text: str, words: Iterable[str]) -> str:
-    """Whichever of the words occurs first in the text."""
-    return first_match(text, "|".join(map(re.escape, words)))
+def any_word(words: Iterable[str]) -> str:
+    """A pattern for any of the words, taken literally. Without words it matches nothing."""
+    return "|".join(map(re.escape, words)) or "(?!)"

@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.sql import aggregate, with_columns
+from playtally.functions.sql import aggregate, filter_here, with_columns
 from playtally.models.clustering import with_clusters
 from playtally.operators.joins import join_on, with_matches
 from playtally.operators.repeats import first_rows
@@ -26,8 +26,8 @@ _PRIOR_BUYERS = 5
 
 def shop_purchases(events: DataFrame) -> DataFrame:
     """One row per player and raw ``item`` that they bought in the shop, with when they ``first_bought`` it."""
-    in_shop = "event_name = 'spend_virtual_currency' AND event_params__where_its_spent = 'shop'"
-    purchases = events.where(f"{in_shop} AND {HAS_PLAYER} AND event_params__spent_to IS NOT NULL")
+    spends = events.where(f"event_name = 'spend_virtual_currency' AND {HAS_PLAYER}")
+    purchases = filter_here(spends, "event_params__where_its_spent = 'shop' AND event_params__spent_to IS NOT NULL")
     return aggregate(purchases, [PLAYER, "event_params__spent_to AS item"], {"first_bought": "min(event_timestamp)"})
 
 

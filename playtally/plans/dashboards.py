@@ -13,7 +13,7 @@ from playtally.operators.columns import distinct_names
 from playtally.operators.grids import column_limit
 from playtally.operators.joins import stacked
 from playtally.runtime import collect_at_most, run_together, scratch_folder
-from playtally.schema import HAS_PLAYER, PLAYER, SESSION_ID
+from playtally.schema import FILE_ROW, HAS_PLAYER, PLAYER, SESSION_ID
 from playtally.sources import files
 
 
@@ -63,6 +63,20 @@ TOPICS = {
     "technical": Topic("TRUE", (*_WHEN, "event_server_delay_seconds", "platform", *_DEVICE, *_params("fatal"))),
 }
 
+_UNUSED_RECORDS = ("traffic_source", "collected_traffic_source", "user_ltv", "event_dimensions", "ecommerce")
+_RAW_COLUMNS = (
+    # Epochs and units that the time features replace.
+    *("event_timestamp", "event_previous_timestamp", "user_first_touch_timestamp", "event_server_timestamp_offset"),
+    *("event_previous_datetime", "event_first_touch_datetime", "user__first_open_datetime"),
+    *("device__time_zone_offset_seconds", *_params("engagement_time_msec", "time_spent")),
+    # Fields of the export that no report uses.
+    *("event_value_in_usd", "user_id", "batch_page_id", "batch_ordering_id", "privacy_info__uses_transient_token"),
+    *(f"device__{name}" for name in ("mobile_marketing_name", "vendor_id", "browser", "browser_version", "web_info")),
+    *_params("update_with_analytics", "system_app", "system_app_update"),
+    # What orders events during enrichment.
+    *("raw_event_name", FILE_ROW),
+)
+
 
 def read_titles(table: DataFrame) -> dict[str, str]:
     """Enriched column -> title, in the order of ``ordinal`` and then of title."""
@@ -70,8 +84,13 @@ def read_titles(table: DataFrame) -> dict[str, str]:
     return {source: title for _, title, source in sorted(titles)}
 
 
+def without_raw_columns(enriched: DataFrame) -> DataFrame:
+    """The events for ad hoc analysis: everything but raw values that have a derived form, and unused fields."""
+    return enriched.drop(*_RAW_COLUMNS, *(name for name in enriched.columns if name.split("__")[0] in _UNUSED_RECORDS))
+
+
 def titled_columns(enriched: DataFrame, titles: Mapping[str, str]) -> DataFrame:
-    """Only the columns that have a title, in the titles' order. This drops raw and unused columns."""
+    """Only the columns that have a title, in the titles' order."""
     present = set(enriched.columns)
     kept = [name for name in titles if name in present]
     if not kept:

@@ -82,16 +82,16 @@ def derived_csv_export(spark: SparkSession, folder: str, output: str | None = No
 
 
 def drop_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched events without the raw and unused columns, which are those that have no dashboard title."""
+    """Enriched events without raw epochs, superseded units and unused fields."""
     data = Dataset(spark, folder)
-    titles = dashboards.read_titles(data.table("column_titles"))
-    return dashboards.titled_columns(enrich_export(data.export, data.labels), titles)
+    return dashboards.without_raw_columns(enrich_export(data.export, data.labels))
 
 
 def presentation_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched events as dashboards see them: renamed and ordered by their titles."""
-    titles = dashboards.read_titles(Dataset(spark, folder).table("column_titles"))
-    return dashboards.retitled(drop_raw_columns(spark, folder), titles)
+    """Enriched events as dashboards see them: only the titled columns, renamed and in order."""
+    data = Dataset(spark, folder)
+    titles = dashboards.read_titles(data.table("column_titles"))
+    return dashboards.retitled(dashboards.titled_columns(enrich_export(data.export, data.labels), titles), titles)
 
 
 def presentation_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Nested events compress so well that even a megabyte of them is worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # Plans over wide rows are long, and adaptive execution describes them anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",

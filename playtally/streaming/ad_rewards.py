@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.events.flatten import ParamKeys, flatten
 from playtally.functions.partitions import BY_EVENT_DAY
-from playtally.functions.sql import aggregate
+from playtally.functions.sql import aggregate, filter_here
 from playtally.functions.times import DAY, SECOND, in_seconds, whole_periods
 from playtally.operators.timeline import Carried, Timeline
 from playtally.runtime import checkpointed
-from playtally.schema import PLAYER
+from playtally.schema import HAS_PLAYER, IDENTITY, PLAYER
 from playtally.streaming.job import MergingJob
 
 _AD = (PLAYER, "ad_id")
@@ -25,6 +25,7 @@ class AdRewardMatch(MergingJob):
     each batch matches them again on just the days it touches.
     """
 
+    reads = (*IDENTITY, "event_params")
     partition = BY_EVENT_DAY
 
     def __init__(self, spark: SparkSession, folder: str, max_wait_seconds: int = 120):
@@ -35,13 +36,13 @@ class AdRewardMatch(MergingJob):
 
     def changes(self, export: DataFrame) -> DataFrame:
         ads = flatten(export.where("event_name IN ('ad_displayed', 'ad_rewarded')"), ParamKeys.of("ad_id"))
-        return ads.selectExpr(
+        return filter_here(ads, f"{HAS_PLAYER} AND event_params__ad_id IS NOT NULL").selectExpr(
             PLAYER,
             "event_params__ad_id AS ad_id",
             "event_timestamp",
             "event_name = 'ad_displayed' AS is_display",
             "CAST(NULL AS BIGINT) AS reward_micros",
-        ).dropna(subset=_AD)
+        )
 
     def merge(self, changes: DataFrame) -> None:
         partner_day = whole_periods(f"event_timestamp + IF(is_display, {self.max_wait}L, -{self.max_wait}L)", DAY)

@@ -14,10 +14,11 @@ from playtally.functions.partitions import by_session_day
 from playtally.functions.sql import aggregate, with_columns
 from playtally.functions.times import DAY, whole_periods
 from playtally.operators.joins import stacked
-from playtally.schema import IN_SESSION, PLAYER, SESSION_ID
+from playtally.schema import IDENTITY, PLAYER, SESSION_ID
 from playtally.streaming.job import MergingJob
 from playtally.summaries.days import day_counts
 from playtally.summaries.measures import event_counts
+from playtally.summaries.sessions import per_session
 
 
 class DailyActivity(MergingJob):
@@ -27,6 +28,7 @@ class DailyActivity(MergingJob):
     deduplicated in state instead, and their first sightings are counted beside the events.
     """
 
+    reads = (*IDENTITY, "event_params", "device")
     partition = "year(event_date)"
 
     def __init__(self, spark: SparkSession, folder: str, labels: Labels):
@@ -51,6 +53,7 @@ class DailyActivity(MergingJob):
 class SessionSummary(MergingJob):
     """A live summary of every session. Its state is one row of fixed size per session."""
 
+    reads = (*IDENTITY, "event_params")
     partition = by_session_day("session_id")
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
@@ -58,7 +61,7 @@ class SessionSummary(MergingJob):
         self.rules = rules
 
     def changes(self, export: DataFrame) -> DataFrame:
-        events = flatten(export, ParamKeys.of("ga_session_id", "character_name"), self.rules).where(IN_SESSION)
+        events = flatten(export, ParamKeys.of("ga_session_id", "character_name"), self.rules)
         summary = {
             "session_start_time": "timestamp_micros(min(event_timestamp))",
             "session_end_time": "timestamp_micros(max(event_timestamp))",
@@ -67,7 +70,7 @@ class SessionSummary(MergingJob):
             **event_counts(questions_completed="question_completed", ads_watched="ad_rewarded"),
             "last_character": last_value("event_params__character_name"),
         }
-        return aggregate(events, [PLAYER, f"{SESSION_ID} AS session_id"], summary)
+        return per_session(events, summary).withColumnRenamed(SESSION_ID, "session_id")
 
     def merge(self, changes: DataFrame) -> None:
         self.table.upsert(changes, [PLAYER, "session_id"])
@@ -76,6 +79,7 @@ class SessionSummary(MergingJob):
 class ErrorAlerts(MergingJob):
     """The sliding hours in which an app version has many errors. An alert is withdrawn if later events dilute it."""
 
+    reads = ("event_timestamp", "event_name", "app_info")
     partition = whole_periods("unix_micros(window_start)", 30 * DAY)
 
     def __init__(self, spark: SparkSession, folder: str, min_errors: int = 3, events_per_error: int = 50):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,9 @@ from playtally.sources.merge_table import MergeTable
 class StreamJob(ABC):
     """A job that reads Parquet export files as they land. Its table and its progress are kept under ``folder``."""
 
+    # The export's columns that the job needs, which are all that a replay has to copy.
+    reads: Sequence[str] = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.table_folder = f"{folder}/table"
@@ -51,7 +55,7 @@ class StreamJob(ABC):
         names = shards.shard_names(export)
         ends = sorted({names[len(names) * run // runs] for run in range(1, runs)}) if names else []
         for instalment in shards.ranges(ends):
-            export.where(instalment).write.parquet(landing, mode="append")
+            export.where(instalment).select(*self.reads).write.parquet(landing, mode="append")
             self.catch_up(landing)
         return self.read()
 

@@ -8,7 +8,7 @@ from playtally.events.flatten import ParamKeys, flatten
 from playtally.functions.partitions import BY_PLAYER
 from playtally.functions.sql import aggregate
 from playtally.operators.repeats import first_rows
-from playtally.schema import HAS_PLAYER, PLAYER, SESSION_ID
+from playtally.schema import HAS_PLAYER, IDENTITY, PLAYER, SESSION_ID
 from playtally.streaming.job import MergingJob
 
 # Each milestone is a player's nth occasion of some kind.
@@ -39,6 +39,7 @@ class PlayerMilestones(MergingJob):
     all that needs remembering. They are kept in the player's row, whose size is therefore fixed.
     """
 
+    reads = (*IDENTITY, "event_params")
     partition = BY_PLAYER
 
     def changes(self, export: DataFrame) -> DataFrame:

@@ -53,9 +53,8 @@ def ad_counts(events: DataFrame) -> DataFrame:
     return checkpointed(aggregate(entries, ["event_date", "column_name"], {"event_count": "count(*)"}))
 
 
-def ad_breakdown(events: DataFrame) -> DataFrame:
+def ad_breakdown(counts: DataFrame) -> DataFrame:
     """The ad counts in long form, with a row for every date and every name that occurs on any date."""
-    counts = ad_counts(events)
     names = counts.select("column_name").dropna().distinct()
     grid = along_axis(names, axis(counts, ["event_date"], "day_no"), "day_no")
     return grid.join(counts, ["event_date", "column_name"], "left").selectExpr(
@@ -63,13 +62,13 @@ def ad_breakdown(events: DataFrame) -> DataFrame:
     )
 
 
-def ad_columns(events: DataFrame) -> DataFrame:
+def ad_columns(counts: DataFrame) -> DataFrame:
     """The ad counts in wide form: a row per date, and a column per network, unit and instance."""
-    return widen(ad_counts(events), ["event_date"], "column_name", "event_count")
+    return widen(counts, ["event_date"], "column_name", "event_count")
 
 
 def day_table_with_ads(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return day_table(events, rules).join(ad_columns(events), "event_date", "left")
+    return day_table(events, rules).join(ad_columns(ad_counts(events)), "event_date", "left")
 
 
 def with_cumulative_user_days(days: DataFrame) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.dataset import TODAY, Dataset
 from playtally.events.enrich import QUESTION_PARAMS, at_questions, locate
 from playtally.events.sessions import SESSION_CONTEXT_PARAMS, add_session_context
-from playtally.events.spending import SPEND_PARAMS, add_spend_categories
+from playtally.events.spending import SPEND_PARAMS
 from playtally.events.time_features import day_of_week, local_daypart, server_delay
 from playtally.functions.sql import with_columns
+from playtally.runtime import scratch_folder
+from playtally.sources import files
 from playtally.summaries import (
     charts,
     days,
@@ -44,8 +46,7 @@ def by_users(spark: SparkSession, folder: str) -> DataFrame:
 def by_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Starts, answers, purchases, item use and ads per question and session id, with ratios to starts."""
     data = Dataset(spark, folder)
-    events = add_spend_categories(data.flat(*QUESTION_PARAMS, *SPEND_PARAMS, "menu_name"))
-    return questions.question_table(locate(events, data.labels))
+    return questions.question_table(locate(data.flat(*QUESTION_PARAMS, *SPEND_PARAMS, "menu_name"), data.labels))
 
 
 def by_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,14 +150,16 @@ def cumulative_users(spark: SparkSession, folder: str) -> DataFrame:
     return days.with_cumulative_user_days(by_date(spark, folder).select("event_date", "unique_users"))
 
 
-def daily_ad_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Events per day for every ad network, unit and instance, zeros included."""
-    return days.ad_breakdown(Dataset(spark, folder).flat(*days.AD_PREFIXES))
+def daily_ad_breakdown(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Events per day for every ad network, unit and instance. Stores the wide form and returns the long one."""
+    counts = days.ad_counts(Dataset(spark, folder).flat(*days.AD_PREFIXES))
+    files.store(days.ad_columns(counts), f"{output or scratch_folder(spark, 'ads')}/daily_ad_columns")
+    return days.ad_breakdown(counts)
 
 
 def daily_ad_pivots(spark: SparkSession, folder: str) -> DataFrame:
     """Events per day, with a column for every ad network, unit and instance."""
-    return days.ad_columns(Dataset(spark, folder).flat(*days.AD_PREFIXES))
+    return days.ad_columns(days.ad_counts(Dataset(spark, folder).flat(*days.AD_PREFIXES)))
 
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:

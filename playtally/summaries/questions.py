@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.numbers import ratio, scaled
-from playtally.functions.sql import aggregate, count_equal, with_columns
+from playtally.functions.sql import aggregate, count_equal, filter_here, with_columns
 from playtally.operators.grids import along_axis, axis, widen
 from playtally.runtime import checkpointed
 from playtally.schema import PLAYER, SESSION_ID
@@ -51,7 +51,7 @@ def question_counts(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     keys = ["question_address", *QUESTION.values(), SESSION_ID]
     if rules.separate_shared_session_ids:
         keys.append(PLAYER)
-    return aggregate(enriched.where(f"question_address IS NOT NULL AND {SESSION_ID} IS NOT NULL"), keys, counts)
+    return aggregate(filter_here(enriched, f"question_address IS NOT NULL AND {SESSION_ID} IS NOT NULL"), keys, counts)
 
 
 def question_table(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,10 +12,10 @@ from playtally.events.enrich import QUESTION_PARAMS, locate
 from playtally.events.labels import Labels
 from playtally.events.prelabelled import SPAN_MICROS
 from playtally.events.sessions import played_millis
-from playtally.events.spending import SPEND_PARAMS, add_spend_categories
+from playtally.events.spending import SPEND_PARAMS
 from playtally.functions.numbers import rounded, scaled
 from playtally.functions.ordering import stamped
-from playtally.functions.sql import Expressions, aggregate, one_of, with_columns
+from playtally.functions.sql import Expressions, aggregate, filter_here, one_of, with_columns
 from playtally.functions.times import in_seconds
 from playtally.schema import EVENT_ORDER, IN_SESSION, PLAYER, SESSION, SESSION_ID
 from playtally.summaries import measures
@@ -60,7 +60,7 @@ def passive_in_session(rules: Rules = DEFAULT_RULES) -> tuple[str, ...]:
 
 def per_session(events: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """The aggregates for every session, whatever its length."""
-    return aggregate(events.where(IN_SESSION), SESSION, aggregates)
+    return aggregate(filter_here(events, IN_SESSION), SESSION, aggregates)
 
 
 def per_counted_session(
@@ -102,7 +102,7 @@ def session_table(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def session_table_from_flat(flat: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The same table from flat events with ``SESSION_PARAMS``, enriched only as far as it needs."""
-    return session_table(locate(add_spend_categories(flat, rules), labels, rules), rules)
+    return session_table(locate(flat, labels, rules), rules)
 
 
 def item_usage(prelabelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

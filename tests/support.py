@@ -131,6 +131,10 @@ def defined(name: str, folder: str) -> pa.Table:
     return run_sql(definition(name), folder)
 
 
+def tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order of rows. Doubles may differ in their last digits."""
     left, right = _comparable(actual), _comparable(expected)
@@ -158,7 +162,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [f"{value + 0.0:.5f}" if isinstance(value, float) else "" for value in row]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
+    return sorted(tuples(table), key=key)
 
 
 def _close(a: Any, b: Any) -> bool:

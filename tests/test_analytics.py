@@ -6,11 +6,10 @@ from datetime import date
 
 import pytest
 
-from playtally.analytics import abnormal, audience, journeys, quality, queries, stability
-from playtally.definitions import definition
+from playtally.analytics import abnormal, audience, journeys, quality, stability
 from playtally.events.flatten import ParamKeys, flatten
 from playtally.summaries.measures import GOLD_PARAMS
-from tests.support import DAY, HOUR, assert_same, entry, event, export, micros, run_sql, values
+from tests.support import DAY, HOUR, assert_same, entry, event, export, micros, values
 
 
 def flat(spark, events: list[dict], *params: str):
@@ -91,11 +90,3 @@ def test_bots_cheats_and_farms_are_flagged_but_a_resending_client_is_not(spark,
         "cheat": "impossible_gold",
         "farm": "test_farm",
     }
-
-
-def test_kpis_of_normal_players_are_those_of_an_export_without_the_others(spark, medium):
-    flagged = f"SELECT user_pseudo_id FROM ({definition('abnormal_players')}) WHERE is_abnormal"
-    normal = f"(SELECT * FROM game_events ANTI JOIN ({flagged}) USING (user_pseudo_id))"
-    assert run_sql(flagged, medium).num_rows > 0
-    expected = run_sql(definition("kpi_summary").replace("game_events", normal), medium)
-    assert_same(queries.kpi_summary_normal_players(spark, medium), expected)

@@ -12,7 +12,7 @@ from playtally.config import Rules, Vocabulary
 from playtally.functions import times
 from playtally.functions.numbers import ratio, rounded
 from playtally.functions.sql import identifier, literal
-from playtally.functions.text import leftmost_word, stripped
+from playtally.functions.text import any_word, first_match, stripped
 from tests.support import values
 
 TEXTS = st.lists(st.text() | st.text("'\\${}:env\"`%_ \t\r\n\u00a0"), min_size=1, max_size=30)
@@ -53,7 +53,8 @@ def test_dayparts_change_at_their_first_hour_and_wrap_past_midnight(spark):
 
 
 def test_words_are_matched_literally_and_leftmost(spark):
-    cases = [leftmost_word("'x b a.'", ["a.", "b"]), leftmost_word("'ax'", ["a."]), leftmost_word("'a'", [])]
+    words = {"'x b a.'": ["a.", "b"], "'ax'": ["a."], "'a'": []}
+    cases = [first_match(text, any_word(each)) for text, each in words.items()]
     assert tuple(spark.range(1).selectExpr(*cases).first()) == ("b", None, None)
 
 

@@ -7,8 +7,6 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.catalog import named_queries
-from playtally.definitions import definition
 from playtally.plans import queries, warehouse
 from playtally.plans.incremental import PlayerHistory, SessionHistory, UniqueEvents
 from playtally.plans.nightly import NightlyRun
@@ -23,6 +21,7 @@ from tests.support import (
     export,
     interrupt,
     run_sql,
+    tuples,
     values,
 )
 
@@ -68,29 +67,19 @@ def test_nightly_run_without_events_publishes_an_empty_report(spark, labels, tmp
 
 def test_csv_export_holds_the_tables_under_the_mirrored_headers(spark, medium, tmp_path):
     report = {row.file_name: row for row in queries.derived_csv_export(spark, medium, str(tmp_path)).collect()}
-    earlier = dict(zip(*run_sql("SELECT * FROM csv_headers WHERE header_line <> ''", medium).to_pydict().values()))
-    counts = {
-        "processed": "count(*)",
-        "by_users": "count(DISTINCT user_pseudo_id)",
-        "users_meta": "count(DISTINCT user_pseudo_id)",
-        "by_sessions": "count(DISTINCT (user_pseudo_id, id)) FILTER (session_duration_seconds > 15)",
-        "by_questions": "count(DISTINCT question_address || '/' || id)",
-        "by_ads": "count(*) FILTER (event_name LIKE 'Ad %' AND event_name <> 'Ad Impression')",
-        "by_date": "count(DISTINCT event_date)",
-        "technical_events": "count(*) FILTER (event_name IN ('App Exception', 'Ad Load Failed'))",
-    }
-    events = f"SELECT *, event_params__ga_session_id AS id FROM ({definition('processed_events')})"
-    assert set(report) == {f"{name}_data.csv" for name in counts}
+    earlier = dict(tuples(run_sql("SELECT * FROM csv_headers WHERE header_line <> ''", medium)))
+    sizes = dict(tuples(defined("csv_row_counts", medium)))
+    assert set(report) == set(sizes)
 
     tables = {}
-    for table, count in counts.items():
-        name, records = f"{table}_data.csv", []
+    for name, size in sizes.items():
+        records = []
         for part in (tmp_path / name).glob("*.csv"):
             with part.open(newline="", encoding="utf-8") as lines:
                 header, *rows = csv.reader(lines)
             records += rows
-        tables[table] = [dict(zip(header, record)) for record in records]
-        assert len(records) == run_sql(f"SELECT {count} FROM ({events})", medium)[0][0].as_py()
+        tables[name] = [dict(zip(header, record)) for record in records]
+        assert len(records) == size
         if name in earlier:
             assert header == next(csv.reader([earlier[name]]))
             filled = sum(cell != "" for record in records for cell in record)
@@ -99,9 +88,9 @@ def test_csv_export_holds_the_tables_under_the_mirrored_headers(spark, medium, t
             assert report[name] == (name, len(records), False, None, None)
 
     coffees = sum(defined("vocabulary_item_usage", medium)["coffee_used"].to_pylist())
-    assert sum(int(session["coffee_used"]) for session in tables["by_sessions"]) == coffees > 0
+    assert sum(int(session["coffee_used"]) for session in tables["by_sessions_data.csv"]) == coffees > 0
     menus = run_sql("SELECT coalesce(event_params__menu_name, '') FROM play_events", medium)[0].to_pylist()
-    assert sorted(row["event_params__menu_name"] for row in tables["processed"]) == sorted(menus)
+    assert sorted(row["event_params__menu_name"] for row in tables["processed_data.csv"]) == sorted(menus)
 
 
 def test_presentation_export_holds_the_enriched_values_under_their_titles(spark, small, tmp_path):
@@ -119,8 +108,14 @@ def test_presentation_export_holds_the_enriched_values_under_their_titles(spark,
     enriched = defined("enriched_events", small)
     stated = [name for name in by_source.column_names if name in enriched.column_names]
     assert_same(by_source.select(stated), enriched.select(stated))
-    assert_same(named_queries()["presentation_columns"](spark, small), exported)
-    assert_same(named_queries()["drop_raw_columns"](spark, small), by_source)
+    assert_same(queries.presentation_columns(spark, small), exported)
+
+
+def test_raw_columns_are_dropped_and_their_derived_forms_kept(spark, small):
+    events = queries.drop_raw_columns(spark, small)
+    assert not {"event_timestamp", "event_params__time_spent", "user_ltv__revenue", "file_row"} & set(events.columns)
+    kept = ["event_datetime", "event_name", "event_server_delay_seconds", "question_address", "geo__country"]
+    assert_same(events.select(kept), defined("enriched_events", small).select(kept))
 
 
 def test_unique_events_are_the_same_in_any_order_of_deliveries(spark, tmp_path):

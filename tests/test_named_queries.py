@@ -9,48 +9,12 @@ import pyarrow as pa
 import pytest
 
 from playtally.catalog import named_queries
-from playtally.definitions import definition, is_defined
-from playtally.schema import IDENTITY
-from tests.support import assert_same, defined, run_sql
+from playtally.definitions import is_defined
+from tests.support import assert_same, defined
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if is_defined(name)]
 
-# Queries that return some columns of a wider definition, with the condition on its rows.
-EXTRACTS = {
-    name: (wider, "TRUE")
-    for wider, names in {
-        "rows_since_start": ["filter_start_date"],
-        "enriched_events": ["default_wrong_answers"],
-        "event_time_features": [
-            *("epoch_timestamps", "previous_event_delta", "date_time_parts", "unit_conversions"),
-            *("weekday_weekend", "local_time", "daypart"),
-        ],
-        "session_timing": ["session_duration", "session_bounds", "event_dwell"],
-        "flat_event_features": ["session_span"],
-        "question_progress": [
-            *("forward_fill_progress", "question_index"),
-            *("cumulative_question_index", "question_address"),
-        ],
-        "by_sessions": [
-            *("session_base", "session_questions", "session_wheel", "session_ads"),
-            *("session_consumables", "session_energy_items", "session_last_event"),
-        ],
-        "by_users": ["user_playtime", "user_activity_counts", "user_wheel"],
-        "users_meta": ["user_milestones"],
-    }.items()
-    for name in names
-} | {
-    "parse_maze": ("mini_game_features", "starts_with(event_params__mini_game_ri, 'maze_hand')"),
-    "parse_buff": ("mini_game_features", "starts_with(event_params__mini_game_ri, 'buff')"),
-    "parse_earned_buff": ("mini_game_features", "starts_with(event_params__mini_game_ri, 'earned_buff')"),
-    "spend_doll": ("spend_categories", "event_params__spent_to = 'Doll'"),
-    "spend_permanent": ("spend_categories", "event_params__spent_to = 'Permanent Item'"),
-    "spend_consumable": ("spend_categories", "event_params__spent_to = 'Consumable Item'"),
-    "spend_board": ("spend_categories", "event_params__spent_to = 'Board Item'"),
-    "spend_key": ("spend_categories", "event_params__spent_to = 'Key'"),
-}
-
 
 @pytest.fixture(scope="module")
 def results(request, spark, medium) -> Iterator[dict[str, Future[pa.Table]]]:
@@ -70,48 +34,14 @@ def test_query_matches_its_definition(results, medium, name):
     assert_same(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", EXTRACTS)
-def test_extract_matches_the_wider_definition(results, medium, name):
-    wider, condition = EXTRACTS[name]
-    result = results[name].result()
-    expected = run_sql(f"SELECT {', '.join(result.column_names)} FROM ({definition(wider)}) WHERE {condition}", medium)
-    assert expected.num_rows > 0
-    assert_same(result, expected)
-
-
 def test_flat_table_has_a_column_for_every_key_and_loses_no_value(spark, small):
     flat = QUERIES["flatten_events"](spark, small).toArrow()
     filled = {name: flat.num_rows - flat[name].null_count for name in flat.column_names}
-    counts = run_sql(
-        f"""SELECT replace(list_name, '_properties', '') || '__' || replace(param_key, '.', '__') AS name,
-                count(as_text) AS string, count(as_real) AS double, count(as_integer) AS int64
-            FROM ({definition("param_values")}) GROUP BY name""",
-        small,
-    )
-    for key in counts.to_pylist():
+    for key in defined("filled_params", small).to_pylist():
         name = key["name"] if key["name"] in filled else f"{key['name']}__2"
         assert filled[name] == key[str(flat[name].type)], name
 
 
-def test_record_fields_become_columns(spark, small):
-    result = QUERIES["flatten_struct"](spark, small).toArrow()
-    fields = ", ".join(f"{name.replace('__', '.')} AS {name}" for name in result.column_names)
-    assert result.num_columns == len(IDENTITY) + 30
-    assert_same(result, run_sql(f"SELECT {fields} FROM game_events", small))
-
-
-def test_values_take_their_labels(spark, small):
-    result = QUERIES["map_values"](spark, small).toArrow()
-
-    def labelled(name: str) -> str:
-        field = name.removeprefix("event_params__")
-        label = f"SELECT label FROM value_labels WHERE field_name = '{field}' AND raw_value = flat.{name}"
-        return f"coalesce(({label}), flat.{name}) AS {name}" if pa.types.is_string(result[name].type) else name
-
-    columns = ", ".join(map(labelled, result.column_names))
-    assert_same(result, run_sql(f"SELECT {columns} FROM ({definition('flat_events')}) AS flat", small))
-
-
 @pytest.mark.parametrize(
     ("query", "metric"),
     [("wrong_answer_matrix", "wrong_answer_ratio"), ("ad_watch_matrix", "ads_watch_ratio"), ("item_use_matrix", None)],

@@ -9,8 +9,7 @@ from itertools import combinations
 import pytest
 
 from playtally.analytics import queries, sketches
-from playtally.definitions import definition
-from tests.support import run_sql
+from tests.support import defined, tuples
 
 
 def near(exact: int, scale: int | None = None):
@@ -18,17 +17,9 @@ def near(exact: int, scale: int | None = None):
 
 
 def test_active_players_are_close_to_exact_counts(spark, medium):
-    rows = f"SELECT geo__country, event_date, user_pseudo_id FROM ({definition('flat_events')})"
-    seen = defaultdict(list)
-    for country, day, player in zip(*run_sql(f"{rows} WHERE user_pseudo_id IS NOT NULL", medium).to_pydict().values()):
-        seen[country, day].append(player)
-
-    def active(country, day, span: int) -> int:
-        days = [each for (where, when), each in seen.items() if where == country and 0 <= (day - when).days < span]
-        return len(set().union(*days))
-
-    found = {(country, day): rest for country, day, *rest in queries.approx_active_users(spark, medium).collect()}
-    assert found == {key: [len(seen[key]), *(near(active(*key, span)) for span in (1, 7, 30))] for key in seen}
+    exact = tuples(defined("exact_active_users", medium))
+    expected = {(country, day): (events, *map(near, active)) for country, day, events, *active in exact}
+    assert {row[:2]: row[2:] for row in queries.approx_active_users(spark, medium).collect()} == expected
 
 
 def test_player_sketches_stay_small_and_combine_for_many_players(spark):
@@ -44,16 +35,8 @@ def test_player_sketches_stay_small_and_combine_for_many_players(spark):
 
 
 def test_quantiles_have_nearly_the_right_rank(spark, medium):
-    platforms = f"SELECT event_no, platform, in_session FROM ({definition('flat_events')})"
-    events = f"SELECT * FROM ({definition('timed_events')}) JOIN ({platforms}) USING (event_no) WHERE in_session"
-    measured = f"""
-        SELECT 'event_duration_seconds', platform, event_duration_seconds FROM ({events})
-        UNION ALL
-        SELECT 'session_duration_seconds', arg_min(platform, event_no), max(session_duration_seconds) FROM ({events})
-        WHERE session_duration_seconds IS NOT NULL GROUP BY user_pseudo_id, event_params__ga_session_id
-        ORDER BY 3"""
     groups = defaultdict(list)
-    for measure, platform, seconds in zip(*run_sql(measured, medium).to_pydict().values()):
+    for measure, platform, seconds in tuples(defined("ordered_durations", medium)):
         groups[measure, platform].append(seconds)
 
     found = queries.approx_duration_quantiles(spark, medium).collect()
@@ -66,9 +49,7 @@ def test_quantiles_have_nearly_the_right_rank(spark, medium):
 
 
 def test_heavy_players_are_those_above_one_percent(spark, medium):
-    exact = """SELECT user_pseudo_id, count(*) AS own, (sum(count(*)) OVER ())::BIGINT AS total
-        FROM game_events WHERE user_pseudo_id IS NOT NULL GROUP BY 1 QUALIFY own * 100 > total ORDER BY 1"""
-    expected = list(zip(*run_sql(exact, medium).to_pydict().values()))
+    expected = sorted(tuples(defined("exact_heavy_players", medium)))
     assert sorted(queries.approx_heavy_players(spark, medium).collect()) == expected
 
 
@@ -79,11 +60,7 @@ def test_a_barely_heavy_player_is_found_wherever_their_rows_lie(spark, place):
 
 
 def test_overlaps_are_close_to_exact_counts(spark, medium):
-    starts = f"""SELECT coalesce(label, event_params__character_name) AS name, list(DISTINCT user_pseudo_id)
-        FROM ({definition("flat_events")})
-        LEFT JOIN value_labels ON field_name = 'character_name' AND raw_value = event_params__character_name
-        WHERE event_name = 'question_started' AND user_pseudo_id IS NOT NULL AND name IS NOT NULL GROUP BY name"""
-    audiences = {name: set(players) for name, players in zip(*run_sql(starts, medium).to_pydict().values())}
+    audiences = {name: set(players) for name, players in tuples(defined("character_audiences", medium))}
     expected = [
         (first, second, near(len(a)), near(len(b)), near(len(a | b)), near(len(a & b), len(a | b)))
         for (first, a), (second, b) in combinations(sorted(audiences.items()), 2)
