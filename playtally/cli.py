@@ -20,7 +20,8 @@ from playtally.runtime import build_session
 from playtally.sources import archive, csv_files, files, json_input
 from playtally.sources.shards import ShardStore
 from playtally.streaming.ad_rewards import AdRewardMatch
-from playtally.streaming.aggregates import DailyActivity, ErrorAlerts, SessionSummary
+from playtally.streaming.aggregates import ErrorAlerts, SessionSummary
+from playtally.streaming.days import DailyActivity
 from playtally.streaming.ingest import EventDedup, ShardIngest
 from playtally.streaming.job import StreamJob
 from playtally.streaming.milestones import PlayerMilestones

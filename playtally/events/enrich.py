@@ -17,16 +17,36 @@ from playtally.events.labels import Labels
 from playtally.events.mini_games import mini_game_features
 from playtally.events.progress import add_question_address, add_question_index
 from playtally.events.sessions import PROGRESS_COLUMNS, add_session_context, carry_progress
-from playtally.events.spending import TARGET, add_spend_categories
+from playtally.events.spending import ITEM_COLUMNS, TARGET, add_spend_categories
 from playtally.events.time_features import time_features
 from playtally.functions.sql import filter_here, one_of, with_columns
 from playtally.operators.repeats import once_per_identity
 from playtally.operators.timeline import Timeline
-from playtally.schema import SESSION
+from playtally.schema import IDENTITY, SESSION, SESSION_ID, param_columns
 
 # The parameters that ``locate`` and ``at_questions`` read.
 QUESTION_PARAMS = ("ga_session_id", "character_name", "current_tier", "current_qi", "answered_wrong")
 
+# The enriched columns that analysts use most.
+MAIN_COLUMNS = (
+    *IDENTITY,
+    SESSION_ID,
+    *("event_datetime", "event_date", "event_time", "time_delta"),
+    *("ts_weekday", "ts_hour", "ts_daytime_named", "ts_is_weekend"),
+    *("app_info__version", "geo__country", "device__operating_system"),
+    *("session_duration_seconds", "session_duration_minutes", "session_start_time", "session_end_time"),
+    "event_duration_seconds",
+    *param_columns("character_name", "current_tier", "current_question_index"),
+    *("cumulative_question_index", "question_address"),
+    *param_columns("answered_wrong", "menu_name", "mini_game_name", "mini_game_ri"),
+    *mini_game_features(),
+    *param_columns("currency_name", "gold", "earned_amount", "where_its_earned", "how_its_earned"),
+    *param_columns("spent_amount", "where_its_spent", "spent_to"),
+    *ITEM_COLUMNS.values(),
+    *param_columns("ad_network", "ad_shown_where"),
+    "event_server_delay_seconds",
+)
+
 
 def enrich(flat: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add session, time, mini-game, purchase and question features, and labels. Sessions must be complete."""

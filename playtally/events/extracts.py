@@ -14,7 +14,7 @@ from playtally.events import enrich, mini_games, queries, spending, time_feature
 from playtally.events.flatten import long_params, since
 from playtally.events.sessions import PROGRESS_COLUMNS
 from playtally.functions.sql import filter_here, literal
-from playtally.schema import IDENTITY, SESSION, SESSION_ID
+from playtally.schema import IDENTITY, SESSION, SESSION_ID, param_columns
 
 
 def filter_start_date(spark: SparkSession, folder: str, start_date: date = START_DATE) -> DataFrame:
@@ -36,7 +36,7 @@ def flatten_struct(spark: SparkSession, folder: str) -> DataFrame:
 def map_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every event with display names for itself and for its character, menu, mini-game and currency."""
     keys = ("character_name", "menu_name", "mini_game_name", "mini_game_ri", "currency_name")
-    return Dataset(spark, folder).labelled(*keys).selectExpr(*IDENTITY, *(f"event_params__{key}" for key in keys))
+    return Dataset(spark, folder).labelled(*keys).selectExpr(*IDENTITY, *param_columns(*keys))
 
 
 def default_wrong_answers(spark: SparkSession, folder: str) -> DataFrame:

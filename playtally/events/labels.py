@@ -9,8 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.sql import identifier, literal, with_columns
+from playtally.functions.sql import aggregate, identifier, literal, with_columns
 from playtally.operators.columns import column
+from playtally.operators.joins import join_on
 
 MAX_INLINE_LABELS = 2_000
 
@@ -62,11 +63,10 @@ class Labels:
         for name, field in fields.items():
             if (field,) in covered:
                 entries = table.where(F.col("field_name") == field)
-                entries = entries.groupBy(F.col("raw_value").alias("_raw")).agg(F.min("label").alias("_label"))
-                raw = column(name).cast("string")
-                label = F.coalesce("_label", raw) if keep_unmapped else F.col("_label")
-                events = events.join(entries, raw == F.col("_raw"), "left").withColumn(name, label)
-                events = events.drop("_raw", "_label")
+                entries = aggregate(entries, ["raw_value AS _raw"], {"_label": "min(label)"})
+                events = join_on(events.withColumn("_raw", column(name).cast("string")), entries, ["_raw"], "left")
+                label = "coalesce(_label, _raw)" if keep_unmapped else "_label"
+                events = with_columns(events, {name: label}).drop("_raw", "_label")
         return events
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.sql import aggregate, filter_here, with_columns
 from playtally.models.clustering import with_clusters
-from playtally.operators.joins import join_on, with_matches
+from playtally.operators.joins import join_on, with_matches, without_matches
 from playtally.operators.repeats import first_rows
 from playtally.operators.timeline import ROW_NUMBER, Timeline
 from playtally.runtime import checkpointed
@@ -72,11 +72,8 @@ def recommend(purchases: DataFrame, count: int = 3, tastes: int = 8, attempts: i
     players = checkpointed(_taste_groups(training, tastes, attempts))
     rankings = _rankings(join_on(training.select(PLAYER, "item"), players, [PLAYER]), players, tastes)
 
-    candidates = (
-        players.selectExpr("*", f"explode(sequence(1L, owned + {count})) AS rank")
-        .join(rankings, ["cluster", "rank"])
-        .join(training.select(PLAYER, "item"), [PLAYER, "item"], "left_anti")
-    )
+    ranks = players.selectExpr("*", f"explode(sequence(1L, owned + {count})) AS rank")
+    candidates = without_matches(join_on(ranks, rankings, ["cluster", "rank"]), training, [PLAYER, "item"])
     return first_rows(candidates, [PLAYER], ["rank"], count, "list_position").selectExpr(
         PLAYER, "list_position", "item", "score", "item <=> held_out AS is_held_out"
     )

@@ -13,7 +13,7 @@ from playtally.operators.columns import distinct_names
 from playtally.operators.grids import column_limit
 from playtally.operators.joins import stacked
 from playtally.runtime import collect_at_most, run_together, scratch_folder
-from playtally.schema import FILE_ROW, HAS_PLAYER, PLAYER, SESSION_ID
+from playtally.schema import FILE_ROW, HAS_PLAYER, PLAYER, SESSION_ID, param_columns
 from playtally.sources import files
 
 
@@ -24,19 +24,15 @@ class Topic(NamedTuple):
     columns: tuple[str, ...]
 
 
-def _params(*keys: str) -> tuple[str, ...]:
-    return tuple(f"event_params__{key}" for key in keys)
-
-
 _COMMON = (PLAYER, "event_name", "event_date", "app_info__version")
 _WHEN = ("event_datetime", SESSION_ID)
-_PROGRESS = (*_params("character_name", "current_tier"), "cumulative_question_index")
-_QUESTION = ("question_address", *_PROGRESS, *_params("current_question_index"))
+_PROGRESS = (*param_columns("character_name", "current_tier"), "cumulative_question_index")
+_QUESTION = ("question_address", *_PROGRESS, *param_columns("current_question_index"))
 _CURRENCY = (
-    *_params("currency_name", "earned_amount", "where_its_earned", "how_its_earned"),
-    *_params("spent_amount", "where_its_spent"),
+    *param_columns("currency_name", "earned_amount", "where_its_earned", "how_its_earned"),
+    *param_columns("spent_amount", "where_its_spent"),
 )
-_ACTIVITY = ("question_address", *_params("mini_game_name", "ad_unit_id", "menu_name"))
+_ACTIVITY = ("question_address", *param_columns("mini_game_name", "ad_unit_id", "menu_name"))
 _SESSION_TIMES = (
     *(f"session_duration_{unit}" for unit in ("seconds", "minutes", "hours")),
     *("session_start_time", "session_end_time", "ts_daytime_named", "ts_weekday"),
@@ -47,34 +43,55 @@ TOPICS = {
     "sessions": Topic(f"{SESSION_ID} IS NOT NULL", (*_WHEN, *_SESSION_TIMES, *_ACTIVITY, "geo__country")),
     "players": Topic(HAS_PLAYER, (SESSION_ID, "geo__country")),
     "character": Topic("event_params__character_name IS NOT NULL", _PROGRESS),
-    "questions": Topic("event_params__current_question_index IS NOT NULL", (*_QUESTION, *_params("answered_wrong"))),
+    "questions": Topic(
+        "event_params__current_question_index IS NOT NULL", (*_QUESTION, "event_params__answered_wrong")
+    ),
     "mini_games": Topic(
-        "event_params__mini_game_name IS NOT NULL", ("event_datetime", *_params("mini_game_name", "time_spent_seconds"))
+        "event_params__mini_game_name IS NOT NULL",
+        ("event_datetime", *param_columns("mini_game_name", "time_spent_seconds")),
     ),
     "crystal_and_energy": Topic("event_params__currency_name = 'Energy'", (SESSION_ID, *_CURRENCY, *_QUESTION)),
     "shop_and_gold": Topic(
         "event_params__currency_name = 'Gold'",
-        (SESSION_ID, *_CURRENCY, *_params("spent_to"), *ITEM_COLUMNS.values(), *_QUESTION),
+        (SESSION_ID, *_CURRENCY, *param_columns("spent_to"), *ITEM_COLUMNS.values(), *_QUESTION),
     ),
     "ads": Topic(
         "event_params__ad_unit_id IS NOT NULL",
-        (*_WHEN, *_params("ad_unit_id", "ad_network"), "question_address", "cumulative_question_index"),
+        (*_WHEN, *param_columns("ad_unit_id", "ad_network"), "question_address", "cumulative_question_index"),
     ),
-    "technical": Topic("TRUE", (*_WHEN, "event_server_delay_seconds", "platform", *_DEVICE, *_params("fatal"))),
+    "technical": Topic("TRUE", (*_WHEN, "event_server_delay_seconds", "platform", *_DEVICE, *param_columns("fatal"))),
 }
 
 _UNUSED_RECORDS = ("traffic_source", "collected_traffic_source", "user_ltv", "event_dimensions", "ecommerce")
 _RAW_COLUMNS = (
     # Epochs and units that the time features replace.
-    *("event_timestamp", "event_previous_timestamp", "user_first_touch_timestamp", "event_server_timestamp_offset"),
-    *("event_previous_datetime", "event_first_touch_datetime", "user__first_open_datetime"),
-    *("device__time_zone_offset_seconds", *_params("engagement_time_msec", "time_spent")),
-    # Fields of the export that no report uses.
-    *("event_value_in_usd", "user_id", "batch_page_id", "batch_ordering_id", "privacy_info__uses_transient_token"),
-    *(f"device__{name}" for name in ("mobile_marketing_name", "vendor_id", "browser", "browser_version", "web_info")),
-    *_params("update_with_analytics", "system_app", "system_app_update"),
+    "event_timestamp",
+    "event_previous_timestamp",
+    "user_first_touch_timestamp",
+    "event_server_timestamp_offset",
+    "event_previous_datetime",
+    "event_first_touch_datetime",
+    "user__first_open_datetime",
+    "device__time_zone_offset_seconds",
+    "event_params__engagement_time_msec",
+    "event_params__time_spent",
+    # Fields of the export that no dashboard uses.
+    "event_value_in_usd",
+    "user_id",
+    "batch_page_id",
+    "batch_ordering_id",
+    "privacy_info__uses_transient_token",
+    "device__mobile_marketing_name",
+    "device__vendor_id",
+    "device__browser",
+    "device__browser_version",
+    "device__web_info",
+    "event_params__update_with_analytics",
+    "event_params__system_app",
+    "event_params__system_app_update",
     # What orders events during enrichment.
-    *("raw_event_name", FILE_ROW),
+    "raw_event_name",
+    FILE_ROW,
 )
 
 

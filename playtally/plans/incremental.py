@@ -16,7 +16,17 @@ from playtally.operators.columns import with_absent_as_null
 from playtally.operators.joins import key_set, stacked, with_matches, without_matches
 from playtally.operators.repeats import first_rows
 from playtally.runtime import checkpointed
-from playtally.schema import EVENT_ORDER, FILE_ROW, HAS_PLAYER, IDENTITY, IN_SESSION, PLAYER, SESSION, SESSION_ID
+from playtally.schema import (
+    EVENT_ORDER,
+    FILE_ROW,
+    HAS_PLAYER,
+    IDENTITY,
+    IN_SESSION,
+    PLAYER,
+    SESSION,
+    SESSION_ID,
+    param_columns,
+)
 from playtally.sources import files
 from playtally.sources.merge_table import MergeTable
 from playtally.summaries.sessions import SESSION_PARAMS, session_table_from_flat
@@ -89,8 +99,7 @@ class SessionHistory:
 
     def _flatten(self, export: DataFrame, *keep: str) -> DataFrame:
         flat = flatten(export, ParamKeys.of(*SESSION_PARAMS), self._rules, keep)
-        params = [f"event_params__{key}" for key in SESSION_PARAMS]
-        return flat.selectExpr(PLAYER, "event_name", *EVENT_ORDER, *params, *keep)
+        return flat.selectExpr(PLAYER, "event_name", *EVENT_ORDER, *param_columns(*SESSION_PARAMS), *keep)
 
     def _summarise(self, flat: DataFrame) -> DataFrame:
         return session_table_from_flat(flat, self._labels, self._rules)

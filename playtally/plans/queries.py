@@ -8,37 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.dataset import START_DATE, TODAY, Dataset
-from playtally.events.enrich import enrich_export
-from playtally.events.mini_games import mini_game_features
-from playtally.events.spending import ITEM_COLUMNS
+from playtally.events.enrich import MAIN_COLUMNS, enrich_export
 from playtally.plans import csv_export, dashboards, warehouse
 from playtally.plans.incremental import PlayerHistory, SessionHistory, UniqueEvents
 from playtally.plans.nightly import NightlyRun
 from playtally.runtime import scratch_folder
-from playtally.schema import IDENTITY, SESSION_ID
+from playtally.schema import IDENTITY
 from playtally.sources import csv_files, files, shards
 
 # The last shard of each batch but the final one.
 BATCH_ENDS = ("events_20251215", "events_20260105")
 
-# The enriched columns that analysts use most.
-_MAIN_COLUMNS = (
-    *(*IDENTITY, SESSION_ID),
-    *("event_datetime", "event_date", "event_time", "time_delta"),
-    *("ts_weekday", "ts_hour", "ts_daytime_named", "ts_is_weekend"),
-    *("app_info__version", "geo__country", "device__operating_system"),
-    *("session_duration_seconds", "session_duration_minutes", "session_start_time", "session_end_time"),
-    "event_duration_seconds",
-    *(f"event_params__{key}" for key in ("character_name", "current_tier", "current_question_index")),
-    *("cumulative_question_index", "question_address"),
-    *(f"event_params__{key}" for key in ("answered_wrong", "menu_name", "mini_game_name", "mini_game_ri")),
-    *mini_game_features(),
-    *(f"event_params__{key}" for key in ("currency_name", "gold", "earned_amount", "where_its_earned")),
-    *(f"event_params__{key}" for key in ("how_its_earned", "spent_amount", "where_its_spent", "spent_to")),
-    *ITEM_COLUMNS.values(),
-    *("event_params__ad_network", "event_params__ad_shown_where", "event_server_delay_seconds"),
-)
-
 
 def nightly_report_run(
     spark: SparkSession, folder: str, output: str | None = None, start_date: date = START_DATE, today: date = TODAY
@@ -55,7 +35,7 @@ def enrich_events(
     """Store flat, enriched and labelled events from the start date on. Returns their main columns."""
     data = Dataset(spark, folder)
     target = f"{output or scratch_folder(spark, 'enrich')}/enriched_events"
-    return files.store(enrich_export(data.export, data.labels, start_date), target).selectExpr(*_MAIN_COLUMNS)
+    return files.store(enrich_export(data.export, data.labels, start_date), target).selectExpr(*MAIN_COLUMNS)
 
 
 def summary_tables_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -11,9 +11,10 @@ from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.sql import aggregate, count_equal, literal
 from playtally.operators.joins import stacked
 from playtally.runtime import run_together
-from playtally.schema import EVENT_ORDER
+from playtally.schema import EVENT_ORDER, param_columns
 from playtally.sources import files
 from playtally.summaries import charts, days, incidents, kpis, players, questions, sessions
+from playtally.summaries.measures import GOLD_PARAMS
 
 SUMMARY_TABLES: dict[str, Callable[[DataFrame, Rules], DataFrame]] = {
     "by_sessions": sessions.session_table,
@@ -58,8 +59,7 @@ SUMMARY_INPUTS = tuple(
             *incidents.ERROR_COLUMNS,
             *players.PROFILE_SOURCES.values(),
             *("event_date", "session_duration_seconds", "session_event_no", "shop_consumable_item"),
-            *(f"event_params__{key}" for key in ("answered_wrong", "menu_name", "mini_game_ri", "tutorial_video")),
-            *(f"event_params__{key}" for key in ("currency_name", "gold", "earned_amount", "spent_amount", "spent_to")),
+            *param_columns(*GOLD_PARAMS, "spent_to", "mini_game_ri", "answered_wrong", "menu_name", "tutorial_video"),
         ]
     )
 )

@@ -18,8 +18,8 @@ Result = TypeVar("Result")
 TUNING = {
     # The JVM never compiles a longer method, and wide event rows easily generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Nested events compress so well that even a megabyte of them is worth a task.
-    "spark.sql.files.openCostInBytes": "1m",
+    # Nested events are dense, so opening a file costs little by comparison. Overrating it packs tasks unevenly.
+    "spark.sql.files.openCostInBytes": "256k",
     # Plans over wide rows are long, and adaptive execution describes them anew after every stage.
     "spark.sql.ui.explainMode": "simple",
 }

@@ -132,3 +132,8 @@ DECLARED_PARAMS = {
     "user_properties": ("first_open_time", "ga_session_id", "ga_session_number"),
     "item_params": ("pack_size",),
 }
+
+
+def param_columns(*keys: str) -> tuple[str, ...]:
+    """The flat columns of these event parameters."""
+    return tuple(f"event_params__{key}" for key in keys)

@@ -24,7 +24,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as read back."""
-    rows.write.parquet(folder, mode="overwrite", partitionBy=partition_by or None)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.dataset import START_DATE, Dataset
 from playtally.events.flatten import ParamKeys, flatten, long_params, record_columns
-from playtally.functions.sql import named, one_of, with_columns
+from playtally.functions.sql import aggregate, named, one_of, with_columns
 from playtally.operators.joins import stacked
 from playtally.runtime import checkpointed, scratch_folder
 from playtally.schema import IDENTITY, PLAYER, SESSION_ID
@@ -23,9 +23,11 @@ _LIST_SIZES = {
 
 
 def pending_shards(spark: SparkSession, folder: str, start_date: date = START_DATE) -> DataFrame:
-    """The daily shards that the warehouse lists and the ledger doesn't."""
+    """What the next ingest would fetch: the daily shards not in the ledger, with the events waiting in each."""
     data = Dataset(spark, folder)
-    return shards.pending(data.table("export_shards"), data.table("ingest_ledger"), start_date)
+    pending = shards.pending(data.table("export_shards"), data.table("ingest_ledger"), start_date)
+    waiting = aggregate(data.table("game_events"), [f"table_id AS {SHARD}"], {"event_count": "count(*)"})
+    return pending.join(waiting, SHARD, "left").fillna(0, "event_count")
 
 
 def incremental_shard_ingest(

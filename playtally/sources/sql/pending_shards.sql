@@ -1,4 +1,2 @@
--- uses: daily_shards
-SELECT table_id AS source_table
-FROM daily_shards
-WHERE table_id NOT IN (SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') FROM ingest_ledger)
+-- uses: incremental_shard_ingest
+SELECT source_table, event_count FROM incremental_shard_ingest

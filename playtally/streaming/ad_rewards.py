@@ -44,7 +44,7 @@ class AdRewardMatch(MergingJob):
             "CAST(NULL AS BIGINT) AS reward_micros",
         )
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, batch: int) -> None:
         partner_day = whole_periods(f"event_timestamp + IF(is_display, {self.max_wait}L, -{self.max_wait}L)", DAY)
         self.table.merge(changes, self._match, reach=[partner_day])
 

@@ -6,50 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.flatten import ParamKeys, flatten
-from playtally.events.labels import Labels
 from playtally.events.sessions import played_millis
-from playtally.events.time_features import day_of_week
 from playtally.functions.ordering import last_value
 from playtally.functions.partitions import by_session_day
-from playtally.functions.sql import aggregate, with_columns
+from playtally.functions.sql import aggregate
 from playtally.functions.times import DAY, whole_periods
-from playtally.operators.joins import stacked
 from playtally.schema import IDENTITY, PLAYER, SESSION_ID
 from playtally.streaming.job import MergingJob
-from playtally.summaries.days import day_counts
 from playtally.summaries.measures import event_counts
 from playtally.summaries.sessions import per_session
 
 
-class DailyActivity(MergingJob):
-    """The day table, with exact distinct counts, corrected whenever a late event arrives.
-
-    A stream can't count distinct values directly. Each date's players and session ids are
-    deduplicated in state instead, and their first sightings are counted beside the events.
-    """
-
-    reads = (*IDENTITY, "event_params", "device")
-    partition = "year(event_date)"
-
-    def __init__(self, spark: SparkSession, folder: str, labels: Labels):
-        super().__init__(spark, folder)
-        self.labels = labels
-
-    def changes(self, export: DataFrame) -> DataFrame:
-        events = self.labels.apply(with_columns(flatten(export, ParamKeys.of("ga_session_id")), day_of_week()))
-        day = ["event_date", "ts_weekday"]
-        sightings = events.selectExpr(
-            *day, f"stack(2, 'player', {PLAYER}, 'session', CAST({SESSION_ID} AS STRING)) AS (kind, value)"
-        )
-        firsts = sightings.where("value IS NOT NULL").dropDuplicates(["event_date", "kind", "value"])
-        facts = stacked([events.select(*day, "event_name", "device__operating_system"), firsts.drop("value")])
-        distinct = {"unique_users": "count_if(kind = 'player')", "unique_sessions": "count_if(kind = 'session')"}
-        return aggregate(facts, ["event_date", "ts_weekday AS weekday"], day_counts() | distinct)
-
-    def merge(self, changes: DataFrame) -> None:
-        self.table.upsert(changes, ["event_date"])
-
-
 class SessionSummary(MergingJob):
     """A live summary of every session. Its state is one row of fixed size per session."""
 
@@ -72,7 +39,7 @@ class SessionSummary(MergingJob):
         }
         return per_session(events, summary).withColumnRenamed(SESSION_ID, "session_id")
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, batch: int) -> None:
         self.table.upsert(changes, [PLAYER, "session_id"])
 
 
@@ -103,7 +70,7 @@ class ErrorAlerts(MergingJob):
             "(exception_count + ad_failure_count) / event_count AS error_share",
         )
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, batch: int) -> None:
         errors = "(exception_count + ad_failure_count)"
         is_alert = f"{errors} >= {self.min_errors} AND {errors} * {self.events_per_error} >= event_count"
         self.table.upsert(changes, ["window_start", "app_version"], keep=is_alert)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from playtally.functions.partitions import BY_EVENT_DAY
-from playtally.operators.joins import without_matches
 from playtally.operators.repeats import first_rows
-from playtally.runtime import collect_at_most
 from playtally.schema import IDENTITY, SHARD_SCHEMA
-from playtally.sources import files
-from playtally.sources.merge_table import MAX_PARTITIONS
 from playtally.sources.shards import SHARD, is_daily_shard
+from playtally.streaming.first_rows import FirstRows, days_of
 from playtally.streaming.job import StreamJob
 
 
@@ -40,32 +36,18 @@ class ShardIngest(StreamJob):
 
 
 class EventDedup(StreamJob):
-    """Pass each event on once, however late it comes again.
+    """Pass each event on once, however late it comes again."""
 
-    The output is its own memory: a batch is compared with the stored identities of just the days
-    it touches. Stateful deduplication would keep every identity for ever, and would send all copies
-    of an event to one task.
-    """
-
-    _SCHEMA = StructType(list(SHARD_SCHEMA)).add("day", "long").add("batch", "long")
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._events = FirstRows(spark, self.table_folder, IDENTITY)
 
     def writer(self, export: DataFrame) -> DataStreamWriter:
-        return export.selectExpr("*", f"{BY_EVENT_DAY} AS day").writeStream.foreachBatch(self._append)
+        return export.selectExpr("*", f"{BY_EVENT_DAY} AS day").writeStream.foreachBatch(self.append)
+
+    def append(self, arrived: DataFrame, batch: int) -> None:
+        once = first_rows(arrived, IDENTITY, ["table_id"], 1, "_copy").drop("_copy")
+        self._events.add(once, days_of(arrived), batch)
 
     def read(self) -> DataFrame:
-        return self._read_days(files.list_names(self.spark, self.table_folder)).drop("day", "batch")
-
-    def _append(self, arrived: DataFrame, batch: int) -> None:
-        """A batch owns its partitions and looks only at earlier ones, so running it again rewrites the same events."""
-        touched = {f"day={day}" for (day,) in collect_at_most(arrived.select("day").distinct(), MAX_PARTITIONS, "days")}
-        earlier = self._read_days(touched.intersection(files.list_names(self.spark, self.table_folder)))
-        firsts = first_rows(arrived, IDENTITY, ["table_id"], 1, "_copy").drop("_copy")
-        new = without_matches(firsts, earlier.where(f"batch < {batch}"), IDENTITY)
-        writer = new.selectExpr("*", f"{batch}L AS batch").hint("rebalance", "day").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.table_folder, "overwrite", ["day", "batch"])
-
-    def _read_days(self, names: Collection[str]) -> DataFrame:
-        if not names:
-            return files.no_rows(self.spark, self._SCHEMA)
-        reader = self.spark.read.schema(self._SCHEMA).option("basePath", self.table_folder)
-        return reader.parquet(*(f"{self.table_folder}/{name}" for name in names))
+        return self._events.read(SHARD_SCHEMA).drop("day", "batch")

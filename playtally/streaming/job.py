@@ -77,11 +77,11 @@ class MergingJob(StreamJob):
         """The stream of rows to merge."""
 
     @abstractmethod
-    def merge(self, changes: DataFrame) -> None:
-        """Merge one batch of them."""
+    def merge(self, changes: DataFrame, batch: int) -> None:
+        """Merge those of the batch with this number."""
 
     def writer(self, export: DataFrame) -> DataStreamWriter:
-        return self.changes(export).writeStream.outputMode("update").foreachBatch(lambda batch, _: self.merge(batch))
+        return self.changes(export).writeStream.outputMode("update").foreachBatch(self.merge)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -48,7 +48,7 @@ class PlayerMilestones(MergingJob):
         occasions = f"stack({len(_OCCASIONS)}, {kinds}) AS (kind, occasion)"
         return events.selectExpr(PLAYER, occasions, "event_timestamp AS micros").where("occasion IS NOT NULL")
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, batch: int) -> None:
         self.table.merge(_earliest(changes), _revise)
 
     def read(self) -> DataFrame:

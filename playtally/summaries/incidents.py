@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.sql import one_of
-from playtally.schema import EVENT_ORDER, PLAYER, SESSION_ID
+from playtally.schema import EVENT_ORDER, PLAYER, SESSION_ID, param_columns
 
 AD_EVENTS = ("Ad Loaded", "Ad Closed", "Ad Displayed", "Ad Rewarded", "Ad Load Failed", "Ad Clicked")
 ERROR_EVENTS = ("App Exception", "Ad Load Failed")
@@ -14,12 +14,8 @@ UNKNOWN = "Unknown/Missing"
 AD_PARAMS = ("ad_id", "ad_unit_id", "ad_network", "ad_placement", "ad_reward_type", "ad_instance", "ad_error_code")
 
 # Reports group ads by these, so a missing value gets a name of its own.
-_AD_DIMENSIONS = (
-    "event_params__ad_network",
-    "event_params__ad_placement",
-    "event_params__ad_reward_type",
-    "event_params__ad_instance",
-)
+_AD_DIMENSIONS = param_columns("ad_network", "ad_placement", "ad_reward_type", "ad_instance")
+
 # The columns of the two tables, in their published order.
 AD_COLUMNS = (
     "event_datetime",
@@ -27,7 +23,10 @@ AD_COLUMNS = (
     "event_name",
     "event_params__ad_id",
     "event_params__ad_unit_id",
-    *_AD_DIMENSIONS,
+    "event_params__ad_network",
+    "event_params__ad_placement",
+    "event_params__ad_reward_type",
+    "event_params__ad_instance",
     "event_params__ad_error_code",
     "event_params__character_name",
     "event_params__current_tier",

@@ -8,14 +8,14 @@ from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.prelabelled import SPAN_MICROS
 from playtally.functions.sql import aggregate, count_equal, flag, literal, named, one_of
 from playtally.functions.times import MINUTE
-from playtally.schema import ONBOARDING_PARAMS, PLAYER
+from playtally.schema import ONBOARDING_PARAMS, PLAYER, param_columns
 from playtally.summaries import players
 from playtally.summaries.players import Rollup
 
 # The ways in which clients spell "true", in lower case.
 TRUTHY = ("true", "1", "yes", "y")
 
-SCREEN_COLUMNS = tuple(f"event_params__{key}" for key in ONBOARDING_PARAMS)
+SCREEN_COLUMNS = param_columns(*ONBOARDING_PARAMS)
 SCREENS = {name: Rollup(f"max({flag(one_of(f'lower({name})', TRUTHY))})", "max({})") for name in SCREEN_COLUMNS}
 VIDEOS = {
     "tutorial_completed": Rollup(

@@ -35,12 +35,11 @@ def questions() -> Expressions:
     """Whom the player served and how well. The list and the count are null if no question was started."""
     started, character = "event_name = 'Question Started'", "event_params__character_name"
     in_order = f"sort_array(collect_list({stamped(character, f'{started} AND {character} IS NOT NULL')})).value"
-    characters = f"IF(bool_or({started}), {in_order}, NULL)"
-    different = f"CAST(array_size(array_distinct({characters})) AS BIGINT)"
+    different = f"CAST(size(collect_set(IF({started}, {character}, NULL))) AS BIGINT)"
     mistakes = "IF(event_name = 'Question Completed', event_params__answered_wrong, NULL)"
     return {
-        "customer_character_count": different,
-        "character_list": characters,
+        "customer_character_count": f"IF(bool_or({started}), {different}, NULL)",
+        "character_list": f"IF(bool_or({started}), {in_order}, NULL)",
         "average_tier": f"coalesce(avg(IF({started}, event_params__current_tier, NULL)), 0D)",
         "average_wrong_answers": f"coalesce(avg({mistakes}), 0D)",
     }

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtally.streaming.ad_rewards import AdRewardMatch
-from playtally.streaming.aggregates import DailyActivity, ErrorAlerts, SessionSummary
+from playtally.streaming.aggregates import ErrorAlerts, SessionSummary
+from playtally.streaming.days import DailyActivity
 from playtally.streaming.ingest import EventDedup, ShardIngest
 from playtally.streaming.milestones import MILESTONES, PlayerMilestones
 from tests.support import DAY, HOUR, Interrupted, event, export, micros, values
@@ -57,7 +58,7 @@ def test_repeats_are_dropped_however_late_and_first_rows_never(spark, tmp_path,
     job = EventDedup(spark, f"{tmp_path}/job")
     anonymous = event("anonymous", player=None)
     deliver(job, anonymous, anonymous, event("recent", 400 * DAY))
-    deliver_with_crash(job, "_append", anonymous, event("late", 1))
+    deliver_with_crash(job, "append", anonymous, event("late", 1))
     assert values(job.read(), "event_name") == ["anonymous", "late", "recent"]
 
 
