@@ -6,25 +6,20 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from playtally.functions.sql import aggregate, literal, with_columns
+from playtally.functions.sql import aggregate, flag, literal, with_columns
 from playtally.models.logistic import fit_probability
 from playtally.runtime import checkpointed
 from playtally.schema import HAS_PLAYER, PLAYER
-from playtally.summaries.measures import event_counts
 
 ABSENCE_DAYS = 7
 
 _FIRST_DAY = {
     "first_day_events": "count(*)",
-    **event_counts(
-        sessions="session_start",
-        answers="question_completed",
-        ads="ad_rewarded",
-        videos="video_watched",
-        crashes="app_exception",
-        removals="app_remove",
-    ),
+    "removed_app": "bool_or(event_name = 'app_remove')",
+    "came_from_ad": "count_if(traffic_source__medium = 'cpc') > 0",
 }
+# Counts of particular events add noise rather than signal once the total is known.
+_FEATURES = ("log1p(first_day_events)", flag("removed_app"), flag("came_from_ad"))
 
 
 def predict_churn(events: DataFrame, today: date, test_from: date) -> DataFrame:
@@ -38,8 +33,7 @@ def predict_churn(events: DataFrame, today: date, test_from: date) -> DataFrame:
     }
     observed_before = today - timedelta(days=ABSENCE_DAYS)
     players = checkpointed(with_columns(days, outcome).where(f"day_no = 1 AND first_date < {literal(observed_before)}"))
-    features = [f"log1p({name})" for name in _FIRST_DAY]
-    probability = fit_probability(players.where("data_split = 'train'"), "churned", features)
+    probability = fit_probability(players.where("data_split = 'train'"), "churned", _FEATURES)
     return players.selectExpr(
         PLAYER, "first_date", "first_day_events", "data_split", "churned", f"{probability} AS churn_probability"
     )

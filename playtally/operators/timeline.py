@@ -33,6 +33,7 @@ SAMPLES_PER_SLICE = 20
 # A group is cut when it fills this many slices, which together are half of an average task.
 MIN_SLICES_PER_GROUP = 4
 
+_ADAPTIVE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -173,7 +174,7 @@ class Timeline:
         total = rows.count()
         if total <= small_group:
             return timeline
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        tasks = int(settings.get(_ADAPTIVE_TASKS_SETTING, None) or settings.get("spark.sql.shuffle.partitions"))
         slices = min(2 * MIN_SLICES_PER_GROUP * tasks, MAX_SLICES)
         return timeline._cut(rows, slice_rows=max(small_group // MIN_SLICES_PER_GROUP, total // slices + 1))
 

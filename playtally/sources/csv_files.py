@@ -8,9 +8,10 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from playtally.functions.sql import one_of
+from playtally.operators.columns import distinct_names
 from playtally.runtime import collect_at_most
 from playtally.sources import files
 
@@ -39,7 +40,8 @@ def read_csv(spark: SparkSession, folder: str, header: Collection[str] | None =
     reader = spark.read.options(**_DIALECT, multiLine="true")
     if header is None:
         return reader.csv(folder)
-    return reader.csv(folder, ", ".join(f"_{number} string" for number in range(len(header)))).toDF(*header)
+    schema = StructType([StructField(name, StringType()) for name in distinct_names(header)])
+    return reader.csv(folder, schema).toDF(*header)
 
 
 def headers_from_table(table: DataFrame, file_names: Collection[str]) -> dict[str, list[str]]:
