@@ -1,4 +1,4 @@
--- uses: days_since_first_event
+-- uses: player_days
 SELECT
     day AS event_date,
     count(*) FILTER (event_date = day) AS active_1d,
@@ -8,9 +8,9 @@ SELECT
     count(*) FILTER (event_date = day AND gap > 7) AS comeback_users,
     count(DISTINCT user_pseudo_id) AS users_to_date,
     active_1d / nullif(active_30d, 0) AS stickiness
-FROM (SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS day FROM days_since_first_event)
+FROM (SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS day FROM player_days)
 JOIN (
     SELECT *, event_date - lag(event_date) OVER (PARTITION BY user_pseudo_id ORDER BY event_date) AS gap
-    FROM days_since_first_event
+    FROM player_days
 ) ON event_date <= day
 GROUP BY day

@@ -17,6 +17,7 @@ from playtally.events.spending import SPEND_PARAMS
 from playtally.events.time_features import day_of_week, local_daypart, server_delay
 from playtally.functions.sql import with_columns
 from playtally.runtime import scratch_folder
+from playtally.schema import IDENTITY
 from playtally.sources import files
 from playtally.summaries import (
     charts,
@@ -111,8 +112,9 @@ def retention_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def days_since_first_event(spark: SparkSession, folder: str) -> DataFrame:
-    """Every date on which a player was active, with the days since their first."""
-    return retention.player_days(Dataset(spark, folder).flat())
+    """Every event with its player's first date, and the days since then."""
+    events = retention.with_day_offset(Dataset(spark, folder).flat())
+    return events.selectExpr(*IDENTITY, "event_date", "first_date", "day_offset")
 
 
 def player_lifecycle(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:

@@ -1,6 +1,6 @@
 """Whether players come back.
 
-Everything here starts from one row per player and active date. A player has at most one such
+Retention starts from one row per player and active date. A player has at most one such
 row per calendar day, so windows over a player stay small however many events they sent.
 """
 
@@ -15,6 +15,7 @@ from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.numbers import ratio
 from playtally.functions.sql import aggregate, literal, named, with_columns
 from playtally.functions.times import DAY, midnight_micros, utc_date
+from playtally.operators.joins import join_on
 from playtally.schema import HAS_PLAYER, PLAYER, SESSION_ID
 
 HORIZONS = (1, 7, 30)
@@ -30,6 +31,13 @@ def player_days(events: DataFrame) -> DataFrame:
     return with_columns(days, {"first_date": first_date, "day_offset": f"datediff(event_date, {first_date})"})
 
 
+def with_day_offset(events: DataFrame) -> DataFrame:
+    """Add ``first_date`` and ``day_offset`` to every event; both are null without a player."""
+    first_dates = aggregate(events.where(HAS_PLAYER), [PLAYER], {"first_date": "min(event_date)"})
+    dated = join_on(events, first_dates, [PLAYER], "left")
+    return with_columns(dated, {"day_offset": "datediff(event_date, first_date)"})
+
+
 def retained_counts(events: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """One row: ``total_users``, and as ``retained_<n>`` those active exactly n days after their first day."""
     retained = {f"retained_{days}": f"count_if(day_offset = {days})" for days in horizons}

@@ -1,7 +1,5 @@
--- uses: flat_events
-SELECT DISTINCT
-    user_pseudo_id, event_date,
-    min(event_date) OVER (PARTITION BY user_pseudo_id) AS first_date,
-    (event_date - first_date)::INT AS day_offset
-FROM flat_events
-WHERE user_pseudo_id IS NOT NULL
+-- uses: flat_events, player_days
+SELECT
+    user_pseudo_id, event_timestamp, event_name, event_bundle_sequence_id, batch_event_index,
+    event_date, first_date, day_offset
+FROM flat_events LEFT JOIN player_days USING (user_pseudo_id, event_date)

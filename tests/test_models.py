@@ -131,7 +131,7 @@ def test_a_held_out_item_is_no_candidate_unless_someone_else_trained_on_it(spark
 
 def test_churn_predictions_beat_simple_baselines_on_later_players(spark, large):
     found = queries.churn_prediction(spark, large).toArrow().to_pandas()
-    days = defined("days_since_first_event", large).to_pandas()
+    days = defined("player_days", large).to_pandas()
     observed = days[days.first_date <= date(2026, 1, 8)]
     assert set(found.user_pseudo_id) == set(observed.user_pseudo_id)
     assert set(found[~found.churned].user_pseudo_id) == set(observed[observed.day_offset.between(1, 7)].user_pseudo_id)
