@@ -18,7 +18,7 @@ from playtally.schema import HAS_PLAYER, PLAYER
 # Players with at least this many items have their latest one held out, to measure the recommendations.
 MIN_ITEMS_TO_HOLD_OUT = 3
 
-# Items are hashed into this many slots to describe a taste, so the model's size is fixed.
+# Items are hashed into this many slots before they are gathered, which bounds both a basket and the model.
 _TASTE_SLOTS = 4096
 # A taste group's ranking starts as if from this many buyers with everyone's taste.
 _PRIOR_BUYERS = 5

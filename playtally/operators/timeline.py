@@ -25,7 +25,7 @@ from playtally.schema import EVENT_ORDER
 
 # Groups with up to this many rows are never cut.
 SMALL_GROUP_SETTING = "spark.playtally.smallGroupRows"
-DEFAULT_SMALL_GROUP_ROWS = 100_000
+DEFAULT_SMALL_GROUP_ROWS = 20_000
 
 # These bound the sample, the list of cuts and the broadcast, whatever the size of the input.
 MAX_SLICES = 50_000
@@ -163,20 +163,24 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> Timeline:
-        """Count the rows and, if there are many, sample them for oversized groups.
+        """Look for oversized groups, and decide where to cut them.
 
-        The timeline also suits any table filtered or aggregated from these rows, so pass the
+        Rows are first counted by the leading key alone, which is cheap and usually rules such groups
+        out. The timeline also suits any table filtered or aggregated from these rows, so pass the
         form that is cheapest to read: one from before any shuffle.
         """
         timeline = cls(tuple(keys), tuple(order))
         settings = rows.sparkSession.conf
         small_group = int(settings.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
-        total = rows.count()
-        if total <= small_group:
-            return timeline
         tasks = int(settings.get(_ADAPTIVE_TASKS_SETTING, None) or settings.get("spark.sql.shuffle.partitions"))
         slices = min(2 * MIN_SLICES_PER_GROUP * tasks, MAX_SLICES)
-        return timeline._cut(rows, slice_rows=max(small_group // MIN_SLICES_PER_GROUP, total // slices + 1))
+
+        bucket = [f"pmod(xxhash64({key}), {slices})" for key in keys[:1]]
+        sizes = [row.size for row in aggregate(rows, bucket, {"size": "count(*)"}).collect()]
+        slice_rows = max(small_group // MIN_SLICES_PER_GROUP, sum(sizes) // slices + 1)
+        if max(sizes, default=0) <= slice_rows * MIN_SLICES_PER_GROUP:
+            return timeline
+        return timeline._cut(rows, slice_rows)
 
     def scan(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """Add or replace one column per measure. All measures share one shuffle and one sort."""

@@ -74,6 +74,7 @@ class MergeTable:
     ) -> None:
         """Replace the partitions that the changes fall into by ``combine(stored rows, changes)``.
 
+        In a new table the stored rows are none, with the changes' columns.
         ``reach`` lists expressions for further partitions that a change can affect. A named batch
         that has been merged before is ignored.
         """

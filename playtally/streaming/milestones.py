@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from playtally.events.flatten import ParamKeys, flatten
 from playtally.functions.partitions import BY_PLAYER
 from playtally.functions.sql import aggregate
+from playtally.operators.joins import stacked, with_matches, without_matches
 from playtally.operators.repeats import first_rows
 from playtally.schema import HAS_PLAYER, IDENTITY, PLAYER, SESSION_ID
 from playtally.streaming.job import MergingJob
@@ -30,6 +31,7 @@ _OCCASIONS = {
     "tutorial": "IF(event_params__tutorial_video = 'tutorial_video', '', NULL)",
     "session": f"CAST({SESSION_ID} AS STRING)",
 }
+_OCCASION = "struct(kind, occasion, micros)"
 
 
 class PlayerMilestones(MergingJob):
@@ -49,7 +51,7 @@ class PlayerMilestones(MergingJob):
         return events.selectExpr(PLAYER, occasions, "event_timestamp AS micros").where("occasion IS NOT NULL")
 
     def merge(self, changes: DataFrame, batch: int) -> None:
-        self.table.merge(_earliest(changes), _revise)
+        self.table.merge(_earliest(changes).selectExpr(PLAYER, f"array({_OCCASION}) AS remembered"), _revise)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("remembered")
@@ -59,19 +61,16 @@ def _earliest(occasions: DataFrame) -> DataFrame:
     return aggregate(occasions, [PLAYER, "kind", "occasion"], {"micros": "min(micros)"})
 
 
-def _revise(stored: DataFrame, occasions: DataFrame) -> DataFrame:
-    unchanged = None
-    if "remembered" in stored.columns:
-        active = occasions.where("kind = 'seen'").select(PLAYER)
-        unchanged = stored.join(active, PLAYER, "left_anti")
-        remembered = stored.join(active, PLAYER, "left_semi").selectExpr(PLAYER, "inline(remembered)")
-        occasions = _earliest(occasions.unionByName(remembered))
-
+def _revise(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """Work out again the players with news, from those and what is remembered of them."""
+    active = news.select(PLAYER).distinct()
+    known = stacked([with_matches(stored, active, [PLAYER]), news])
+    occasions = _earliest(known.selectExpr(PLAYER, "inline(remembered)"))
     most_needed = max(number for _, number in MILESTONES.values())
     ranked = first_rows(occasions, [PLAYER, "kind"], ["micros", "occasion"], most_needed, "number")
     times = {
         name: f"timestamp_micros(min(IF(kind = '{kind}' AND number = {number}, micros, NULL)))"
         for name, (kind, number) in MILESTONES.items()
     }
-    revised = aggregate(ranked, [PLAYER], {**times, "remembered": "collect_list(struct(kind, occasion, micros))"})
-    return revised if unchanged is None else unchanged.unionByName(revised)
+    revised = aggregate(ranked, [PLAYER], {**times, "remembered": f"collect_list({_OCCASION})"})
+    return stacked([revised, without_matches(stored, active, [PLAYER])])
