@@ -35,6 +35,8 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """The tables in ``folder``. Opening one tunes the session for wide event rows."""
+
     spark: SparkSession
     folder: str
     rules: Rules = DEFAULT_RULES

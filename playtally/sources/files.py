@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,8 +14,14 @@ from playtally.schema import FILE_ROW
 
 
 def with_file_row(rows: DataFrame) -> DataFrame:
-    """Number rows by their place in their Parquet file, which is the same on every read and retry."""
-    return rows.selectExpr("*", f"_metadata.row_index AS {FILE_ROW}")
+    """Number rows by their place in their Parquet file, which is the same on every read and retry.
+
+    Rows from any other source are returned as they are.
+    """
+    try:
+        return rows.selectExpr("*", f"_metadata.row_index AS {FILE_ROW}")
+    except AnalysisException:
+        return rows
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -81,7 +81,10 @@ def with_long_session_flag(sessions: DataFrame) -> DataFrame:
 
 
 def session_table(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Duration, questions, wheel, ads, gold, items and last event of every session that counts."""
+    """Duration, questions, wheel, ads, gold, items and last event of every session that counts.
+
+    Events that carry their session's duration keep it; otherwise it is worked out here.
+    """
     words = rules.vocabulary
     aggregates = {
         **START_TIME,
@@ -93,6 +96,8 @@ def session_table(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         **measures.energy_items(words),
         **last_event(rules),
     }
+    if not rules.list_characters:
+        del aggregates["character_list"]
     duration = f"max({DURATION})" if DURATION in enriched.columns else None
     sessions = with_long_session_flag(per_counted_session(enriched, aggregates, rules, duration))
     bought = f"coalesce(customer_character_count, 0L) DIV {CHARACTERS_PER_PURCHASE}"

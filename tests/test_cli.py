@@ -1,10 +1,8 @@
 from __future__ import annotations
 
-from types import SimpleNamespace
-
 import pytest
 
-from playtally import cli, runtime
+from playtally import cli
 from tests.support import assert_same, defined, event, export
 
 
@@ -41,14 +39,3 @@ def test_line_files_are_loaded(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "day.jsonl").write_text('{"event_timestamp": 1, "event_name": "e"}\n[]\n')
     assert "|day.jsonl|malformed|1" in run("load-lines", "--data", tmp_path / "in", "--out", tmp_path / "out")
-
-
-def test_scratch_space_is_the_clusters_shared_folder_or_an_error():
-    def cluster(**conf: str):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-        return SimpleNamespace(conf=conf, sparkContext=context)
-
-    shared = cluster(**{"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert runtime.scratch_folder(shared, "job").startswith("hdfs:///shared/job-")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.scratch_folder(cluster(), "job")

@@ -11,7 +11,7 @@ from playtally.schema import EVENT_SCHEMA, IDENTITY
 from playtally.sources import archive, csv_files, files, json_input, queries, shards
 from playtally.sources.merge_table import MergeTable
 from playtally.sources.shards import ShardStore
-from tests.support import DAY, Interrupted, assert_same, entry, event, export, interrupt, run_sql, values
+from tests.support import DAY, Interrupted, assert_same, entry, event, export, interrupt, run_sql, settings, values
 
 START = date(2025, 12, 6)
 
@@ -217,3 +217,15 @@ def test_a_merge_rewrites_only_its_partitions_and_takes_effect_at_once_or_not_at
     assert before.count() == 4
     assert [path for path in table.read().inputFiles() if path in before.inputFiles()] == table.read([1]).inputFiles()
     assert sorted(folder[-6:] for folder in table.superseded_folders()) == ["part=0", "part=0", "part=2", "part=2"]
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "IF(id < 10, 1, 0)")
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("id", "sha1(CAST(id AS STRING)) AS text")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.upsert(rows, ["id"])
+    assert len(table.read([0]).inputFiles()) > 3
+
+
+def test_rows_from_other_sources_get_no_file_row(spark):
+    assert files.with_file_row(spark.range(1)).columns == ["id"]

@@ -9,10 +9,11 @@ from playtally.config import Rules
 from playtally.dataset import Dataset
 from playtally.events.enrich import enrich
 from playtally.events.flatten import ParamKeys, flatten
+from playtally.events.prelabelled import standardize
 from playtally.plans.warehouse import SUMMARY_INPUTS
 from playtally.runtime import checkpointed
 from playtally.summaries import charts, days, incidents, kpis, players, questions, retention, sessions
-from tests.support import DAY, TWO_EVENINGS, assert_same, event, export, values
+from tests.support import DAY, TWO_EVENINGS, assert_same, event, export, initial_plan, micros, values
 
 BY_PLAYER = ["user_pseudo_id"]
 
@@ -49,6 +50,17 @@ def test_session_table(evenings):
     assert subset(session, expected) == expected
 
 
+def test_the_character_list_can_be_left_out(evenings):
+    table = sessions.session_table(evenings, Rules(list_characters=False))
+    assert "collect_list" not in initial_plan(table)
+    assert_same(table, sessions.session_table(evenings).drop("character_list"))
+
+
+def test_flat_events_without_a_time_zone_are_taken_as_utc(spark):
+    events = spark.sql("SELECT TIMESTAMP_NTZ'2025-12-06 20:00:01' AS event_datetime, 'First Open' AS event_name")
+    assert values(standardize(events), "event_timestamp", "geo__country") == [(micros(1), None)]
+
+
 def test_play_time_counts_each_session_once_unless_asked_otherwise(evenings):
     def minutes(rules: Rules) -> list:
         return values(players.player_table(evenings, rules), "total_playtime_minutes", order=BY_PLAYER)
