@@ -54,7 +54,7 @@ def inventory(stored: DataFrame) -> DataFrame:
         "first_timestamp": "min(event_timestamp)",
         "last_timestamp": "max(event_timestamp)",
     }
-    return aggregate(stored, [SHARD], totals)
+    return aggregate(stored, [f"table_id AS {SHARD}"], totals)
 
 
 def filled_counts(stored: DataFrame, fields: Mapping[str, str]) -> DataFrame:

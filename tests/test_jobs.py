@@ -7,10 +7,10 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.plans import queries, warehouse
+from playtally.plans import csv_export, dashboards, queries, warehouse
 from playtally.plans.incremental import PlayerHistory, SessionHistory, UniqueEvents
 from playtally.plans.nightly import NightlyRun
-from playtally.sources import files
+from playtally.sources import csv_files, files
 from tests.support import (
     DAY,
     TWO_EVENINGS,
@@ -93,6 +93,25 @@ def test_csv_export_holds_the_tables_under_the_mirrored_headers(spark, medium, t
     assert sorted(row["event_params__menu_name"] for row in tables["processed_data.csv"]) == sorted(menus)
 
 
+def test_headers_may_repeat_a_name_or_leave_one_blank(spark, tmp_path):
+    events = spark.sql("SELECT timestamp_micros(0) AS event_datetime, 'e' AS event_name, 'a' AS user_pseudo_id")
+    header = ["", "saw_mi", "SAW_MI", "saw_mi", " two\nlines "]
+    headers = {"users_meta_data.csv": header, "processed_data.csv": ["unknown"], "by_ads_data.csv": ["event_name"]}
+    report = csv_export.export_csv(events, str(tmp_path), headers=headers).where("mirrored").drop("mirrored")
+    assert sorted(report.collect()) == [
+        ("by_ads_data.csv", 0, 1, 0),
+        ("processed_data.csv", 1, 1, 0),
+        ("users_meta_data.csv", 1, 5, 2),
+    ]
+    assert csv_files.headers_from_folder(spark, str(tmp_path), headers) == headers
+
+
+def test_titles_may_hold_any_characters(spark, tmp_path):
+    titles = {"b": "Gold (net), 1.0", "absent": "skipped", "a": "it's `a`"}
+    report = dashboards.export_presentation(spark.sql("SELECT 1 AS a, '' AS b, 2 AS c"), titles, str(tmp_path))
+    assert report.collect() == [("Gold (net), 1.0", 1, 1, 1), ("it's `a`", 2, 1, 1)]
+
+
 def test_presentation_export_holds_the_enriched_values_under_their_titles(spark, small, tmp_path):
     report = queries.presentation_export(spark, small, str(tmp_path)).orderBy("column_position").collect()
     exported = spark.read.parquet(f"{tmp_path}/events").toArrow()

@@ -74,6 +74,13 @@ def test_reloading_replaces_only_the_named_shards(spark, tmp_path):
     assert set(untouched) < set(store.read().inputFiles())
 
 
+def test_shards_keep_names_that_are_awkward_as_folders(spark, tmp_path):
+    names = ["", "007", "a/b=c%20 d"]
+    store = ShardStore(spark, str(tmp_path))
+    store.write(export(spark, *(event("e", table_id=name) for name in names)))
+    assert values(shards.inventory(store.read()), "source_table", order=["source_table"]) == names
+
+
 def test_shards_are_matched_by_name_and_no_shards_give_no_rows(spark, tmp_path):
     store = ShardStore(spark, str(tmp_path))
     assert shard_sizes(store) == {}
@@ -128,6 +135,21 @@ def test_each_line_is_accepted_or_quarantined_with_a_reason(spark, tmp_path):
     )
 
 
+def test_a_mistyped_field_spoils_no_other(spark):
+    mistyped = [5, 1.5, "x", True, [1], [[{"key": 1}]], {"a": [{}]}, [{"country": "Z"}], 10**30]
+    fields = ["device", "items", "user_properties", "is_active_user", "batch_event_index", "event_value_in_usd"]
+    session = {"key": "ga_session_id", "value": {"int_value": 7}}
+    lines = []
+    for value in mistyped:
+        entries = [{"key": "odd", "value": value}, {"key": "odd", "value": {"int_value": value}}, session]
+        good = {"geo": {"city": value, "country": "TR"}, "event_params": entries}
+        good |= {"event_timestamp": 1, "event_name": "e"}
+        lines += [(json.dumps({field: value, **good}),) for field in fields]
+    parsed = json_input.parse_lines(spark.createDataFrame(lines, "line string"))
+    found = parsed.selectExpr("status", "event.geo.country", "get(event.event_params, 2).value.int_value").distinct()
+    assert found.collect() == [("accepted", "TR", 7)]
+
+
 def test_line_report_agrees_with_pythons_parser(spark, medium):
     def expected(line: str | None) -> tuple:
         value = strict_json(line, dict)
