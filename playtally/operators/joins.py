@@ -35,14 +35,16 @@ def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return join_on(rows, others.select(*keys), keys, "left_anti")
 
 
-def key_set(rows: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The distinct keys, for picking rows out of a far larger table.
-
-    They are measured. If they are few they are broadcast, so that the large table isn't shuffled.
-    """
-    found = checkpointed(rows.select(*keys).distinct())
+def broadcast_if_small(rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """One side of a join, computed once and measured: broadcast up to the given size, shuffled beyond it."""
+    found = checkpointed(rows)
     (size,) = found.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(found) if size <= max_broadcast_bytes else found
+    return F.broadcast(found) if size <= max_broadcast_bytes else found.hint("merge")
+
+
+def key_set(rows: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The distinct keys, for picking rows out of a far larger table without shuffling it if they are few."""
+    return broadcast_if_small(rows.select(*keys).distinct(), max_broadcast_bytes)
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:

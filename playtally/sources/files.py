@@ -41,6 +41,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark means by a path."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
     system, location = _locate(spark, folder)
