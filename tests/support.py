@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playtally.definitions import definition
 from playtally.schema import SHARD_SCHEMA
@@ -97,6 +98,12 @@ def export(spark: SparkSession, *events: dict) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(events), to_arrow_schema(SHARD_SCHEMA)))
 
 
+def table_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table that Spark can read without starting Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 def values(rows: DataFrame, *columns: str, order: Sequence[str] = ("event_timestamp",)) -> list:
     """The rows' values in order: single values for one column, tuples for several."""
     found = [tuple(row) for row in rows.orderBy(*order).selectExpr(*columns).collect()]
