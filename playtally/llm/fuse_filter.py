@@ -30,8 +30,10 @@ class FuseFilter(NamedTuple):
         segment_length = 2 ** min(int(scale / math.log(3.33) + 2.25), _MAX_SEGMENT_BITS)
         cells_per_key = max(1.125, 0.875 + 0.25 * math.log(1e6) / scale)
         segments = max(3, math.ceil(len(keys) * cells_per_key / segment_length))
-        attempts = (cls(seed, segment_length, np.zeros((segments + seed) * segment_length, np.uint8)) for seed in count())
-        return next(attempt for attempt in attempts if attempt._fill(keys))
+        for seed in count():
+            attempt = cls(seed, segment_length, np.zeros((segments + seed) * segment_length, np.uint8))
+            if attempt._fill(keys):
+                return attempt
 
     def may_contain(self, keys: np.ndarray) -> np.ndarray:
         places, fingerprints = self._locate(keys)

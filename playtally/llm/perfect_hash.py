@@ -24,7 +24,8 @@ def bucket_of(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def slot_of(fingerprints: np.ndarray, pilots: np.ndarray, size: int) -> np.ndarray:
     """A key's slot, given its bucket's pilot. An unknown key gets some other key's slot."""
-    return np.where(pilots < 0, ~pilots, (scrambled(scrambled(fingerprints) + scrambled(pilots)) % size).astype(np.int64))
+    displaced = scrambled(scrambled(fingerprints) + scrambled(pilots)) % size
+    return np.where(pilots < 0, ~pilots, displaced.astype(np.int64))
 
 
 def find_pilots(hashes: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:

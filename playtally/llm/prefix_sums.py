@@ -68,7 +68,7 @@ class PrefixSums:
         key = F.struct(*self._within, *self._order)
         one_in = max(1, rows // min(self.ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES))
         sample = keys.where(F.xxhash64(key) % one_in == 0).agg(F.sort_array(F.collect_set(key)).alias("found"))
-        spaced = f"transform(sequence(1, {self.ranges}), i -> get(found, int(bigint(i) * size(found) DIV {self.ranges})))"
+        spaced = f"transform(sequence(1L, {self.ranges}), i -> get(found, int(i * size(found) DIV {self.ranges})))"
         (text,) = sample.selectExpr(f"to_json(array_compact({spaced}))").first()
         cuts = F.from_json(F.lit(text), sample.schema["found"].dataType)
         strides = F.lit([2**power for power in reversed(range(self.ranges.bit_length()))])

@@ -35,7 +35,7 @@ class UrlRule(NamedTuple):
 
 
 def label_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Each ``url`` that a rule decides, with that ``verdict``: something to learn from where nobody has labelled any."""
+    """Each ``url`` that a rule decides, with that ``verdict``, as labels for when nobody has written any."""
     parts = pages.select("url", *named(_HOST_AND_PATH))
     return parts.selectExpr("url", f"{_longest_rule(rules)}.verdict AS verdict").where("verdict IS NOT NULL")
 
