@@ -7,27 +7,23 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.params import keys_from_last, last_entry, param_value
-from playtally.functions.sql import identifier, literal, one_of
+from playtally.functions.sql import identifier, literal
 from playtally.functions.times import midnight_micros, utc_date
-from playtally.operators.columns import distinct_names, flat_name, require_columns, with_absent_as_null
+from playtally.operators.columns import distinct_names, flat_name, require_columns, storable_name, with_absent_as_null
 from playtally.schema import DECLARED_PARAMS, EVENT_SCHEMA, FILE_ROW, NUMERIC_PARAMS, PARAM_PREFIXES
 
-MAX_DISCOVERED_KEYS = 500
-
-_EXPORT_TYPES = {field.name: field.dataType.simpleString() for field in EVENT_SCHEMA} | {FILE_ROW: "bigint"}
+EXPORT_TYPES = {field.name: field.dataType.simpleString() for field in EVENT_SCHEMA} | {FILE_ROW: "bigint"}
 
 
 @dataclass(frozen=True)
 class ParamKeys:
-    """The keys of each key/value list that become columns, and whether the lists themselves stay too."""
+    """The keys of each key/value list that become columns."""
 
     by_list: Mapping[str, Sequence[str]]
-    keep_lists: bool = False
 
     @classmethod
     def of(cls, *event_params: str) -> ParamKeys:
@@ -53,9 +49,9 @@ def flatten(
     part of the export are dropped unless ``keep`` names them.
     """
     require_columns(export, ["event_timestamp", "event_name"], "The export")
-    export = with_absent_as_null(export, _EXPORT_TYPES)
+    export = with_absent_as_null(export, EXPORT_TYPES)
     plain = _plain_columns(export.schema)
-    plain += [(name, identifier(name)) for name in (*keep, *(PARAM_PREFIXES if keys.keep_lists else ()))]
+    plain += [(name, identifier(name)) for name in keep]
     params = [(source, key) for source, listed in keys.by_list.items() for key in listed]
 
     # Record fields are taken in the projection next to the scan, or Spark would read their records whole.
@@ -68,7 +64,8 @@ def flatten(
         *(f"_plain_{n}" for n in range(len(plain))),
         *(f"{param_value(f'_entry_{n}', each, rules.keep_zeros)} AS _value_{n}" for n, each in enumerate(types)),
     )
-    names = [name for name, _ in plain] + [flat_name(PARAM_PREFIXES[source], key) for source, key in params]
+    names = [name for name, _ in plain]
+    names += [storable_name(flat_name(PARAM_PREFIXES[source], key)) for source, key in params]
     return typed.toDF(*distinct_names(names))
 
 
@@ -96,7 +93,7 @@ def param_entries(export: DataFrame, *keep: str) -> DataFrame:
 
     ``is_last`` marks the entry that counts where an event repeats a key.
     """
-    export = with_absent_as_null(export, {source: _EXPORT_TYPES[source] for source in PARAM_PREFIXES})
+    export = with_absent_as_null(export, {source: EXPORT_TYPES[source] for source in PARAM_PREFIXES})
     lists = ", ".join(f"{literal(source)}, {source}" for source in PARAM_PREFIXES)
     return (
         export.selectExpr(*keep, f"stack({len(PARAM_PREFIXES)}, {lists}) AS (list_name, entries)")
@@ -118,31 +115,23 @@ def long_params(export: DataFrame, *keep: str) -> DataFrame:
     return entries.selectExpr("* EXCEPT (value, is_last)", f"{param_value('value')} AS param_value")
 
 
-def discover_keys(export: DataFrame, limit: int = MAX_DISCOVERED_KEYS) -> ParamKeys:
-    """The declared keys and every other key that occurs. Only the lists' keys are read, not their values.
-
-    Clients can invent keys without end. Beyond ``limit`` new ones, the most frequent become
-    columns and the lists are kept whole beside them, so no value is lost.
-    """
+def discover_keys(export: DataFrame) -> ParamKeys:
+    """The declared keys and every other key that occurs. Only the lists' keys are read, not their values."""
     lists = [source for source in PARAM_PREFIXES if source in export.columns]
     if not lists:
         return DECLARED_KEYS
     keys = ", ".join(f"{literal(source)}, {source}" for source in lists)
-    declared = " OR ".join(
-        f"(list_name = {literal(source)} AND {one_of('param_key', DECLARED_PARAMS[source])})" for source in lists
-    )
     found = (
         export.selectExpr(*[f"{source}.key AS {source}" for source in lists])
         .selectExpr(f"stack({len(lists)}, {keys}) AS (list_name, keys)")
         .selectExpr("list_name", "explode(keys) AS param_key")
-        .where(f"param_key IS NOT NULL AND NOT ({declared})")
-        .groupBy("list_name", "param_key")
-        .count()
-        .orderBy(F.desc("count"), "list_name", "param_key")
-        .take(limit + 1)
+        .dropna()
+        .distinct()
+        .collect()
+    )
+    return ParamKeys(
+        {
+            source: (*known, *sorted({key for listed, key in found if listed == source} - set(known)))
+            for source, known in DECLARED_PARAMS.items()
+        }
     )
-    by_list = {
-        source: (*known, *sorted(row.param_key for row in found[:limit] if row.list_name == source))
-        for source, known in DECLARED_PARAMS.items()
-    }
-    return ParamKeys(by_list, keep_lists=len(found) > limit)

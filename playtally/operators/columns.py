@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,23 @@ def flat_name(*path: str) -> str:
     return ".".join(path).replace(".", "__")
 
 
-def distinct_names(names: Iterable[str]) -> list[str]:
-    """The names, with ``__2``, ``__3`` and so on after any that repeats an earlier one apart from case.
+def storable_name(name: str) -> str:
+    """A column name for a value from the data, which depends on that value alone.
 
-    By default Spark can neither select nor store columns whose names differ only in case.
+    By default Spark can neither select nor store columns whose names differ only in case. So a name
+    with capitals, or with letters such as ``ı`` that fold into others, ends in a digest of its spelling.
     """
+    return name if name == name.upper().lower() else f"{name}__{hashlib.sha256(name.encode()).hexdigest()[:8]}"
+
+
+def exact_name(name: str) -> str:
+    """The inverse of ``storable_name``."""
+    stem = name.rpartition("__")[0]
+    return stem if storable_name(stem) == name else name
+
+
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, with ``__2``, ``__3`` and so on after any that repeats an earlier one apart from case."""
     names = list(names)
     reserved = {name.lower() for name in names}
     chosen: dict[str, str] = {}
@@ -51,9 +64,10 @@ def with_absent_as_null(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def conform_to_header(rows: DataFrame, header: Sequence[str]) -> DataFrame:
     """Exactly the header's columns in its order. Names that the table lacks, case included, are left null."""
-    present = set(rows.columns)
-    empty = F.lit(None).cast("string")
-    return rows.select([(column(name) if name in present else empty).alias(name) for name in header])
+    places = {name: f"_{number}" for number, name in enumerate(rows.columns)}
+    cells = [places.get(name, "CAST(NULL AS STRING)") for name in header]
+    numbered = rows.toDF(*places.values()).selectExpr(*(f"{cell} AS _cell_{n}" for n, cell in enumerate(cells)))
+    return numbered.toDF(*header)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:

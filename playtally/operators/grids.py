@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.sql import with_columns
-from playtally.operators.columns import distinct_names
+from playtally.functions.sql import aggregate, identifier, literal, with_columns
+from playtally.operators.columns import distinct_names, storable_name
 from playtally.operators.timeline import ROW_NUMBER, Timeline
-from playtally.runtime import checkpointed, collect_at_most
+from playtally.runtime import checkpointed
 
 
 def axis(cells: DataFrame, order: Sequence[str], position: str) -> DataFrame:
@@ -26,24 +26,24 @@ def along_axis(rows: DataFrame, values: DataFrame, position: str) -> DataFrame:
     return places.drop("_length").join(values, position)
 
 
-def column_limit(rows: DataFrame) -> int:
-    """The most columns that values in the data may make."""
-    return int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-
-
-def widen(cells: DataFrame, keys: Sequence[str], title: str, value: str, order: str | None = None) -> DataFrame:
+def widen(
+    cells: DataFrame, keys: Sequence[str], title: str, value: str, order: str = "", rows: DataFrame | None = None
+) -> DataFrame:
     """One row per key and one zero-filled column per non-null ``title``, arranged by ``order`` or by title.
 
-    The cells are read twice, so they should be stored or checkpointed. Titles that differ only
-    in case get distinct column names.
+    There must be one cell per key and title. They are read twice, so they should be stored or checkpointed.
+    To add the columns to other ``rows``, pass those here: Spark takes minutes to plan a join of very wide tables.
     """
     found = cells.where(f"{title} IS NOT NULL").select(F.col(order or title).alias("_order"), title).distinct()
-    titles = [row[title] for row in collect_at_most(found.orderBy("_order"), column_limit(cells), "columns")]
-    if not titles:
-        return cells.select(*keys).distinct()
-    wide = cells.groupBy(*keys).pivot(title, titles).sum(value)
-    placeholders = [f"_{number}" for number in range(len(titles))]
-    return wide.toDF(*keys, *placeholders).fillna(0, placeholders).toDF(*distinct_names([*keys, *titles]))
+    titles = [name for _, name in sorted(found.collect())]
+    entries = f"collect_list(IF({title} IS NULL, NULL, struct({title}, {value})))"
+    narrow = aggregate(cells, keys, {"_cells": f"map_from_entries({entries})"})
+    if rows is not None:
+        narrow = rows.join(narrow, list(keys), "left")
+    leading = narrow.columns[:-1]
+    columns = [f"coalesce(_cells[{literal(name)}], 0) AS _{number}" for number, name in enumerate(titles)]
+    wide = narrow.selectExpr(*map(identifier, leading), *columns)
+    return wide.toDF(*distinct_names([*leading, *map(storable_name, titles)]))
 
 
 def with_share_of_total(counts: DataFrame, value: str, share: str) -> DataFrame:

@@ -62,13 +62,13 @@ def ad_breakdown(counts: DataFrame) -> DataFrame:
     )
 
 
-def ad_columns(counts: DataFrame) -> DataFrame:
+def ad_columns(counts: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The ad counts in wide form: a row per date, and a column per network, unit and instance."""
-    return widen(counts, ["event_date"], "column_name", "event_count")
+    return widen(counts, ["event_date"], "column_name", "event_count", rows=days)
 
 
 def day_table_with_ads(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return day_table(events, rules).join(ad_columns(ad_counts(events)), "event_date", "left")
+    return ad_columns(ad_counts(events), day_table(events, rules))
 
 
 def with_cumulative_user_days(days: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.config import Rules
-from playtally.events.enrich import QUESTION_PARAMS, enrich, locate
+from playtally.events.enrich import QUESTION_PARAMS, enrich, enrich_export, locate
 from playtally.events.flatten import ParamKeys, discover_keys, flatten, since
 from playtally.events.labels import Labels
 from playtally.events.mini_games import buff_features, mini_game_features
 from playtally.events.sessions import SESSION_CONTEXT_PARAMS, add_session_context
 from playtally.events.spending import ITEM_COLUMNS, SPEND_PARAMS, add_spend_categories
+from playtally.operators.columns import storable_name
+from playtally.sources import files
 from tests.support import HOUR, TWO_EVENINGS, entry, event, export, settings, values
 
 
@@ -53,15 +55,27 @@ def test_flattening_follows_a_drifted_schema(spark):
         flatten(events.drop("event_timestamp"))
 
 
-def test_discovered_keys_become_columns_and_any_beyond_the_limit_stay_in_their_list(spark):
+def test_a_keys_column_does_not_depend_on_which_other_keys_occur(spark):
     odd_keys = [entry("Menu_Name", "x"), entry("a.b c", "y"), entry("a.b c", "z"), entry("menu_name", "m")]
-    events = export(spark, event("e", event_params=odd_keys))
-    columns = ("event_params__menu_name", "event_params__Menu_Name__2", "`event_params__a__b c`")
-    assert values(flatten(events, discover_keys(events)), *columns) == [("m", "x", "z")]
+    columns = ("event_params__menu_name", storable_name("event_params__Menu_Name"), "`event_params__a__b c`")
+    for others in ([], [entry("MENU_NAME", "w")]):
+        events = export(spark, event("e", event_params=[*others, *odd_keys]))
+        assert values(flatten(events, discover_keys(events)), *columns) == [("m", "x", "z")]
 
-    capped = flatten(events, discover_keys(events, limit=1))
-    assert "event_params__Menu_Name__2" not in capped.columns
-    assert values(capped, "`event_params__a__b c`", "event_params[0].value.string_value") == [("z", "x")]
+
+def test_every_key_gets_a_column_however_many_junk_keys_there_are(spark, labels, tmp_path):
+    junk = {f"junk_{number}": f"{number}" for number in range(600)}
+    events = export(spark, event("e", 0, **junk), event("e", 1, **junk), event("e", 2, stack_trace="rare"))
+    first, _, last = files.store(enrich_export(events, labels), str(tmp_path)).toArrow().to_pylist()
+    assert {key: first[f"event_params__{key}"] for key in junk} == junk
+    assert last["event_params__stack_trace"] == "rare"
+
+
+def test_minutes_and_hours_are_rounded_from_the_stored_seconds(spark):
+    events = [event("session_start", session=1), event("session_start", session=2)]
+    events += [event("e", 92.7, session=1), event("e", 120.6, session=2)]
+    timed = add_session_context(flatten(export(spark, *events), ParamKeys.of(*SESSION_CONTEXT_PARAMS)))
+    assert values(timed, "session_duration_minutes", "session_duration_hours")[2:] == [(1.55, 0.026), (2.01, 0.033)]
 
 
 def test_two_evenings_are_enriched(spark, labels):

@@ -10,6 +10,7 @@ import pytest
 
 from playtally.catalog import named_queries
 from playtally.definitions import is_defined
+from playtally.operators.columns import storable_name
 from tests.support import assert_same, defined
 
 QUERIES = named_queries()
@@ -38,7 +39,7 @@ def test_flat_table_has_a_column_for_every_key_and_loses_no_value(spark, small):
     flat = QUERIES["flatten_events"](spark, small).toArrow()
     filled = {name: flat.num_rows - flat[name].null_count for name in flat.column_names}
     for key in defined("filled_params", small).to_pylist():
-        name = key["name"] if key["name"] in filled else f"{key['name']}__2"
+        name = storable_name(key["name"])
         assert filled[name] == key[str(flat[name].type)], name
 
 
@@ -68,7 +69,7 @@ def test_ad_columns_are_the_breakdown_in_wide_form(spark, medium, query):
     assert set(wide) == {cell["event_date"] for cell in cells}
     for cell in cells:
         day, name = wide[cell["event_date"]], cell["column_name"]
-        assert day[name if name in day else f"{name}__2"] == cell["event_count"]
+        assert day[storable_name(name)] == cell["event_count"]
 
 
 def test_every_query_says_what_it_does():
