@@ -99,8 +99,6 @@ class Rules:
     separate_shared_session_ids: bool = False
     # Count players rather than events in the day table's Android and iOS columns.
     count_players_per_system: bool = False
-    # Give the session table its character list. It is one value per session, so an endless session can't have one.
-    list_characters: bool = True
     # Credit the tutorial only to players who watched it exactly once.
     tutorial_exactly_once: bool = False
 

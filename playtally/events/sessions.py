@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.numbers import rounded, scaled
-from playtally.functions.sql import one_of, with_columns
+from playtally.functions.sql import Expressions, one_of, with_columns
 from playtally.functions.times import in_seconds
 from playtally.operators.timeline import ROW_NUMBER, Carried, Next, Overall, Previous, Timeline
 from playtally.schema import IN_SESSION, SESSION
@@ -43,7 +43,16 @@ def played_millis(rules: Rules = DEFAULT_RULES) -> str:
 
     It is null without a start event, and gives ``session_duration_seconds`` without a window.
     """
-    return _millis_between(f"min({_START_TIME})", f"max({_play_time(rules)})")
+    return _millis_between(*played_bounds(rules).values())
+
+
+def played_bounds(rules: Rules = DEFAULT_RULES) -> Expressions:
+    """Aggregates over part of a session, whose least and greatest give the time played by ``seconds_between``."""
+    return {"started": f"min({_START_TIME})", "played": f"max({_play_time(rules)})"}
+
+
+def seconds_between(started: str, played: str) -> str:
+    return f"{_millis_between(started, played)} / 1000D"
 
 
 def add_session_context(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -64,8 +73,8 @@ def add_session_context(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     pause = rounded(in_seconds("coalesce(_next - event_timestamp, 0L)"), 3)
     columns = {
         "session_duration_seconds": f"{millis} / 1000D",
-        "session_duration_minutes": rounded(f"{millis} / 60000D", 2),
-        "session_duration_hours": rounded(f"{millis} / 3600000D", 3),
+        "session_duration_minutes": rounded(f"{millis} / 1000D / 60D", 2),
+        "session_duration_hours": rounded(f"{millis} / 1000D / 3600D", 3),
         "event_duration_seconds": in_session_or(pause, "0D"),
         "tier_inherited": in_session_or(
             "event_params__current_tier IS NULL AND _event_params__current_tier IS NOT NULL", "FALSE"
@@ -77,8 +86,9 @@ def add_session_context(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 
 def carry_progress(events: DataFrame, sessions: Timeline) -> DataFrame:
-    """Only carry character, tier and countdown forward. Events that report none may be missing from the input."""
-    return with_columns(sessions.scan(events, _CARRIED), _carried_or_own()).drop(*_CARRIED)
+    """Only number the events and carry character, tier and countdown forward. Those with none may be left out."""
+    scanned = sessions.scan(events, {**_CARRIED, "session_event_no": ROW_NUMBER})
+    return with_columns(scanned, _carried_or_own()).drop(*_CARRIED)
 
 
 def _carried_or_own() -> dict[str, str]:

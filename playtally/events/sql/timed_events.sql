@@ -3,8 +3,8 @@ SELECT
     event_no, user_pseudo_id, event_timestamp, event_name, event_bundle_sequence_id, batch_event_index,
     event_params__ga_session_id,
     millis / 1000 AS session_duration_seconds,
-    round_even(millis / 60000 * 100, 0) / 100 AS session_duration_minutes,
-    round_even(millis / 3600000 * 1000, 0) / 1000 AS session_duration_hours,
+    round_even(millis / 1000 / 60 * 100, 0) / 100 AS session_duration_minutes,
+    round_even(millis / 1000 / 3600 * 1000, 0) / 1000 AS session_duration_hours,
     session_start_time,
     session_end_time,
     CASE WHEN in_session

@@ -1,12 +1,12 @@
 """Ordered window functions over groups of any size.
 
 A plain window sends each group to one task, and a single test farm, stuck session or resent event
-can hold a third of all rows. A :class:`Timeline` finds such groups in a sample and cuts them, in
-order, into slices of even size. Windows then run per slice. What a slice needs from its neighbours
-(the row before it, a running total, a value to carry on) comes from an aggregate with one row per
-slice, which is broadcast back.
+can hold a third of all rows. A :class:`Timeline` finds the oversized values of the leading key, such as
+the player, in a sample, and cuts their rows, in order, into slices of even size. Windows then run per
+group and slice. What a slice needs from its neighbours (the row before it, a running total, a value to
+carry on) comes from an aggregate with one row for each slice of a group that was cut.
 
-The sample only places the cuts; results are exact wherever they fall. Without oversized groups
+The sample only places the cuts; results are exact wherever they fall. Without oversized values
 the plan is a plain window.
 """
 
@@ -20,14 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from playtally.functions.sql import aggregate, named, one_of, with_columns
+from playtally.functions.sql import aggregate, named, with_columns
+from playtally.operators.joins import broadcast_if_small
+from playtally.runtime import checkpointed
 from playtally.schema import EVENT_ORDER
 
 # Groups with up to this many rows are never cut.
 SMALL_GROUP_SETTING = "spark.playtally.smallGroupRows"
 DEFAULT_SMALL_GROUP_ROWS = 20_000
 
-# These bound the sample, the list of cuts and the broadcast, whatever the size of the input.
+# These bound the list of cuts and the sample that is sorted, whatever the size of the input.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
 # A group is cut when it fills this many slices, which together are half of an average task.
@@ -158,16 +160,15 @@ class Timeline:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    _oversized: tuple[int, ...] = ()
+    _oversized: tuple[object, ...] = ()
     _cuts: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> Timeline:
         """Look for oversized groups, and decide where to cut them.
 
-        Rows are first counted by the leading key alone, which is cheap and usually rules such groups
-        out. The timeline also suits any table filtered or aggregated from these rows, so pass the
-        form that is cheapest to read: one from before any shuffle.
+        This takes one pass, over only the leading key and the order. The timeline also suits any table
+        filtered or aggregated from these rows, so pass the form that is cheapest to read.
         """
         timeline = cls(tuple(keys), tuple(order))
         settings = rows.sparkSession.conf
@@ -175,12 +176,16 @@ class Timeline:
         tasks = int(settings.get(_ADAPTIVE_TASKS_SETTING, None) or settings.get("spark.sql.shuffle.partitions"))
         slices = min(2 * MIN_SLICES_PER_GROUP * tasks, MAX_SLICES)
 
-        bucket = [f"pmod(xxhash64({key}), {slices})" for key in keys[:1]]
-        sizes = [row.size for row in aggregate(rows, bucket, {"size": "count(*)"}).collect()]
-        slice_rows = max(small_group // MIN_SLICES_PER_GROUP, sum(sizes) // slices + 1)
-        if max(sizes, default=0) <= slice_rows * MIN_SLICES_PER_GROUP:
+        least_slice = max(small_group // MIN_SLICES_PER_GROUP, 1)
+        least_samples = min(SAMPLES_PER_SLICE, least_slice)
+        sample = rows.sample(fraction=least_samples / least_slice, seed=0)
+        sample = checkpointed(sample.selectExpr(f"{timeline._leader} AS leader", f"{timeline._position} AS position"))
+        buckets = aggregate(sample, [f"pmod(position._group, {slices})"], {"size": "count(*)"})
+        sizes = [row.size for row in buckets.collect()]
+        slice_samples = max(least_samples, sum(sizes) // slices + 1)
+        if max(sizes, default=0) <= slice_samples * MIN_SLICES_PER_GROUP:
             return timeline
-        return timeline._cut(rows, slice_rows)
+        return timeline._cut(sample, slice_samples)
 
     def scan(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """Add or replace one column per measure. All measures share one shuffle and one sort."""
@@ -194,7 +199,7 @@ class Timeline:
         same_place = " AND ".join(f"{column} <=> _of_{column}" for column in place)
         window = _window(place, self.order)
         # Rows already partitioned by the keys alone would satisfy the window and leave a group in one task.
-        joined = sliced.repartition(*place).join(F.broadcast(contexts), F.expr(same_place), "left")
+        joined = sliced.repartition(*place).join(broadcast_if_small(contexts), F.expr(same_place), "left")
         results = {name: measure.stitched(window, f"_context_{name}") for name, measure in measures.items()}
         return with_columns(joined, results).drop("_slice", *contexts.columns)
 
@@ -212,45 +217,50 @@ class Timeline:
             return F.aggregate(strides, F.lit(0), advance)
 
         # Passing the position through an array works it out once rather than at every step.
-        return F.when(F.expr(self._is_oversized), F.transform(F.array(position.cast(cut_type.toNullable())), search)[0])
+        return F.when(self._is_oversized, F.transform(F.array(position.cast(cut_type.toNullable())), search)[0])
 
     @property
-    def _group(self) -> str:
-        return f"xxhash64({', '.join(self.keys)})" if self.keys else "0L"
+    def _leader(self) -> str:
+        return self.keys[0] if self.keys else "0L"
 
     @property
     def _position(self) -> str:
-        return f"struct({self._group} AS _group, {', '.join(self.order)})"
+        return f"struct(xxhash64({self._leader}) AS _group, {', '.join(self.order)})"
 
     @property
-    def _is_oversized(self) -> str:
-        return one_of(self._group, self._oversized)
-
-    def _cut(self, rows: DataFrame, slice_rows: int) -> Timeline:
-        step = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.sample(fraction=step / slice_rows, seed=0).selectExpr(f"{self._position} AS position")
-        window = _window(["position._group"], ["position"])
-        ranked = with_columns(sample, {"rank": ROW_NUMBER.over(window), "size": Overall("1", "sum").over(window)})
+    def _is_oversized(self) -> Column:
+        """A test on the plain values, so that it reaches the scan."""
+        leader = F.expr(self._leader)
+        listed = leader.isin([value for value in self._oversized if value is not None])
+        return listed | leader.isNull() if None in self._oversized else listed
+
+    def _cut(self, sample: DataFrame, slice_samples: int) -> Timeline:
+        step = min(SAMPLES_PER_SLICE, slice_samples)
+        window = _window(["leader"], ["position"])
+        ranks = {"rank": ROW_NUMBER.over(window), "size": Overall("1", "sum").over(window)}
         cuts = (
-            ranked.where(f"size >= {step * MIN_SLICES_PER_GROUP} AND rank % {step} = 0")
+            with_columns(sample.sample(fraction=step / slice_samples, seed=1), ranks)
+            .where(f"size >= {step * MIN_SLICES_PER_GROUP} AND rank % {step} = 0")
             .orderBy("position")
             .limit(MAX_SLICES)
-            .select(F.col("position._group").alias("group"), F.to_json("position", _EXACT_JSON).alias("position"))
+            .select("leader", F.to_json("position", _EXACT_JSON).alias("position"))
             .collect()
         )
-        oversized = sorted({cut.group for cut in cuts})
+        oversized = dict.fromkeys(cut.leader for cut in cuts)
         return replace(self, _oversized=tuple(oversized), _cuts=tuple(cut.position for cut in cuts))
 
     def _contexts(self, oversized: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-        """One row per slice, so at most twice ``MAX_SLICES`` rows."""
+        """One row for each slice of the groups that a cut runs through."""
         place = (*self.keys, "_slice")
         position = f"struct({', '.join(self.order)})"
         summaries = aggregate(oversized, place, {name: each.summary(position) for name, each in measures.items()})
         slices = _window(self.keys, ["_slice"])
-        return summaries.select(
+        contexts = summaries.select(
             *named({f"_of_{column}": column for column in place}),
             *named({f"_context_{name}": each.context(name, slices) for name, each in measures.items()}),
+            *named({"_slices": Overall("1", "sum").over(slices)}),
         )
+        return contexts.where("_slices > 1").drop("_slices")
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -11,6 +11,7 @@ from playtally.config import DEFAULT_RULES
 from playtally.dataset import Dataset
 from playtally.events.enrich import QUESTION_PARAMS, locate
 from playtally.events.spending import SPEND_PARAMS, add_spend_categories
+from playtally.functions.rollups import summed
 from playtally.schema import PLAYER
 from playtally.summaries import measures, onboarding, players, queries, questions, sessions
 from playtally.summaries.players import per_player
@@ -28,7 +29,7 @@ def session_base(spark: SparkSession, folder: str) -> DataFrame:
 def session_questions(spark: SparkSession, folder: str) -> DataFrame:
     """The characters served in each session, in order, with the mean tier and mean wrong answers."""
     data = Dataset(spark, folder)
-    return per_counted_session(locate(data.flat(*QUESTION_PARAMS), data.labels), sessions.questions())
+    return sessions.slice_by_slice(locate(data.flat(*QUESTION_PARAMS), data.labels), sessions.questions())
 
 
 def session_wheel(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +61,7 @@ def session_last_event(spark: SparkSession, folder: str) -> DataFrame:
 def user_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Where each player is from, what they play on, and which versions they started and ended with."""
     events = Dataset(spark, folder).labelled("ga_session_id", "character_name")
-    profiles = per_player(events, players.REACH | players.PROFILE | players.START_VERSION | players.VERSION)
-    return players.with_characters_opened(profiles, events)
+    return per_player(events, players.REACH | players.PROFILE | players.START_VERSION | players.VERSION)
 
 
 def user_playtime(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def user_activity_counts(spark: SparkSession, folder: str) -> DataFrame:
 def user_wheel(spark: SparkSession, folder: str) -> DataFrame:
     """Prize wheel offers, skips and spins per player."""
     events = Dataset(spark, folder).labelled("ga_session_id", "mini_game_ri")
-    return per_player(events, players.summed(measures.wheel(_WORDS)))
+    return per_player(events, summed(measures.wheel(_WORDS)))
 
 
 def user_last_event(spark: SparkSession, folder: str) -> DataFrame:

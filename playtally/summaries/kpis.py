@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.sessions import in_session_or, played_millis
 from playtally.functions.numbers import ratio, scaled
-from playtally.functions.sql import aggregate, named
+from playtally.functions.sql import aggregate, named, with_columns
 from playtally.functions.times import utc_date
-from playtally.operators.joins import stacked
-from playtally.schema import HAS_PLAYER, PLAYER, SESSION
+from playtally.schema import HAS_PLAYER, SESSION, SESSION_ID
 from playtally.summaries import measures
 from playtally.summaries.days import distinct_sessions
 from playtally.summaries.players import TUTORIAL_VIEWS
-from playtally.summaries.retention import HORIZONS, retained_counts, retention_pct
+from playtally.summaries.retention import HORIZONS, retention_pct
 
 # The parameters that the KPIs read.
 KPI_PARAMS = ("ga_session_id", "tutorial_video")
@@ -22,10 +21,7 @@ KPI_PARAMS = ("ga_session_id", "tutorial_video")
 
 def kpi_row(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Reach, sessions, ads, retention, errors and tutorial completion, from labelled events."""
-    parts = [_event_totals(events), _session_totals(events, rules), retained_counts(events)]
-    if rules.tutorial_exactly_once:
-        parts = [part.drop("tutored") for part in parts] + [_tutored_once(events)]
-    totals = aggregate(stacked(parts), [], {name: f"max({name})" for part in parts for name in part.columns})
+    totals = _totals(events, rules)
 
     def per(numerator: str, denominator: str) -> str:
         return ratio(numerator, denominator, 2)
@@ -53,34 +49,36 @@ def kpi_row(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return totals.select(named(kpis))
 
 
-def _event_totals(events: DataFrame) -> DataFrame:
-    totals = {
-        "first_date": "min(event_date)",
-        "last_date": "max(event_date)",
-        "dates": "count(DISTINCT event_date)",
+def _totals(events: DataFrame, rules: Rules) -> DataFrame:
+    """All that the figures need, from one scan: each event counts towards its session and its player's day."""
+    counts = {
         **measures.event_counts(ads="Ad Rewarded", exceptions="App Exception", ad_failures="Ad Load Failed"),
+        "tutorial_views": TUTORIAL_VIEWS,
     }
-    return aggregate(events, [], totals)
-
-
-def _session_totals(events: DataFrame, rules: Rules) -> DataFrame:
-    """Everything that needs a parameter is here, so the parameter lists are read only once."""
-    per_session = {
+    timing = {
         "seconds": in_session_or(f"{played_millis(rules)} / 1000D"),
         "start_date": in_session_or(utc_date("min(event_timestamp)")),
-        "tutorial_views": TUTORIAL_VIEWS,
     }
-    counts = f"seconds > {rules.min_session_seconds}"
+    twice = events.selectExpr(
+        f"* EXCEPT ({SESSION_ID})", f"stack(2, {SESSION_ID}, NULL, NULL, event_date) AS ({SESSION_ID}, day)"
+    )
+    # A player's days have no session id, so these windows hold a calendar at most, or a single session.
+    own_days = f"OVER (PARTITION BY {', '.join(SESSION)})"
+    history = {"day_offset": f"datediff(day, min(day) {own_days})", "all_views": f"sum(tutorial_views) {own_days}"}
+    parts = with_columns(aggregate(twice, [*SESSION, "day"], counts | timing), history)
+
+    is_timed, is_player = f"seconds > {rules.min_session_seconds}", f"{HAS_PLAYER} AND day_offset = 0"
     totals = {
-        "sessions": distinct_sessions(rules, counts),
-        "timed_sessions": f"count_if({counts})",
-        "centiseconds": f"sum(IF({counts}, {scaled('seconds', 2)}, NULL))",
+        "first_date": "min(day)",
+        "last_date": "max(day)",
+        "dates": "count(DISTINCT day)",
+        **{name: f"coalesce(sum(IF(day IS NULL, 0L, {name})), 0L)" for name in counts},
+        "sessions": distinct_sessions(rules, is_timed),
+        "timed_sessions": f"count_if({is_timed})",
+        "centiseconds": f"sum(IF({is_timed}, {scaled('seconds', 2)}, NULL))",
         "session_dates": "count(DISTINCT start_date)",
-        "tutored": f"count(DISTINCT IF(tutorial_views > 0, {PLAYER}, NULL))",
+        "total_users": f"count_if({is_player})",
+        **{f"retained_{days}": f"count_if({HAS_PLAYER} AND day_offset = {days})" for days in HORIZONS},
+        "tutored": f"count_if({is_player} AND all_views {'=' if rules.tutorial_exactly_once else '>='} 1)",
     }
-    return aggregate(aggregate(events, SESSION, per_session), [], totals)
-
-
-def _tutored_once(events: DataFrame) -> DataFrame:
-    views = aggregate(events.where(HAS_PLAYER), [PLAYER], {"views": TUTORIAL_VIEWS})
-    return aggregate(views, [], {"tutored": "count_if(views = 1)"})
+    return aggregate(parts, [], totals)

@@ -60,5 +60,9 @@ def gold(rules: Rules) -> Expressions:
         "gold_gained": gained,
         "gold_spent": spent,
         "gold_delta": f"{gained} - {spent}",
-        "is_depted_for_doll": flag(f"{spent} >= {rules.doll_price} AND {spent} > {starting} + {gained}"),
+        "is_depted_for_doll": in_debt(starting, gained, spent, rules),
     }
+
+
+def in_debt(starting: str, gained: str, spent: str, rules: Rules) -> str:
+    return flag(f"{spent} >= {rules.doll_price} AND {spent} > {starting} + {gained}")

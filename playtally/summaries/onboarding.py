@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.prelabelled import SPAN_MICROS
+from playtally.functions.rollups import Rollup
 from playtally.functions.sql import aggregate, count_equal, flag, literal, named, one_of
 from playtally.functions.times import MINUTE
 from playtally.schema import ONBOARDING_PARAMS, PLAYER, param_columns
 from playtally.summaries import players
-from playtally.summaries.players import Rollup
 
 # The ways in which clients spell "true", in lower case.
 TRUTHY = ("true", "1", "yes", "y")
@@ -47,7 +47,7 @@ def onboarding_table(prelabelled: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         **players.last_event(rules),
         "played_micros": players.total_over_sessions(SPAN_MICROS),
     }
-    totals = players.with_characters_opened(players.per_player(prelabelled, rollups), prelabelled)
+    totals = players.per_player(prelabelled, rollups)
     return totals.select(PLAYER, *SCREENS, *named(MILESTONES), *VIDEOS, "start_version")
 
 

@@ -8,7 +8,6 @@ the same events from many players.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -17,14 +16,16 @@ from playtally.events.prelabelled import SPAN_MICROS
 from playtally.events.sessions import played_millis
 from playtally.functions.numbers import rounded
 from playtally.functions.ordering import stamped
-from playtally.functions.sql import aggregate, count_equal, flag, one_of, with_columns
+from playtally.functions.rollups import Rollup, Rollups, roll_up, summed
+from playtally.functions.sql import count_equal, flag, one_of, with_columns
 from playtally.functions.times import MINUTE
-from playtally.schema import HAS_PLAYER, PLAYER, SESSION, SESSION_ID
+from playtally.schema import HAS_PLAYER, PLAYER, SESSION_ID
 from playtally.summaries import measures
 
 ENGAGED_MINUTES = 10
 # The parameters that the player table reads.
 PLAYER_PARAMS = ("ga_session_id", "character_name", "mini_game_ri", "tutorial_video")
+CHARACTERS_OPENED = "total_characters_opened"
 
 # Profile column -> the event column whose first known value it holds.
 PROFILE_SOURCES = {
@@ -38,20 +39,6 @@ PROFILE_SOURCES = {
 TUTORIAL_VIEWS = count_equal("event_params__tutorial_video", "tutorial_video")
 
 
-class Rollup(NamedTuple):
-    """An aggregate over one session's events, and an aggregate over its results, which stand in for ``{}``."""
-
-    per_session: str
-    per_player: str
-
-
-Rollups = dict[str, Rollup]
-
-
-def summed(counts: Mapping[str, str]) -> Rollups:
-    return {name: Rollup(count, "sum({})") for name, count in counts.items()}
-
-
 def first_known(column: str) -> Rollup:
     return Rollup(f"min({stamped(column)})", "min({}).value")
 
@@ -64,6 +51,7 @@ def total_over_sessions(duration: str, result: str = "{}") -> Rollup:
 REACH = {
     "first_event_date": Rollup("min(event_date)", "min({})"),
     "total_sessions": Rollup(f"max({SESSION_ID})", "count({})"),
+    CHARACTERS_OPENED: Rollup(None, "count(met)"),
 }
 PROFILE = {name: first_known(column) for name, column in PROFILE_SOURCES.items()}
 START_VERSION = {"start_version": first_known("app_info__version")}
@@ -108,9 +96,22 @@ def last_event(rules: Rules = DEFAULT_RULES) -> Rollups:
 
 
 def per_player(events: DataFrame, rollups: Mapping[str, Rollup]) -> DataFrame:
-    """The rollups for every player. A player's events without a session id are aggregated like one more session."""
-    parts = aggregate(events.where(HAS_PLAYER), SESSION, {name: each.per_session for name, each in rollups.items()})
-    return aggregate(parts, [PLAYER], {name: each.per_player.format(name) for name, each in rollups.items()})
+    """The rollups for every player. A player's events without a session id are aggregated like one more session.
+
+    To count characters in the same scan, an event also counts towards a part for the character ``met``,
+    which has no session and no other results.
+    """
+    events = events.where(HAS_PLAYER)
+    if CHARACTERS_OPENED not in rollups:
+        return roll_up(events, [PLAYER], [SESSION_ID], rollups)
+    character = "event_params__character_name"
+    events = events.selectExpr("*", f"explode(IF({character} IS NULL, array(NULL), array(NULL, {character}))) AS met")
+    of_sessions = {
+        name: each._replace(per_part=each.per_part and f"IF(met IS NULL, {each.per_part}, NULL)")
+        for name, each in rollups.items()
+    }
+    events = with_columns(events, {SESSION_ID: f"IF(met IS NULL, {SESSION_ID}, NULL)"})
+    return roll_up(events, [PLAYER], [SESSION_ID, "met"], of_sessions)
 
 
 def last_actions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -119,16 +120,6 @@ def last_actions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return per_player(without_sessions, last_event(rules))
 
 
-def with_characters_opened(players: DataFrame, events: DataFrame) -> DataFrame:
-    """Add how many different characters each player met, after ``total_sessions``."""
-    opened = "total_characters_opened"
-    met = events.selectExpr(PLAYER, "event_params__character_name AS character")
-    counts = aggregate(met, [PLAYER], {opened: "count(DISTINCT character)"})
-    columns = players.columns
-    columns.insert(columns.index("total_sessions") + 1, opened)
-    return with_columns(players.join(counts, PLAYER, "left"), {opened: f"coalesce({opened}, 0L)"}).selectExpr(*columns)
-
-
 def player_table(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Profile, play time, activity counts and last action of every player, from labelled events."""
     time_played = playtime(rules)
@@ -142,7 +133,7 @@ def player_table(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         **summed(measures.wheel(rules.vocabulary)),
         "passed_10_min": time_played["passed_10_min"],
     }
-    return with_characters_opened(per_player(events, rollups), events)
+    return per_player(events, rollups)
 
 
 def extended_player_table(prelabelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -156,4 +147,4 @@ def extended_player_table(prelabelled: DataFrame, rules: Rules = DEFAULT_RULES)
         **KEY_EVENTS,
         **last_event(rules),
     }
-    return with_characters_opened(per_player(prelabelled, rollups), prelabelled)
+    return per_player(prelabelled, rollups)

@@ -11,10 +11,11 @@ from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.enrich import QUESTION_PARAMS, locate
 from playtally.events.labels import Labels
 from playtally.events.prelabelled import SPAN_MICROS
-from playtally.events.sessions import played_millis
+from playtally.events.sessions import played_bounds, played_millis, seconds_between
 from playtally.events.spending import SPEND_PARAMS
 from playtally.functions.numbers import rounded, scaled
 from playtally.functions.ordering import stamped
+from playtally.functions.rollups import Rollup, Rollups, roll_up, summed
 from playtally.functions.sql import Expressions, aggregate, filter_here, one_of, with_columns
 from playtally.functions.times import in_seconds
 from playtally.schema import EVENT_ORDER, IN_SESSION, PLAYER, SESSION, SESSION_ID
@@ -23,6 +24,7 @@ from playtally.summaries import measures
 DURATION = "session_duration_seconds"
 LONG_SESSION_SECONDS = 600
 CHARACTERS_PER_PURCHASE = 3
+EVENTS_PER_SLICE = 2000
 
 # The parameters that the session table reads.
 SESSION_PARAMS = (*QUESTION_PARAMS, *SPEND_PARAMS, *measures.GOLD_PARAMS, "mini_game_ri")
@@ -31,27 +33,43 @@ START_TIME = {"session_start_time": "timestamp_micros(min(event_timestamp))"}
 ADS = measures.event_counts(ads_watched_count="Ad Rewarded")
 
 
-def questions() -> Expressions:
-    """Whom the player served and how well. The list and the count are null if no question was started."""
+def questions() -> Rollups:
+    """Whom the player served and how well. The list and the count are null if no question was started.
+
+    Each slice sorts its own question starts, so only lists of names meet at the end.
+    """
     started, character = "event_name = 'Question Started'", "event_params__character_name"
     in_order = f"sort_array(collect_list({stamped(character, f'{started} AND {character} IS NOT NULL')})).value"
-    different = f"CAST(size(collect_set(IF({started}, {character}, NULL))) AS BIGINT)"
-    mistakes = "IF(event_name = 'Question Completed', event_params__answered_wrong, NULL)"
+    different = f"collect_set(IF({started}, {character}, NULL))"
+
+    def if_started(per_slice: str, overall: str) -> Rollup:
+        return Rollup(f"IF(bool_or({started}), {per_slice}, NULL)", f"IF(count({{0}}) > 0, {overall}, NULL)")
+
+    def mean(value: str) -> Rollup:
+        parts = f"struct(sum(double({value})) AS total, count({value}) AS known)"
+        return Rollup(parts, "coalesce(try_divide(sum({0}.total), sum({0}.known)), 0D)")
+
     return {
-        "customer_character_count": f"IF(bool_or({started}), {different}, NULL)",
-        "character_list": f"IF(bool_or({started}), {in_order}, NULL)",
-        "average_tier": f"coalesce(avg(IF({started}, event_params__current_tier, NULL)), 0D)",
-        "average_wrong_answers": f"coalesce(avg({mistakes}), 0D)",
+        "customer_character_count": if_started(different, "bigint(size(array_distinct(flatten(collect_list({0})))))"),
+        "character_list": if_started(
+            in_order, "flatten(array_compact(sort_array(collect_list(struct(slice, {0} AS names))).names))"
+        ),
+        "average_tier": mean(f"IF({started}, event_params__current_tier, NULL)"),
+        "average_wrong_answers": mean("IF(event_name = 'Question Completed', event_params__answered_wrong, NULL)"),
     }
 
 
 def last_event(rules: Rules = DEFAULT_RULES) -> Expressions:
     """What the player last did, or the last event of any kind if they did nothing."""
-    is_action = f"NOT {one_of('event_name', passive_in_session(rules))}"
-    latest = f"max(struct({is_action} AS is_action, {', '.join(EVENT_ORDER)}, event_name))"
+    latest = _latest_event(rules)
     return {"last_event_name": f"{latest}.event_name", "last_event_time": f"timestamp_micros({latest}.event_timestamp)"}
 
 
+def _latest_event(rules: Rules) -> str:
+    is_action = f"NOT {one_of('event_name', passive_in_session(rules))}"
+    return f"max(struct({is_action} AS is_action, {', '.join(EVENT_ORDER)}, event_name))"
+
+
 def passive_in_session(rules: Rules = DEFAULT_RULES) -> tuple[str, ...]:
     """Earnings follow from an action, so within a session they are passive as well."""
     return (*rules.passive_events, "Earned Virtual Currency")
@@ -69,7 +87,24 @@ def per_counted_session(
 
     ``duration`` is an aggregate in seconds. By default it is the time played, worked out from the events.
     """
-    sessions = per_session(events, {DURATION: duration or f"{played_millis(rules)} / 1000D", **aggregates})
+    return _counted(per_session(events, {DURATION: duration or f"{played_millis(rules)} / 1000D", **aggregates}), rules)
+
+
+def slice_by_slice(events: DataFrame, rollups: Mapping[str, Rollup], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Like ``per_counted_session`` for numbered events, by way of each ``slice`` of consecutive ones.
+
+    Events that carry their session's duration keep it; otherwise it is worked out here.
+    """
+    if DURATION in events.columns:
+        duration = Rollup(f"max({DURATION})", "max({})")
+    else:
+        bounds = ", ".join(f"{bound} AS {name}" for name, bound in played_bounds(rules).items())
+        duration = Rollup(f"struct({bounds})", seconds_between("min({0}.started)", "max({0}.played)"))
+    sliced = with_columns(filter_here(events, IN_SESSION), {"slice": f"session_event_no DIV {EVENTS_PER_SLICE}"})
+    return _counted(roll_up(sliced, SESSION, ["slice"], {DURATION: duration, **rollups}), rules)
+
+
+def _counted(sessions: DataFrame, rules: Rules) -> DataFrame:
     return with_columns(sessions.where(f"{DURATION} > {rules.min_session_seconds}"), {DURATION: rounded(DURATION, 2)})
 
 
@@ -81,25 +116,20 @@ def with_long_session_flag(sessions: DataFrame) -> DataFrame:
 
 
 def session_table(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Duration, questions, wheel, ads, gold, items and last event of every session that counts.
-
-    Events that carry their session's duration keep it; otherwise it is worked out here.
-    """
+    """Duration, questions, wheel, ads, gold, items and last event of every session that counts."""
     words = rules.vocabulary
-    aggregates = {
-        **START_TIME,
+    rollups = {
+        "session_start_time": Rollup(START_TIME["session_start_time"], "min({})"),
         **questions(),
-        **measures.wheel(words),
-        **ADS,
-        **measures.gold(rules),
-        **measures.consumables(words),
-        **measures.energy_items(words),
-        **last_event(rules),
+        **summed(measures.wheel(words) | ADS | measures.gold(rules)),
+        "is_depted_for_doll": Rollup(
+            None, measures.in_debt("sum(gold_starting)", "sum(gold_gained)", "sum(gold_spent)", rules)
+        ),
+        **summed(measures.consumables(words) | measures.energy_items(words)),
+        "last_event_name": Rollup(_latest_event(rules), "max({}).event_name"),
+        "last_event_time": Rollup(None, "timestamp_micros(max(last_event_name).event_timestamp)"),
     }
-    if not rules.list_characters:
-        del aggregates["character_list"]
-    duration = f"max({DURATION})" if DURATION in enriched.columns else None
-    sessions = with_long_session_flag(per_counted_session(enriched, aggregates, rules, duration))
+    sessions = with_long_session_flag(slice_by_slice(enriched, rollups, rules))
     bought = f"coalesce(customer_character_count, 0L) DIV {CHARACTERS_PER_PURCHASE}"
     return with_columns(sessions, {"bought_new_customer": bought})
 

@@ -13,7 +13,7 @@ from tests.support import initial_plan, settings
 QUERIES = named_queries()
 
 # The most shuffles that each main table may take. All but the session window's follow a partial aggregate.
-SHUFFLES = {"by_sessions": 1, "by_ads": 1, "technical_events": 1, "by_questions": 2, "by_date": 2, "by_users": 4}
+SHUFFLES = {"by_sessions": 1, "by_ads": 1, "technical_events": 1, "by_questions": 2, "by_date": 2, "by_users": 2}
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +34,16 @@ def test_player_and_day_tables_are_plain_aggregates(spark, small, query):
     assert not re.search("Window|collect_", initial_plan(QUERIES[query](spark, small)))
 
 
+@pytest.mark.parametrize("query", ["by_users", "users_meta", "kpi_summary"])
+def test_player_tables_and_kpis_scan_the_events_once(spark, small, query):
+    assert initial_plan(QUERIES[query](spark, small)).count("FileScan") == 1
+
+
+def test_chained_scans_of_cut_groups_read_the_events_once(spark, small, cutting_small_groups):
+    plan = initial_plan(QUERIES["ad_failure_streaks"](spark, small))
+    assert "_slice" in plan and plan.count("FileScan") == 1
+
+
 def test_enrichment_is_one_shuffle_and_one_sort(spark, small):
     plan = initial_plan(Dataset(spark, small).enriched())
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Join")) == (1, 1, 0)

@@ -13,7 +13,7 @@ from playtally.events.prelabelled import standardize
 from playtally.plans.warehouse import SUMMARY_INPUTS
 from playtally.runtime import checkpointed
 from playtally.summaries import charts, days, incidents, kpis, players, questions, retention, sessions
-from tests.support import DAY, TWO_EVENINGS, assert_same, event, export, initial_plan, micros, values
+from tests.support import DAY, TWO_EVENINGS, assert_same, event, export, micros, values
 
 BY_PLAYER = ["user_pseudo_id"]
 
@@ -50,10 +50,18 @@ def test_session_table(evenings):
     assert subset(session, expected) == expected
 
 
-def test_the_character_list_can_be_left_out(evenings):
-    table = sessions.session_table(evenings, Rules(list_characters=False))
-    assert "collect_list" not in initial_plan(table)
-    assert_same(table, sessions.session_table(evenings).drop("character_list"))
+def test_a_session_with_a_third_of_all_events_lists_its_characters_in_order(
+    spark, labels, cutting_small_groups, monkeypatch
+):
+    monkeypatch.setattr(sessions, "EVENTS_PER_SLICE", 50)
+    names = [f"c{at * at % 23}" for at in range(900)]
+    events = [event("question_started", at, character_name=name, current_tier=1) for at, name in enumerate(names)]
+    events += [event("session_start", -1), *(event("ad_rewarded", 400.5) for _ in range(120))]
+    events += [event("e", 0, f"p{number}") for number in range(2000)]
+    flat = flatten(export(spark, *events[::-1]), ParamKeys.of(*sessions.SESSION_PARAMS))
+    (session,) = sessions.session_table_from_flat(checkpointed(flat), labels).collect()
+    assert session.character_list == names
+    assert (session.customer_character_count, session.average_tier, session.ads_watched_count) == (12, 1, 120)
 
 
 def test_flat_events_without_a_time_zone_are_taken_as_utc(spark):
