@@ -1,14 +1,11 @@
 """Partition numbers for tables that are merged into, chosen so that a delivery touches few of them."""
 
 from playtally.functions.times import DAY, whole_periods
-from playtally.schema import PLAYER
 
 _SECONDS_PER_DAY = 86_400
-_SESSION_PARTITIONS = 32
-_PLAYER_PARTITIONS = 16
+_SESSION_PARTITIONS = 1024
 
 BY_EVENT_DAY = whole_periods("event_timestamp", DAY)
-BY_PLAYER = f"pmod(xxhash64({PLAYER}), {_PLAYER_PARTITIONS})"
 
 
 def by_session_day(session_id: str) -> str:

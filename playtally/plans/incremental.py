@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.flatten import ParamKeys, flatten
 from playtally.events.labels import Labels
 from playtally.functions.ordering import stamped
-from playtally.functions.partitions import BY_EVENT_DAY, BY_PLAYER, by_session_day
-from playtally.functions.sql import aggregate, flag, identifier, with_columns
+from playtally.functions.partitions import BY_EVENT_DAY, by_session_day
+from playtally.functions.sql import aggregate, identifier, named, with_columns
 from playtally.operators.columns import with_absent_as_null
 from playtally.operators.joins import key_set, stacked, with_matches, without_matches
 from playtally.operators.repeats import first_rows
@@ -27,8 +25,8 @@ from playtally.schema import (
     SESSION_ID,
     param_columns,
 )
-from playtally.sources import files
 from playtally.sources.merge_table import MergeTable
+from playtally.sources.partial_table import PartialTable
 from playtally.summaries.sessions import SESSION_PARAMS, session_table_from_flat
 
 # Which of an event's rows stands: the latest delivery, then the first shard, then the first country.
@@ -60,11 +58,15 @@ class UniqueEvents:
 
     @staticmethod
     def _resolve(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+        """Only the rows of repeated identities are compared; the others pass through as they are."""
         rows = stacked([stored, delivery])
+        repeated = key_set(aggregate(rows, IDENTITY, {"copies": "count(*)"}).where("copies > 1"), IDENTITY)
         payload = ", ".join(identifier(name) for name in rows.columns if name not in (*IDENTITY, "in_export"))
         standing = f"min_by(struct({payload}), {_PRECEDENCE.format(columns=payload)})"
-        events = aggregate(rows, IDENTITY, {"standing": standing, "in_export": "bool_or(in_export)"})
-        return events.selectExpr("* EXCEPT (standing)", "standing.*").selectExpr(*map(identifier, rows.columns))
+        verdict = {"standing": standing, "in_export": "bool_or(in_export)"}
+        resolved = aggregate(with_matches(rows, repeated, IDENTITY), IDENTITY, verdict)
+        resolved = resolved.selectExpr("* EXCEPT (standing)", "standing.*")
+        return without_matches(rows, repeated, IDENTITY).unionByName(resolved)
 
 
 class SessionHistory:
@@ -117,68 +119,46 @@ class SessionHistory:
 
 
 class PlayerHistory:
-    """A player table that takes in events batch by batch and never reads a batch again.
+    """A player table that takes in events batch by batch, at a cost that depends on the batch alone.
 
-    Counts and first or last values combine by themselves. To keep distinct counts exact, each batch
-    also stores the session ids and dates that it saw first, as rows rather than as lists per player.
+    It is stored as totals per player, session and date. Those combine by themselves and keep distinct
+    counts exact, without a list per player.
     """
 
+    _PART = (PLAYER, SESSION_ID, "event_date")
+    # Each total's value for one event, and the function that combines such values.
+    _TOTALS = {
+        "first_seen": ("event_datetime", "min"),
+        "last_seen": ("event_datetime", "max"),
+        "events": ("1L", "sum"),
+        "ads": ("bigint(event_name = 'ad_rewarded')", "sum"),
+        "answers": ("bigint(event_name = 'question_completed')", "sum"),
+        "country": (stamped("geo__country"), "min"),
+        "version": (stamped("app_info__version"), "max"),
+    }
+
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
-        self._players = MergeTable(spark, f"{folder}/players", BY_PLAYER)
+        self._parts = PartialTable(spark, f"{folder}/players", self._combine)
 
     def merge(self, batch: str, export: DataFrame) -> None:
         """Take in a named batch of nested events, unless a batch of that name has been merged."""
-        merged = self._players.batches
-        if batch in merged:
-            return
         events = flatten(export.drop(FILE_ROW), ParamKeys.of("ga_session_id")).where(HAS_PLAYER)
-        firsts = self._store_firsts(events, batch, merged).selectExpr(
-            PLAYER, f"{flag('is_session')} AS total_sessions", f"{flag('NOT is_session')} AS active_days"
-        )
-        totals = {
-            "first_micros": "min(event_timestamp)",
-            "last_micros": "max(event_timestamp)",
-            "total_events": "count(*)",
-            "total_ads_watched": "count_if(event_name = 'ad_rewarded')",
-            "total_questions_answered": "count_if(event_name = 'question_completed')",
-            "country": f"min({stamped('geo__country')})",
-            "version": f"max({stamped('app_info__version')})",
-        }
-        self._players.merge(stacked([aggregate(events, [PLAYER], totals), firsts]), self._combine, batch)
+        values = {name: value for name, (value, _) in self._TOTALS.items()}
+        self._parts.append(events.select(*self._PART, *named(values)), batch)
 
     def read(self) -> DataFrame:
-        return self._players.read().selectExpr(
-            PLAYER,
-            "timestamp_micros(first_micros) AS first_seen",
-            "timestamp_micros(last_micros) AS last_seen",
-            "total_events",
-            "total_sessions",
-            "active_days",
-            "total_ads_watched",
-            "total_questions_answered",
-            "country.value AS country",
-            "version.value AS version",
-        )
-
-    @staticmethod
-    def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        counts = ("total_events", "total_sessions", "active_days", "total_ads_watched", "total_questions_answered")
-        combined = {
-            **{name: f"sum({name})" for name in counts},
-            **{name: f"min({name})" for name in ("first_micros", "country")},
-            **{name: f"max({name})" for name in ("last_micros", "version")},
+        totals = {
+            "first_seen": "min(first_seen)",
+            "last_seen": "max(last_seen)",
+            "total_events": "sum(events)",
+            "total_sessions": f"count(DISTINCT {SESSION_ID})",
+            "active_days": "count(DISTINCT event_date)",
+            "total_ads_watched": "sum(ads)",
+            "total_questions_answered": "sum(answers)",
+            "country": "min(country).value",
+            "version": "max(version).value",
         }
-        return aggregate(stacked([stored, new]), [PLAYER], combined)
-
-    def _store_firsts(self, events: DataFrame, batch: str, merged: list[str]) -> DataFrame:
-        """Only merged batches count as earlier, so what an interrupted one left behind does no harm."""
-        pairs = f"stack(2, TRUE, {SESSION_ID}, FALSE, CAST(unix_date(event_date) AS BIGINT)) AS (is_session, value)"
-        seen = events.selectExpr(PLAYER, pairs).where("value IS NOT NULL").distinct()
-        if merged:
-            earlier = self._spark.read.schema(seen.schema).parquet(*map(self._firsts_folder, merged))
-            seen = seen.join(earlier, seen.columns, "left_anti")
-        return files.store(seen, self._firsts_folder(batch))
-
-    def _firsts_folder(self, batch: str) -> str:
-        return f"{self._folder}/first_seen/{hashlib.sha256(batch.encode()).hexdigest()}"
+        return aggregate(self._parts.read(), [PLAYER], totals)
+
+    def _combine(self, parts: DataFrame) -> DataFrame:
+        return aggregate(parts, self._PART, {name: f"{how}({name})" for name, (_, how) in self._TOTALS.items()})

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.runtime import scratch_folder
 from playtally.schema import FILE_ROW
 
 
@@ -36,6 +40,18 @@ def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that several jobs read, written to a new scratch folder that is removed again afterwards."""
+    folder = scratch_folder(rows.sparkSession, "meanwhile")
+    rows.write.parquet(folder)
+    try:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    finally:
+        system, location = _locate(rows.sparkSession, folder)
+        system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -67,18 +83,46 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. It is an error if the file exists."""
+    with drafted(spark, path) as draft:
+        system, location = _locate(spark, draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+
+@contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path for writing a new file or folder, which gets its real name once it is complete."""
     folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    yield draft
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
 
 
+class Journal:
+    """Small JSON entries in a folder, numbered from 1. An entry appears whole or not at all, and never changes."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def __len__(self) -> int:
+        return len(list_names(self._spark, self._folder))
+
+    def entry(self, number: int) -> Any:
+        return json.loads(read_text(self._spark, self._path(number)))
+
+    def append(self, number: int, entry: Any) -> None:
+        """It is an error if another writer has taken the number."""
+        create_text(self._spark, self._path(number), json.dumps(entry))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

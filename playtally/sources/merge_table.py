@@ -8,7 +8,6 @@ and retried tasks see the table as it was. A table has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -71,12 +70,13 @@ class MergeTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: str | None = None,
         reach: Sequence[str] = (),
+        also: Collection[int] = (),
     ) -> None:
         """Replace the partitions that the changes fall into by ``combine(stored rows, changes)``.
 
         In a new table the stored rows are none, with the changes' columns.
-        ``reach`` lists expressions for further partitions that a change can affect. A named batch
-        that has been merged before is ignored.
+        ``reach`` lists expressions for further partitions that a change can affect, and ``also`` further
+        partitions themselves. A named batch that has been merged before is ignored.
         """
         version = self._current()
         if batch in version.batches:
@@ -86,22 +86,19 @@ class MergeTable:
         else:
             changes = checkpointed(changes)
             affected = changes.selectExpr(f"explode(array({', '.join([self.partition, *reach])}))").distinct()
-            touched = {partition for (partition,) in collect_at_most(affected, MAX_PARTITIONS, "partitions")}
+            touched = {partition for (partition,) in collect_at_most(affected, MAX_PARTITIONS, "partitions")} | {*also}
             stored = self.read(touched)
 
-        merged = combine(stored, changes)
         kept = {partition: folder for partition, folder in version.folders.items() if int(partition) not in touched}
-        following = _Version(
-            number=version.number + 1,
-            schema=merged.schema.jsonValue(),
-            folders=kept | self._write(merged),
-            batches=version.batches if batch is None else [*version.batches, batch],
-        )
-        files.create_text(self.spark, f"{self._versions}/{following.number:012d}.json", json.dumps(asdict(following)))
+        self._publish(version, kept, combine(stored, changes), batch)
+
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Make these rows the whole table. Readers see the old ones until then."""
+        self._publish(self._current(), {}, rows, batch)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "TRUE") -> None:
-        """Replace or insert rows by key, null matching null. Changed rows that fail ``keep`` leave the table."""
-        self.merge(changes, lambda stored, new: without_matches(stored, new, keys).unionByName(new.where(keep)))
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Replace or insert rows by key, null matching null."""
+        self.merge(changes, lambda stored, new: without_matches(stored, new, keys).unionByName(new))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. They are safe to expire once older reads have ended."""
@@ -114,14 +111,21 @@ class MergeTable:
         ]
 
     @property
-    def _versions(self) -> str:
-        return f"{self.folder}/versions"
+    def _versions(self) -> files.Journal:
+        return files.Journal(self.spark, f"{self.folder}/versions")
 
     def _current(self) -> _Version:
-        names = files.list_names(self.spark, self._versions)
-        if not names:
-            return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{self._versions}/{names[-1]}")))
+        latest = len(self._versions)
+        return _Version(**self._versions.entry(latest)) if latest else _Version()
+
+    def _publish(self, version: _Version, kept: dict[str, str], rows: DataFrame, batch: str | None) -> None:
+        following = _Version(
+            number=version.number + 1,
+            schema=rows.schema.jsonValue(),
+            folders=kept | self._write(rows),
+            batches=version.batches if batch is None else [*version.batches, batch],
+        )
+        self._versions.append(following.number, asdict(following))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Rebalancing joins small partitions and splits large ones, so files are of even size."""

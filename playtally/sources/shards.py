@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,14 +76,18 @@ def _has_field(record: DataType, path: str) -> bool:
     return not rest or _has_field(record[name].dataType, rest)
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All shards in a folder as one table, with each row's place in its file.
+def read_shards(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
+    """All shards in a folder, or those named, as one table with each row's place in its file.
 
     The export's schema drifts, so columns and nested fields are matched by name and are null
     where a file lacks them. An empty or missing folder gives no rows.
     """
+    paths = [folder]
+    if names is not None:
+        stored = files.list_names(spark, folder)
+        paths = [f"{folder}/{name}" for name in stored if unquote(name.removeprefix(f"{SHARD}=")) in names]
     try:
-        return files.with_file_row(spark.read.option("mergeSchema", "true").parquet(folder))
+        return files.with_file_row(spark.read.option("mergeSchema", "true").parquet(*paths))
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
@@ -108,8 +113,13 @@ class ShardStore:
     def _ledger(self) -> str:
         return f"{self.folder}/ledger"
 
-    def read(self) -> DataFrame:
-        return read_shards(self.spark, self._events)
+    @property
+    def fetches(self) -> files.Journal:
+        """The shard names of each fetch, noted before it begins, so that no change to the store goes unnoticed."""
+        return files.Journal(self.spark, f"{self.folder}/fetches")
+
+    def read(self, names: Collection[str] | None = None) -> DataFrame:
+        return read_shards(self.spark, self._events, names)
 
     def ledger(self) -> DataFrame:
         if not files.exists(self.spark, self._ledger):
@@ -128,6 +138,7 @@ class ShardStore:
     def reload(self, export: DataFrame, names: Sequence[str]) -> None:
         """Fetch the named shards whole, replacing what the store has of them."""
         if names:
+            self.fetches.append(len(self.fetches) + 1, list(names))
             self.write(export.where(one_of("table_id", names)))
 
     def ingest(self, export: DataFrame, catalog: DataFrame, start_date: date) -> list[str]:

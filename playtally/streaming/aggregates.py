@@ -1,76 +1,121 @@
-"""Streaming aggregates. Spark keeps their state and emits the groups that changed, which are upserted."""
+"""Streaming aggregates that never drop a late event, and yet keep no state in Spark.
+
+Each batch is reduced to partial results, which are added to those in the stored table's affected partitions.
+"""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.flatten import ParamKeys, flatten
-from playtally.events.sessions import played_millis
-from playtally.functions.ordering import last_value
+from playtally.events.sessions import played_bounds, seconds_between
+from playtally.functions.ordering import stamped
 from playtally.functions.partitions import by_session_day
 from playtally.functions.sql import aggregate
 from playtally.functions.times import DAY, whole_periods
-from playtally.schema import IDENTITY, PLAYER, SESSION_ID
+from playtally.schema import EVENT_ORDER, IDENTITY, PLAYER, SESSION, SESSION_ID
 from playtally.streaming.job import MergingJob
 from playtally.summaries.measures import event_counts
 from playtally.summaries.sessions import per_session
 
 
-class SessionSummary(MergingJob):
-    """A live summary of every session. Its state is one row of fixed size per session."""
+class _AddingJob(MergingJob):
+    """A batch's number is stored together with its effect, so it is never added twice."""
+
+    keys: Sequence[str]
+    # Each partial result, and the function that combines several of it.
+    combined_by: Mapping[str, str]
+
+    @abstractmethod
+    def partial_results(self, events: DataFrame) -> DataFrame:
+        """One row per key for one batch."""
+
+    def merge(self, changes: DataFrame, batch: int) -> None:
+        self.table.merge(self.partial_results(changes), self._add, str(batch))
+
+    def _add(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        combined = {name: f"{function}({name})" for name, function in self.combined_by.items()}
+        return aggregate(stored.unionByName(new), self.keys, combined)
+
+
+class SessionSummary(_AddingJob):
+    """A live summary of every session."""
 
+    _COUNTS = {
+        "event_count": "count(*)",
+        **event_counts(questions_completed="question_completed", ads_watched="ad_rewarded"),
+    }
     reads = (*IDENTITY, "event_params")
-    partition = by_session_day("session_id")
+    partition = by_session_day(SESSION_ID)
+    keys = SESSION
+    combined_by = {
+        **dict.fromkeys(["session_start_time", "started"], "min"),
+        **dict.fromkeys(["session_end_time", "played", "last_character"], "max"),
+        **dict.fromkeys(_COUNTS, "sum"),
+    }
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.rules = rules
 
     def changes(self, export: DataFrame) -> DataFrame:
-        events = flatten(export, ParamKeys.of("ga_session_id", "character_name"), self.rules)
-        summary = {
+        return flatten(export, ParamKeys.of("ga_session_id", "character_name"), self.rules).select(
+            *SESSION, *EVENT_ORDER, "event_name", "event_params__character_name"
+        )
+
+    def partial_results(self, events: DataFrame) -> DataFrame:
+        results = {
             "session_start_time": "timestamp_micros(min(event_timestamp))",
             "session_end_time": "timestamp_micros(max(event_timestamp))",
-            "session_duration_seconds": f"{played_millis(self.rules)} / 1000D",
-            "event_count": "count(*)",
-            **event_counts(questions_completed="question_completed", ads_watched="ad_rewarded"),
-            "last_character": last_value("event_params__character_name"),
+            "last_character": f"max({stamped('event_params__character_name')})",
         }
-        return per_session(events, summary).withColumnRenamed(SESSION_ID, "session_id")
+        return per_session(events, results | played_bounds(self.rules) | self._COUNTS)
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        self.table.upsert(changes, [PLAYER, "session_id"])
+    def read(self) -> DataFrame:
+        return self.table.read().selectExpr(
+            PLAYER,
+            f"{SESSION_ID} AS session_id",
+            "session_start_time",
+            "session_end_time",
+            f"{seconds_between('started', 'played')} AS session_duration_seconds",
+            *self._COUNTS,
+            "last_character.value AS last_character",
+        )
 
 
-class ErrorAlerts(MergingJob):
-    """The sliding hours in which an app version has many errors. An alert is withdrawn if later events dilute it."""
+class ErrorAlerts(_AddingJob):
+    """The sliding hours in which an app version has many errors. An alert is withdrawn if later events dilute it.
 
+    The table holds the counts of quiet hours too, since late events may yet make them alerts.
+    """
+
+    _COUNTS = {
+        "event_count": "count(*)",
+        **event_counts(exception_count="app_exception", ad_failure_count="ad_load_failed"),
+    }
     reads = ("event_timestamp", "event_name", "app_info")
-    partition = whole_periods("unix_micros(window_start)", 30 * DAY)
+    partition = whole_periods("unix_micros(window_start)", 7 * DAY)
+    keys = ("window_start", "window_end", "app_version")
+    combined_by = dict.fromkeys(_COUNTS, "sum")
 
     def __init__(self, spark: SparkSession, folder: str, min_errors: int = 3, events_per_error: int = 50):
         super().__init__(spark, folder)
         self.min_errors, self.events_per_error = min_errors, events_per_error
 
     def changes(self, export: DataFrame) -> DataFrame:
-        keys = [
-            "window(timestamp_micros(event_timestamp), '1 hour', '15 minutes') AS hour",
-            "app_info.version AS app_version",
-        ]
-        counts = {
-            "event_count": "count(*)",
-            **event_counts(exception_count="app_exception", ad_failure_count="ad_load_failed"),
-        }
-        return aggregate(export, keys, counts).selectExpr(
-            "hour.start AS window_start",
-            "hour.end AS window_end",
-            "app_version",
-            *counts,
-            "(exception_count + ad_failure_count) / event_count AS error_share",
+        return export.selectExpr("event_timestamp", "event_name", "app_info.version AS app_version")
+
+    def partial_results(self, events: DataFrame) -> DataFrame:
+        hour = "window(timestamp_micros(event_timestamp), '1 hour', '15 minutes') AS hour"
+        return aggregate(events, [hour, "app_version"], self._COUNTS).selectExpr(
+            "hour.start AS window_start", "hour.end AS window_end", "app_version", *self._COUNTS
         )
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
+    def read(self) -> DataFrame:
         errors = "(exception_count + ad_failure_count)"
         is_alert = f"{errors} >= {self.min_errors} AND {errors} * {self.events_per_error} >= event_count"
-        self.table.upsert(changes, ["window_start", "app_version"], keep=is_alert)
+        return self.table.read().where(is_alert).selectExpr("*", f"{errors} / event_count AS error_share")

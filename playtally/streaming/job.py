@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import json
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playtally.runtime import scratch_folder
+from playtally.functions.sql import one_of
 from playtally.schema import SHARD_SCHEMA
-from playtally.sources import shards
+from playtally.sources import files, shards
 from playtally.sources.merge_table import MergeTable
 
+_INSTALMENT = "backfill-"
+_CONTENTS = "_shards.json"
+
 
 class StreamJob(ABC):
     """A job that reads Parquet export files as they land. Its table and its progress are kept under ``folder``."""
@@ -24,6 +30,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.table_folder = f"{folder}/table"
         self.progress_folder = f"{folder}/progress"
+        self._own_landing = f"{folder}/landing"
 
     @abstractmethod
     def writer(self, export: DataFrame) -> DataStreamWriter:
@@ -35,7 +42,7 @@ class StreamJob(ABC):
 
     def start(self, landing: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Resume from saved progress: at an interval such as ``"5 minutes"``, or until the present files are done."""
-        reader = self.spark.readStream.schema(SHARD_SCHEMA)
+        reader = self.spark.readStream.schema(SHARD_SCHEMA).option("recursiveFileLookup", "true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.writer(reader.parquet(landing)).option("checkpointLocation", self.progress_folder)
@@ -49,13 +56,18 @@ class StreamJob(ABC):
         """Backfill the table from a stored export, and return it.
 
         The shards land in order, in so many instalments. The job stops after each, so that no
-        batch has to hold the whole history.
+        batch has to hold the whole history. An instalment appears whole and lists its shards, and a
+        backfill that is started again lands only the others.
         """
-        landing = landing or scratch_folder(self.spark, "landing")
-        names = shards.shard_names(export)
-        ends = sorted({names[len(names) * run // runs] for run in range(1, runs)}) if names else []
-        for instalment in shards.ranges(ends):
-            export.where(instalment).select(*self.reads).write.parquet(landing, mode="append")
+        landing = landing or self._own_landing
+        earlier = [name for name in files.list_names(self.spark, landing) if name.startswith(_INSTALMENT)]
+        landed = [json.loads(files.read_text(self.spark, f"{landing}/{name}/{_CONTENTS}")) for name in earlier]
+        waiting = sorted(set(shards.shard_names(export)).difference(*landed))
+        instalments = batched(waiting, math.ceil(len(waiting) / runs)) if waiting else [()]
+        for number, names in enumerate(instalments, len(earlier) + 1):
+            with files.drafted(self.spark, f"{landing}/{_INSTALMENT}{number:06d}") as draft:
+                export.where(one_of("table_id", names)).select(*self.reads).write.parquet(draft)
+                files.create_text(self.spark, f"{draft}/{_CONTENTS}", json.dumps(names))
             self.catch_up(landing)
         return self.read()
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from playtally.events.flatten import ParamKeys, flatten
-from playtally.functions.partitions import BY_PLAYER
 from playtally.functions.sql import aggregate
-from playtally.operators.joins import stacked, with_matches, without_matches
 from playtally.operators.repeats import first_rows
 from playtally.schema import HAS_PLAYER, IDENTITY, PLAYER, SESSION_ID
-from playtally.streaming.job import MergingJob
+from playtally.sources.partial_table import PartialTable
+from playtally.streaming.job import StreamJob
 
 # Each milestone is a player's nth occasion of some kind.
 MILESTONES = {
@@ -31,46 +31,41 @@ _OCCASIONS = {
     "tutorial": "IF(event_params__tutorial_video = 'tutorial_video', '', NULL)",
     "session": f"CAST({SESSION_ID} AS STRING)",
 }
-_OCCASION = "struct(kind, occasion, micros)"
 
 
-class PlayerMilestones(MergingJob):
+class PlayerMilestones(StreamJob):
     """One row per player, revised when an earlier event arrives late.
 
     A late event can only move a milestone earlier, so the earliest few occasions of each kind are
-    all that needs remembering. They are kept in the player's row, whose size is therefore fixed.
+    all that needs remembering. A batch stores just those of its own players.
     """
 
     reads = (*IDENTITY, "event_params")
-    partition = BY_PLAYER
 
-    def changes(self, export: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._occasions = PartialTable(spark, self.table_folder, _earliest)
+
+    def writer(self, export: DataFrame) -> DataStreamWriter:
         events = flatten(export, ParamKeys.of("ga_session_id", "tutorial_video")).where(HAS_PLAYER)
         kinds = ", ".join(f"'{kind}', {occasion}" for kind, occasion in _OCCASIONS.items())
         occasions = f"stack({len(_OCCASIONS)}, {kinds}) AS (kind, occasion)"
-        return events.selectExpr(PLAYER, occasions, "event_timestamp AS micros").where("occasion IS NOT NULL")
+        rows = events.selectExpr(PLAYER, occasions, "event_timestamp AS micros", "1 AS number")
+        return rows.where("occasion IS NOT NULL").writeStream.foreachBatch(self.merge)
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        self.table.merge(_earliest(changes).selectExpr(PLAYER, f"array({_OCCASION}) AS remembered"), _revise)
+    def merge(self, occasions: DataFrame, batch: int) -> None:
+        self._occasions.append(occasions, str(batch))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("remembered")
-
-
-def _earliest(occasions: DataFrame) -> DataFrame:
-    return aggregate(occasions, [PLAYER, "kind", "occasion"], {"micros": "min(micros)"})
+        times = {
+            name: f"timestamp_micros(min(IF(kind = '{kind}' AND number = {number}, micros, NULL)))"
+            for name, (kind, number) in MILESTONES.items()
+        }
+        return aggregate(self._occasions.read(), [PLAYER], times)
 
 
-def _revise(stored: DataFrame, news: DataFrame) -> DataFrame:
-    """Work out again the players with news, from those and what is remembered of them."""
-    active = news.select(PLAYER).distinct()
-    known = stacked([with_matches(stored, active, [PLAYER]), news])
-    occasions = _earliest(known.selectExpr(PLAYER, "inline(remembered)"))
+def _earliest(sightings: DataFrame) -> DataFrame:
+    """Each player's first few occasions of each kind, with their ``number``."""
+    occasions = aggregate(sightings, [PLAYER, "kind", "occasion"], {"micros": "min(micros)"})
     most_needed = max(number for _, number in MILESTONES.values())
-    ranked = first_rows(occasions, [PLAYER, "kind"], ["micros", "occasion"], most_needed, "number")
-    times = {
-        name: f"timestamp_micros(min(IF(kind = '{kind}' AND number = {number}, micros, NULL)))"
-        for name, (kind, number) in MILESTONES.items()
-    }
-    revised = aggregate(ranked, [PLAYER], {**times, "remembered": f"collect_list({_OCCASION})"})
-    return stacked([revised, without_matches(stored, active, [PLAYER])])
+    return first_rows(occasions, [PLAYER, "kind"], ["micros", "occasion"], most_needed, "number")

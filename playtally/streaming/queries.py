@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.config import DEFAULT_RULES, Rules
 from playtally.dataset import START_DATE, Dataset
 from playtally.runtime import scratch_folder
 from playtally.schema import IDENTITY
@@ -18,41 +19,46 @@ from playtally.streaming.job import StreamJob
 from playtally.streaming.milestones import PlayerMilestones
 
 
-def stream_shard_ingest(spark: SparkSession, folder: str, start_date: date = START_DATE) -> DataFrame:
+def stream_shard_ingest(
+    spark: SparkSession, folder: str, output: str | None = None, start_date: date = START_DATE
+) -> DataFrame:
     """Append arriving daily shards to a store exactly once, and report what each holds."""
-    return shards.inventory(_replay(ShardIngest(spark, scratch_folder(spark, "stream-ingest"), start_date), folder))
+    return shards.inventory(_replay(ShardIngest, spark, folder, output, start_date))
 
 
-def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_event_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each event once, however often and however late it is delivered again."""
-    events = _replay(EventDedup(spark, scratch_folder(spark, "stream-dedup")), folder)
+    events = _replay(EventDedup, spark, folder, output)
     return events.selectExpr(*IDENTITY, "timestamp_micros(event_timestamp) AS event_datetime")
 
 
-def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The day table, with earlier days corrected as their late events arrive."""
-    return _replay(DailyActivity(spark, scratch_folder(spark, "stream-days"), Dataset(spark, folder).labels), folder)
+    return _replay(DailyActivity, spark, folder, output, Dataset(spark, folder).labels)
 
 
-def stream_session_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_session_summary(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Bounds, duration, counts and last character of every session."""
-    return _replay(SessionSummary(spark, scratch_folder(spark, "stream-sessions")), folder)
+    return _replay(SessionSummary, spark, folder, output, rules)
 
 
-def stream_error_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_error_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The sliding hours in which errors are at least three, and at least 2% of an app version's events."""
-    return _replay(ErrorAlerts(spark, scratch_folder(spark, "stream-alerts")), folder)
+    return _replay(ErrorAlerts, spark, folder, output)
 
 
-def stream_player_milestones(spark: SparkSession, folder: str) -> DataFrame:
+def stream_player_milestones(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """When each player first appeared, gave their early answers, saw the tutorial and came back."""
-    return _replay(PlayerMilestones(spark, scratch_folder(spark, "stream-milestones")), folder)
+    return _replay(PlayerMilestones, spark, folder, output)
 
 
-def stream_ad_reward_match(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ad_reward_match(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every displayed ad with the reward that followed within two minutes, if any."""
-    return _replay(AdRewardMatch(spark, scratch_folder(spark, "stream-ads")), folder)
+    return _replay(AdRewardMatch, spark, folder, output)
 
 
-def _replay(job: StreamJob, folder: str) -> DataFrame:
-    return job.replay(Dataset(job.spark, folder).table("game_events"))
+def _replay(job: type[StreamJob], spark: SparkSession, folder: str, output: str | None, *settings: object) -> DataFrame:
+    running = job(spark, output or scratch_folder(spark, "stream"), *settings)
+    return running.replay(Dataset(spark, folder).table("game_events"))

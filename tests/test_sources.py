@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtally.schema import EVENT_SCHEMA, IDENTITY
 from playtally.sources import archive, csv_files, files, json_input, queries, shards
 from playtally.sources.merge_table import MergeTable
+from playtally.sources.partial_table import PartialTable
 from playtally.sources.shards import ShardStore
 from tests.support import DAY, Interrupted, assert_same, entry, event, export, interrupt, run_sql, settings, values
 
@@ -251,3 +252,11 @@ def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
 
 def test_rows_from_other_sources_get_no_file_row(spark):
     assert files.with_file_row(spark.range(1)).columns == ["id"]
+
+
+def test_partial_results_are_compacted_without_changing_the_total(spark, tmp_path):
+    table = PartialTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), pieces_per_generation=2)
+    for number in (1, 2, 3, 3, 4, 5, 6):
+        table.append(spark.range(number, number + 1), f"{number}")
+    assert table.read().collect() == [(21,)]
+    assert (len(table.read().inputFiles()), len(table.superseded_folders())) == (2, 4)

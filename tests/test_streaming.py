@@ -12,7 +12,7 @@ from playtally.streaming.aggregates import ErrorAlerts, SessionSummary
 from playtally.streaming.days import DailyActivity
 from playtally.streaming.ingest import EventDedup, ShardIngest
 from playtally.streaming.milestones import MILESTONES, PlayerMilestones
-from tests.support import DAY, HOUR, Interrupted, event, export, micros, values
+from tests.support import DAY, HOUR, Interrupted, event, export, interrupt, micros, values
 
 MIDNIGHT = 4 * HOUR
 
@@ -70,12 +70,22 @@ def test_a_late_event_corrects_its_own_day(spark, labels, tmp_path, deliver, del
     assert found == [(2, 1, 2, 0), (0, 0, 0, 1)]
 
 
-def test_a_session_follows_event_order_not_arrival(spark, tmp_path, deliver):
+def test_a_session_follows_event_order_not_arrival(spark, tmp_path, deliver, deliver_with_crash):
     job = SessionSummary(spark, f"{tmp_path}/job")
     deliver(job, event("question_completed", 30, character_name="last"), event("app_remove", DAY))
     assert job.read().first().session_duration_seconds is None
-    deliver(job, event("session_start", 0, character_name="first"))
+    deliver_with_crash(job, "merge", event("session_start", 0, character_name="first"))
     assert job.read().select("session_duration_seconds", "event_count", "last_character").collect() == [(30, 3, "last")]
+    assert not (tmp_path / "job" / "progress" / "state").exists()
+
+
+def test_a_restarted_backfill_doubles_nothing(spark, tmp_path, monkeypatch):
+    events = export(spark, *(event("e", day * DAY) for day in range(3)))
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(SessionSummary, "catch_up", interrupt)
+        SessionSummary(spark, str(tmp_path)).replay(events)
+    for _ in range(2):
+        assert SessionSummary(spark, str(tmp_path)).replay(events, runs=1).first().event_count == 3
 
 
 def test_an_alert_is_withdrawn_when_later_events_dilute_it(spark, tmp_path, deliver):
