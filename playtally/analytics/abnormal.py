@@ -35,14 +35,15 @@ REASONS = {
 }
 
 
-def score_players(labelled: DataFrame, limits: Limits = Limits(), rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each player's signals, the ``reasons`` they give, and as ``score`` the greatest of them over its limit.
+def score_players(events: DataFrame, limits: Limits = Limits(), rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """From raw flat events: each player's signals, their ``reasons``, and as ``score`` the greatest over its limit.
 
     Limits are fixed rather than learned, so a flood of bots can't make itself look normal, and
     events count once, so a client that sends them again isn't taken for a fast one.
     """
-    gold = aggregate(reconcile_gold(labelled), [PLAYER], {"largest_unexplained_gold": "max(unexplained_gold)"})
-    signals = _activity(labelled, rules).join(gold, PLAYER, "left")
+    accounts = reconcile_gold(events, currency="gold")
+    gold = aggregate(accounts, [PLAYER], {"largest_unexplained_gold": "max(unexplained_gold)"})
+    signals = _activity(events, rules).join(gold, PLAYER, "left")
     signals = with_columns(signals, {"largest_unexplained_gold": "greatest(largest_unexplained_gold, 0D)"})
 
     excess = {signal: f"{signal} / {limit}D" for signal, limit in asdict(limits).items()}

@@ -1,10 +1,10 @@
-"""Where in-game currency comes from and goes, and whether it adds up."""
+"""What the game earns, where in-game currency comes from and goes, and whether it adds up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from playtally.functions.sql import aggregate, flag, with_columns
+from playtally.functions.sql import aggregate, flag, literal, with_columns
 from playtally.operators.repeats import once_per_identity
 from playtally.operators.timeline import RunningSum, Timeline
 from playtally.schema import HAS_PLAYER, PLAYER
@@ -12,17 +12,17 @@ from playtally.schema import HAS_PLAYER, PLAYER
 GOLD_TOLERANCE = 0.5
 
 
-def reconcile_gold(labelled: DataFrame) -> DataFrame:
+def reconcile_gold(events: DataFrame, currency: str = "Gold") -> DataFrame:
     """Each reported gold balance against the one before plus earnings and spending in between.
 
-    What remains unexplained points to lost events or to cheating.
+    What remains unexplained points to lost events or to cheating. ``currency`` is gold's name in these events.
     """
     is_report = "(raw_event_name = 'start_currencies' AND event_params__gold IS NOT NULL)"
     earns, spends = "raw_event_name = 'earn_virtual_currency'", "raw_event_name = 'spend_virtual_currency'"
     bears_on_gold = f"raw_event_name = 'start_currencies' OR {earns} OR {spends}"
-    entries = once_per_identity(labelled.where(f"{HAS_PLAYER} AND ({bears_on_gold})"))
-    entries = entries.where(f"{is_report} OR event_params__currency_name = 'Gold'")
-    entries = Timeline.of(labelled, [PLAYER]).scan(entries, {"reports_so_far": RunningSum(flag(is_report))})
+    entries = once_per_identity(events.where(f"{HAS_PLAYER} AND ({bears_on_gold})"))
+    entries = entries.where(f"{is_report} OR event_params__currency_name = {literal(currency)}")
+    entries = Timeline.of(events, [PLAYER]).scan(entries, {"reports_so_far": RunningSum(flag(is_report))})
 
     # Every entry bears on the next report's account. A report also closes its own.
     accounts = f"explode(IF({is_report}, array(reports_so_far, reports_so_far + 1), array(reports_so_far + 1)))"
@@ -42,6 +42,32 @@ def reconcile_gold(labelled: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_day(events: DataFrame) -> DataFrame:
+    """Purchase and ad revenue per date, with payers and revenue per active player. Repeats earn nothing more."""
+    is_purchase, is_ad = "raw_event_name = 'in_app_purchase'", "raw_event_name = 'ad_impression'"
+    sums = {
+        "purchase_count": f"count_if({is_purchase})",
+        "ad_impressions": f"count_if({is_ad})",
+        "purchase_revenue_usd": f"coalesce(sum(IF({is_purchase}, event_value_in_usd, NULL)), 0D)",
+        "ad_revenue_usd": f"coalesce(sum(IF({is_ad}, event_value_in_usd, NULL)), 0D)",
+    }
+    player_days = aggregate(once_per_identity(events, only=f"{is_purchase} OR {is_ad}"), [PLAYER, "event_date"], sums)
+    first_paid = f"min(IF(purchase_count > 0, event_date, NULL)) OVER (PARTITION BY {PLAYER})"
+    totals = {
+        "active_players": f"count({PLAYER})",
+        **{name: f"sum({name})" for name in sums},
+        "payers": f"count_if({HAS_PLAYER} AND purchase_count > 0)",
+        "first_time_payers": f"count_if({HAS_PLAYER} AND first_paid = event_date)",
+    }
+    revenue = "purchase_revenue_usd + ad_revenue_usd"
+    derived = {
+        "revenue_per_active_player": f"try_divide({revenue}, active_players)",
+        "revenue_to_date_usd": f"sum({revenue}) OVER (ORDER BY event_date)",
+    }
+    days = aggregate(with_columns(player_days, {"first_paid": first_paid}), ["event_date"], totals)
+    return with_columns(days, derived)
+
+
 def weekly_flows(enriched: DataFrame) -> DataFrame:
     """Weekly sources and sinks of each currency, with shares and running totals."""
     earned = "event_name = 'Earned Virtual Currency'"

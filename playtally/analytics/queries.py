@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.analytics import abnormal, audience, economy, gameplay, journeys, quality, sketches, stability
+from playtally.config import DEFAULT_RULES, Rules
 from playtally.dataset import START_DATE, TODAY, Dataset
 from playtally.events.enrich import QUESTION_PARAMS
 from playtally.events.sessions import SESSION_CONTEXT_PARAMS
@@ -22,14 +23,14 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return audience.cohort_triangle(Dataset(spark, folder).flat())
 
 
-def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exact daily, 7-day and 30-day active players, with newcomers, comebacks and stickiness."""
-    return audience.rolling_actives(Dataset(spark, folder).flat())
+    return audience.rolling_actives(Dataset(spark, folder, rules).flat(), rules)
 
 
-def player_survival(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def player_survival(spark: SparkSession, folder: str, today: date = TODAY, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The share still playing after each number of days, per platform, allowing for those who haven't left yet."""
-    return audience.survival_curves(Dataset(spark, folder).flat(), today)
+    return audience.survival_curves(Dataset(spark, folder, rules).flat(), today, rules)
 
 
 def acquisition_channels(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +38,9 @@ def acquisition_channels(spark: SparkSession, folder: str) -> DataFrame:
     return audience.channel_results(Dataset(spark, folder).flat())
 
 
-def segment_kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
+def segment_kpi_cube(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Headline counts by country, platform and local part of day, with all subtotals."""
-    return audience.segment_cube(Dataset(spark, folder).flat("ga_session_id"))
+    return audience.segment_cube(Dataset(spark, folder, rules).flat("ga_session_id"), rules)
 
 
 def player_version_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -53,16 +54,16 @@ def identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return audience.account_groups(Dataset(spark, folder).flat())
 
 
-def question_dropoff(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def question_dropoff(spark: SparkSession, folder: str, today: date = TODAY, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each question, how many players reach it, solve it, and quit the game at it."""
-    data = Dataset(spark, folder)
-    return gameplay.dropoff(data.flat(*QUESTION_PARAMS), data.labels, today)
+    data = Dataset(spark, folder, rules)
+    return gameplay.dropoff(data.flat(*QUESTION_PARAMS), data.labels, today, rules)
 
 
-def question_solve_times(spark: SparkSession, folder: str) -> DataFrame:
+def question_solve_times(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each question, how often an attempt is solved and how long that takes."""
-    data = Dataset(spark, folder)
-    return gameplay.solve_times(data.flat(*QUESTION_PARAMS), data.labels)
+    data = Dataset(spark, folder, rules)
+    return gameplay.solve_times(data.flat(*QUESTION_PARAMS), data.labels, rules)
 
 
 def mini_game_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,14 +72,14 @@ def mini_game_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return gameplay.mini_game_results(events)
 
 
-def inferred_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def inferred_sessions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sessions rebuilt from pauses of over half an hour, compared with the ids that the client sent."""
-    return journeys.sessions_from_pauses(Dataset(spark, folder).flat("ga_session_id"))
+    return journeys.sessions_from_pauses(Dataset(spark, folder, rules).flat("ga_session_id"), rules)
 
 
-def peak_concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def peak_concurrent_sessions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The most sessions open at the same moment, for every hour."""
-    return journeys.hourly_concurrency(Dataset(spark, folder).flat("ga_session_id"))
+    return journeys.hourly_concurrency(Dataset(spark, folder, rules).flat("ga_session_id"), rules)
 
 
 def event_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +87,9 @@ def event_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.transitions(Dataset(spark, folder).flat("ga_session_id"))
 
 
-def uninstall_paths(spark: SparkSession, folder: str) -> DataFrame:
+def uninstall_paths(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The last three things that players did before they removed the app."""
-    return journeys.exit_paths(Dataset(spark, folder).labelled())
+    return journeys.exit_paths(Dataset(spark, folder, rules).labelled(), rules)
 
 
 def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,13 +97,18 @@ def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return economy.reconcile_gold(Dataset(spark, folder).labelled(*GOLD_PARAMS))
 
 
-def economy_flows(spark: SparkSession, folder: str) -> DataFrame:
+def economy_flows(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weekly sources and sinks of each in-game currency, with shares and running totals."""
-    data = Dataset(spark, folder)
-    events = add_spend_categories(data.flat(*GOLD_PARAMS, *SPEND_PARAMS, "where_its_earned"))
+    data = Dataset(spark, folder, rules)
+    events = add_spend_categories(data.flat(*GOLD_PARAMS, *SPEND_PARAMS, "where_its_earned"), rules)
     return economy.weekly_flows(data.labels.apply(events))
 
 
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """What purchases and ads earn each day, with payers, first-time payers and revenue per active player."""
+    return economy.revenue_by_day(Dataset(spark, folder).flat())
+
+
 def ad_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Ad requests from loading to reward, per network and unit."""
     return stability.ad_requests(Dataset(spark, folder).flat("ad_id", "ad_network", "ad_unit_id"))
@@ -130,9 +136,9 @@ def approx_active_users(spark: SparkSession, folder: str, output: str | None = N
     return sketches.active_player_estimates(stored)
 
 
-def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The approximate median and tail of session length and of the pause between events, per platform."""
-    return sketches.duration_quantiles(Dataset(spark, folder).flat(*SESSION_CONTEXT_PARAMS))
+    return sketches.duration_quantiles(Dataset(spark, folder, rules).flat(*SESSION_CONTEXT_PARAMS), rules)
 
 
 def approx_heavy_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,11 +152,15 @@ def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_validation(
-    spark: SparkSession, folder: str, output: str | None = None, start_date: date = START_DATE
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    start_date: date = START_DATE,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Quarantine the events that break what later stages assume, and count the findings per shard."""
-    export = Dataset(spark, folder).table("game_events")
-    return quality.validate(export, output or scratch_folder(spark, "validation"), start_date)
+    export = Dataset(spark, folder, rules).table("game_events")
+    return quality.validate(export, output or scratch_folder(spark, "validation"), start_date, rules)
 
 
 def param_key_census(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,12 +179,12 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.lateness(Dataset(spark, folder).table("game_events"))
 
 
-def abnormal_players(spark: SparkSession, folder: str) -> DataFrame:
+def abnormal_players(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every player's score for bot-like pace, impossible gold gains and test-farm behaviour."""
-    return abnormal.score_players(Dataset(spark, folder).labelled(*GOLD_PARAMS))
+    return abnormal.score_players(Dataset(spark, folder, rules).flat(*GOLD_PARAMS), rules=rules)
 
 
-def kpi_summary_normal_players(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_summary_normal_players(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The headline figures without bots, cheats and test farms."""
-    events = Dataset(spark, folder).labelled(*KPI_PARAMS)
-    return kpi_row(abnormal.without_abnormal(events, abnormal_players(spark, folder)))
+    events = Dataset(spark, folder, rules).labelled(*KPI_PARAMS)
+    return kpi_row(abnormal.without_abnormal(events, abnormal_players(spark, folder, rules)), rules)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -48,7 +49,7 @@ def nightly(data: Dataset, args: argparse.Namespace) -> DataFrame:
 
 
 def reload(data: Dataset, args: argparse.Namespace) -> None:
-    """Fetch shards of the nightly run's store again; its next run then rebuilds what depends on them."""
+    """Fetch shards of the nightly run's store again; its next run then reworks the sessions that changed."""
     ShardStore(data.spark, f"{args.out}/store").reload(data.table("game_events"), args.shards)
 
 
@@ -83,7 +84,15 @@ def stream(data: Dataset, args: argparse.Namespace) -> None:
 
 def query(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Run a named query, and store its result if there is somewhere to."""
-    result = named_queries()[args.name](data.spark, data.folder)
+    run = named_queries()[args.name]
+    taken = inspect.signature(run).parameters
+    given = {"today": args.today, "start_date": args.start_date, "rules": args.rules and data.rules}
+    settings = {name: value for name, value in given.items() if value}
+    if unused := [f"--{name.replace('_', '-')}" for name in settings if name not in taken]:
+        raise SystemExit(f"{args.name} doesn't take {', '.join(unused)}.")
+    if "today" in taken:
+        settings.setdefault("today", datetime.now(UTC).date())
+    result = run(data.spark, data.folder, **settings)
     return files.store(result, f"{args.out}/{args.name}") if args.out else result
 
 
@@ -94,11 +103,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(name: str, run: Command, is_job: bool = True, has_start: bool = False) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, rules=None)
+        command.set_defaults(run=run)
         command.add_argument("--data", required=True, help="the folder of input tables")
         command.add_argument("--out", required=is_job, help="the folder under which to write")
-        if is_job:
-            command.add_argument("--rules", type=Path, help="a JSON file of settings that differ from the defaults")
+        command.add_argument("--rules", type=Path, help="a JSON file of settings that differ from the defaults")
         if has_start:
             command.add_argument("--start-date", type=date.fromisoformat, default=START_DATE, metavar="YYYY-MM-DD")
         return command
@@ -111,7 +119,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("archive", archive_events)
     add("load-lines", load_lines)
     add("validate", validate, has_start=True)
-    add("query", query, is_job=False).add_argument("name", choices=named_queries(), metavar="name")
+
+    queries = add("query", query, is_job=False)
+    queries.add_argument("name", choices=named_queries(), metavar="name")
+    queries.add_argument("--today", type=date.fromisoformat, metavar="YYYY-MM-DD", help="by default the UTC date")
+    queries.add_argument("--start-date", type=date.fromisoformat, metavar="YYYY-MM-DD")
 
     streams = add("stream", stream, has_start=True)
     streams.add_argument("job", choices=_STREAMS)

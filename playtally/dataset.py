@@ -14,7 +14,7 @@ from playtally.events.flatten import ParamKeys, flatten
 from playtally.events.labels import Labels
 from playtally.events.prelabelled import standardize
 from playtally.functions.sql import one_of
-from playtally.runtime import collect_at_most, tune
+from playtally.runtime import collect_at_most
 from playtally.sources.files import with_file_row
 
 # The reporting period that named queries use unless they are given another.
@@ -35,15 +35,12 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables in ``folder``. Opening one tunes the session for wide event rows."""
+    """The tables in ``folder``."""
 
     spark: SparkSession
     folder: str
     rules: Rules = DEFAULT_RULES
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -27,13 +27,14 @@ class Labels:
     """
 
     def __init__(self, table: DataFrame, inline_limit: int = MAX_INLINE_LABELS):
-        self.table = table.select("field_name", "raw_value", "label").dropna()
+        field = "regexp_replace(field_name, '^event_params__', '') AS field_name"
+        self.table = table.selectExpr(field, "raw_value", "label").dropna()
         entries = self.table.take(inline_limit + 1)
         self._inline: dict[str, dict[str, str]] | None = None
         if len(entries) <= inline_limit:
             self._inline = defaultdict(dict)
             for field, raw_value, label in sorted(entries):
-                self._inline[_short(field)].setdefault(raw_value, label)
+                self._inline[field].setdefault(raw_value, label)
 
     def apply(self, events: DataFrame, columns: Iterable[str] | None = None, keep_unmapped: bool = True) -> DataFrame:
         """Replace raw values by their labels, in the given columns or in all that the dictionary covers.
@@ -58,7 +59,7 @@ class Labels:
         return str(self.table.selectExpr("sum(CAST(xxhash64(*) AS DECIMAL(38, 0)))").first()[0])
 
     def _join(self, events: DataFrame, fields: dict[str, str], keep_unmapped: bool) -> DataFrame:
-        table = with_columns(self.table, {"field_name": "regexp_replace(field_name, '^event_params__', '')"})
+        table = self.table
         covered = table.where(F.col("field_name").isin(*fields.values())).select("field_name").distinct().collect()
         for name, field in fields.items():
             if (field,) in covered:

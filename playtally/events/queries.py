@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.config import DEFAULT_RULES, Rules
 from playtally.dataset import Dataset
 from playtally.events import mini_games, progress, spending
 from playtally.events.flatten import ParamKeys, discover_keys, flatten
@@ -16,20 +17,21 @@ from playtally.schema import FILE_ROW, IDENTITY, SESSION, SESSION_ID
 _TIME_KEYS = ParamKeys({"event_params": ["engagement_time_msec", "time_spent"], "user_properties": ["first_open_time"]})
 
 
-def flatten_events(spark: SparkSession, folder: str) -> DataFrame:
+def flatten_events(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every event as one wide row, with a column for each record field and each parameter key that occurs."""
-    export = Dataset(spark, folder).table("game_events")
-    return flatten(export, discover_keys(export)).drop("raw_event_name", FILE_ROW)
+    export = Dataset(spark, folder, rules).table("game_events")
+    return flatten(export, discover_keys(export), rules).drop("raw_event_name", FILE_ROW)
 
 
-def event_time_features(spark: SparkSession, folder: str) -> DataFrame:
+def event_time_features(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """UTC timestamps, dates and clock times, converted units, weekday, local hour and part of day."""
-    return flatten(Dataset(spark, folder).export, _TIME_KEYS).select(*IDENTITY, *named(time_features()))
+    events = flatten(Dataset(spark, folder).export, _TIME_KEYS, rules)
+    return events.select(*IDENTITY, *named(time_features(rules)))
 
 
-def session_timing(spark: SparkSession, folder: str) -> DataFrame:
+def session_timing(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every event with its session's duration and bounds, and the time until the session's next event."""
-    return _in_context(Dataset(spark, folder)).selectExpr(
+    return _in_context(Dataset(spark, folder, rules)).selectExpr(
         *IDENTITY,
         SESSION_ID,
         "session_duration_seconds",
@@ -41,11 +43,11 @@ def session_timing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def question_progress(spark: SparkSession, folder: str) -> DataFrame:
+def question_progress(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every event with its carried raw progress, and the number and address of the question it belongs to."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, rules)
     character = "event_params__character_name"
-    events = with_columns(progress.add_question_index(_in_context(data)), {"raw_character": character})
+    events = with_columns(progress.add_question_index(_in_context(data), rules), {"raw_character": character})
     return progress.add_question_address(data.labels.apply(events, [character])).selectExpr(
         *IDENTITY,
         SESSION_ID,
@@ -58,32 +60,32 @@ def question_progress(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def invalid_tier_rows(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_tier_rows(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Events whose progress names a tier that doesn't exist, and whether they only inherited it."""
-    invalid = progress.unknown_tier_events(_in_context(Dataset(spark, folder)))
+    invalid = progress.unknown_tier_events(_in_context(Dataset(spark, folder, rules)), rules)
     return invalid.selectExpr(*IDENTITY, SESSION_ID, *PROGRESS_COLUMNS, "tier_inherited AS inherited")
 
 
-def mini_game_features(spark: SparkSession, folder: str) -> DataFrame:
+def mini_game_features(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Maze, buff and earned-buff details of every mini-game result."""
-    results = filter_here(Dataset(spark, folder).flat("mini_game_ri"), f"{mini_games.RESULT} IS NOT NULL")
-    return results.select(*IDENTITY, mini_games.RESULT, *named(mini_games.mini_game_features()))
+    results = filter_here(Dataset(spark, folder, rules).flat("mini_game_ri"), f"{mini_games.RESULT} IS NOT NULL")
+    return results.select(*IDENTITY, mini_games.RESULT, *named(mini_games.mini_game_features(rules)))
 
 
-def spend_categories(spark: SparkSession, folder: str) -> DataFrame:
+def spend_categories(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every purchase with its category (doll, permanent, consumable, board item or key) and its item."""
-    events = Dataset(spark, folder).flat(*spending.SPEND_PARAMS)
+    events = Dataset(spark, folder, rules).flat(*spending.SPEND_PARAMS)
     is_purchase = f"coalesce({spending.PLACE}, {spending.TARGET}) IS NOT NULL"
-    purchases = spending.add_spend_categories(filter_here(events, is_purchase))
+    purchases = spending.add_spend_categories(filter_here(events, is_purchase), rules)
     return purchases.selectExpr(*IDENTITY, spending.PLACE, spending.TARGET, *spending.ITEM_COLUMNS.values())
 
 
-def flat_event_features(spark: SparkSession, folder: str) -> DataFrame:
+def flat_event_features(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Time parts, session spans and question labels for the renamed edition's events."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, rules)
     events = enrich_prelabelled(data.prelabelled(), data.edition_rules)
     return events.selectExpr(*SESSION, "event_name", "event_datetime", *FEATURE_COLUMNS)
 
 
 def _in_context(data: Dataset) -> DataFrame:
-    return add_session_context(data.flat(*SESSION_CONTEXT_PARAMS))
+    return add_session_context(data.flat(*SESSION_CONTEXT_PARAMS), data.rules)

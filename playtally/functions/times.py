@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from playtally.functions.sql import literal
 
@@ -23,6 +23,13 @@ def midnight_micros(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY
 
 
+def epoch_micros(moment: date | datetime) -> int:
+    """A date means its UTC midnight, and a time without a zone is taken as UTC."""
+    if not isinstance(moment, datetime):
+        return midnight_micros(moment)
+    return (moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
 def whole_periods(micros: str, length: int) -> str:
     """The number of the period of that length, counted from the epoch, in which a time lies."""
     return f"((({micros}) - pmod({micros}, {length}L)) DIV {length}L)"

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.analytics.journeys import transitions
+from playtally.config import DEFAULT_RULES, Rules
 from playtally.dataset import TODAY, Dataset
 from playtally.events.enrich import QUESTION_PARAMS
 from playtally.events.spending import SPEND_PARAMS
@@ -22,14 +23,16 @@ def session_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.outlook(transitions(Dataset(spark, folder).flat("ga_session_id")))
 
 
-def question_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+def question_difficulty(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How hard each question is, allowing for the skill of the players who reached it."""
-    return difficulty.rate_questions(_answers(Dataset(spark, folder)))
+    return difficulty.rate_questions(_answers(Dataset(spark, folder, rules)))
 
 
-def wrong_answer_prediction(spark: SparkSession, folder: str, test_from: date = ANSWERS_TEST_FROM) -> DataFrame:
+def wrong_answer_prediction(
+    spark: SparkSession, folder: str, test_from: date = ANSWERS_TEST_FROM, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For each recent answer, the chance of a miss as predicted from the player's and the question's past."""
-    return answers.predict_misses(_answers(Dataset(spark, folder)), test_from)
+    return answers.predict_misses(_answers(Dataset(spark, folder, rules)), test_from)
 
 
 def purchase_itemsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +58,7 @@ def player_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _answers(data: Dataset) -> DataFrame:
-    return answers.answers(data.flat(*QUESTION_PARAMS), data.labels)
+    return answers.answers(data.flat(*QUESTION_PARAMS), data.labels, data.rules)
 
 
 def _purchases(data: Dataset) -> DataFrame:

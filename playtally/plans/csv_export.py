@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.prelabelled import FEATURE_COLUMNS, enrich_prelabelled, standardize
 from playtally.functions.sql import aggregate, identifier, literal
-from playtally.operators.columns import conform_to_header, normalize_names
+from playtally.operators.columns import conform_to_header, exact_name, normalize_names
 from playtally.operators.joins import stacked
 from playtally.plans.warehouse import SUMMARY_TABLES
-from playtally.runtime import run_together, scratch_folder
+from playtally.runtime import run_together
 from playtally.schema import FILE_ROW
 from playtally.sources import csv_files, files
 from playtally.summaries import onboarding, players
@@ -38,7 +38,6 @@ def export_csv(
     columns, so that whatever read the earlier export can read this one.
     """
     spark, headers = events.sparkSession, headers or {}
-    enriched = files.store(enrich_prelabelled(standardize(events), rules), scratch_folder(spark, "processed"))
     exported_columns = dict.fromkeys([*normalize_names(events.drop(FILE_ROW)).columns, *FEATURE_COLUMNS])
 
     def write(name: str) -> DataFrame:
@@ -46,12 +45,14 @@ def export_csv(
             table = enriched.selectExpr(*map(identifier, exported_columns))
         else:
             table = _TABLE_FILES[name](enriched, rules)
+            table = table.toDF(*map(exact_name, table.columns))
         if name in headers:
             table = conform_to_header(table, headers[name])
         csv_files.write_csv(table, f"{folder}/{name}")
         return _describe(name, csv_files.read_csv(spark, f"{folder}/{name}", table.columns), name in headers)
 
-    return stacked(run_together(spark, write, FILE_NAMES))
+    with files.stored_meanwhile(enrich_prelabelled(standardize(events), rules)) as enriched:
+        return stacked(run_together(spark, write, FILE_NAMES))
 
 
 def _describe(name: str, written: DataFrame, mirrored: bool) -> DataFrame:

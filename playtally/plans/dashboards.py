@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.spending import ITEM_COLUMNS
 from playtally.functions.sql import aggregate, identifier, literal
 from playtally.operators.columns import distinct_names
-from playtally.operators.grids import column_limit
-from playtally.operators.joins import stacked
-from playtally.runtime import collect_at_most, run_together, scratch_folder
+from playtally.operators.joins import join_on, stacked
+from playtally.runtime import run_together
 from playtally.schema import FILE_ROW, HAS_PLAYER, PLAYER, SESSION_ID, param_columns
 from playtally.sources import files
+from playtally.summaries.retention import lifecycle
 
 
 class Topic(NamedTuple):
@@ -97,7 +99,7 @@ _RAW_COLUMNS = (
 
 def read_titles(table: DataFrame) -> dict[str, str]:
     """Enriched column -> title, in the order of ``ordinal`` and then of title."""
-    titles = collect_at_most(table.select("ordinal", "title", "source_column"), column_limit(table), "column titles")
+    titles = table.select("ordinal", "title", "source_column").collect()
     return {source: title for _, title, source in sorted(titles)}
 
 
@@ -133,6 +135,13 @@ def export_presentation(enriched: DataFrame, titles: Mapping[str, str], folder:
     )
 
 
+def players_view(labelled: DataFrame, now: date | datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every event of a player with that player's lifecycle, by default as of the present."""
+    own = ["event_name", PLAYER, "event_date", f"{SESSION_ID} AS session_id"]
+    events = labelled.where(HAS_PLAYER).selectExpr(*own, "geo__country AS country", "app_info__version AS app_version")
+    return join_on(events, lifecycle(labelled, now, rules), [PLAYER])
+
+
 def topic_view(enriched: DataFrame, name: str) -> DataFrame:
     return enriched.where(TOPICS[name].condition).selectExpr(*_COMMON, *TOPICS[name].columns)
 
@@ -141,14 +150,14 @@ def export_topic_views(
     enriched: DataFrame, titles: Mapping[str, str], folder: str, names: Iterable[str] = TOPICS
 ) -> DataFrame:
     """Write each view under its name, and count its rows and players by day, as read back."""
-    spark = enriched.sparkSession
     needed = dict.fromkeys([*_COMMON, *(column for topic in TOPICS.values() for column in topic.columns)])
-    events = files.store(enriched.selectExpr(*needed), scratch_folder(spark, "topics"))
 
     def write(name: str) -> DataFrame:
         view = topic_view(events, name)
         stored = files.store(retitled(view, titles), f"{folder}/{name}")
         return stored.toDF(*view.columns).selectExpr(f"{literal(name)} AS view_name", "event_date", PLAYER)
 
+    with files.stored_meanwhile(enriched.selectExpr(*needed)) as events:
+        views = run_together(enriched.sparkSession, write, names)
     counts = {"row_count": "count(*)", "player_count": f"count(DISTINCT {PLAYER})"}
-    return aggregate(stacked(run_together(spark, write, names)), ["view_name", "event_date"], counts)
+    return aggregate(stacked(views), ["view_name", "event_date"], counts)

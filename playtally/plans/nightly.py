@@ -11,21 +11,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import DEFAULT_RULES, Rules
-from playtally.events.enrich import enrich_export
 from playtally.events.labels import Labels
 from playtally.plans import warehouse
+from playtally.plans.enriched_table import EnrichedTable
+from playtally.runtime import run_together
 from playtally.sources import files
 from playtally.sources.shards import ShardStore
+from playtally.summaries.required_labels import label_check
 
 log = logging.getLogger(__name__)
 
+_LABEL_CHECK = "label_check"
+
 
 @dataclass(frozen=True)
 class NightlyRun:
     """One run, which can be stopped at any point and started again.
 
-    Every stage replaces its own output, and then stamps it with a digest of what it was made from.
-    A later run skips the stages whose output carries the digest of its own inputs.
+    Only the sessions that new or reloaded shards touch are enriched. Each later stage replaces its own
+    output, and then stamps it with a digest of what it was made from. A later run skips the stages
+    whose output carries the digest of its own inputs.
     """
 
     spark: SparkSession
@@ -46,31 +51,33 @@ class NightlyRun:
         """Bring all outputs up to date with the export, and return the published KPIs."""
         store = ShardStore(self.spark, self.store_folder)
         log.info("Ingested %d new shards.", len(store.ingest(export, catalog, self.start_date)))
-        stored = store.read()
-        inputs = _digest(sorted(stored.inputFiles()), labels.digest(), self.start_date, self.rules)
-
-        table_folders = [f"{self.tables_folder}/{name}" for name in warehouse.SUMMARY_TABLES]
-        report_folders = [warehouse.dataset_folder(self.report_folder, name) for name in warehouse.REPORT_PAGES]
-        self._stage("enriched events", [self.enriched_folder], inputs, lambda: self.enrich(stored, labels))
-        self._stage("summary tables", table_folders, inputs, self.summarise)
-        self._stage("report datasets", report_folders, _digest(inputs, self.today), self.publish)
+        table = EnrichedTable(store, f"{self.tables_folder}/enriched_events", labels, self.start_date, self.rules)
+        log.info("Refreshed the enriched events." if table.refresh() else "The enriched events are up to date.")
+        enriched, inputs = table.read(), table.edition
+
+        tables = [f"{self.tables_folder}/{name}" for name in (*warehouse.SUMMARY_TABLES, _LABEL_CHECK)]
+        datasets = [warehouse.dataset_folder(self.report_folder, name) for name in warehouse.REPORT_PAGES]
+        self._stage("summary tables", tables, inputs, lambda: self.summarise(enriched, labels))
+        self._report_missing_labels()
+        self._stage("report datasets", datasets, _digest(inputs, self.today), lambda: self.publish(enriched))
         return self.spark.read.parquet(warehouse.dataset_folder(self.report_folder, "kpi_summary"))
 
-    @property
-    def enriched_folder(self) -> str:
-        return f"{self.tables_folder}/enriched_events"
-
-    def enrich(self, stored: DataFrame, labels: Labels) -> None:
-        files.store(enrich_export(stored, labels, self.start_date, self.rules), self.enriched_folder)
+    def summarise(self, enriched: DataFrame, labels: Labels) -> None:
+        writes = [
+            lambda: warehouse.write_summary_tables(enriched, self.tables_folder, self.rules),
+            lambda: files.store(label_check(enriched, labels, self.rules), f"{self.tables_folder}/{_LABEL_CHECK}"),
+        ]
+        run_together(self.spark, lambda write: write(), writes)
 
-    def summarise(self) -> None:
-        warehouse.write_summary_tables(self.spark.read.parquet(self.enriched_folder), self.tables_folder, self.rules)
-
-    def publish(self) -> None:
-        enriched = self.spark.read.parquet(self.enriched_folder)
+    def publish(self, enriched: DataFrame) -> None:
         tables = warehouse.read_summary_tables(self.spark, self.tables_folder, warehouse.REPORT_TABLES)
         warehouse.publish_report(enriched, tables, self.report_folder, self.today, self.rules)
 
+    def _report_missing_labels(self) -> None:
+        reader = self.spark.read.schema("field_name string, label string, status string")
+        for row in reader.parquet(f"{self.tables_folder}/{_LABEL_CHECK}").where("status = 'missing'").collect():
+            log.warning("No %s has the label %r, so the figures that count it are too low.", row.field_name, row.label)
+
     def _stage(self, name: str, folders: list[str], digest: str, write: Callable[[], None]) -> None:
         """The stamps lie inside the output folders, so they vanish as soon as those are overwritten."""
         stamps = [f"{folder}/_made_from_{digest}" for folder in folders]

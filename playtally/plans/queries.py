@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.config import DEFAULT_RULES, Rules
 from playtally.dataset import START_DATE, TODAY, Dataset
 from playtally.events.enrich import MAIN_COLUMNS, enrich_export
+from playtally.operators.joins import stacked
 from playtally.plans import csv_export, dashboards, warehouse
+from playtally.plans.enriched_table import EnrichedTable, day_totals
 from playtally.plans.incremental import PlayerHistory, SessionHistory, UniqueEvents
 from playtally.plans.nightly import NightlyRun
 from playtally.runtime import scratch_folder
@@ -18,77 +21,132 @@ from playtally.sources import csv_files, files, shards
 
 # The last shard of each batch but the final one.
 BATCH_ENDS = ("events_20251215", "events_20260105")
+# The last shard that the enriched table starts out with.
+HISTORY_END = "events_20260114"
 
 
 def nightly_report_run(
-    spark: SparkSession, folder: str, output: str | None = None, start_date: date = START_DATE, today: date = TODAY
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    start_date: date = START_DATE,
+    today: date = TODAY,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Ingest new shards, enrich, build the summary tables and publish the report. Returns the published KPIs."""
-    data = Dataset(spark, folder)
-    run = NightlyRun.under(spark, output or scratch_folder(spark, "nightly"), start_date, today)
+    data = Dataset(spark, folder, rules)
+    run = NightlyRun.under(spark, output or scratch_folder(spark, "nightly"), start_date, today, rules)
     return run.run(data.table("game_events"), data.table("export_shards"), data.labels)
 
 
 def enrich_events(
-    spark: SparkSession, folder: str, output: str | None = None, start_date: date | None = START_DATE
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    start_date: date | None = START_DATE,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store flat, enriched and labelled events from the start date on. Returns their main columns."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, rules)
     target = f"{output or scratch_folder(spark, 'enrich')}/enriched_events"
-    return files.store(enrich_export(data.export, data.labels, start_date), target).selectExpr(*MAIN_COLUMNS)
+    return files.store(enrich_export(data.export, data.labels, start_date, rules), target).selectExpr(*MAIN_COLUMNS)
 
 
-def summary_tables_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def enriched_incremental_refresh(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    start_date: date = START_DATE,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Enrich the history, then the newest shards, then reloaded ones. Returns totals per date after each run."""
+    data, output = Dataset(spark, folder, rules), output or scratch_folder(spark, "refresh")
+    is_daily = shards.is_daily_shard("table_id", start_date)
+    export, late = data.table("game_events").where(is_daily), data.table("late_events").where(is_daily)
+    fetches = [(export, shards.shard_names(export.where(batch))) for batch in shards.ranges([HISTORY_END])]
+    fetches.append((stacked([export, late.drop("delivered_at")]), shards.shard_names(late)))
+
+    store = shards.ShardStore(spark, f"{output}/store")
+    table = EnrichedTable(store, f"{output}/enriched_events", data.labels, start_date, rules)
+    reports = []
+    for run_no, (source, names) in enumerate(fetches, start=1):
+        store.reload(source, names)
+        refresh_no = table.refresh()
+        reports.append(day_totals(table.read(), refresh_no).selectExpr(f"{run_no} AS run_no", "*"))
+    return stacked(reports)
+
+
+def summary_tables_build(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store the seven summary tables from one set of enriched events. Returns their control totals."""
-    enriched = _stored_summary_inputs(Dataset(spark, folder))
-    return warehouse.control_totals(warehouse.write_summary_tables(enriched, output or scratch_folder(spark, "tables")))
+    with files.stored_meanwhile(_summary_inputs(Dataset(spark, folder, rules))) as enriched:
+        tables = warehouse.write_summary_tables(enriched, output or scratch_folder(spark, "tables"), rules)
+    return warehouse.control_totals(tables)
 
 
 def report_datasets_publish(
-    spark: SparkSession, folder: str, output: str | None = None, today: date = TODAY
+    spark: SparkSession, folder: str, output: str | None = None, today: date = TODAY, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the datasets behind the report's six pages. Returns what was published."""
-    enriched = _stored_summary_inputs(Dataset(spark, folder))
-    tables = warehouse.write_summary_tables(enriched, scratch_folder(spark, "tables"), names=warehouse.REPORT_TABLES)
-    return warehouse.publish_report(enriched, tables, output or scratch_folder(spark, "report"), today)
+    with files.stored_meanwhile(_summary_inputs(Dataset(spark, folder, rules))) as enriched:
+        tables = warehouse.report_tables(enriched, rules)
+        return warehouse.publish_report(enriched, tables, output or scratch_folder(spark, "report"), today, rules)
 
 
-def derived_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def derived_csv_export(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Write the renamed edition's events and tables as CSV, mirroring earlier headers. Returns what each file holds."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, rules)
     headers = csv_files.headers_from_table(data.table("csv_headers"), csv_export.FILE_NAMES)
     events = files.with_file_row(data.table("play_events"))
     return csv_export.export_csv(events, output or scratch_folder(spark, "csv"), data.edition_rules, headers)
 
 
-def drop_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
+def drop_raw_columns(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Enriched events without raw epochs, superseded units and unused fields."""
-    data = Dataset(spark, folder)
-    return dashboards.without_raw_columns(enrich_export(data.export, data.labels))
+    data = Dataset(spark, folder, rules)
+    return dashboards.without_raw_columns(enrich_export(data.export, data.labels, rules=rules))
 
 
-def presentation_columns(spark: SparkSession, folder: str) -> DataFrame:
+def presentation_columns(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Enriched events as dashboards see them: only the titled columns, renamed and in order."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, rules)
     titles = dashboards.read_titles(data.table("column_titles"))
-    return dashboards.retitled(dashboards.titled_columns(enrich_export(data.export, data.labels), titles), titles)
+    enriched = enrich_export(data.export, data.labels, rules=rules)
+    return dashboards.retitled(dashboards.titled_columns(enriched, titles), titles)
 
 
-def presentation_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def presentation_export(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store enriched events under their dashboard titles. Returns how well each column is filled."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, rules)
     titles = dashboards.read_titles(data.table("column_titles"))
-    enriched = enrich_export(data.export, data.labels)
+    enriched = enrich_export(data.export, data.labels, rules=rules)
     return dashboards.export_presentation(enriched, titles, output or scratch_folder(spark, "presentation"))
 
 
-def topic_views(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def topic_views(spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store nine views of the enriched events by topic. Returns each view's rows and players per day."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, rules)
     titles = dashboards.read_titles(data.table("column_titles"))
     return dashboards.export_topic_views(data.enriched(), titles, output or scratch_folder(spark, "views"))
 
 
+def players_view_export(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date | datetime | None = TODAY,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store and return every event with its player's lifetime, churn, retention and status."""
+    view = dashboards.players_view(Dataset(spark, folder, rules).labelled("ga_session_id"), today, rules)
+    return files.store(view, f"{output or scratch_folder(spark, 'views')}/players_view")
+
+
 def late_events_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each event once, and merge the late deliveries in. Returns every event and what became of it."""
     data = Dataset(spark, folder)
@@ -98,10 +156,12 @@ def late_events_upsert(spark: SparkSession, folder: str, output: str | None = No
     return events.read().selectExpr(*IDENTITY, "table_id", "geo.country AS country", "delivered_at", "merge_action")
 
 
-def sessions_incremental_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def sessions_incremental_refresh(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store the session table, and recompute the sessions that late events touch. Returns the whole table."""
-    data = Dataset(spark, folder)
-    sessions = SessionHistory(spark, output or scratch_folder(spark, "sessions"), data.labels)
+    data = Dataset(spark, folder, rules)
+    sessions = SessionHistory(spark, output or scratch_folder(spark, "sessions"), data.labels, rules)
     sessions.build(data.export)
     sessions.refresh(data.export, data.table("late_events"))
     return sessions.read()
@@ -118,5 +178,5 @@ def users_incremental_merge(
     return players.read()
 
 
-def _stored_summary_inputs(data: Dataset) -> DataFrame:
-    return files.store(data.enriched().selectExpr(*warehouse.SUMMARY_INPUTS), scratch_folder(data.spark, "enriched"))
+def _summary_inputs(data: Dataset) -> DataFrame:
+    return data.enriched().selectExpr(*warehouse.SUMMARY_INPUTS)

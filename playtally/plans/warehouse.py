@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.sql import aggregate, count_equal, literal
 from playtally.operators.joins import stacked
-from playtally.runtime import run_together
+from playtally.runtime import checkpointed, run_together
 from playtally.schema import EVENT_ORDER, param_columns
 from playtally.sources import files
 from playtally.summaries import charts, days, incidents, kpis, players, questions, sessions
@@ -25,8 +25,8 @@ SUMMARY_TABLES: dict[str, Callable[[DataFrame, Rules], DataFrame]] = {
     "technical_events": lambda enriched, _: incidents.error_table(enriched),
     "most_active_users": sessions.most_active_players,
 }
-# The summary tables that the report draws on.
-REPORT_TABLES = ("by_sessions", "by_users", "by_questions", "by_ads", "by_date")
+# The summary tables that the report draws on. It counts its days itself, without the ad columns.
+REPORT_TABLES = ("by_sessions", "by_users", "by_questions", "by_ads")
 
 # The page of the report on which each dataset appears.
 REPORT_PAGES = {
@@ -65,9 +65,7 @@ SUMMARY_INPUTS = tuple(
 )
 
 
-def write_summary_tables(
-    enriched: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, names: Iterable[str] = SUMMARY_TABLES
-) -> dict[str, DataFrame]:
+def write_summary_tables(enriched: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """Write the tables side by side, each under its name, and return them as read back.
 
     Every table reads the enriched events, so these should be stored rather than computed on the fly.
@@ -76,7 +74,16 @@ def write_summary_tables(
     def write(name: str) -> tuple[str, DataFrame]:
         return name, files.store(SUMMARY_TABLES[name](enriched, rules), f"{folder}/{name}")
 
-    return dict(run_together(enriched.sparkSession, write, names))
+    return dict(run_together(enriched.sparkSession, write, SUMMARY_TABLES))
+
+
+def report_tables(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """The tables that the report draws on, for when they aren't stored."""
+
+    def build(name: str) -> tuple[str, DataFrame]:
+        return name, checkpointed(SUMMARY_TABLES[name](enriched, rules))
+
+    return dict(run_together(enriched.sparkSession, build, REPORT_TABLES))
 
 
 def read_summary_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -105,7 +112,7 @@ def publish_report(
     """Write each dataset to ``<page>/<dataset>``, replacing the last edition, and list what was published."""
     datasets = {
         "kpi_summary": lambda: kpis.kpi_row(enriched, rules),
-        "daily_series": lambda: days.series(tables["by_date"]),
+        "daily_series": lambda: days.series(days.day_table(enriched, rules)),
         "churned_user_last_events": lambda: charts.inactive_player_endings(tables["by_users"], today, rules),
         "newest_users": lambda: charts.newest_players(tables["by_users"]),
         "session_duration_histogram": lambda: charts.duration_histogram(tables["by_sessions"]),

@@ -10,10 +10,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.config import DEFAULT_RULES, Rules
 from playtally.dataset import TODAY, Dataset
 from playtally.events.enrich import QUESTION_PARAMS, at_questions, locate
 from playtally.events.sessions import SESSION_CONTEXT_PARAMS, add_session_context
-from playtally.events.spending import SPEND_PARAMS
+from playtally.events.spending import SPEND_PARAMS, add_spend_categories
 from playtally.events.time_features import day_of_week, local_daypart, server_delay
 from playtally.functions.sql import with_columns
 from playtally.runtime import scratch_folder
@@ -28,81 +29,83 @@ from playtally.summaries import (
     onboarding,
     players,
     questions,
+    required_labels,
     retention,
     sessions,
 )
 
 
-def by_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def by_sessions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Duration, questions, wheel, ads, gold, items and last action of every session over 15 seconds."""
-    data = Dataset(spark, folder)
-    return sessions.session_table_from_flat(data.flat(*sessions.SESSION_PARAMS), data.labels)
+    data = Dataset(spark, folder, rules)
+    return sessions.session_table_from_flat(data.flat(*sessions.SESSION_PARAMS), data.labels, rules)
 
 
-def by_users(spark: SparkSession, folder: str) -> DataFrame:
+def by_users(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Profile, play time, activity counts and last action of every player."""
-    return players.player_table(Dataset(spark, folder).labelled(*players.PLAYER_PARAMS))
+    return players.player_table(Dataset(spark, folder, rules).labelled(*players.PLAYER_PARAMS), rules)
 
 
-def by_questions(spark: SparkSession, folder: str) -> DataFrame:
+def by_questions(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Starts, answers, purchases, item use and ads per question and session id, with ratios to starts."""
-    data = Dataset(spark, folder)
-    return questions.question_table(locate(data.flat(*QUESTION_PARAMS, *SPEND_PARAMS, "menu_name"), data.labels))
+    data = Dataset(spark, folder, rules)
+    events = locate(data.flat(*QUESTION_PARAMS, *SPEND_PARAMS, "menu_name"), data.labels, rules)
+    return questions.question_table(events, rules)
 
 
-def by_date(spark: SparkSession, folder: str) -> DataFrame:
+def by_date(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Players, installs, removals, sessions, ads and questions per UTC date."""
-    return days.day_table(_by_weekday(Dataset(spark, folder)))
+    return days.day_table(_by_weekday(Dataset(spark, folder, rules)), rules)
 
 
-def by_ads(spark: SparkSession, folder: str) -> DataFrame:
+def by_ads(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every ad event with its network, its placement, the question being played and the time of day."""
-    data = Dataset(spark, folder)
-    times = day_of_week() | local_daypart() | server_delay()
+    data = Dataset(spark, folder, rules)
+    times = day_of_week() | local_daypart(rules) | server_delay(rules)
     events = with_columns(data.flat(*QUESTION_PARAMS, *incidents.AD_PARAMS), times)
-    return incidents.ad_table(at_questions(events, incidents.AD_EVENTS, data.labels))
+    return incidents.ad_table(at_questions(events, incidents.AD_EVENTS, data.labels, rules))
 
 
-def technical_events(spark: SparkSession, folder: str) -> DataFrame:
+def technical_events(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every crash and ad load failure, with the event and menu just before it."""
-    return incidents.error_table(_with_previous_event(Dataset(spark, folder)))
+    return incidents.error_table(_with_previous_event(Dataset(spark, folder, rules)))
 
 
-def most_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def most_active_users(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The 100 players with the most time in sessions over ten seconds."""
-    return sessions.most_active_players(Dataset(spark, folder).flat("ga_session_id"))
+    return sessions.most_active_players(Dataset(spark, folder, rules).flat("ga_session_id"), rules)
 
 
-def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row of headline figures on reach, sessions, ads, retention, errors and the tutorial."""
-    return kpis.kpi_row(Dataset(spark, folder).labelled(*kpis.KPI_PARAMS))
+    return kpis.kpi_row(Dataset(spark, folder, rules).labelled(*kpis.KPI_PARAMS), rules)
 
 
-def session_gold(spark: SparkSession, folder: str) -> DataFrame:
+def session_gold(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The gold account of every session, and whether the player went into debt for a doll."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, rules)
     events = data.labelled("ga_session_id", *measures.GOLD_PARAMS)
     return sessions.per_session(events, measures.gold(data.rules))
 
 
-def users_meta(spark: SparkSession, folder: str) -> DataFrame:
+def users_meta(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Onboarding flags and milestones for each player of the renamed edition."""
-    return onboarding.onboarding_table(Dataset(spark, folder).prelabelled())
+    return onboarding.onboarding_table(Dataset(spark, folder, rules).prelabelled(), rules)
 
 
-def onboarding_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def onboarding_funnel(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Where new players drop out of onboarding, by the version they started on."""
-    return onboarding.funnel(users_meta(spark, folder))
+    return onboarding.funnel(users_meta(spark, folder, rules))
 
 
-def user_profiles_extended(spark: SparkSession, folder: str) -> DataFrame:
+def user_profiles_extended(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Profile, first and latest version, play time and key events for each player of the renamed edition."""
-    return players.extended_player_table(Dataset(spark, folder).prelabelled())
+    return players.extended_player_table(Dataset(spark, folder, rules).prelabelled(), rules)
 
 
-def vocabulary_item_usage(spark: SparkSession, folder: str) -> DataFrame:
+def vocabulary_item_usage(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Item, menu and wheel use per session of the renamed edition, under the usual column names."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, rules)
     return sessions.item_usage(data.prelabelled(), data.edition_rules)
 
 
@@ -117,39 +120,39 @@ def days_since_first_event(spark: SparkSession, folder: str) -> DataFrame:
     return events.selectExpr(*IDENTITY, "event_date", "first_date", "day_offset")
 
 
-def player_lifecycle(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def player_lifecycle(spark: SparkSession, folder: str, today: date = TODAY, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each player's lifetime, recency, churn and retention flags, and status."""
-    return retention.lifecycle(Dataset(spark, folder).flat("ga_session_id"), today)
+    return retention.lifecycle(Dataset(spark, folder, rules).flat("ga_session_id"), today, rules)
 
 
-def question_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
+def question_heatmaps(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The six character-by-question matrices in long form, with each cell's row and column."""
-    return questions.heatmaps(by_questions(spark, folder))
+    return questions.heatmaps(by_questions(spark, folder, rules))
 
 
-def wrong_answer_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def wrong_answer_matrix(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Wrong answers per start, with a row per character and a column per question."""
-    return questions.matrices(by_questions(spark, folder), ["wrong_answer_ratio"]).drop("metric")
+    return questions.matrices(by_questions(spark, folder, rules), ["wrong_answer_ratio"]).drop("metric")
 
 
-def ad_watch_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def ad_watch_matrix(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rewarded ads per start, with a row per character and a column per question."""
-    return questions.matrices(by_questions(spark, folder), ["ads_watch_ratio"]).drop("metric")
+    return questions.matrices(by_questions(spark, folder, rules), ["ads_watch_ratio"]).drop("metric")
 
 
-def item_use_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def item_use_matrix(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Uses of each helper per start, with a row per helper and character and a column per question."""
-    return questions.matrices(by_questions(spark, folder), questions.HELPER_RATIOS)
+    return questions.matrices(by_questions(spark, folder, rules), questions.HELPER_RATIOS)
 
 
-def daily_series(spark: SparkSession, folder: str) -> DataFrame:
+def daily_series(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The daily curves of players, installs, sessions, ads and cumulative player-days, in long form."""
-    return days.series(by_date(spark, folder))
+    return days.series(by_date(spark, folder, rules))
 
 
-def cumulative_users(spark: SparkSession, folder: str) -> DataFrame:
+def cumulative_users(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily players and their running total, which counts a player once for each day they played."""
-    return days.with_cumulative_user_days(by_date(spark, folder).select("event_date", "unique_users"))
+    return days.with_cumulative_user_days(by_date(spark, folder, rules).select("event_date", "unique_users"))
 
 
 def daily_ad_breakdown(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -164,35 +167,46 @@ def daily_ad_pivots(spark: SparkSession, folder: str) -> DataFrame:
     return days.ad_columns(days.ad_counts(Dataset(spark, folder).flat(*days.AD_PREFIXES)))
 
 
-def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+def daily_activity(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The day table as it is stored: activity counts followed by the ad columns."""
-    return days.day_table_with_ads(_by_weekday(Dataset(spark, folder), *days.AD_PREFIXES))
+    return days.day_table_with_ads(_by_weekday(Dataset(spark, folder, rules), *days.AD_PREFIXES), rules)
 
 
-def session_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def session_duration_histogram(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sessions per minute of length, with each bin's share."""
-    return charts.duration_histogram(sessions.per_counted_session(Dataset(spark, folder).flat("ga_session_id"), {}))
+    events = Dataset(spark, folder, rules).flat("ga_session_id")
+    return charts.duration_histogram(sessions.per_counted_session(events, {}, rules))
 
 
-def session_last_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+def session_last_event_counts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How sessions end: sessions per last action."""
-    events = Dataset(spark, folder).labelled("ga_session_id")
-    return charts.session_endings(sessions.per_counted_session(events, sessions.last_event()))
+    events = Dataset(spark, folder, rules).labelled("ga_session_id")
+    return charts.session_endings(sessions.per_counted_session(events, sessions.last_event(rules), rules))
 
 
-def churned_user_last_events(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def churned_user_last_events(
+    spark: SparkSession, folder: str, today: date = TODAY, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """What players last did before they stayed away for more than a week."""
-    return charts.inactive_player_endings(players.last_actions(Dataset(spark, folder).labelled()), today)
+    last_actions = players.last_actions(Dataset(spark, folder, rules).labelled(), rules)
+    return charts.inactive_player_endings(last_actions, today, rules)
 
 
-def newest_users(spark: SparkSession, folder: str) -> DataFrame:
+def newest_users(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The profiles of the 100 players who appeared most recently."""
-    return charts.newest_players(by_users(spark, folder))
+    return charts.newest_players(by_users(spark, folder, rules))
 
 
-def latest_technical_events(spark: SparkSession, folder: str) -> DataFrame:
+def latest_technical_events(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The 100 most recent crashes and ad load failures, each with what preceded it."""
-    return incidents.latest_errors(_with_previous_event(Dataset(spark, folder)))
+    return incidents.latest_errors(_with_previous_event(Dataset(spark, folder, rules)))
+
+
+def required_labels_check(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The labels that summaries count by, and whether the dictionary lacks them or no event has them."""
+    data = Dataset(spark, folder, rules)
+    events = data.labels.apply(add_spend_categories(data.flat(*required_labels.CHECKED_PARAMS), rules))
+    return required_labels.label_check(events, data.labels, rules)
 
 
 def _by_weekday(data: Dataset, *params: str) -> DataFrame:
@@ -200,5 +214,5 @@ def _by_weekday(data: Dataset, *params: str) -> DataFrame:
 
 
 def _with_previous_event(data: Dataset) -> DataFrame:
-    events = add_session_context(data.flat(*SESSION_CONTEXT_PARAMS, *incidents.AD_PARAMS))
-    return data.labels.apply(with_columns(events, server_delay()))
+    events = add_session_context(data.flat(*SESSION_CONTEXT_PARAMS, *incidents.AD_PARAMS), data.rules)
+    return data.labels.apply(with_columns(events, server_delay(data.rules)))

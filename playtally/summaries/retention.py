@@ -7,14 +7,14 @@ row per calendar day, so windows over a player stay small however many events th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.numbers import ratio
-from playtally.functions.sql import aggregate, literal, named, with_columns
-from playtally.functions.times import DAY, midnight_micros, utc_date
+from playtally.functions.sql import aggregate, named, with_columns
+from playtally.functions.times import DAY, epoch_micros, utc_date
 from playtally.operators.joins import join_on
 from playtally.schema import HAS_PLAYER, PLAYER, SESSION_ID
 
@@ -57,8 +57,10 @@ def retention_by_horizon(events: DataFrame, horizons: Sequence[int] = HORIZONS)
     return with_columns(rates, {"retention_pct": retention_pct("retained_users")})
 
 
-def lifecycle(events: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each player's lifetime, recency, churn and retention flags and status, as of today's UTC midnight."""
+def lifecycle(events: DataFrame, now: date | datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each player's lifetime, recency, churn and retention flags and status, by default as of the present."""
+    moment = epoch_micros(now or datetime.now(UTC))
+    today = utc_date(f"{moment}L")
     totals = {
         "first_micros": "min(event_timestamp)",
         "last_micros": "max(event_timestamp)",
@@ -67,7 +69,7 @@ def lifecycle(events: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> D
         "active_days": "count(DISTINCT event_date)",
     }
     first_date, last_date = utc_date("first_micros"), utc_date("last_micros")
-    lifetime, away = f"datediff({last_date}, {first_date})", f"datediff({literal(today)}, {last_date})"
+    lifetime, away = f"datediff({last_date}, {first_date})", f"datediff({today}, {last_date})"
     columns = {
         "first_seen": "timestamp_micros(first_micros)",
         "last_seen": "timestamp_micros(last_micros)",
@@ -83,10 +85,10 @@ def lifecycle(events: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> D
         "is_active_1d": "active_days >= 2",
         "is_active_7d": "active_days >= 7",
         "is_active_30d": "active_days >= 30",
-        "is_active_yesterday": f"last_micros >= {midnight_micros(today) - DAY}",
+        "is_active_yesterday": f"last_micros >= {moment - DAY}",
         "user_status": f"""CASE
             WHEN {away} >= {rules.churn_days} THEN '{CHURNED}'
-            WHEN datediff({literal(today)}, {first_date}) < {rules.inactive_days} THEN '{NEW}'
+            WHEN datediff({today}, {first_date}) < {rules.inactive_days} THEN '{NEW}'
             WHEN {away} < {rules.inactive_days} THEN '{ACTIVE}'
             ELSE '{DORMANT}' END""",
     }

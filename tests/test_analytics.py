@@ -6,9 +6,9 @@ from datetime import date
 
 import pytest
 
-from playtally.analytics import abnormal, audience, journeys, quality, stability
+from playtally.analytics import audience, journeys, quality, stability
+from playtally.analytics.queries import abnormal_players
 from playtally.events.flatten import ParamKeys, flatten
-from playtally.summaries.measures import GOLD_PARAMS
 from tests.support import DAY, HOUR, assert_same, entry, event, export, micros, values
 
 
@@ -77,14 +77,15 @@ def test_lateness_skips_days_that_are_no_dates(spark):
     assert quality.lateness(export(spark, *events)).collect() == [(date(2025, 12, 6), 2, 1, 1, 1.0)]
 
 
-def test_bots_cheats_and_farms_are_flagged_but_a_resending_client_is_not(spark, labels):
+def test_bots_cheats_and_farms_are_flagged_but_a_resending_client_is_not(spark, tmp_path):
     events = [event("question_completed", at, "bot") for at in range(9)]
     events += [event("start_currencies", at, "cheat", gold=gold) for at, gold in [(0, 500), (DAY, 90_000)]]
     events += [event("start_currencies", at, "saver", gold=gold) for at, gold in [(0, 500), (DAY, 90_000)]]
     events += [event("earn_virtual_currency", 9, "saver", currency_name="gold", earned_amount=89_500)]
     events += [event("session_start", 60 * number, "farm", number + 1) for number in range(16)]
     events += [event("question_completed", 0, "resender")] * 100
-    scores = abnormal.score_players(labels.apply(flat(spark, events, *GOLD_PARAMS)))
+    export(spark, *events).write.parquet(f"{tmp_path}/game_events.parquet")
+    scores = abnormal_players(spark, str(tmp_path))
     assert dict(scores.where("is_abnormal").select("user_pseudo_id", "reasons").collect()) == {
         "bot": "bot_pace",
         "cheat": "impossible_gold",

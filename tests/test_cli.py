@@ -39,3 +39,17 @@ def test_line_files_are_loaded(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "day.jsonl").write_text('{"event_timestamp": 1, "event_name": "e"}\n[]\n')
     assert "|day.jsonl|malformed|1" in run("load-lines", "--data", tmp_path / "in", "--out", tmp_path / "out")
+
+
+def test_a_query_takes_today_the_start_date_and_rules(run, spark, tmp_path):
+    def result(name: str, *options: object):
+        run("query", name, "--data", tmp_path, "--out", tmp_path, *options)
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    export(spark, event("e")).write.parquet(f"{tmp_path}/game_events.parquet")
+    (tmp_path / "rules.json").write_text('{"churn_days": 3}')
+    player = result("player_lifecycle", "--today", "2025-12-09", "--rules", tmp_path / "rules.json").first()
+    assert (player.days_since_last_seen, player.is_churned) == (3, True)
+    assert result("filter_start_date", "--start-date", "2025-12-07").isEmpty()
+    with pytest.raises(SystemExit, match="--today"):
+        result("retention_rates", "--today", "2025-12-09")

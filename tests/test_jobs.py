@@ -4,13 +4,18 @@ import csv
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as parquet
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.plans import csv_export, dashboards, queries, warehouse
+from playtally.events.enrich import enrich_export
+from playtally.events.labels import Labels
+from playtally.plans import csv_export, dashboards, enriched_table, queries, warehouse
 from playtally.plans.incremental import PlayerHistory, SessionHistory, UniqueEvents
 from playtally.plans.nightly import NightlyRun
 from playtally.sources import csv_files, files
+from playtally.sources.shards import ShardStore
 from tests.support import (
     DAY,
     TWO_EVENINGS,
@@ -38,7 +43,7 @@ def test_nightly_run_resumes_where_it_stopped_and_redoes_only_what_changed(spark
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(NightlyRun, "summarise", interrupt)
         run.run(events, catalog, labels)
-    monkeypatch.setattr(NightlyRun, "enrich", interrupt)
+    monkeypatch.setattr(enriched_table, "enrich", interrupt)
     (kpis,) = run.run(events, catalog, labels).collect()
     assert (kpis.total_users, kpis.total_sessions, kpis.total_ads_viewed) == (2, 1, 1)
     assert spark.read.parquet(f"{tmp_path}/tables/by_date").columns[-1] == "nwk_n1"
@@ -57,10 +62,59 @@ def test_nightly_run_resumes_where_it_stopped_and_redoes_only_what_changed(spark
         later.run(grown, grown.select("table_id").distinct(), labels)
 
 
-def test_nightly_run_without_events_publishes_an_empty_report(spark, labels, tmp_path):
+def test_nightly_run_publishes_whatever_the_number_of_ad_instances(spark, labels, tmp_path):
+    ads = [event("ad_loaded", ad_instance=f"{number}") for number in range(10_001)]
+    export(spark, *ads).write.parquet(f"{tmp_path}/in")
+    events = spark.read.parquet(f"{tmp_path}/in")
+    run = NightlyRun.under(spark, str(tmp_path), date(2025, 12, 1), date(2025, 12, 8))
+    assert run.run(events, events.select("table_id").distinct(), labels).first().total_users == 1
+    (day,) = parquet.read_table(tmp_path / "tables" / "by_date").to_pylist()
+    assert [day[f"ins_{number}"] for number in range(10_001)] == [1] * 10_001
+
+
+def test_a_refresh_reworks_only_touched_sessions_and_equals_a_rebuild(spark, labels, tmp_path, monkeypatch):
+    def files_by_day() -> dict[str, str]:
+        return {path.split("/")[-2]: path for path in table.read().inputFiles()}
+
+    def refreshed(events: list[dict], *names: str) -> list[tuple]:
+        store.reload(export(spark, *events), names)
+        refresh_no = table.refresh()
+        rebuilt = enrich_export(export(spark, *events), labels).drop("file_row")
+        assert_same(table.read().select(rebuilt.columns), rebuilt)
+        totals = enriched_table.day_totals(table.read(), refresh_no)
+        return values(totals, "event_count", "new_events", "revised_events", order=["event_date"])
+
+    store = ShardStore(spark, f"{tmp_path}/store")
+    table = enriched_table.EnrichedTable(store, f"{tmp_path}/enriched", labels, None)
+    old, lone, withdrawn = event("e", -5 * DAY, "old"), event("e", 1, "b", None), event("e", -2 * DAY, "c")
+    withdrawn["table_id"] = "events_20251206"
+    events = [old, event("session_start", 0, character_name="pip"), lone, event("e", 2, "d")]
+    assert refreshed([*events, withdrawn], "events_20251201", "events_20251206") == [(1, 1, 0), (1, 1, 0), (3, 3, 0)]
+    before = files_by_day()
+
+    events += [event("e", DAY, brand_new_key="x"), lone]
+    store.reload(export(spark, *events), ["events_20251207"])
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(enriched_table, "enrich", interrupt)
+        table.refresh()
+    assert refreshed(events, "events_20251206") == [(1, 0, 0), (4, 1, 1), (1, 1, 0)]
+    assert len(before.items() & files_by_day().items()) == 1
+    assert table.refresh() is None
+
+
+def test_refreshes_end_with_the_totals_of_all_rows(spark, small):
+    report = queries.enriched_incremental_refresh(spark, small).toArrow().to_pandas()
+    last = report[report.run_no == 3].drop(columns=["run_no", "new_events", "revised_events"])
+    assert_same(pa.Table.from_pandas(last, preserve_index=False), defined("refreshed_day_totals", small))
+    assert report.new_events.sum() == last.event_count.sum() and report.revised_events.sum() > 0
+
+
+def test_nightly_run_without_events_publishes_an_empty_report_and_names_missing_labels(spark, labels, tmp_path, caplog):
+    labels = Labels(labels.table.where("raw_value <> 'ad_rewarded'"))
     run = NightlyRun.under(spark, str(tmp_path), date(2025, 12, 1), date(2025, 12, 8))
     (kpis,) = run.run(export(spark), export(spark).select("table_id"), labels).collect()
     assert list(kpis) == [None] * 3 + [0] * 17
+    assert [each.args for each in caplog.records if each.levelname == "WARNING"] == [("event_name", "Ad Rewarded")]
     for name in set(warehouse.REPORT_PAGES) - {"kpi_summary"}:
         assert spark.read.parquet(warehouse.dataset_folder(run.report_folder, name)).count() == 0
 
@@ -178,3 +232,12 @@ def test_player_batches_count_once_despite_repeats_and_interruptions(spark, tmp_
     for name, batch in [("later", later), ("earlier", earlier), ("later", later)]:
         PlayerHistory(spark, str(tmp_path)).merge(name, batch)
     assert history.read().drop("first_seen", "last_seen").collect() == [("a", 4, 2, 2, 1, 0, "A", "2")]
+
+
+def test_a_small_batch_does_not_rewrite_the_player_table(spark, tmp_path):
+    history = PlayerHistory(spark, str(tmp_path))
+    history.merge("all", export(spark, *(event("e", 0, f"p{number}") for number in range(500))))
+    before = set(tmp_path.rglob("*.parquet"))
+    history.merge("few", export(spark, *(event("e", 1, f"p{number}") for number in range(5))))
+    assert sum(parquet.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before) == 5
+    assert values(history.read().groupBy("total_events").count(), "count", order=["total_events"]) == [495, 5]

@@ -32,6 +32,13 @@ def test_tuning_leaves_a_sessions_own_settings_alone(spark):
         assert runtime.tune(spark).conf.get("spark.sql.codegen.hugeMethodLimit") == "65535"
 
 
+def test_running_a_query_changes_no_setting(spark, small):
+    session = spark.newSession()
+    before = session.conf.getAll
+    named_queries()["retention_rates"](session, small)
+    assert session.conf.getAll == before
+
+
 def test_scratch_space_is_the_clusters_shared_folder_or_an_error():
     def cluster(**conf: str):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
