@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from playtally.schema import HAS_PLAYER, PLAYER
 # Players with at least this many items have their latest one held out, to measure the recommendations.
 MIN_ITEMS_TO_HOLD_OUT = 3
 
-# Items are hashed into this many slots before they are gathered, which bounds both a basket and the model.
-_TASTE_SLOTS = 4096
 # A taste group's ranking starts as if from this many buyers with everyone's taste.
 _PRIOR_BUYERS = 5
 
@@ -80,14 +78,12 @@ def recommend(purchases: DataFrame, count: int = 3, tastes: int = 8, attempts: i
 
 
 def _taste_groups(training: DataFrame, tastes: int, attempts: int) -> DataFrame:
-    basket = {
-        "held_out": "max(held_out)",
-        "owned": "count(*)",
-        "slots": f"collect_set(pmod(xxhash64(item), {_TASTE_SLOTS}))",
-    }
-    hashing = HashingTF(inputCol="slots", outputCol="basket", numFeatures=_TASTE_SLOTS, binary=True)
-    baskets = hashing.transform(aggregate(training, [PLAYER], basket))
-    baskets = Normalizer(inputCol="basket", outputCol="features").transform(baskets).drop("slots", "basket")
+    """Cluster baskets as sparse vectors with one dimension per item, in the order of the items' names."""
+    basket = {"held_out": "max(held_out)", "owned": "count(*)", "items": "collect_list(item)"}
+    catalogue = sorted(item for (item,) in training.select("item").distinct().collect())
+    numbering = CountVectorizerModel.from_vocabulary(catalogue or [""], inputCol="items", outputCol="basket")
+    baskets = numbering.transform(aggregate(training, [PLAYER], basket))
+    baskets = Normalizer(inputCol="basket", outputCol="features").transform(baskets).drop("items", "basket")
     return with_clusters(checkpointed(baskets), tastes, attempts)
 
 

@@ -9,22 +9,22 @@ from playtally.functions.sql import aggregate, with_columns
 from playtally.operators.joins import join_on
 from playtally.runtime import checkpointed, run_together
 
-_POINTS_PER_TASK = 200_000
-# Among fewer points than this, seeding takes a step per cluster, so that it finds enough different ones.
-_FEW_POINTS = 100
+# The fit ends when no centre moves farther than this. One that runs out of passes first is an error.
+_SETTLED = 0.01
+_MAX_PASSES = 10_000
 
 
-def with_clusters(rows: DataFrame, clusters: int, attempts: int) -> DataFrame:
+def with_clusters(rows: DataFrame, clusters: int, attempts: int, tasks: int = 8) -> DataFrame:
     """Replace the rows' ``features`` vector by a ``cluster`` number, counted from 1 and from the largest.
 
     Equal vectors become one weighted point. The rows are read twice, so they should be checkpointed.
+    Seeding depends on how the points are laid out, so that is decided by them and ``tasks`` alone.
     """
     points = checkpointed(aggregate(rows, ["features"], {"weight": "count(*)"}))
-    count = points.count()
-    if count <= clusters:
+    if points.count() <= clusters:
         assigned = with_columns(points, {"prediction": "row_number() OVER (ORDER BY features)"})
     else:
-        assigned = _best_model(points, count, clusters, attempts).transform(points)
+        assigned = _best_model(points, clusters, attempts, tasks).transform(points)
     numbers = aggregate(assigned, ["prediction"], {"size": "sum(weight)"}).selectExpr(
         "prediction", "row_number() OVER (ORDER BY size DESC, prediction) AS cluster"
     )
@@ -32,16 +32,15 @@ def with_clusters(rows: DataFrame, clusters: int, attempts: int) -> DataFrame:
     return join_on(rows, by_point, ["features"]).drop("features")
 
 
-def _best_model(points: DataFrame, count: int, clusters: int, attempts: int) -> KMeansModel:
+def _best_model(points: DataFrame, clusters: int, attempts: int, tasks: int) -> KMeansModel:
     """Of several seeds, the one that uses the most clusters and then fits closest."""
-    # Seeding depends on how points are laid out, so the layout must depend on nothing but the points.
-    laid_out = points.repartition(count // _POINTS_PER_TASK + 1, "features").sortWithinPartitions("features")
-    laid_out = checkpointed(laid_out)
-    seeding_steps = clusters if count < _FEW_POINTS else 3
+    laid_out = checkpointed(points.repartition(tasks, "features").sortWithinPartitions("features"))
 
     def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
-        means = KMeans(k=clusters, seed=seed, initSteps=seeding_steps, maxIter=40, tol=0.01, weightCol="weight")
+        means = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=_MAX_PASSES, tol=_SETTLED, weightCol="weight")
         model = means.fit(laid_out)
+        if model.summary.numIter >= _MAX_PASSES:
+            raise RuntimeError("The clusters did not settle.")
         unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         # The cost's last digits depend on the order in which tasks finish.
         return unused, float(f"{model.summary.trainingCost:.9g}"), seed, model

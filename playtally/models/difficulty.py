@@ -1,96 +1,89 @@
 """Question difficulty that allows for who answered: a Rasch model with standard normal priors.
 
-An answer is a miss with probability ``1 / (1 + exp(skill - difficulty))``. Given the difficulties,
-each player's best skill follows from their own answers, so tasks solve for it on the spot and
-return only sums per question. Skills are never stored or shuffled, and the model that travels
-between passes has one number per question however many players there are.
+An answer is a miss with probability ``1 / (1 + exp(skill - difficulty))``. Every question and every
+player is a ``node`` with a ``value`` in one table, and a pass joins that table with the answers and sums
+per node. The nodes take diagonal Newton steps with Anderson acceleration, for which only the products
+of the last few steps with each other leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.functions.sql import aggregate, with_columns
-from playtally.operators.grids import axis
+from playtally.operators.joins import join_on
 from playtally.runtime import checkpointed
 from playtally.schema import PLAYER
+from playtally.sources.files import stored_pass
 
-MAX_QUESTIONS = 1_000_000
-MAX_PASSES = 300
-_REMEMBERED_PASSES = 8
+_REMEMBERED_PASSES = 10
+# A question and its players move at once, so full steps would overshoot.
+_DAMPING = 0.75
 
 
-def rate_questions(answers: DataFrame, tolerance: float = 1e-3) -> DataFrame:
+def rate_questions(answers: DataFrame, tolerance: float = 2e-3) -> DataFrame:
     """Each question's answer counts, its difficulty, and the chance that an average player misses it."""
-    outcomes = {"tries": "count(*)", "misses": "count_if(missed)"}
-    cells = checkpointed(aggregate(answers, [PLAYER, "question_address"], outcomes))
+    ends = ["concat('q', question_address) AS question", f"concat('p', {PLAYER}) AS player"]
+    cells = checkpointed(aggregate(answers, ends, {"tries": "count(*)", "misses": "count_if(missed)"}))
     counts = {"answer_count": "sum(tries)", "miss_count": "sum(misses)", "player_count": "count(*)"}
-    numbers = checkpointed(axis(cells, ["question_address"], "number"))
-    size = numbers.count()
-    if size > MAX_QUESTIONS:
-        raise ValueError(f"The model holds at most {MAX_QUESTIONS} questions, but the answers name {size}.")
-
-    # A player's record has one entry per question, so the check above bounds it too.
-    record = {"record": "collect_list(struct(number - 1 AS question, tries, misses))"}
-    records = checkpointed(aggregate(cells.join(numbers, "question_address"), [PLAYER], record).select("record"))
-    fitted = _minimise(lambda difficulty: _derivatives(records, difficulty), size, tolerance)
-
-    table = pa.table({"number": np.arange(1, size + 1, dtype=np.int32), "difficulty": fitted.round(6)})
-    rated = aggregate(cells, ["question_address"], counts).join(numbers, "question_address")
-    rated = rated.join(answers.sparkSession.createDataFrame(table), "number").drop("number")
+    rated = aggregate(cells, ["question AS node"], counts).join(_fit(cells, tolerance), "node")
+    rated = rated.selectExpr("substr(node, 2) AS question_address", *counts, "round(value, 6) AS difficulty")
     return with_columns(rated, {"miss_chance": "1 / (1 + exp(-difficulty))"})
 
 
-def _derivatives(records: DataFrame, difficulty: np.ndarray) -> np.ndarray:
-    """One pass. Rows: the loss's gradient, and the diagonal and row sums of its Hessian, with skills solved out."""
-    size = len(difficulty)
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, size))
-        for batch in batches:
-            player = batch.column(0).value_parent_indices().to_numpy()
-            question, tries, misses = (field.to_numpy() for field in batch.column(0).flatten().flatten())
-            skill = np.zeros(batch.num_rows)
-            # Newton steps of at most 1 always converge on a logistic curve.
-            while True:
-                chance = 1 / (1 + np.exp(skill[player] - difficulty[question]))
-                residual, weight = tries * chance - misses, tries * chance * (1 - chance)
-                stiffness = 1 + np.bincount(player, weight, len(skill))
-                step = (np.bincount(player, residual, len(skill)) - skill) / stiffness
-                if np.abs(step).max(initial=0) < 1e-9:
-                    break
-                skill += np.clip(step, -1, 1)
-            leverage = weight / stiffness[player]
-            for total, values in zip(sums, (residual, weight * (1 - leverage), leverage)):
-                total += np.bincount(question, values, size)
-        seen = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([seen, *sums[:, seen]], names=["question", "gradient", "diagonal", "row_sum"])
-
-    partial = records.mapInArrow(per_task, "question long, gradient double, diagonal double, row_sum double")
-    totals = np.stack([difficulty, np.ones(size), np.ones(size)])
-    for question, *sums in partial.groupBy("question").sum("gradient", "diagonal", "row_sum").collect():
-        totals[:, question] += sums
-    return totals
-
-
-def _minimise(derivatives: Callable[[np.ndarray], np.ndarray], size: int, tolerance: float) -> np.ndarray:
-    """Diagonal Newton steps with Anderson acceleration, which starts afresh whenever it makes things worse.
-
-    The Hessian is diagonally dominant, so the gradient over its row sums bounds the distance to the optimum.
-    """
-    point, history, last_length = np.zeros(size), [], np.inf
-    for _ in range(MAX_PASSES):
-        gradient, diagonal, row_sums = derivatives(point)
-        if np.abs(gradient / row_sums).max(initial=0) < tolerance:
-            return point
-        step = np.clip(-gradient / diagonal, -1, 1)
-        length = np.linalg.norm(step)
-        history = [*(history[-_REMEMBERED_PASSES:] if length < last_length else []), (point + step, step)]
-        targets, steps = (np.diff(np.array(each), axis=0) for each in zip(*history))
-        mix = np.linalg.lstsq(steps.T, step, rcond=1e-8)[0]
-        point, last_length = point + np.clip(step - mix @ targets, -1, 1), length
-    raise RuntimeError(f"Question difficulties did not settle in {MAX_PASSES} passes.")
+def _fit(cells: DataFrame, tolerance: float) -> DataFrame:
+    """The Hessian's rows sum to 1, so no value is farther from its optimum than the largest gradient."""
+    nodes = cells.selectExpr("stack(2, question, player) AS node").distinct()
+    nodes = nodes.selectExpr("node", "0D AS value", "CAST(array() AS array<struct<step: double, aim: double>>) AS past")
+    remembered, last_length = 0, math.inf
+    while True:
+        nodes = stored_pass(_with_step(nodes, cells, remembered))
+        products, gradient = _step_products(nodes)
+        if gradient < tolerance:
+            return nodes
+        # Acceleration starts afresh whenever it has made things worse.
+        kept = len(products) if products[0, 0] < last_length else 1
+        nodes = _moved(nodes, _blend(products[:kept, :kept]))
+        remembered, last_length = min(kept, _REMEMBERED_PASSES), products[0, 0]
+
+
+def _with_step(nodes: DataFrame, cells: DataFrame, remembered: int) -> DataFrame:
+    """Work out each node's ``gradient`` and ``stiffness``, and put its step in front of its ``past`` ones."""
+    values = nodes.select("node", "value")
+    paired = join_on(cells, values.toDF("question", "difficulty"), ["question"])
+    paired = join_on(paired, values.toDF("player", "skill"), ["player"])
+    ends = paired.selectExpr("*", "1 / (1 + exp(skill - difficulty)) AS chance")
+    ends = ends.selectExpr("*", "stack(2, question, 1, player, -1) AS (node, side)")
+    sums = {"pull": "sum(side * (tries * chance - misses))", "stiffness": "1 + sum(tries * chance * (1 - chance))"}
+    step = f"greatest(-1D, least(1D, -{_DAMPING}D * (pull + value) / stiffness))"
+    past = f"array_prepend(slice(past, 1, {remembered}), struct({step} AS step, value + {step} AS aim))"
+    return with_columns(nodes.join(aggregate(ends, ["node"], sums), "node"), {"gradient": "pull + value", "past": past})
+
+
+def _step_products(nodes: DataFrame) -> tuple[np.ndarray, float]:
+    """The weighted inner products of the past steps, latest first, and the largest gradient."""
+    each = "flatten(transform(past, a -> transform(past, b -> stiffness * a.step * b.step)))"
+    terms = nodes.selectExpr("gradient", f"posexplode({each}) AS (place, term)")
+    sums = sorted(aggregate(terms, ["place"], {"product": "sum(term)", "largest": "max(abs(gradient))"}).collect())
+    size = math.isqrt(len(sums))
+    return np.reshape([row.product for row in sums], (size, size)), sums[0].largest if sums else 0.0
+
+
+def _blend(products: np.ndarray) -> list[float]:
+    """The weights, summing to 1, under which the past steps come closest to cancelling out."""
+    changes = np.diff(np.eye(len(products)), axis=0)
+    changes /= np.sqrt(np.abs(np.diag(changes @ products @ changes.T)) + 1e-300)[:, None]
+    mix = np.linalg.lstsq(changes @ products @ changes.T, changes @ products[0], rcond=1e-10)[0]
+    return (np.eye(len(products))[0] - mix @ changes).tolist()
+
+
+def _moved(nodes: DataFrame, weights: list[float]) -> DataFrame:
+    """Move towards that blend of the past aims, in a straight line and no value by more than 1."""
+    aims = F.zip_with(F.slice("past.aim", 1, len(weights)), F.lit(weights), lambda aim, weight: aim * weight)
+    move = F.aggregate(aims, -F.col("value"), lambda total, term: total + term)
+    (longest,) = nodes.agg(F.max(F.abs(move))).first()
+    return nodes.select("node", (F.col("value") + move / max(longest, 1.0)).alias("value"), "past")

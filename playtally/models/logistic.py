@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _MAX_LOG_ODDS = 20
 # The order in which tasks finish changes the last bits of a fit; rounding hides that.
 _WEIGHT_PLACES = 6
+# The fit ends when the loss stops falling. One that runs out of passes first is an error.
+_MAX_PASSES = 10_000
 
 
 def fit_probability(training: DataFrame, outcome: str, features: Sequence[str], prior_rows: float = 20.0) -> str:
@@ -29,7 +31,9 @@ def fit_probability(training: DataFrame, outcome: str, features: Sequence[str],
     examples = training.select(
         array_to_vector(F.expr(f"array({values})")).alias("features"), F.expr(f"CAST({outcome} AS DOUBLE) AS label")
     )
-    model = LogisticRegression(regParam=prior_rows / rows, tol=1e-6, maxIter=50).fit(examples)
+    model = LogisticRegression(regParam=prior_rows / rows, tol=1e-6, maxIter=_MAX_PASSES).fit(examples)
+    if model.summary.totalIterations >= _MAX_PASSES:
+        raise RuntimeError("The regression did not settle.")
     weights = zip([model.intercept, *model.coefficients], ["1", *features])
     log_odds = " + ".join(f"{weight:.{_WEIGHT_PLACES}f}D * ({feature})" for weight, feature in weights)
     return f"1 / (1 + exp(-greatest(least({log_odds}, {_MAX_LOG_ODDS}D), -{_MAX_LOG_ODDS}D)))"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from playtally.functions.sql import aggregate
 from playtally.operators.joins import join_on
 from playtally.runtime import checkpointed
+from playtally.sources.files import stored_pass
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = checkpointed(links.distinct())
     while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = stored_pass(_small_star(_large_star(links)))
     return links
 
 

@@ -40,6 +40,15 @@ def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stored_pass(rows: DataFrame) -> DataFrame:
+    """One pass of a loop, written to a new scratch folder and read back.
+
+    A checkpoint would keep Spark's estimate of its size. Joins multiply those, so that after a dozen
+    passes the planner spends minutes on numbers with millions of digits.
+    """
+    return store(rows, scratch_folder(rows.sparkSession, "pass"))
+
+
 @contextmanager
 def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
     """Rows that several jobs read, written to a new scratch folder that is removed again afterwards."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 from math import prod
 from operator import itemgetter
 
@@ -12,7 +13,7 @@ import pytest
 
 from playtally.events.flatten import ParamKeys, flatten
 from playtally.models import answers, baskets, churn, difficulty, outlook, queries, segments
-from tests.support import DAY, assert_same, defined, event, export
+from tests.support import DAY, assert_same, defined, event, export, table_of
 
 ANSWER_SCHEMA = (
     "user_pseudo_id string, event_timestamp long, event_bundle_sequence_id long, batch_event_index long,"
@@ -48,9 +49,8 @@ def exact_difficulties(players, questions, missed) -> dict[str, float]:
     return dict(zip(names, weights))
 
 
-def test_outlook_solves_its_equations(spark, medium):
-    found = {row.event_name: row for row in queries.session_outlook(spark, medium).collect()}
-    steps = defined("event_transitions", medium).to_pylist()
+def assert_outlook_fits(rows: list, steps: list[dict]) -> None:
+    found = {row.event_name: row for row in rows}
     assert set(found) == {step["from_event"] for step in steps}
     for name, row in found.items():
         own = [step for step in steps if step["from_event"] == name]
@@ -62,11 +62,22 @@ def test_outlook_solves_its_equations(spark, medium):
             assert row[chance] == pytest.approx(further)
 
 
-def test_outlook_of_a_chain_too_large_to_solve_directly(spark):
-    steps = [("start", "ad_rewarded", 1, 0.25), ("start", "menu", 3, 0.75), ("menu", "ad_rewarded", 1, 0.5)]
-    steps += [("menu", None, 1, 0.5), ("ad_rewarded", "app_exception", 2, 1.0), ("app_exception", None, 2, 1.0)]
-    table = spark.createDataFrame(steps, "from_event string, to_event string, transition_count long, share double")
-    assert_same(outlook.outlook(table, max_direct_states=1), outlook.outlook(table))
+def test_outlook_solves_its_equations(spark, medium):
+    steps = defined("event_transitions", medium).to_pylist()
+    assert_outlook_fits(queries.session_outlook(spark, medium).collect(), steps)
+
+
+def test_outlook_of_many_names_with_long_loops(spark):
+    names = [f"name {number}" for number in range(600)]
+    sessions = [[*names * 3, "ad_rewarded"], ["bot"] * 5000, [*["ping", "pong"] * 4000, "app_exception", *names[::7]]]
+    counts = Counter(step for session in sessions for step in pairwise([*session, None]))
+    leaving = Counter(name for session in sessions for name in session)
+    steps = [(*step, count, count / leaving[step[0]]) for step, count in counts.items()]
+    table = table_of(spark, "from_event string, to_event string, transition_count long, share double", steps)
+    rows = outlook.outlook(table).collect()
+    assert_outlook_fits(rows, table.toArrow().to_pylist())
+    assert {row.event_name: row.expected_remaining for row in rows}["bot"] == pytest.approx(4999)
+    assert outlook.outlook(table.limit(0)).collect() == []
 
 
 def test_difficulties_are_the_optimum(spark, medium):
