@@ -27,6 +27,9 @@ class Limits:
     peak_hours_per_day: float = 12
 
 
+# How clients spell the gold currency.
+RAW_GOLD_NAMES = ("gold", "Gold")
+
 # What each signal points to when it is over its limit.
 REASONS = {
     "bot_pace": ("peak_events_per_minute", "peak_answers_per_minute"),
@@ -41,7 +44,7 @@ def score_players(events: DataFrame, limits: Limits = Limits(), rules: Rules = D
     Limits are fixed rather than learned, so a flood of bots can't make itself look normal, and
     events count once, so a client that sends them again isn't taken for a fast one.
     """
-    accounts = reconcile_gold(events, currency="gold")
+    accounts = reconcile_gold(events, RAW_GOLD_NAMES)
     gold = aggregate(accounts, [PLAYER], {"largest_unexplained_gold": "max(unexplained_gold)"})
     signals = _activity(events, rules).join(gold, PLAYER, "left")
     signals = with_columns(signals, {"largest_unexplained_gold": "greatest(largest_unexplained_gold, 0D)"})

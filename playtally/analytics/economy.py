@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from playtally.functions.sql import aggregate, flag, literal, with_columns
+from playtally.functions.sql import aggregate, flag, one_of, with_columns
 from playtally.operators.repeats import once_per_identity
 from playtally.operators.timeline import RunningSum, Timeline
 from playtally.schema import HAS_PLAYER, PLAYER
@@ -12,16 +14,16 @@ from playtally.schema import HAS_PLAYER, PLAYER
 GOLD_TOLERANCE = 0.5
 
 
-def reconcile_gold(events: DataFrame, currency: str = "Gold") -> DataFrame:
+def reconcile_gold(events: DataFrame, gold_names: Sequence[str] = ("Gold",)) -> DataFrame:
     """Each reported gold balance against the one before plus earnings and spending in between.
 
-    What remains unexplained points to lost events or to cheating. ``currency`` is gold's name in these events.
+    What remains unexplained points to lost events or to cheating.
     """
     is_report = "(raw_event_name = 'start_currencies' AND event_params__gold IS NOT NULL)"
     earns, spends = "raw_event_name = 'earn_virtual_currency'", "raw_event_name = 'spend_virtual_currency'"
     bears_on_gold = f"raw_event_name = 'start_currencies' OR {earns} OR {spends}"
     entries = once_per_identity(events.where(f"{HAS_PLAYER} AND ({bears_on_gold})"))
-    entries = entries.where(f"{is_report} OR event_params__currency_name = {literal(currency)}")
+    entries = entries.where(f"{is_report} OR {one_of('event_params__currency_name', gold_names)}")
     entries = Timeline.of(events, [PLAYER]).scan(entries, {"reports_so_far": RunningSum(flag(is_report))})
 
     # Every entry bears on the next report's account. A report also closes its own.

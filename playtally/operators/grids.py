@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,13 @@ def along_axis(rows: DataFrame, values: DataFrame, position: str) -> DataFrame:
 
 
 def widen(
-    cells: DataFrame, keys: Sequence[str], title: str, value: str, order: str = "", rows: DataFrame | None = None
+    cells: DataFrame,
+    keys: Sequence[str],
+    title: str,
+    value: str,
+    order: str | None = None,
+    rows: DataFrame | None = None,
+    column_name: Callable[[str], str] = storable_name,
 ) -> DataFrame:
     """One row per key and one zero-filled column per non-null ``title``, arranged by ``order`` or by title.
 
@@ -43,7 +49,7 @@ def widen(
     leading = narrow.columns[:-1]
     columns = [f"coalesce(_cells[{literal(name)}], 0) AS _{number}" for number, name in enumerate(titles)]
     wide = narrow.selectExpr(*map(identifier, leading), *columns)
-    return wide.toDF(*distinct_names([*leading, *map(storable_name, titles)]))
+    return wide.toDF(*distinct_names([*leading, *map(column_name, titles)]))
 
 
 def with_share_of_total(counts: DataFrame, value: str, share: str) -> DataFrame:

@@ -6,7 +6,7 @@ import hashlib
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.config import DEFAULT_RULES, Rules
@@ -117,6 +117,11 @@ class EnrichedTable:
         return enrich(flat, self._labels, self._rules).withColumn("refresh_no", F.lit(number))
 
 
+def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the table in a folder, for readers that don't maintain it."""
+    return MergeTable(spark, folder, BY_EVENT_DAY).read()
+
+
 def day_totals(enriched: DataFrame, refresh_no: int | None) -> DataFrame:
     """Control totals per date, with the rows that one refresh brought and those that it revised."""
     is_fresh = "FALSE" if refresh_no is None else f"refresh_no = {refresh_no}"

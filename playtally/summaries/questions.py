@@ -84,5 +84,5 @@ def matrices(questions: DataFrame, metrics: Sequence[str]) -> DataFrame:
     cells = mean_ratios(questions, metrics).unpivot(list(QUESTION), list(metrics), "metric", "mean_ratio")
     titles = {"title": "concat('T', tier, '-Q', question_index)", "place": "struct(tier, question_index)"}
     cells = checkpointed(with_columns(cells, titles))
-    wide = widen(cells, ["metric", "character_name"], "title", "mean_ratio", order="place")
+    wide = widen(cells, ["metric", "character_name"], "title", "mean_ratio", order="place", column_name=str)
     return wide.orderBy("metric", F.lower("character_name"), "character_name")

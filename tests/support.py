@@ -81,6 +81,15 @@ def interrupt(*_: Any) -> None:
     raise Interrupted
 
 
+def lose_executor(spark: SparkSession) -> None:
+    """Forget every cached block and every shuffle output, as when the only executor dies."""
+    context = spark.sparkContext._jsc
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def initial_plan(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

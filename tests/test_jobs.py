@@ -80,7 +80,7 @@ def test_a_refresh_reworks_only_touched_sessions_and_equals_a_rebuild(spark, lab
         store.reload(export(spark, *events), names)
         refresh_no = table.refresh()
         rebuilt = enrich_export(export(spark, *events), labels).drop("file_row")
-        assert_same(table.read().select(rebuilt.columns), rebuilt)
+        assert_same(enriched_table.read_enriched(spark, f"{tmp_path}/enriched").select(rebuilt.columns), rebuilt)
         totals = enriched_table.day_totals(table.read(), refresh_no)
         return values(totals, "event_count", "new_events", "revised_events", order=["event_date"])
 

@@ -6,16 +6,7 @@ import pytest
 
 from playtally import runtime
 from playtally.catalog import named_queries
-from tests.support import assert_same, settings
-
-
-def lose_executor(spark) -> None:
-    """Forget every cached block and every shuffle output, as when the only executor dies."""
-    context = spark.sparkContext._jsc
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+from tests.support import assert_same, lose_executor, settings
 
 
 @pytest.mark.parametrize("query", ["identity_groups", "purchase_itemsets", "peak_concurrent_sessions"])
