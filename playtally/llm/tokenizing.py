@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -14,13 +15,14 @@ from tokenizers.pre_tokenizers import ByteLevel
 from playtally.llm.arrays import flat_bytes, offsets_of, texts_from
 
 _PIECES_PER_CALL = 256
+_REMEMBERED_PIECES = 2**19
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, without truncation, padding or added tokens.
 
-    Byte-level BPE never merges across the start of a run of white space. For such a tokenizer the texts are
-    cut there and each distinct piece is encoded once, which yields the same ids several times faster.
+    Byte-level BPE never merges across the end of a word. For such a tokenizer the texts are cut there and
+    the ids of pieces seen before are reused, which yields the same ids several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -31,6 +33,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
         self._token_bytes = self._byte_lengths(vocabulary) if self._encodes_piecewise(vocabulary) else None
+        self._pieces, self._piece_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and their offsets. The texts must be valid UTF-8; null is empty."""
@@ -40,8 +43,11 @@ class Encoder:
         is_start = _safe_cuts(data)
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
-        pieces = texts_from(data, starts).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        known = len(self._pieces)
+        pieces = pa.concat_arrays([self._pieces, texts_from(data, starts)]).dictionary_encode()
+        piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(pieces.dictionary[known:])])
+        self._pieces, self._piece_ids = pieces.dictionary[:_REMEMBERED_PIECES], piece_ids[:_REMEMBERED_PIECES]
+        ids = piece_ids.take(pieces.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(starts, offsets)].astype(np.int64)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
@@ -71,7 +77,7 @@ class Encoder:
             and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
             and all(byte in vocabulary for byte in ByteLevel.alphabet())
             and not any(
-                token.lstrip or token.rstrip or token.single_word or token.content.split() != [token.content]
+                token.lstrip or token.rstrip or token.single_word or re.search(r"[\s.,]", token.content)
                 for token in self._tokenizer.get_added_tokens_decoder().values()
             )
         )
@@ -86,12 +92,15 @@ class Encoder:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each offset up to the end: whether a space or line break follows a character that surely isn't one.
+    """For each offset up to the end: whether a word surely ends there.
 
-    Those are the visible ASCII characters and the two-byte characters from U+00C0 on.
+    One does where a full stop or comma follows an ASCII letter, and where a space or line break follows a
+    visible ASCII character or a two-byte character from U+00C0 on.
     """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    lowered, following = data[:-1] | 0x20, data[1:]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    cuts[1:-1] = visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
+    cuts[1:-1] |= (lowered >= ord("a")) & (lowered <= ord("z")) & ((following == ord(".")) | (following == ord(",")))
     return cuts

@@ -30,7 +30,7 @@ from tests.llm.samples import AWKWARD, bag, prose, with_clashes
 from tests.support import table_of
 
 PAGES = "page_id long, url string, html string, second long"
-FRAGMENTS = [*" \n\t\u00a0\u2029\x85aé語😀7!", "  ", "The", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u2029\x85aé語😀7!.,'@[", "  ", "The", "'s", "<|endoftext|>"]
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> Path:
