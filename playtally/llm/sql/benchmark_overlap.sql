@@ -6,13 +6,13 @@ WITH texts AS (
     FROM (SELECT doc_id AS id, FALSE AS is_item, text FROM documents UNION ALL SELECT item_id, TRUE, text FROM benchmark)
 ), windows AS (
     SELECT id::VARCHAR AS item_id, least(len(words), 10) AS length, unnest(
-        list_transform(generate_series(1, greatest(len(words) - 9, 1)), i -> array_to_string(words[i:i + 9], ' '))
+        [array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))]
     ) AS phrase
     FROM texts
     WHERE is_item AND len(words) > 0
 ), phrases AS (
     SELECT id, unnest(generate_series(1, len(words) - length + 1)) AS first, unnest(
-        list_transform(generate_series(1, len(words) - length + 1), i -> array_to_string(words[i:i + length - 1], ' '))
+        [array_to_string(words[i:i + length - 1], ' ') FOR i IN generate_series(1, len(words) - length + 1)]
     ) AS phrase
     FROM texts, (SELECT DISTINCT length FROM windows)
     WHERE NOT is_item

@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from playtally.llm import queries
 from tests.llm.samples import ORDINARY, Document, bag, prose, words
-from tests.support import assert_same, defined, table_of
+from tests.support import assert_same, defined, lose_executor, table_of
 
 
 @pytest.mark.parametrize("query", [queries.exact_duplicates, queries.benchmark_overlap])
@@ -25,6 +25,25 @@ def test_shards_match_their_definition(spark, medium):
     assert all(row["text_crc32"] == zlib.crc32(texts[row["doc_id"]].encode()) for row in found.to_pylist())
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "key"),
+    [
+        (queries.source_mix, "documents", "doc_id"),
+        (queries.language_model_scores, "documents", "doc_id"),
+        (queries.stored_tokens, "documents", "doc_id"),
+        (queries.near_duplicate_groups, "documents", "doc_id"),
+        (queries.archived_captures, "pages", "page_id"),
+        (queries.url_verdicts, "pages", "page_id"),
+    ],
+)
+def test_query_covers_its_table_and_survives_the_loss_of_an_executor(spark, small, query, table, key):
+    result = query(spark, small)
+    before = result.toArrow()
+    assert_same(before.select([key]), queries.table(spark, small, table).select(key))
+    lose_executor(spark)
+    assert_same(result, before)
+
+
 def test_held_out_languages_are_right_and_scores_calibrated(spark, large):
     truth = queries.table(spark, large, "documents").select("doc_id", "lang")
     rows = queries.language_predictions(spark, large).join(truth, "doc_id").collect()
