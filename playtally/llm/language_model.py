@@ -24,6 +24,8 @@ from playtally.llm.lookups import look_up
 from playtally.llm.token_blocks import BLOCK_SCHEMA, END_SHAPE, SHAPES, Block, encode_blocks, word_shapes
 from playtally.runtime import checkpointed, shuffle_partitions
 
+# A task holds one part of the vocabulary at a time, so the parts grow in number rather than in size.
+_DOCUMENTS_PER_PART = 20_000
 _SCORE_SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -42,7 +44,7 @@ class Corpus:
     @classmethod
     def encode(cls, documents: DataFrame, held_out: Column | bool = False, parts: int | None = None) -> Corpus:
         """Documents for which ``held_out`` is true are scored but not learned from."""
-        parts = parts or shuffle_partitions(documents.sparkSession)
+        parts = parts or max(shuffle_partitions(documents.sparkSession), documents.count() // _DOCUMENTS_PER_PART)
         rows = documents.select(
             F.col("doc_id").cast("long"),
             F.lit(held_out).eqNullSafe(True).alias("held_out"),
