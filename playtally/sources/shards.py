@@ -115,7 +115,7 @@ class ShardStore:
 
     @property
     def fetches(self) -> files.Journal:
-        """The shard names of each fetch, noted before it begins, so that no change to the store goes unnoticed."""
+        """The shard names of each ingest and reload, noted before it begins, so that even half of one is noticed."""
         return files.Journal(self.spark, f"{self.folder}/fetches")
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:

@@ -101,6 +101,10 @@ def test_a_refresh_reworks_only_touched_sessions_and_equals_a_rebuild(spark, lab
     assert len(before.items() & files_by_day().items()) == 1
     assert table.refresh() is None
 
+    before = files_by_day()
+    store.reload(export(spark), ["events_20251231"])
+    assert table.refresh() == 3 and files_by_day() == before
+
 
 def test_refreshes_end_with_the_totals_of_all_rows(spark, small):
     report = queries.enriched_incremental_refresh(spark, small).toArrow().to_pandas()
