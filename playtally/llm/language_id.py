@@ -15,7 +15,8 @@ from playtally.llm.sampling import balanced_sample
 from playtally.llm.subword_model import BUCKET_BITS, Examples, SubwordModel, Subwords
 
 UNDETERMINED = "und"
-_CALIBRATE_ON_ONE_IN = 5
+# Which of a language's sampled texts serve only to calibrate. A language with few has none to spare.
+_SPARE_TEXTS = slice(20, None, 5)
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class Training:
     """The model learns from at most ``sample_rows`` labelled texts, about equally many per language.
 
     Each is represented by up to ``subwords_per_row`` subwords of words drawn from all of it, so the sample
-    takes at most four bytes times those two numbers. Every fifth text of a language serves only to calibrate.
+    takes at most four bytes times those two numbers. About a fifth of it is set aside for calibration.
     """
 
     sample_rows: int = 4000
@@ -64,7 +65,7 @@ class LanguageIdentifier:
         examples = Examples(labels, offsets[:-1], np.diff(offsets), subwords.values.to_numpy())
         spare = np.zeros(len(labels), bool)
         for label in range(len(languages)):
-            spare[np.flatnonzero(labels == label)[_CALIBRATE_ON_ONE_IN - 1 :: _CALIBRATE_ON_ONE_IN]] = True
+            spare[np.flatnonzero(labels == label)[_SPARE_TEXTS]] = True
 
         random = np.random.default_rng(training.seed)
         model = SubwordModel.train(

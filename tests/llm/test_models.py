@@ -43,6 +43,16 @@ def test_languages_are_recognised_and_anything_else_is_rejected(spark, awkward):
     assert {1, 2, 3, 4} <= {row[0] for row in dropped} <= set(range(1, 9))
 
 
+def test_a_handful_of_short_documents_is_kept(spark):
+    texts = {
+        "en": ["hello world", "The cat sat on a mat.", "quick brown fox", "It rains today", "why not", "Jump up!"],
+        "de": ["Guten Morgen", "Das ist ein Hund.", "zwölf Boxkämpfer", "Es regnet", "warum nicht"],
+        "fr": ["Où est la gare ?"],
+    }
+    rows = documents(spark, [Document(None, text, lang) for lang, own in texts.items() for text in own])
+    assert LanguageIdentifier.fit(rows).accepted(rows).count() == 12
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark, empty):
     identifier = LanguageIdentifier.fit(empty)
     rows = documents(spark, [Document(1, "some words"), Document(2, "?")])
