@@ -87,17 +87,17 @@ class EnrichedTable:
         touched = key_set(changes, _UNIT)
         outdated = with_matches(stored, touched, _UNIT).selectExpr("table_id", BY_EVENT_DAY).distinct().collect()
         sources = self._in_units(self._nested({*fetched, *(shard for shard, _ in outdated)}))
-        rows = checkpointed(with_matches(sources, touched, _UNIT))
-        numbered = Timeline.of(rows, [_DIGEST], [FILE_ROW]).scan(rows, {"copy_no": ROW_NUMBER})
-        compared = join_on(numbered, changes.select(*_UNIT, _DIGEST, "held"), [*_UNIT, _DIGEST], "left")
-        fresh = self._enrich(checkpointed(with_columns(compared, {"was_new": "(copy_no > held) IS TRUE"})), number)
 
         def swap(old: DataFrame, new: DataFrame) -> DataFrame:
             return stacked([without_matches(with_columns(old, _LONE), touched, _UNIT).drop(*_LONE), new])
 
-        # Spark would take very long to infer constraints for a checkpoint or a join of the whole enrichment plan.
-        with files.stored_meanwhile(fresh) as written:
-            self._table.merge(written, swap, self.edition, also={day for _, day in outdated})
+        # A checkpoint would remember how the digest follows from every other column. Spark then restates
+        # that for each combination of their later names, which takes it longer than any job.
+        with (
+            files.stored_meanwhile(with_matches(sources, touched, _UNIT)) as rows,
+            files.stored_meanwhile(_marked_new(rows, changes)) as marked,
+        ):
+            self._table.merge(self._enrich(marked, number), swap, self.edition, also={day for _, day in outdated})
 
     def _nested(self, shards: Collection[str] | None = None) -> DataFrame:
         """The digest ignores columns that are null, so it doesn't change when the export's schema grows."""
@@ -117,6 +117,13 @@ class EnrichedTable:
         return enrich(flat, self._labels, self._rules).withColumn("refresh_no", F.lit(number))
 
 
+def _marked_new(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Of the copies of a row, those beyond the number ``held`` before are new."""
+    numbered = Timeline.of(rows, [_DIGEST], [FILE_ROW]).scan(rows, {"copy_no": ROW_NUMBER})
+    compared = join_on(numbered, changes.select(*_UNIT, _DIGEST, "held"), [*_UNIT, _DIGEST], "left")
+    return with_columns(compared, {"was_new": "(copy_no > held) IS TRUE"})
+
+
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of the table in a folder, for readers that don't maintain it."""
     return MergeTable(spark, folder, BY_EVENT_DAY).read()

@@ -106,7 +106,7 @@ def test_a_refresh_reworks_only_touched_sessions_and_equals_a_rebuild(spark, lab
     assert table.refresh() == 3 and files_by_day() == before
 
 
-def test_refreshes_end_with_the_totals_of_all_rows(spark, small):
+def test_refreshes_end_with_the_totals_of_all_rows(spark, small, cutting_small_groups):
     report = queries.enriched_incremental_refresh(spark, small).toArrow().to_pandas()
     last = report[report.run_no == 3].drop(columns=["run_no", "new_events", "revised_events"])
     assert_same(pa.Table.from_pandas(last, preserve_index=False), defined("refreshed_day_totals", small))
