@@ -98,7 +98,8 @@ class Contamination:
         prints = prints.where("fingerprint IS NOT NULL OR is_first")
         matched = join_on(prints, self._benchmark_fingerprints(), ["fingerprint"], "left")
         found = matched.where("lengths IS NOT NULL OR is_first")
-        return found.select(*_KEY, "n_words", "is_first", "position", "stretch", "lengths")
+        stretch = "IF(lengths IS NULL, NULL, stretch) AS stretch"
+        return found.selectExpr(*_KEY, "n_words", "is_first", "position", stretch, "lengths")
 
     def _benchmark_fingerprints(self) -> DataFrame:
         """Each distinct fingerprint, with the ``lengths`` of the windows that it stands for."""
