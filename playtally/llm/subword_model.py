@@ -27,7 +27,7 @@ from playtally.llm.arrays import (
 BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_BYTES_AT_ONCE = 4 * 2**20
+_BYTES_AT_ONCE = 2**20
 _NON_LETTERS_TO_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
 
 # Subwords per example. Short examples teach the model to cope with short texts.
@@ -70,7 +70,8 @@ class Subwords(NamedTuple):
     def shuffled(self, limit: int, random: np.random.Generator) -> np.ndarray:
         """The subwords of words drawn from all over the texts, up to a limit."""
         drawn = random.permutation(self.words[self.buckets_per_word[self.words] > 0])[:limit]
-        return self.buckets[ranges(offsets_of(self.buckets_per_word)[drawn], self.buckets_per_word[drawn])[:limit]]
+        places = ranges(offsets_of(self.buckets_per_word)[drawn], self.buckets_per_word[drawn])
+        return self.buckets[places[:limit]].astype(np.int32)
 
 
 class Examples(NamedTuple):
