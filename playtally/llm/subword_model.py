@@ -35,6 +35,7 @@ _TRAINING_LENGTHS = (16, 32, 64, 128)
 _CALIBRATION_LENGTHS = (8, 16, 32, 64, 256)
 _BATCH = 32
 _CALIBRATION_BATCH = 1000
+_PRIOR_WEIGHT = 0.5
 
 
 class Subwords(NamedTuple):
@@ -130,13 +131,17 @@ class SubwordModel:
         return cls(np.asfortranarray(embeddings @ directions), reduced, biases)
 
     def calibrated(self, examples: Examples, random: np.random.Generator) -> SubwordModel:
-        """The scaling under which the probabilities of unseen examples, long and short, are truest."""
+        """The scaling under which the probabilities of unseen examples, long and short, are truest.
+
+        The fewer the examples, the closer it is held to no scaling at all.
+        """
         drawn = [examples.draw(_CALIBRATION_BATCH, n, len(self.biases) - 1, random) for n in _CALIBRATION_LENGTHS]
         runs = [(self.embeddings[buckets].mean(axis=1), labels, counts) for buckets, labels, counts in drawn]
         means, labels, counts = map(np.concatenate, zip(*runs))
 
         def loss(model: SubwordModel) -> float:
-            return -np.log(model._probabilities(means, counts)[np.arange(len(labels)), labels] + 1e-12).mean()
+            surprise = -np.log(model._probabilities(means, counts)[np.arange(len(labels)), labels] + 1e-12).mean()
+            return surprise + _PRIOR_WEIGHT * np.sum(np.log([model.sharpness, model.doubt]) ** 2) / len(examples.labels)
 
         grid = product(np.geomspace(0.25, 4, 9), np.geomspace(1, 128, 8))
         return min((replace(self, sharpness=sharpness, doubt=doubt) for sharpness, doubt in grid), key=loss)
