@@ -22,7 +22,6 @@ from pyspark.sql.types import ArrayType
 
 from playtally.functions.sql import aggregate, named, with_columns
 from playtally.operators.joins import broadcast_if_small
-from playtally.runtime import checkpointed
 from playtally.schema import EVENT_ORDER
 
 # Groups with up to this many rows are never cut.
@@ -179,13 +178,15 @@ class Timeline:
         least_slice = max(small_group // MIN_SLICES_PER_GROUP, 1)
         least_samples = min(SAMPLES_PER_SLICE, least_slice)
         sample = rows.sample(fraction=least_samples / least_slice, seed=0)
-        sample = checkpointed(sample.selectExpr(f"{timeline._leader} AS leader", f"{timeline._position} AS position"))
-        buckets = aggregate(sample, [f"pmod(position._group, {slices})"], {"size": "count(*)"})
-        sizes = [row.size for row in buckets.collect()]
-        slice_samples = max(least_samples, sum(sizes) // slices + 1)
-        if max(sizes, default=0) <= slice_samples * MIN_SLICES_PER_GROUP:
-            return timeline
-        return timeline._cut(sample, slice_samples)
+        sample = sample.selectExpr(f"{timeline._leader} AS leader", f"{timeline._position} AS position").persist()
+        try:
+            buckets = aggregate(sample, [f"pmod(position._group, {slices})"], {"size": "count(*)"})
+            sizes = [row.size for row in buckets.collect()]
+            slice_samples = max(least_samples, sum(sizes) // slices + 1)
+            has_oversized = max(sizes, default=0) > slice_samples * MIN_SLICES_PER_GROUP
+            return timeline._cut(sample, slice_samples) if has_oversized else timeline
+        finally:
+            sample.unpersist()
 
     def scan(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """Add or replace one column per measure. All measures share one shuffle and one sort."""
