@@ -37,6 +37,8 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/es/"),
     UrlRule(BLOCK, "net", "/fr/"),
 )
+# Sites that no rule covers are unlike those the classifier learned from, so it must be sure before it blocks one.
+URL_BLOCK_PROBABILITY = 0.9
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -119,4 +121,5 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed. The classifier learns from a sample of those that the rules decide."""
     pages = table(spark, folder, "pages").select("page_id", "url")
-    return UrlClassifier.fit(label_by_rules(pages, URL_RULES)).judge(pages, URL_RULES).drop("url")
+    classifier = UrlClassifier.fit(label_by_rules(pages, URL_RULES))
+    return classifier.judge(pages, URL_RULES, URL_BLOCK_PROBABILITY).drop("url")
