@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,9 @@ from playtally.llm.subword_model import BUCKET_BITS, Examples, SubwordModel, Sub
 UNDETERMINED = "und"
 # Which of a language's sampled texts serve only to calibrate. A language with few has none to spare.
 _SPARE_TEXTS = slice(20, None, 5)
+_MODEL_SCHEMA = (
+    "languages array<string>, embeddings array<float>, weights array<float>, biases array<float>, scaling array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -55,23 +60,13 @@ class LanguageIdentifier:
     def fit(cls, documents: DataFrame, training: Training = Training()) -> LanguageIdentifier:
         labelled = documents.selectExpr("doc_id", f"{TEXT} AS text", "CAST(lang AS string) AS label")
         sample = balanced_sample(labelled, training.sample_rows, lambda drawn: _as_subwords(drawn, training))
-        table = sample.toArrow()
-        if not len(table):
+        fitted = sample.coalesce(1).mapInArrow(partial(_fit_sample, training=training), _MODEL_SCHEMA).toArrow()
+        if not len(fitted):
             return cls((), SubwordModel(np.zeros((2**BUCKET_BITS, 0)), np.zeros((0, 1)), np.zeros(1)))
-
-        languages, labels = np.unique(np.array(table["label"].to_pylist(), object), return_inverse=True)
-        subwords = table["subwords"].combine_chunks()
-        offsets = subwords.offsets.to_numpy()
-        examples = Examples(labels, offsets[:-1], np.diff(offsets), subwords.values.to_numpy())
-        spare = np.zeros(len(labels), bool)
-        for label in range(len(languages)):
-            spare[np.flatnonzero(labels == label)[_SPARE_TEXTS]] = True
-
-        random = np.random.default_rng(training.seed)
-        model = SubwordModel.train(
-            examples.subset(~spare), len(languages), training.dimensions, training.steps, training.learning_rate, random
-        )
-        return cls(tuple(languages), model.calibrated(examples.subset(spare), random) if spare.any() else model)
+        languages, *numbers = (column[0].values for column in fitted.columns)
+        embeddings, weights, biases, scaling = (values.to_numpy() for values in numbers)
+        embeddings, weights = embeddings.reshape(-1, 2**BUCKET_BITS).T, weights.reshape(-1, len(biases))
+        return cls(tuple(languages.to_pylist()), SubwordModel(embeddings, weights, biases, *scaling))
 
     def prediction(self) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected`` for the column ``text``."""
@@ -93,6 +88,35 @@ class LanguageIdentifier:
         return documents.where(~self.prediction()["rejected"])
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    """Train where the sample already is, so that only the model travels."""
+    if not (arrived := [batch for batch in batches if len(batch)]):
+        return
+    sample = pa.concat_batches(arrived)
+    languages, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
+    offsets = sample["subwords"].offsets.to_numpy()
+    examples = Examples(labels, offsets[:-1], np.diff(offsets), sample["subwords"].values.to_numpy())
+    spare = np.zeros(len(labels), bool)
+    for label in range(len(languages)):
+        spare[np.flatnonzero(labels == label)[_SPARE_TEXTS]] = True
+
+    random = np.random.default_rng(training.seed)
+    model = SubwordModel.train(
+        examples.subset(~spare), len(languages), training.dimensions, training.steps, training.learning_rate, random
+    )
+    if spare.any():
+        model = model.calibrated(examples.subset(spare), random)
+    yield pa.record_batch(
+        {
+            "languages": [languages.tolist()],
+            "embeddings": [model.embeddings.T.ravel()],
+            "weights": [model.weights.ravel()],
+            "biases": [model.biases],
+            "scaling": [[model.sharpness, model.doubt]],
+        }
+    )
+
+
 def _as_subwords(drawn: DataFrame, training: Training) -> DataFrame:
     limit, seed = training.subwords_per_row, training.seed
 
