@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.sql import aggregate, with_columns
@@ -19,6 +20,7 @@ from playtally.operators.joins import broadcast_if_small, join_on
 from playtally.runtime import checkpointed
 
 _ORDER = ("draw", "size", "place")
+_WEIGHT_SCHEMA = pa.schema({"source": pa.string(), "weight": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -103,23 +105,39 @@ class Mix:
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the ``target`` words to a table with one row per ``source`` and its ``source_size``.
 
-    All sources get the same words per unit of weight, unless that exceeds their limit. If those that reach
-    theirs first are taken as full, the rest of the total gives a level; the true one is the highest of these.
+    All sources get the same words per unit of weight, unless that exceeds their limit. They never meet in
+    one task, so every web site may be a source of its own.
     """
-    limit = f"{float(recipe.max_epochs)}D * source_size"
-    by_limit = f"ORDER BY try_divide({limit}, weight), source ROWS BETWEEN"
-    total = f"{float(recipe.share)}D * sum(source_size) OVER ()"
-    full = f"coalesce(sum(IF(weight > 0, {limit}, 0)) OVER ({by_limit} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    open_weight = f"sum(weight) OVER ({by_limit} CURRENT ROW AND UNBOUNDED FOLLOWING)"
-    weighted = sizes.withColumn("weight", _weight(recipe.weights))
-    levels = with_columns(weighted, {"level": f"try_divide({total} - {full}, {open_weight})"})
-    target = f"least({limit}, weight * coalesce(max(level) OVER (), 0))"
-    return levels.selectExpr("source", "source_size", f"{target} AS target")
-
-
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+    weighted = checkpointed(_weighted(sizes, recipe.weights))
+    limit = F.col("source_size") * float(recipe.max_epochs)
+    return weighted.withColumn("target", F.least(limit, F.col("weight") * _level(weighted, recipe))).drop("weight")
+
+
+def _level(weighted: DataFrame, recipe: Recipe) -> float:
+    """The words per unit of weight, raised until the open sources have taken up the excess of the full ones.
+
+    Each pass at least halves either that excess or the open weight, so there are few.
+    """
+    level = 0.0
+    while True:
+        is_full = f"weight * {level}D >= source_size * {float(recipe.max_epochs)}D"
+        # Decimals add up to the same in any order, which doubles don't.
+        words, full_words, open_weight = weighted.selectExpr(
+            "sum(source_size)",
+            f"sum(IF({is_full}, source_size, 0))",
+            f"double(sum(CAST(IF({is_full}, 0, weight) AS decimal(38, 18))))",
+        ).first()
+        raised = (recipe.share * words - recipe.max_epochs * full_words) / open_weight if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
+
+
+def _weighted(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = [F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items()]
-        return F.coalesce(*named, F.lit(0.0))
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[turn % len(weights)]
+        listed = pa.table([list(weights), list(weights.values())], schema=_WEIGHT_SCHEMA)
+        return join_on(sizes, sizes.sparkSession.createDataFrame(listed), ["source"], "left").fillna(0, ["weight"])
+    sources = checkpointed(sizes.withColumn("unnamed", F.isnull("source")))
+    numbered = PrefixSums(sources, ["unnamed", "source"]).attach(sources)
+    weight = F.lit([float(weight) for weight in weights])[F.col("rows_before") % len(weights)]
+    return numbered.select("source", "source_size", weight.alias("weight"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import join_on
+from playtally.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_on
 from playtally.runtime import shuffle_partitions
 
 ROWS_PER_RANGE = 250_000
@@ -25,10 +25,17 @@ class PrefixSums:
 
     ``keys`` is read several times, so it should be narrow and stored. Nulls sort first and form a group
     like any other value. Rows that tie on every column share a range, and follow each other in any order.
+    The ranges' totals are broadcast up to the given size, and joined through a shuffle beyond it.
     """
 
     def __init__(
-        self, keys: DataFrame, order: Sequence[str], within: Sequence[str] = (), weight: str = "1", min_ranges: int = 1
+        self,
+        keys: DataFrame,
+        order: Sequence[str],
+        within: Sequence[str] = (),
+        weight: str = "1",
+        min_ranges: int = 1,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> None:
         self._order, self._within, self._weight = list(order), list(within), F.expr(weight)
         rows, self.total = keys.agg(F.count("*"), F.coalesce(F.sum(self._weight), F.lit(0))).first()
@@ -41,16 +48,16 @@ class PrefixSums:
         earlier = Window.partitionBy(*within).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
         carried = [F.sum(name).over(earlier).alias(f"{name}_before") for name in ("rows", "weight")]
         # Only one group can reach across each cut, so there are fewer of these rows than ranges.
-        self._carries = totals.select(*within, "range", *carried).where("rows_before > 0")
+        carries = totals.select(*within, "range", *carried).where("rows_before > 0")
+        self._carries = broadcast_if_small(carries, max_broadcast_bytes)
 
     def by_range(self, rows: DataFrame) -> DataFrame:
         """The rows with partition i holding ``range`` i, unsorted.
 
         ``rows_before`` and ``weight_before`` count what the row's group has in earlier ranges.
         """
-        ranged = rows.withColumn("range", self._range).repartitionById(self.ranges, "range")
-        carried = join_on(ranged, F.broadcast(self._carries), [*self._within, "range"], "left")
-        return carried.fillna(0, ["rows_before", "weight_before"])
+        carried = join_on(rows.withColumn("range", self._range), self._carries, [*self._within, "range"], "left")
+        return carried.fillna(0, ["rows_before", "weight_before"]).repartitionById(self.ranges, "range")
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows in order, each with the ``rows_before`` and ``weight_before`` it in its group."""

@@ -25,9 +25,11 @@ def water_filled(sizes: dict) -> dict:
         targets, weights = targets | full, {source: weights[source] for source in weights.keys() - full}
 
 
-def test_prefix_sums_are_exact_and_split_a_hot_group(spark):
+@pytest.mark.parametrize(("max_broadcast_bytes", "join"), [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_prefix_sums_are_exact_and_split_a_hot_group(spark, max_broadcast_bytes, join):
     keys = spark.range(6000).selectExpr("IF(id % 2 = 0, NULL, id % 7) AS source", "id", "id % 5 AS size")
-    summed = PrefixSums(keys, ["id"], ["source"], "size").attach(keys)
+    summed = PrefixSums(keys, ["id"], ["source"], "size", max_broadcast_bytes=max_broadcast_bytes).attach(keys)
+    assert join in final_plan(summed)
     found = summed.withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in found).values()) < 6000 / 5
     assert found == sorted(found, key=lambda row: (row.source is not None, row.source, row.id))
@@ -71,6 +73,14 @@ def test_named_weights_leave_out_other_sources_and_stop_at_the_epoch_limit(spark
         assert dict(found) == pytest.approx(expected | {"c": 0, "d": 0})
 
 
+def test_targets_are_exact_for_very_many_sources(spark):
+    sizes = spark.range(200_000).selectExpr("nullif(hex(id * 79), '0') AS source", "id % 97 * (id % 11) AS source_size")
+    found = source_targets(sizes, RECIPE).toArrow().to_pydict()
+    expected = water_filled(dict(zip(found["source"], found["source_size"])))
+    assert len(expected) == 200_000
+    assert max(abs(target - expected[source]) for source, target in zip(found["source"], found["target"])) < 1e-6
+
+
 def test_shards_are_contiguous_gapless_and_balanced(awkward):
     sharded = shard_by_bytes(awkward.where("NOT doc_id <=> 9"), 5)
     shards = defaultdict(list)
