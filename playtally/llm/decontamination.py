@@ -62,11 +62,17 @@ class Contamination:
 
     def spans(self) -> DataFrame:
         """The longest runs of hit words: ``first_word`` from 0, their number ``n_hit``, and the ``item_ids``."""
-        return self._spans().drop("text_hash")
+        in_order = f"PARTITION BY {', '.join(_KEY)} ORDER BY first_word RANGE BETWEEN UNBOUNDED PRECEDING AND"
+        opening = f"IF(max(first_word + length) OVER ({in_order} 1 PRECEDING) >= first_word, NULL, first_word)"
+        # Repeated rows are reduced to one first, so that a window never holds more than one text's hits.
+        marked = with_columns(self._occurrences().distinct(), {"opening": opening})
+        spanned = with_columns(marked, {"span": f"max(opening) OVER ({in_order} CURRENT ROW)"})
+        spans = aggregate(spanned, [*_KEY, "span"], {"end": "max(first_word + length)", "item_ids": _union("item_ids")})
+        return spans.selectExpr("doc_id", "span AS first_word", "bigint(`end` - span) AS n_hit", "item_ids")
 
     def report(self) -> DataFrame:
         """A row per document: ``n_words``, ``n_hit``, and the ``item_ids`` found, as sorted strings."""
-        found = aggregate(self._spans(), _KEY, {"n_hit": "sum(n_hit)", "item_ids": _union("item_ids")})
+        found = aggregate(self._hit_masks(), _KEY, {"n_hit": "sum(bit_count(mask))", "item_ids": _union("item_ids")})
         rows = join_on(self._scan.where("is_first").select(*_KEY, "n_words"), found, _KEY, "left")
         return rows.selectExpr(
             "doc_id", "n_words", "coalesce(n_hit, 0) AS n_hit", "coalesce(item_ids, array()) AS item_ids"
@@ -144,15 +150,16 @@ class Contamination:
             ["array_join(words, ' ') AS phrase", "size(words) AS length"],
             {"item_ids": "sort_array(collect_set(item_id))"},
         )
-        return join_on(candidates, broadcast_if_small(phrases, self._winnowing.max_broadcast_bytes), ["phrase"])
-
-    def _spans(self) -> DataFrame:
-        in_order = f"PARTITION BY {', '.join(_KEY)} ORDER BY first_word RANGE BETWEEN UNBOUNDED PRECEDING AND"
-        covered = f"max(first_word + length) OVER ({in_order} 1 PRECEDING)"
-        marked = with_columns(self._occurrences(), {"opening": f"IF({covered} >= first_word, NULL, first_word)"})
-        spanned = with_columns(marked, {"span": f"max(opening) OVER ({in_order} CURRENT ROW)"})
-        spans = aggregate(spanned, [*_KEY, "span"], {"end": "max(first_word + length)", "item_ids": _union("item_ids")})
-        return spans.selectExpr(*_KEY, "span AS first_word", "bigint(`end` - span) AS n_hit", "item_ids")
+        phrases = broadcast_if_small(phrases, self._winnowing.max_broadcast_bytes)
+        return join_on(candidates, phrases, ["phrase"]).drop("phrase")
+
+    def _hit_masks(self) -> DataFrame:
+        """A bit for each hit word, in cells of 64 words. Overlapping occurrences merge before any shuffle."""
+        cells = "explode(sequence(first_word DIV 64, (first_word + length - 1) DIV 64)) AS cell"
+        from_first = "shiftleft(-1L, int(greatest(first_word - 64 * cell, 0)))"
+        up_to_last = "shiftrightunsigned(-1L, int(greatest(64 * (cell + 1) - first_word - length, 0)))"
+        merged = {"mask": f"bit_or({from_first} & {up_to_last})", "item_ids": _union("item_ids")}
+        return aggregate(self._occurrences().selectExpr("*", cells), [*_KEY, "cell"], merged)
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
