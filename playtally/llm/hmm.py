@@ -55,8 +55,11 @@ class HiddenMarkov(NamedTuple):
         """Each symbol's probability given all before it. Their product is the sequence's exact likelihood."""
         return self._forward(symbols, widths)[1][:, 0]
 
-    def expected_counts(self, symbols: np.ndarray, widths: np.ndarray) -> np.ndarray:
-        """The expectation step, by state: a row for each symbol, then one for each previous state, then starts."""
+    def expected_counts(self, symbols: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, float]:
+        """The expectation step, and the log10 likelihood of all the sequences.
+
+        The counts are by state: a row for each symbol, then one for each previous state, then starts.
+        """
         belief, scales = self._forward(symbols, widths)
         moves = np.zeros_like(self.transition)
         ahead = np.empty((0, len(self.start)))
@@ -68,7 +71,7 @@ class HiddenMarkov(NamedTuple):
             ahead /= scales[begin:end]
             ahead[: len(future)] *= future
         emitted = np.column_stack([np.bincount(symbols, state, len(self.emission)) for state in belief.T])
-        return np.vstack([emitted, moves * self.transition, belief[: len(ahead)].sum(axis=0)])
+        return np.vstack([emitted, moves * self.transition, belief[: len(ahead)].sum(axis=0)]), np.log10(scales).sum()
 
     def _forward(self, symbols: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The states' probabilities after each symbol, and what they were divided by to sum to one."""

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playtally.functions.sql import filter_here
 from playtally.llm.columns import TEXT
@@ -17,10 +18,17 @@ from playtally.llm.sampling import balanced_sample
 from playtally.llm.subword_model import BUCKET_BITS, Examples, SubwordModel, Subwords
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.5
 # Which of a language's sampled texts serve only to calibrate. A language with few has none to spare.
 _SPARE_TEXTS = slice(20, None, 5)
-_MODEL_SCHEMA = (
-    "languages array<string>, embeddings array<float>, weights array<float>, biases array<float>, scaling array<double>"
+_MODEL_SCHEMA = pa.schema(
+    {
+        "languages": pa.list_(pa.string()),
+        "embeddings": pa.list_(pa.float32()),
+        "weights": pa.list_(pa.float32()),
+        "biases": pa.list_(pa.float32()),
+        "calibration": pa.list_(pa.float64()),
+    }
 )
 
 
@@ -54,19 +62,32 @@ class LanguageIdentifier:
 
     languages: tuple[str, ...]
     model: SubwordModel
-    min_score: float = 0.5
+    min_score: float = MIN_SCORE
 
     @classmethod
     def fit(cls, documents: DataFrame, training: Training = Training()) -> LanguageIdentifier:
         labelled = documents.selectExpr("doc_id", f"{TEXT} AS text", "CAST(lang AS string) AS label")
         sample = balanced_sample(labelled, training.sample_rows, lambda drawn: _as_subwords(drawn, training))
-        fitted = sample.coalesce(1).mapInArrow(partial(_fit_sample, training=training), _MODEL_SCHEMA).toArrow()
-        if not len(fitted):
-            return cls((), SubwordModel(np.zeros((2**BUCKET_BITS, 0)), np.zeros((0, 1)), np.zeros(1)))
-        languages, *numbers = (column[0].values for column in fitted.columns)
-        embeddings, weights, biases, scaling = (values.to_numpy() for values in numbers)
+        fit = partial(_fit_sample, training=training)
+        return cls._from_row(sample.coalesce(1).mapInArrow(fit, from_arrow_schema(_MODEL_SCHEMA)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that later crawls need no labels and are all judged alike."""
+        row = _as_row(self.languages, self.model, self.min_score)
+        spark.createDataFrame(pa.Table.from_batches([row])).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageIdentifier:
+        return cls._from_row(spark.read.parquet(folder))
+
+    @classmethod
+    def _from_row(cls, row: DataFrame) -> LanguageIdentifier:
+        if not len(found := row.toArrow()):
+            return cls((), SubwordModel(*(np.zeros(shape, np.float32) for shape in [(2**BUCKET_BITS, 0), (0, 1), 1])))
+        languages, *numbers = (column[0].values for column in found.columns)
+        embeddings, weights, biases, (*scaling, min_score) = (values.to_numpy() for values in numbers)
         embeddings, weights = embeddings.reshape(-1, 2**BUCKET_BITS).T, weights.reshape(-1, len(biases))
-        return cls(tuple(languages.to_pylist()), SubwordModel(embeddings, weights, biases, *scaling))
+        return cls(tuple(languages.to_pylist()), SubwordModel(embeddings, weights, biases, *scaling), min_score)
 
     def prediction(self) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected`` for the column ``text``."""
@@ -106,15 +127,13 @@ def _fit_sample(batches: Iterator[pa.RecordBatch], training: Training) -> Iterat
     )
     if spare.any():
         model = model.calibrated(examples.subset(spare), random)
-    yield pa.record_batch(
-        {
-            "languages": [languages.tolist()],
-            "embeddings": [model.embeddings.T.ravel()],
-            "weights": [model.weights.ravel()],
-            "biases": [model.biases],
-            "scaling": [[model.sharpness, model.doubt]],
-        }
-    )
+    yield _as_row(languages, model, MIN_SCORE)
+
+
+def _as_row(languages: Sequence[str], model: SubwordModel, min_score: float) -> pa.RecordBatch:
+    calibration = [model.sharpness, model.doubt, min_score]
+    columns = [list(languages), model.embeddings.T.ravel(), model.weights.ravel(), model.biases, calibration]
+    return pa.record_batch([[values] for values in columns], schema=_MODEL_SCHEMA)
 
 
 def _as_subwords(drawn: DataFrame, training: Training) -> DataFrame:

@@ -7,6 +7,7 @@ uses exact word counts with add-one smoothing. That vocabulary has no limit and
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,8 +22,10 @@ from playtally.functions.sql import aggregate
 from playtally.llm.columns import TEXT
 from playtally.llm.hmm import HiddenMarkov, step_widths
 from playtally.llm.lookups import look_up
+from playtally.llm.task_files import require_unused
 from playtally.llm.token_blocks import BLOCK_SCHEMA, END_SHAPE, SHAPES, Block, encode_blocks, word_shapes
 from playtally.runtime import checkpointed, shuffle_partitions
+from playtally.sources.files import create_text, read_text
 
 # A task holds one part of the vocabulary at a time, so the parts grow in number rather than in size.
 _DOCUMENTS_PER_PART = 20_000
@@ -58,6 +61,9 @@ class Corpus:
 class LanguageModel:
     """A trained model. ``tokens_per_shape`` and ``words_per_shape`` sum up its ``vocabulary``.
 
+    ``history`` holds the chain's mean log10 likelihood per training token before each pass of Baum-Welch,
+    which shows whether more passes would still gain anything.
+
     - A null or empty text is just the end token. A text of any length is one unbroken sequence.
     - Every row is learned from and scored, also where it repeats or its ``doc_id`` is null or repeated.
     - Without training documents every word is unknown and scores are still finite. An empty table gives no rows.
@@ -69,6 +75,7 @@ class LanguageModel:
     parts: int
     tokens_per_shape: np.ndarray
     words_per_shape: np.ndarray
+    history: tuple[float, ...]
 
     @classmethod
     def fit(cls, corpus: Corpus, states: int = 8, passes: int = 6, seed: int = 0) -> LanguageModel:
@@ -83,10 +90,31 @@ class LanguageModel:
         chain = HiddenMarkov.initial(frequencies, states, seed)
         blocks = corpus.blocks.select("held_out", "lengths", "shapes", "tokens")
         schema = ", ".join(["row long", *(f"state{state} double" for state in range(states))])
+        history = []
         for _ in range(passes):
-            counts = blocks.mapInArrow(partial(_expected_counts, chain=chain), schema)
-            chain = HiddenMarkov.estimate(_summed(counts, SHAPES + states + 1), frequencies)
-        return cls(chain, vocabulary, corpus.parts, tokens, distinct)
+            totals = _summed(blocks.mapInArrow(partial(_expected_counts, chain=chain), schema), SHAPES + states + 2)
+            chain = HiddenMarkov.estimate(totals[:-1], frequencies)
+            history.append(float(totals[-1, 0] / max(tokens.sum(), 1)))
+        return cls(chain, vocabulary, corpus.parts, tokens, distinct, tuple(history))
+
+    def save(self, folder: str) -> None:
+        """Write the model into an unused folder. The parameters come last, so it is whole or can't be loaded."""
+        spark = self.vocabulary.sparkSession
+        require_unused(spark, folder)
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        parameters = {
+            "chain": [values.tolist() for values in self.chain],
+            "parts": self.parts,
+            "shapes": [self.tokens_per_shape.tolist(), self.words_per_shape.tolist()],
+            "history": self.history,
+        }
+        create_text(spark, f"{folder}/parameters.json", json.dumps(parameters))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        stored = json.loads(read_text(spark, f"{folder}/parameters.json"))
+        chain, vocabulary = HiddenMarkov(*map(np.array, stored["chain"])), spark.read.parquet(f"{folder}/vocabulary")
+        return cls(chain, vocabulary, stored["parts"], *np.array(stored["shapes"]), tuple(stored["history"]))
 
     def score(self, corpus: Corpus) -> DataFrame:
         """A row per document with its exact log10 probability, ``score``.
@@ -113,12 +141,15 @@ def _summed(rows: DataFrame, height: int) -> np.ndarray:
 
 
 def _expected_counts(batches: Iterator[pa.RecordBatch], chain: HiddenMarkov) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((len(chain.emission) + len(chain.start) + 1, len(chain.start)))
+    """One task's counts, and below them a row that begins with its log likelihood."""
+    totals = np.zeros((len(chain.emission) + len(chain.start) + 2, len(chain.start)))
     for batch in batches:
         for row in range(len(batch)):
             block = Block.decode(batch, row)
             shapes = block.shapes[block.tokens[~block.held_out[block.document]]]
-            totals += chain.expected_counts(shapes, step_widths(block.lengths[~block.held_out]))
+            counts, log_likelihood = chain.expected_counts(shapes, step_widths(block.lengths[~block.held_out]))
+            totals[:-1] += counts
+            totals[-1, 0] += log_likelihood
     filled = np.flatnonzero(totals.any(axis=1))
     yield pa.record_batch({"row": filled, **{f"state{state}": own for state, own in enumerate(totals[filled].T)}})
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,16 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark, empty):
     assert identifier.accepted(empty).collect() == []
 
 
-def test_scores_equal_a_plain_computation_and_beat_unigrams(spark, awkward):
+@pytest.mark.parametrize("training", ["awkward", "empty"])
+def test_a_stored_identifier_predicts_the_same(spark, awkward, training, request, tmp_path):
+    identifier = replace(LanguageIdentifier.fit(request.getfixturevalue(training)), min_score=0.99)
+    identifier.save(spark, f"{tmp_path}/model")
+    loaded = LanguageIdentifier.load(spark, f"{tmp_path}/model")
+    assert loaded.min_score == 0.99
+    assert bag(awkward.select(loaded.prediction())) == bag(awkward.select(identifier.prediction()))
+
+
+def test_scores_equal_a_plain_computation_and_beat_unigrams(spark, awkward, tmp_path):
     held_out = set(range(150, 165)) | {7}
     corpus = Corpus.encode(awkward, F.col("doc_id").isin(held_out))
     model = LanguageModel.fit(corpus)
@@ -84,6 +94,9 @@ def test_scores_equal_a_plain_computation_and_beat_unigrams(spark, awkward):
         return str(row[0]), row[-1]
 
     found = sorted(model.score(corpus).collect(), key=order)
+    model.save(str(tmp_path))
+    assert sorted(LanguageModel.load(spark, str(tmp_path)).score(corpus).collect(), key=order) == found
+    assert len(model.history) == 6 and (np.diff(model.history) > 0).all()
     expected = sorted(map(scored, AWKWARD), key=order)
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     assert np.array([row[5:] for row in found]) == pytest.approx(np.array([row[5:] for row in expected]))

@@ -97,4 +97,5 @@ def test_forward_and_backward_equal_a_sum_over_all_paths():
     symbols = np.array([sequence[step] for step in range(5) for sequence in sequences if step < len(sequence)])
     found = np.bincount(sequence_of(widths), np.log(chain.step_probabilities(symbols, widths)))
     assert np.exp(found) == pytest.approx(likelihoods)
-    assert chain.expected_counts(symbols, widths) == pytest.approx(expected)
+    counts, log_likelihood = chain.expected_counts(symbols, widths)
+    assert counts == pytest.approx(expected) and log_likelihood == pytest.approx(np.log10(likelihoods).sum())
