@@ -19,7 +19,9 @@ from playtally.llm.mixing import Mix
 from playtally.llm.queries import RECIPE, SHARDS, SIMHASH, WINNOWING, table
 from playtally.llm.sharding import shard_by_bytes
 from playtally.llm.simhash import NearDuplicates
+from playtally.llm.task_files import require_unused
 from playtally.runtime import build_session, scratch_folder
+from playtally.sources.files import drafted, exists
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +58,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each into a new ``<output>/<stage>``, and return the last."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, each into ``<output>/<stage>``, and return the last.
+
+    A stage's folder appears only once it is complete. The output must be unused, unless ``resume`` asks to
+    go on with a run over the same data that was stopped; the stages that it finished are then not repeated.
+    """
     output = output or scratch_folder(spark, "corpus")
+    if not resume:
+        require_unused(spark, output)
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        if not exists(spark, folder := f"{output}/{name}"):
+            with drafted(spark, folder) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = spark.read.parquet(folder)
     return docs
 
 
@@ -70,5 +80,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to a sharded training corpus.")
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("out", help="the folder to write each stage's result into")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run finished")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.out).groupBy("shard").sum("size").orderBy("shard").show(SHARDS)
+    sharded = run(build_session(), arguments.data, arguments.out, arguments.resume)
+    sharded.groupBy("shard").sum("size").orderBy("shard").show(SHARDS)
