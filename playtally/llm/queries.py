@@ -19,7 +19,7 @@ from playtally.llm.mixing import Mix, Recipe
 from playtally.llm.sharding import shard_by_bytes
 from playtally.llm.simhash import NearDuplicates, SimHash
 from playtally.llm.token_store import TokenStore
-from playtally.llm.url_filter import ALLOW, BLOCK, UrlClassifier, UrlRule, label_by_rules
+from playtally.llm.url_filter import ALLOW, BLOCK, UrlClassifier, UrlRule
 from playtally.llm.warc import write_archives
 from playtally.runtime import scratch_folder
 
@@ -37,8 +37,6 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/es/"),
     UrlRule(BLOCK, "net", "/fr/"),
 )
-# Sites that no rule covers are unlike those the classifier learned from, so it must be sure before it blocks one.
-URL_BLOCK_PROBABILITY = 0.9
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -118,8 +116,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed. The classifier learns from a sample of those that the rules decide."""
-    pages = table(spark, folder, "pages").select("page_id", "url")
-    classifier = UrlClassifier.fit(label_by_rules(pages, URL_RULES))
-    return classifier.judge(pages, URL_RULES, URL_BLOCK_PROBABILITY).drop("url")
+def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Whether each page's URL is allowed: by the rules, or else by a classifier.
+
+    That learns from a ``labelled`` table of ``url`` and ``verdict``, by default the folder's ``url_labels``.
+    """
+    classifier = UrlClassifier.fit(table(spark, folder, "url_labels") if labelled is None else labelled)
+    return classifier.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")

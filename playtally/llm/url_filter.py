@@ -34,12 +34,6 @@ class UrlRule(NamedTuple):
     path: str = "/"
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Each ``url`` that a rule decides, with that ``verdict``, as labels for when nobody has written any."""
-    parts = pages.select("url", *named(_HOST_AND_PATH))
-    return parts.selectExpr("url", f"{_longest_rule(rules)}.verdict AS verdict").where("verdict IS NOT NULL")
-
-
 @dataclass(frozen=True)
 class UrlClassifier:
     """A model of which URLs are blocked. With fewer than two verdicts to learn from, there is only a ``default``."""

@@ -13,6 +13,12 @@ from tests.llm.samples import ORDINARY, Document, bag, prose, words
 from tests.support import assert_same, defined, lose_executor, table_of
 
 
+def url_verdicts(spark, folder):
+    # The labelled sites are made up for this test.
+    labels = [("http://casino.example/win", "block"), ("http://library.example/read", "allow")]
+    return queries.url_verdicts(spark, folder, table_of(spark, "url string, verdict string", labels))
+
+
 @pytest.mark.parametrize("query", [queries.exact_duplicates, queries.benchmark_overlap])
 def test_query_matches_its_definition(spark, medium, query):
     assert_same(query(spark, medium), defined(query.__name__, medium))
@@ -33,7 +39,7 @@ def test_shards_match_their_definition(spark, medium):
         (queries.stored_tokens, "documents", "doc_id"),
         (queries.near_duplicate_groups, "documents", "doc_id"),
         (queries.archived_captures, "pages", "page_id"),
-        (queries.url_verdicts, "pages", "page_id"),
+        (url_verdicts, "pages", "page_id"),
     ],
 )
 def test_query_covers_its_table_and_survives_the_loss_of_an_executor(spark, small, query, table, key):
@@ -73,6 +79,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, awkward, tmp_path):
     assert bag(sharded, *Document._fields) == mixed and set(bag(sharded, "shard", "slot").values()) == {1}
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_complete_stage(spark, small, tmp_path, monkeypatch):
+    def keeping(condition: str):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    failing, output = keeping("raise_error('stopped') IS NULL"), str(tmp_path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id > 4")), ("second", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, small, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", keeping("doc_id < 7"))])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, small, output)
+    assert bag(corpus_pipeline.run(spark, small, output, resume=True), "doc_id") == Counter([(5,), (6,)])
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, empty, tmp_path):
     empty.write.parquet(f"{tmp_path}/documents.parquet")
     table_of(spark, "item_id long, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
