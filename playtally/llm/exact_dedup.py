@@ -14,7 +14,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.sql import aggregate
@@ -22,6 +22,7 @@ from playtally.llm.arrays import flat_bytes
 from playtally.llm.columns import TEXT, lower_ascii
 from playtally.llm.fuse_filter import FuseFilter
 from playtally.llm.lookups import look_up
+from playtally.llm.surplus import drop_surplus
 from playtally.llm.task_files import require_unused
 from playtally.operators.joins import join_on, key_set, stacked, with_matches
 from playtally.runtime import checkpointed, shuffle_partitions
@@ -103,9 +104,20 @@ def deduplicate(batch: DataFrame, snapshots: Sequence[Snapshot] = (), whole_snap
     )
 
 
+def kept_documents(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFrame:
+    """The batch's rows that ``deduplicate`` keeps, with all their columns: what to freeze as the next snapshot."""
+    copies = deduplicate(batch, snapshots).where("in_batch AND group_size > 1")
+    members = copies.selectExpr("doc_id", "unhex(text_sha256) AS digest", "kept AS stays")
+    return drop_surplus(batch, {"doc_id": "doc_id", "digest": _digest()}, members)
+
+
 def _digested(documents: DataFrame) -> DataFrame:
     texts = documents.selectExpr("doc_id", f"{TEXT} AS text")
-    return texts.withColumn("digest", F.arrow_udf(_sha256, "binary")("text")).withColumn("bucket", F.xxhash64("digest"))
+    return texts.withColumn("digest", _digest()).withColumn("bucket", F.xxhash64("digest"))
+
+
+def _digest() -> Column:
+    return F.arrow_udf(_sha256, "binary")(F.expr(TEXT))
 
 
 def _sha256(texts: pa.Array) -> pa.Array:

@@ -12,13 +12,13 @@ from xxhash import xxh64_intdigest
 
 from playtally.functions.sql import aggregate, named
 from playtally.llm.arrays import byte_lengths, flat_bytes, offsets_of, ranges, slices, split_words, wrapped
-from playtally.llm.columns import IDENTITY, TEXT, Carried
+from playtally.llm.columns import IDENTITY, TEXT
 from playtally.llm.hamming_links import hamming_links
+from playtally.llm.surplus import drop_surplus
 from playtally.operators.components import least_connected
-from playtally.operators.joins import join_on, key_set, with_matches, without_matches
+from playtally.operators.joins import join_on
 from playtally.runtime import checkpointed
 
-_KEY = list(IDENTITY)
 _BYTES_AT_ONCE = 2**20
 _SHINGLES_AT_ONCE = 2**18
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
@@ -91,15 +91,8 @@ class NearDuplicates:
 
     def one_of_each(self) -> DataFrame:
         """The input row with the smallest id of each group, unchanged. If rows tie, exactly one of them stays."""
-        stays = "bool_or(first.doc_id <=> doc_id AND first.text_hash = text_hash)"
-        grouped = aggregate(self._members.where("size > 1"), _KEY, {"stays": stays, "repeats": "count(*) > 1"})
-        surplus = checkpointed(grouped.where("repeats OR NOT stays"))
-        carried = Carried(self._documents)
-        rows = carried.beside(**IDENTITY)
-        kept = without_matches(rows, key_set(surplus, _KEY), _KEY)
-        if not (tied := surplus.where("stays")).isEmpty():
-            kept = kept.unionByName(with_matches(rows, key_set(tied, _KEY), _KEY).dropDuplicates(_KEY))
-        return carried.restore(kept)
+        stays = "first.doc_id <=> doc_id AND first.text_hash = text_hash AS stays"
+        return drop_surplus(self._documents, IDENTITY, self._members.where("size > 1").selectExpr(*IDENTITY, stays))
 
 
 def _fingerprint(simhash: SimHash) -> Column:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from playtally.llm.exact_dedup import Snapshot, deduplicate
+from playtally.llm.exact_dedup import Snapshot, deduplicate, kept_documents
 from playtally.llm.hamming_links import hamming_links
 from playtally.llm.simhash import NearDuplicates
 from tests.llm.samples import AWKWARD, Document, bag, documents, lower, prose, with_clashes, words
@@ -63,6 +63,16 @@ def test_a_batch_meets_only_the_snapshot_rows_whose_bytes_it_repeats(spark, tmp_
         Snapshot.freeze(batch, folder)
 
 
+def test_the_kept_rows_of_a_batch_have_all_their_columns(spark, awkward, tmp_path):
+    superseding = Document(2**62 + 1, prose(904).upper())
+    kept = kept_documents(awkward, [Snapshot.freeze(documents(spark, [superseding]), str(tmp_path))])
+    in_order = sorted(AWKWARD, key=lambda each: (each.doc_id is not None, each.doc_id or 0))
+    keepers = {lower(each.text): each.doc_id for each in in_order}
+    del keepers[lower(superseding.text)]
+    assert kept.dtypes == awkward.dtypes
+    assert Counter((lower(row.text), row.doc_id) for row in kept.collect()) == Counter(keepers.items())
+
+
 def test_near_duplicates_match_a_search_of_all_pairs(spark):
     edited = [Document(2000 + n, f"{prose(1, 600)} {prose(n, n % 7)}") for n in range(30)]
     rows = [*AWKWARD, *edited]
@@ -93,4 +103,4 @@ def test_crowded_trees_are_split_without_losing_a_link(spark):
 
 def test_no_documents_give_no_rows(empty, tmp_path):
     assert deduplicate(empty, [Snapshot.freeze(empty, str(tmp_path))], whole_snapshots=True).collect() == []
-    assert NearDuplicates(empty).groups().collect() == []
+    assert NearDuplicates(empty).groups().collect() == kept_documents(empty).collect() == []
