@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.sql import aggregate
 from playtally.llm.columns import TEXT, Carried, place_in_file
 from playtally.llm.prefix_sums import PrefixSums
+from playtally.llm.task_files import require_unused
 from playtally.runtime import checkpointed
 
 _ORDER = ("key", "text_hash", "size", "place")
@@ -35,3 +37,17 @@ def shard_by_bytes(documents: DataFrame, shards: int, order_by: Column | str = "
     first_rows = sums.attach(keys).groupBy(shard.alias("shard")).agg(F.min("rows_before").alias("first_row"))
     placed = sums.attach(rows).withColumn("shard", shard).join(F.broadcast(first_rows), "shard")
     return carried.restore(placed, size="size", shard="shard", slot="rows_before - first_row")
+
+
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Store the result of ``shard_by_bytes`` in an unused folder, as Parquet under ``documents/shard=<number>``.
+
+    A shard's files, taken by name, hold its rows in slot order. The ``manifest`` is written last, from what was
+    stored, and is returned: the ``documents`` and ``bytes`` of each shard that isn't empty.
+    """
+    spark = sharded.sparkSession
+    require_unused(spark, folder)
+    sharded.sortWithinPartitions("shard", "slot").write.parquet(f"{folder}/documents", partitionBy="shard")
+    stored = spark.read.schema("size long, shard int").parquet(f"{folder}/documents")
+    aggregate(stored, ["shard"], {"documents": "count(*)", "bytes": "sum(size)"}).write.parquet(f"{folder}/manifest")
+    return spark.read.parquet(f"{folder}/manifest")
