@@ -2,6 +2,7 @@
 
 Each source's documents are put in a hash-random order and their word counts are summed along it. A source
 is taken whole as often as its budget allows, and once more up to the word at which the budget runs out.
+Only hashes and counts are sorted; the texts stay where they are.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.sql import aggregate, with_columns
-from playtally.llm.columns import TEXT, Carried, place_in_file
+from playtally.llm.columns import TEXT, Carried
 from playtally.llm.prefix_sums import PrefixSums
 from playtally.operators.joins import broadcast_if_small, join_on
 from playtally.runtime import checkpointed
 
-_ORDER = ("draw", "size", "place")
+_KEY = "struct(draw, size)"
 _WEIGHT_SCHEMA = pa.schema({"source": pa.string(), "weight": pa.float64()})
 
 
@@ -60,12 +61,14 @@ class Mix:
             source="CAST(source AS string)",
             size=rf"bigint(regexp_count({TEXT}, r'\S+'))",
             draw=f"xxhash64({recipe.seed}L, doc_id, text)",
-            place=place_in_file(documents),
         )
-        self._keys = checkpointed(self._rows.select("doc_id", "source", *_ORDER))
-        self._sums = PrefixSums(self._keys, _ORDER, within=["source"], weight="size")
-        sizes = aggregate(self._keys, ["source"], {"source_size": "sum(size)"})
-        self._targets = broadcast_if_small(source_targets(sizes, recipe))
+        keys = _numbered(self._rows.select("doc_id", "source", "draw", "size"))
+        targets = source_targets(aggregate(keys, ["source"], {"source_size": "sum(size)"}), recipe)
+        budget, epoch = "bigint(bround(target))", "greatest(source_size, 1)"
+        epochs = {"full_epochs": f"{budget} DIV {epoch}", "rest": f"{budget} % {epoch}"}
+        self._targets = broadcast_if_small(with_columns(targets, epochs))
+        summed = PrefixSums(keys, ["draw", "size", "row"], within=["source"], weight="size").attach(keys)
+        self._cut = _with_last_epoch(join_on(summed, self._targets, ["source"]), "rest - weight_before")
 
     def quotas(self) -> DataFrame:
         """A row per document, with its ``size`` and the words ``taken`` from it, counting repeats.
@@ -73,7 +76,7 @@ class Mix:
         A source's taken words add up to its ``target``, rounded to a whole word.
         """
         taken = "full_epochs * size + last_epoch_words AS taken"
-        return self._cut(self._keys).selectExpr("doc_id", "size", "source_size", "target", taken, "source")
+        return self._cut.selectExpr("doc_id", "size", "source_size", "target", taken, "source")
 
     def documents(self) -> DataFrame:
         """The mix itself, with the input's columns: each document once for every epoch that reaches it.
@@ -81,25 +84,42 @@ class Mix:
         At most one copy per source ends early, at the budget's last word; its ``n_chars`` is corrected.
         """
         text = self._carried.neutral_name("text")
-        cut = self._cut(self._rows).withColumn("copies", F.expr("full_epochs + int(last_epoch_words > 0)"))
-        copies = cut.where("size > 0 AND copies > 0").selectExpr("*", "explode(sequence(1, copies)) AS epoch")
-        ends_early = "epoch > full_epochs AND last_epoch_words < size"
+        count = "int(IF(size > 0, full_epochs + int(last_epoch_words > 0), 0))"
+        copies = self._cut_rows().selectExpr("*", f"posexplode(array_repeat(TRUE, {count})) AS (epoch, is_copy)")
+        ends_early = "epoch = full_epochs AND last_epoch_words < size"
         opening = rf"array_join(slice(split({text}, r'(?<=\S)(?=\s)'), 1, int(last_epoch_words)), '')"
         results = {"text": f"IF({ends_early}, {opening}, {text})"}
         if self._counts_characters:
             results["n_chars"] = f"IF({ends_early}, char_length({opening}), {self._carried.neutral_name('n_chars')})"
         return self._carried.restore(copies, **results)
 
-    def _cut(self, rows: DataFrame) -> DataFrame:
-        placed = join_on(self._sums.attach(rows), self._targets, ["source"])
-        budget, epoch = "bigint(bround(target))", "greatest(source_size, 1)"
-        return with_columns(
-            placed,
-            {
-                "full_epochs": f"{budget} DIV {epoch}",
-                "last_epoch_words": f"greatest(0, least(size, {budget} % {epoch} - weight_before))",
-            },
-        )
+    def _cut_rows(self) -> DataFrame:
+        """The full rows, each compared with the key at which its source is cut, so that no text is sorted.
+
+        Only where the cut falls among repeats of one row do those need prefix sums of their own.
+        """
+        at_key = {"words": "sum(last_epoch_words)", "repeats": "count(*) > 1"}
+        reached = aggregate(self._cut, ["source", "draw", "size"], at_key).where("words > 0")
+        ends = aggregate(reached, ["source"], {"last": f"max(struct({_KEY} AS key, words, repeats))"})
+        cuts = broadcast_if_small(join_on(self._targets.select("source", "full_epochs"), ends, ["source"], "left"))
+        rows = join_on(self._rows, cuts, ["source"])
+        words_left = f"CASE WHEN {_KEY} < last.key THEN size WHEN {_KEY} = last.key THEN last.words ELSE 0 END"
+        if cuts.where("last.repeats").isEmpty():
+            return _with_last_epoch(rows, words_left)
+        is_repeat = F.expr(f"(last.repeats AND {_KEY} = last.key) IS TRUE")
+        repeats = _numbered(rows.where(is_repeat))
+        summed = PrefixSums(repeats, ["row"], within=["source"], weight="size").attach(repeats)
+        others = _with_last_epoch(rows.where(~is_repeat), words_left)
+        return others.union(_with_last_epoch(summed, "last.words - weight_before").select(others.columns))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows stored with a unique ``row``, by which any number of repeats can be shared among tasks."""
+    return checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _with_last_epoch(rows: DataFrame, words_left: str) -> DataFrame:
+    return with_columns(rows, {"last_epoch_words": f"greatest(0, least(size, {words_left}))"})
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:

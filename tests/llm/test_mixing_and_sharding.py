@@ -3,14 +3,15 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as parquet
 import pytest
 from pyspark.sql import functions as F
 
 from playtally.llm.mixing import Mix, Recipe, source_targets
 from playtally.llm.prefix_sums import PrefixSums
 from playtally.llm.queries import RECIPE
-from playtally.llm.sharding import shard_by_bytes
-from tests.llm.samples import AWKWARD, Document, bag, documents, words
+from playtally.llm.sharding import shard_by_bytes, write_shards
+from tests.llm.samples import AWKWARD, ORDINARY, Document, bag, documents, words
 from tests.support import final_plan, table_of
 
 
@@ -64,6 +65,19 @@ def test_mix_takes_each_sources_exact_budget(spark, awkward):
     assert bag(Mix(documents(spark, AWKWARD[::-1]), RECIPE).quotas()) == Counter(map(tuple, quotas))
 
 
+def test_a_cut_among_repeats_of_one_row_is_exact(spark):
+    mix = Mix(documents(spark, [Document(1, "a b c")] * 1001), Recipe([1], share=1.5))
+    assert bag(mix.quotas(), "taken") == Counter({(6,): 500, (4,): 1, (3,): 500})
+    assert bag(mix.documents(), "text") == Counter({("a b c",): 1501, ("a",): 1})
+    tasks = Counter(row.task for row in mix.quotas().withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 300
+
+
+def test_mixing_shuffles_no_text(spark):
+    mixed = Mix(documents(spark, ORDINARY), RECIPE).documents()
+    assert "ShuffleQueryStage" not in final_plan(mixed)
+
+
 def test_named_weights_leave_out_other_sources_and_stop_at_the_epoch_limit(spark):
     words_by_source = {"a": 100, "b": 900, "c": 500, None: 500, "d": 0}
     sizes = table_of(spark, "source string, source_size long", words_by_source.items())
@@ -98,6 +112,16 @@ def test_shards_are_contiguous_gapless_and_balanced(awkward):
     assert "Python" not in plan and "hashpartitioning(range" not in plan.split("BroadcastExchange")[0]
 
 
+def test_written_shards_hold_their_rows_in_slot_order(awkward, empty, tmp_path):
+    manifest = write_shards(shard_by_bytes(awkward, 3), f"{tmp_path}/full").collect()
+    assert sum(row.documents for row in manifest) == len(AWKWARD)
+    for shard, count, size in manifest:
+        stored = parquet.read_table(sorted((tmp_path / f"full/documents/shard={shard}").glob("*.parquet")))
+        assert stored["slot"].to_pylist() == list(range(count))
+        assert sum(len((text or "").encode()) + 1 for text in stored["text"].to_pylist()) == size
+    assert write_shards(shard_by_bytes(empty, 3), f"{tmp_path}/empty").collect() == []
+
+
 def test_a_text_longer_than_a_shard_leaves_its_neighbours_empty(spark):
     rows = documents(spark, [Document(1, "a"), Document(2, "b" * 100_000), Document(3, None)])
     assert bag(shard_by_bytes(rows, 5), "doc_id", "shard", "slot") == Counter([(1, 0, 0), (2, 2, 0), (3, 4, 0)])
