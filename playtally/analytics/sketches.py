@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.sessions import add_session_context, played_millis
 from playtally.functions.ordering import first_value
 from playtally.functions.sql import aggregate, filter_here, one_of
-from playtally.operators.grids import along_axis, axis
+from playtally.operators.grids import axis
 from playtally.operators.joins import stacked
 from playtally.runtime import checkpointed
 from playtally.schema import HAS_PLAYER, IN_SESSION, PLAYER
@@ -83,10 +82,11 @@ def audience_overlap(labelled: DataFrame) -> DataFrame:
     sketch = {"players": f"theta_sketch_agg(xxhash64({PLAYER}), {SKETCH_BITS})"}
     audiences = checkpointed(aggregate(starts, [f"{character} AS character"], sketch))
 
-    others = axis(audiences, ["character"], "place").toDF("character_b", "place")
-    pairs = along_axis(audiences.select(F.col("character").alias("character_a")), others, "place")
+    names = axis(audiences, ["character"], "place")
+    earlier = names.where("place > 1").selectExpr("character", "explode(sequence(1, place - 1))")
     return (
-        pairs.where("character_a < character_b")
+        earlier.toDF("character_b", "place")
+        .join(names.toDF("character_a", "place"), "place")
         .join(audiences.toDF("character_a", "a"), "character_a")
         .join(audiences.toDF("character_b", "b"), "character_b")
         .selectExpr(
