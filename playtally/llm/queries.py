@@ -9,15 +9,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.llm.alignment import Alignment
 from playtally.llm.capture_index import capture_index
 from playtally.llm.columns import TEXT, in_fold
 from playtally.llm.decontamination import Contamination, Winnowing
 from playtally.llm.exact_dedup import Snapshot, deduplicate
+from playtally.llm.hard_negatives import Mining, hard_negatives
 from playtally.llm.language_id import LanguageIdentifier
 from playtally.llm.language_model import Corpus, LanguageModel
 from playtally.llm.mixing import Mix, Recipe
 from playtally.llm.sharding import shard_by_bytes
 from playtally.llm.simhash import NearDuplicates, SimHash
+from playtally.llm.substring_dedup import without_repeats
 from playtally.llm.token_store import TokenStore
 from playtally.llm.url_filter import ALLOW, BLOCK, UrlClassifier, UrlRule
 from playtally.llm.warc import write_archives
@@ -28,7 +31,10 @@ SIMHASH = SimHash(shingle=3, radius=2)
 WINNOWING = Winnowing(window=10)
 SHARDS = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_ID = 0
+REPEAT_WINDOW = 35
+MINING = Mining(scale=256, positives=5, negatives=5, lowest_percent=80, highest_percent=100)
 CRAWL_TIME = datetime(2026, 1, 16, tzinfo=UTC)
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -123,3 +129,28 @@ def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None =
     """
     classifier = UrlClassifier.fit(table(spark, folder, "url_labels") if labelled is None else labelled)
     return classifier.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages that occur again, and a digest of the words that stay."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    single_spaced = F.trim(F.regexp_replace(F.expr(TEXT), r"[\x09-\x0D][\x09-\x0D ]*| [\x09-\x0D ]+", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return without_repeats(documents, REPEAT_WINDOW).select("doc_id", "n_words", "n_removed", digest)
+
+
+def mined_negatives(spark: SparkSession, folder: str, embeddings: DataFrame | None = None) -> DataFrame:
+    """Training triples for every hundredth id, from these ``embeddings`` or else the folder's."""
+    embeddings = table(spark, folder, "embeddings") if embeddings is None else embeddings
+    return hard_negatives(embeddings, F.expr("vec_id % 100 = 0"), MINING)
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, how usual its links are, and a digest of its groups."""
+    tokenizers = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"])
+    documents, output = table(spark, folder, "documents"), output or scratch_folder(spark, "alignment")
+    alignment = Alignment.write(documents, output, tokenizers / TOKENIZER_FILE, tokenizers / SECOND_TOKENIZER_FILE)
+    digests = alignment.notation().selectExpr("row_id", "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    return alignment.agreement().join(digests.hint("merge"), "row_id").drop("row_id")

@@ -1,40 +1,48 @@
-"""Encoding many texts with a vocabulary file of the ``tokenizers`` library."""
+"""Encoding many texts with a vocabulary file of the ``tokenizers`` or the ``sentencepiece`` library."""
 
 from __future__ import annotations
 
 import os
 import re
+from abc import ABC, abstractmethod
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from playtally.llm.arrays import flat_bytes, offsets_of, texts_from
+from playtally.llm.arrays import byte_lengths, flat_bytes, offsets_of, texts_from
 
 _PIECES_PER_CALL = 256
 _REMEMBERED_PIECES = 2**19
+# How SentencePiece writes a space.
+_SPACE_MARK = "\u2581"
 
 
-class Encoder:
-    """Gives the ids that the tokenizer gives for each whole text, without truncation, padding or added tokens.
+class PiecewiseEncoder(ABC):
+    """Gives the ids that a tokenizer gives for each whole text, without truncation, padding or added tokens.
 
-    Byte-level BPE never merges across the end of a word. For such a tokenizer the texts are cut there and
-    the ids of pieces seen before are reused, which yields the same ids several times faster.
+    Many tokenizers keep every byte and never merge across the end of a word. For these, ``token_bytes`` has each
+    id's length. Texts are then cut at word ends and the ids of pieces seen before are reused, which yields the
+    same ids several times faster.
     """
 
-    def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self.largest_id = max(vocabulary.values())
-        self._token_bytes = self._byte_lengths(vocabulary) if self._encodes_piecewise(vocabulary) else None
+    def __init__(self, token_bytes: np.ndarray | None) -> None:
+        self._token_bytes = token_bytes
         self._pieces, self._piece_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
+    @abstractmethod
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for."""
+
+    @abstractmethod
+    def _encode_text(self, text: str) -> list[int]:
+        """The ids of one text, straight from the library."""
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and their offsets. The texts must be valid UTF-8; null is empty."""
         data, offsets = flat_bytes(texts)
@@ -59,13 +67,39 @@ class Encoder:
         return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def _encode_between(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found = []
-        for start, end in pairwise(offsets.tolist()):
-            text = data[start:end].tobytes().decode()
-            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            found.append(np.array(encoding.ids, np.uint32))
+        texts = (data[start:end].tobytes().decode() for start, end in pairwise(offsets.tolist()))
+        found = [np.array(self._encode_text(text), np.uint32) for text in texts]
         return np.concatenate([np.empty(0, np.uint32), *found]), offsets_of([len(ids) for ids in found])
 
+
+class Encoder(PiecewiseEncoder):
+    """A tokenizer of the ``tokenizers`` library. ``plain_specials`` makes special tokens' strings ordinary text."""
+
+    def __init__(self, definition: str, plain_specials: bool = False) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_specials
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        super().__init__(self._byte_lengths(vocabulary) if self._encodes_piecewise(vocabulary) else None)
+
+    def spellings(self) -> pa.Array:
+        """A byte-level vocabulary writes visible Latin-1 bytes as themselves, and the others from U+0100 on."""
+        others = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+        to_latin = dict(enumerate(others, start=256))
+        spelled = [b""] * (self.largest_id + 1)
+        for token, token_id in self._tokenizer.get_vocab().items():
+            spelled[token_id] = token.translate(to_latin).encode("latin-1", errors="replace")
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            spelled[token_id] = token.content.encode()
+        return pa.array(spelled, pa.large_binary())
+
+    def _encode_text(self, text: str) -> list[int]:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return encoding.ids
+
     def _encodes_piecewise(self, vocabulary: dict[str, int]) -> bool:
         splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         return (
@@ -91,6 +125,42 @@ class Encoder:
         return lengths
 
 
+class SentencePieceEncoder(PiecewiseEncoder):
+    """A SentencePiece model. It normally adds a space before each text; here the texts must bring that along."""
+
+    def __init__(self, model: bytes) -> None:
+        self._model = SentencePieceProcessor(model_proto=model)
+        self._vocabulary = self._model.id_to_piece(list(range(len(self._model))))
+        self._line_break = self._model.encode("\n")
+        super().__init__(byte_lengths(self.spellings()) if self._encodes_piecewise() else None)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The model can't tell its own mark for a space from a space."""
+        return super().encode(pc.replace_substring(texts, _SPACE_MARK, " "))
+
+    def spellings(self) -> pa.Array:
+        spelled = [
+            bytes.fromhex(piece[3:5]) if self._model.is_byte(piece_id) else piece.replace(_SPACE_MARK, " ").encode()
+            for piece_id, piece in enumerate(self._vocabulary)
+        ]
+        return pa.array(spelled, pa.large_binary())
+
+    def _encode_text(self, text: str) -> list[int]:
+        """A piece without a space is encoded after a line break, which takes up the space that the model adds."""
+        if text.startswith(" ") and len(text) > 1:
+            return self._model.encode(text[1:])
+        return self._model.encode(f"\n{text}")[len(self._line_break) :]
+
+    def _encodes_piecewise(self) -> bool:
+        characters = " a  " + "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x20000)])) + " "
+        across_a_cut = re.compile(f"[^{_SPACE_MARK}]{_SPACE_MARK}|\n|[A-Za-z][.,]")
+        return (
+            self._model.normalize(characters) == f" {characters}".replace(" ", _SPACE_MARK)
+            and sum(map(self._model.is_byte, range(len(self._model)))) == 256
+            and not any(map(across_a_cut.search, self._vocabulary))
+        )
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each offset up to the end: whether a word surely ends there.
 

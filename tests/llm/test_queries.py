@@ -19,7 +19,9 @@ def url_verdicts(spark, folder):
     return queries.url_verdicts(spark, folder, table_of(spark, "url string, verdict string", labels))
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.benchmark_overlap])
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicates, queries.benchmark_overlap, queries.repeated_passages, queries.mined_negatives]
+)
 def test_query_matches_its_definition(spark, medium, query):
     assert_same(query(spark, medium), defined(query.__name__, medium))
 
@@ -38,6 +40,8 @@ def test_shards_match_their_definition(spark, medium):
         (queries.language_model_scores, "documents", "doc_id"),
         (queries.stored_tokens, "documents", "doc_id"),
         (queries.near_duplicate_groups, "documents", "doc_id"),
+        (queries.repeated_passages, "documents", "doc_id"),
+        (queries.tokenizer_alignment, "documents", "doc_id"),
         (queries.archived_captures, "pages", "page_id"),
         (url_verdicts, "pages", "page_id"),
     ],
