@@ -5,7 +5,7 @@
    cover recurs as well, they all repeat, and that settles copies and the inside of long passages.
 2. A shared core amid other words marks the edge of a repeat, or chance. Only its windows are compared one by one.
 
-Passages are equal when two 64-bit names agree. Texts are shuffled only once, to meet what was found about them.
+Passages are equal when two 64-bit names agree. Texts are shuffled only to meet what was found about them.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from playtally.llm.arrays import byte_lengths, offsets_of, ranges, scrambled, sl
 from playtally.llm.columns import IDENTITY, Carried
 from playtally.llm.recompression import cores, pair_names, window_names, word_names
 from playtally.operators.joins import join_on
+from playtally.runtime import checkpointed
 
 _BYTES_AT_ONCE = 2**19
 _MARKS = "doc_id long, text_hash long, first int, last int, name long, detail long, copied boolean, varied boolean"
@@ -46,11 +47,12 @@ def without_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError("A window needs at least one word.")
     carried = Carried(documents)
     rows = carried.beside(doc_id="bigint(doc_id)", text_hash=IDENTITY["text_hash"])
-    text = F.col(carried.neutral_name("text")).alias("text")
+    doc_id, text = (F.col(carried.neutral_name(name)) for name in ("doc_id", "text"))
+    parsed = [doc_id.cast("long").alias("doc_id"), "text_hash", text.alias("text")]
 
-    by_core = _compared(rows.select(*IDENTITY, text).mapInArrow(partial(_core_marks, window=window), _MARKS))
-    revealed = _attached(rows, _windows_per_row(by_core, repeated="copied", doubtful="varied"))
-    doubtful = revealed.where("size(doubtful) > 0").select(*IDENTITY, text, "doubtful")
+    by_core = _compared(rows.select(parsed).mapInArrow(partial(_core_marks, window=window), _MARKS))
+    revealed = _attached(rows, checkpointed(_windows_per_row(by_core, repeated="copied", doubtful="varied")))
+    doubtful = revealed.where("size(doubtful) > 0").select(*parsed, "doubtful")
     by_window = _compared(doubtful.mapInArrow(partial(_window_marks, window=window), _MARKS))
     judged = _attached(revealed, _windows_per_row(by_window, verified="copied"))
 
