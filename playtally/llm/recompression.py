@@ -6,7 +6,7 @@ it replaces, and its half is a hash of its name and the round. So names are glob
 same one, and no dictionary has to travel between rounds.
 
 Each symbol also has a *reach*, the words that decided that it was formed. Wherever those words recur, so does the
-symbol. The longest symbol whose reach lies inside a window is the window's *core*; equal windows have equal cores.
+symbol. A long symbol whose reach lies inside a window is the window's *core*; equal windows have equal cores.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from playtally.llm.arrays import offsets_of, ranges, scrambled
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_PLACE_BITS = 32
+_ENOUGH_ONE_IN = 6
 
 
 def word_names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +117,10 @@ def rounds(words: np.ndarray, window: int) -> Iterator[Symbols]:
 
 
 def cores(words: np.ndarray, words_per_text: np.ndarray, window: int) -> Cores:
-    """The cores of all windows of some texts. Of equally long symbols, the last is the core.
+    """The cores of all windows of some texts.
 
+    A window takes its longest symbol, but a sixth of its words is enough to be rare. Among equals it takes the
+    shortest reach, which most of the following windows can share, and then the last.
     The texts are parsed back to back. That can't change a core, which depends on its window alone.
     """
     windows = ranges(offsets_of(words_per_text)[:-1], np.maximum(words_per_text - window + 1, 0))
@@ -126,16 +128,15 @@ def cores(words: np.ndarray, words_per_text: np.ndarray, window: int) -> Cores:
         return Cores(words[:0], windows, windows)
     formed = [level.take(level.reach_end - level.reach_start <= window) for level in rounds(words, window)]
     symbols = Symbols(*map(np.concatenate, zip(Symbols.of_words(words[:0]), *formed)))
-    ranks = (symbols.end - symbols.start).astype(np.int64) << _PLACE_BITS | symbols.start
-    best = _highest_cover(ranks, symbols.reach_end, symbols.reach_start + window, len(words) + window)[windows + window]
-
-    # Deep inside a run no symbol is certain, so a window there has only its last word to go by.
-    best = np.maximum(best, windows + window - 1)
-    first, last = _stretches(best[1:] != best[:-1])
-    best = best[first]
-    names, is_formed = words[best % 2**_PLACE_BITS], best >> _PLACE_BITS > 0
-    order = np.argsort(ranks)
-    names[is_formed] = symbols.name[order[np.searchsorted(ranks, best[is_formed], sorter=order)]]
+    length = np.minimum(symbols.end - symbols.start, window // _ENOUGH_ONE_IN + 1)
+    ranked = symbols.take(np.lexsort((symbols.start, symbols.reach_start - symbols.reach_end, length)))
+    ranks = np.arange(1, len(ranked.name) + 1)
+    best = _highest_cover(ranks, ranked.reach_end, ranked.reach_start + window, len(words) + window)[windows + window]
+
+    # Deep inside a run no symbol is certain, so a window there has only its first word to go by.
+    first, last = _stretches((best[1:] != best[:-1]) | (best[1:] == 0))
+    names, is_formed = words[windows[first]], best[first] > 0
+    names[is_formed] = ranked.name[best[first][is_formed] - 1]
     return Cores(names, windows[first], windows[last])
 
 

@@ -1,6 +1,6 @@
 """Removing passages that occur more than once in a corpus, found through the symbols of a recompression.
 
-1. Texts are recompressed, which gives each window a core: about one symbol per six words. Spark brings equal
+1. Texts are recompressed, which gives each window a core: about one symbol per dozen words. Spark brings equal
    cores together. A core that occurs once clears all its windows. Where the whole stretch that a core's windows
    cover recurs as well, they all repeat, and that settles copies and the inside of long passages.
 2. A shared core amid other words marks the edge of a repeat, or chance. Only its windows are compared one by one.
@@ -26,7 +26,9 @@ from playtally.operators.joins import join_on
 from playtally.runtime import checkpointed
 
 _BYTES_AT_ONCE = 2**19
-_MARKS = "doc_id long, text_hash long, first int, last int, name long, detail long, copied boolean, varied boolean"
+# A mark is about a range of one text's windows: the first in the high bits, and how many follow in the low ones.
+_MARKS = "doc_id long, text_hash long, windows long, name long, detail long, copied boolean, varied boolean"
+_LOW_BITS = 32
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -71,7 +73,7 @@ def _attached(rows: DataFrame, findings: DataFrame) -> DataFrame:
 
 def _windows_per_row(marks: DataFrame, **conditions: str) -> DataFrame:
     """Sets of window ranges. Copies of a row add nothing to them, so none is larger than its text."""
-    sets = {name: f"collect_set(IF({holds}, struct(first, last), NULL))" for name, holds in conditions.items()}
+    sets = {name: f"collect_set(IF({holds}, windows, NULL))" for name, holds in conditions.items()}
     return aggregate(marks.where(" OR ".join(conditions.values())), list(IDENTITY), sets)
 
 
@@ -132,15 +134,14 @@ def _compared_within(batch: pa.RecordBatch, marks: Callable[[pa.RecordBatch], tu
     inner = np.flatnonzero(neighbours(same_name) == 2)
     name[inner] = pair_names(scrambled(inner + 1), identities["text_hash"].to_numpy().view(np.uint64)[inner])
     copied, varied = neighbours(same_name & same_detail) > 0, neighbours(same_name & ~same_detail) > 0
-    found = [first.astype(np.int32), last.astype(np.int32), name.view(np.int64), detail.view(np.int64), copied, varied]
+    found = [first << _LOW_BITS | last - first, name.view(np.int64), detail.view(np.int64), copied, varied]
     return pa.record_batch([*identities.columns, *found], [column.split()[0] for column in _MARKS.split(", ")])
 
 
 def _ranges_of(windows: pa.Array) -> tuple[np.ndarray, ...]:
     """The row, first window and last window of each range in a column of lists."""
-    flat = windows.flatten()
-    rows = np.repeat(np.arange(len(windows)), windows.value_lengths().to_numpy())
-    return rows, flat.field("first").to_numpy(), flat.field("last").to_numpy()
+    first, following = np.divmod(windows.flatten().to_numpy(), 2**_LOW_BITS)
+    return np.repeat(np.arange(len(windows)), windows.value_lengths().to_numpy()), first, first + following
 
 
 def _cut(texts: pa.Array, windows: pa.Array, window: int) -> pa.Array:
