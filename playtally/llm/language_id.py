@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from playtally.functions.sql import filter_here
 from playtally.llm.columns import TEXT
@@ -19,8 +19,8 @@ from playtally.llm.subword_model import BUCKET_BITS, Examples, SubwordModel, Sub
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
-# Which of a language's sampled texts serve only to calibrate. A language with few has none to spare.
-_SPARE_TEXTS = slice(20, None, 5)
+_FOLDS = 2
+_HISTOGRAM = pa.struct({"buckets": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())})
 _MODEL_SCHEMA = pa.schema(
     {
         "languages": pa.list_(pa.string()),
@@ -34,14 +34,13 @@ _MODEL_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class Training:
-    """The model learns from at most ``sample_rows`` labelled texts, about equally many per language.
+    """The model learns from at most ``sample_rows`` distinct labelled texts, about equally many per language.
 
-    Each is represented by up to ``subwords_per_row`` subwords of words drawn from all of it, so the sample
-    takes at most four bytes times those two numbers. About a fifth of it is set aside for calibration.
+    Each counts whole, as the histogram of all its subwords, which has at most one entry per bucket however long the
+    text. Scores are calibrated by cross-fitting: a model of each half of the sample is tried on the other half.
     """
 
-    sample_rows: int = 4000
-    subwords_per_row: int = 2048
+    sample_rows: int = 2000
     dimensions: int = 16
     steps: int = 2000
     learning_rate: float = 2.0
@@ -55,8 +54,8 @@ class LanguageIdentifier:
     - A text that is null, empty or without a letter is ``und``, has the score 0 and is rejected.
     - Any other gets the likeliest learned language, the first by name on a tie. Its score is the calibrated
       probability, and it is rejected if that is below ``min_score``.
-    - Rows without a ``lang`` or a letter teach nothing. If no row does, as in an empty table, all texts are
-      ``und``, and only those without a letter are rejected.
+    - Rows without a ``lang`` or a letter teach nothing and copies teach once, so neither can crowd a language out.
+      If no row teaches, as in an empty table, all texts are ``und``, and only those without a letter are rejected.
     - Other columns never affect a prediction.
     """
 
@@ -66,8 +65,8 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(cls, documents: DataFrame, training: Training = Training()) -> LanguageIdentifier:
-        labelled = documents.selectExpr("doc_id", f"{TEXT} AS text", "CAST(lang AS string) AS label")
-        sample = balanced_sample(labelled, training.sample_rows, lambda drawn: _as_subwords(drawn, training))
+        labelled = documents.selectExpr("text", "CAST(lang AS string) AS label").where(F.col("text").rlike(r"\p{L}"))
+        sample = balanced_sample(labelled, training.sample_rows, _as_histograms)
         fit = partial(_fit_sample, training=training)
         return cls._from_row(sample.coalesce(1).mapInArrow(fit, from_arrow_schema(_MODEL_SCHEMA)))
 
@@ -115,19 +114,19 @@ def _fit_sample(batches: Iterator[pa.RecordBatch], training: Training) -> Iterat
         return
     sample = pa.concat_batches(arrived)
     languages, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
-    offsets = sample["subwords"].offsets.to_numpy()
-    examples = Examples(labels, offsets[:-1], np.diff(offsets), sample["subwords"].values.to_numpy())
-    spare = np.zeros(len(labels), bool)
-    for label in range(len(languages)):
-        spare[np.flatnonzero(labels == label)[_SPARE_TEXTS]] = True
+    examples, random = Examples.of(labels, sample["buckets"], sample["counts"]), np.random.default_rng(training.seed)
 
-    random = np.random.default_rng(training.seed)
-    model = SubwordModel.train(
-        examples.subset(~spare), len(languages), training.dimensions, training.steps, training.learning_rate, random
-    )
-    if spare.any():
-        model = model.calibrated(examples.subset(spare), random)
-    yield _as_row(languages, model, MIN_SCORE)
+    def train(chosen: Examples) -> SubwordModel:
+        settings = training.dimensions, training.steps, training.learning_rate
+        return SubwordModel.train(chosen, len(languages), *settings, random)
+
+    folds, trials, tried = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS, [], 0
+    for fold in range(_FOLDS):
+        # A language's only text can't be tried, since no model would have learned its language.
+        if (unseen := (folds == fold) & np.isin(labels, labels[folds != fold])).any():
+            trials += train(examples.subset(folds != fold)).trials(examples.subset(unseen), random)
+            tried += unseen.sum()
+    yield _as_row(languages, train(examples).calibrated(trials, tried), MIN_SCORE)
 
 
 def _as_row(languages: Sequence[str], model: SubwordModel, min_score: float) -> pa.RecordBatch:
@@ -136,12 +135,10 @@ def _as_row(languages: Sequence[str], model: SubwordModel, min_score: float) ->
     return pa.record_batch([[values] for values in columns], schema=_MODEL_SCHEMA)
 
 
-def _as_subwords(drawn: DataFrame, training: Training) -> DataFrame:
-    limit, seed = training.subwords_per_row, training.seed
-
-    def subwords(texts: pa.Array) -> pa.Array:
-        each = (Subwords.of(texts.slice(row, 1)) for row in range(len(texts)))
-        return pa.array([own.shuffled(limit, np.random.default_rng(seed)) for own in each], pa.list_(pa.int32()))
+def _as_histograms(drawn: DataFrame) -> DataFrame:
+    def histograms(texts: pa.Array) -> pa.Array:
+        each = [Subwords.of(texts.slice(row, 1)).histogram() for row in range(len(texts))]
+        return pa.array(each, _HISTOGRAM)
 
-    found = drawn.select("draw", "label", F.arrow_udf(subwords, "array<int>")("text").alias("subwords"))
-    return filter_here(found, "size(subwords) > 0")
+    found = drawn.select("draw", "label", F.arrow_udf(histograms, from_arrow_type(_HISTOGRAM))("text").alias("own"))
+    return filter_here(found.select("draw", "label", "own.*"), "size(buckets) > 0")

@@ -23,13 +23,16 @@ from playtally.llm.simhash import NearDuplicates, SimHash
 from playtally.llm.substring_dedup import without_repeats
 from playtally.llm.token_store import TokenStore
 from playtally.llm.url_filter import ALLOW, BLOCK, UrlClassifier, UrlRule
+from playtally.llm.url_labels import starter_labels
 from playtally.llm.warc import write_archives
 from playtally.runtime import scratch_folder
+from playtally.sources.files import exists
 
 RECIPE = Recipe(weights=(5, 2, 1), share=1.5, max_epochs=2)
 SIMHASH = SimHash(shingle=3, radius=2)
 WINNOWING = Winnowing(window=10)
 SHARDS = 16
+SHUFFLE_SEED = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_ID = 0
@@ -122,12 +125,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed: by the rules, or else by a classifier.
 
-    That learns from a ``labelled`` table of ``url`` and ``verdict``, by default the folder's ``url_labels``.
+    That learns from the folder's ``url_labels``, a table of ``url`` and ``verdict``, or else from the starter labels.
     """
-    classifier = UrlClassifier.fit(table(spark, folder, "url_labels") if labelled is None else labelled)
+    has_labels = exists(spark, f"{folder}/url_labels.parquet")
+    classifier = UrlClassifier.fit(table(spark, folder, "url_labels") if has_labels else starter_labels(spark))
     return classifier.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 

@@ -4,22 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DRAW_STEPS = 2**52
+from playtally.functions.sql import aggregate
+
+_DRAW_STEPS = 2**62
 
 
 def balanced_sample(rows: DataFrame, limit: int, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """At most ``limit`` distinct rows, about equally many for each non-null ``label`` that has enough.
 
-    Rows are drawn by a hash of their values, so reruns agree. ``prepare`` may shrink the drawn rows
-    before they meet in one partition; it must pass on their ``draw``.
+    Repeated rows count once, and every label gets a row; only if labels outnumber the limit do the rarest go without.
+    Rows that can teach nothing must be left out beforehand. Rows are drawn by a hash of their values, so reruns
+    agree. ``prepare`` may shrink the drawn rows before they meet in one partition; it must pass on their ``draw``.
     """
     labelled = rows.where("label IS NOT NULL")
-    counts = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").limit(limit).collect()
-    rates = [F.lit(value) for label, count in counts for value in (label, limit / len(counts) / count)]
-    rate = F.create_map(*rates)[F.col("label")] if rates else F.lit(1.0)
-    draw = F.pmod(F.xxhash64(*labelled.columns), F.lit(_DRAW_STEPS)) / _DRAW_STEPS / rate
+    labelled = labelled.withColumn("draw", F.pmod(F.xxhash64(*labelled.columns), F.lit(_DRAW_STEPS)))
+    per_label = aggregate(labelled, ["label"], {"rows": "count(DISTINCT draw)", "lowest": "min(draw)"})
+    labels = per_label.orderBy(F.desc("rows"), "label").limit(limit).collect()
+
+    def by_label(values: list[float]) -> Column:
+        entries = [F.lit(each) for label, value in zip(labels, values) for each in (label.label, value)]
+        return F.create_map(*entries)[F.col("label")] if labels else F.lit(1)
+
+    # Counting from a label's lowest draw gives that row 0, so it is always among the first.
+    spans = [_DRAW_STEPS * limit / len(labels) / label.rows for label in labels]
+    draw = (F.col("draw") - by_label([label.lowest for label in labels])) / by_label(spans)
     drawn = labelled.withColumn("draw", draw).where("draw < 1").distinct()
-    return (prepare(drawn) if prepare else drawn).orderBy("draw").limit(limit).drop("draw")
+    return (prepare(drawn) if prepare else drawn).orderBy("draw", "label").limit(limit).drop("draw")

@@ -5,6 +5,7 @@ Besides the languages there is a last class for "none of these", which is taught
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import NamedTuple
@@ -26,13 +27,15 @@ from playtally.llm.arrays import (
 
 BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
+# The subwords that begin at one place overlap, and tell little more than a single one.
+_SUBWORDS_PER_PLACE = _LONGEST_SUBWORD - 1
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BYTES_AT_ONCE = 2**20
 _NON_LETTERS_TO_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
 
 # Subwords per example. Short examples teach the model to cope with short texts.
 _TRAINING_LENGTHS = (16, 32, 64, 128)
-_CALIBRATION_LENGTHS = (8, 16, 32, 64, 256)
+_CALIBRATION_LENGTHS = (4, 8, 16, 32, 128)
 _BATCH = 32
 _CALIBRATION_BATCH = 1000
 _PRIOR_WEIGHT = 0.5
@@ -68,32 +71,52 @@ class Subwords(NamedTuple):
     def per_text(self, per_word: np.ndarray) -> np.ndarray:
         return segment_sums(per_word[self.words], self.words_per_text)
 
-    def shuffled(self, limit: int, random: np.random.Generator) -> np.ndarray:
-        """The subwords of words drawn from all over the texts, up to a limit."""
-        drawn = random.permutation(self.words[self.buckets_per_word[self.words] > 0])[:limit]
-        places = ranges(offsets_of(self.buckets_per_word)[drawn], self.buckets_per_word[drawn])
-        return self.buckets[places[:limit]].astype(np.int32)
+    def histogram(self) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets that occur anywhere in the texts, and how often each does."""
+        uses = np.repeat(np.bincount(self.words, minlength=len(self.buckets_per_word)), self.buckets_per_word)
+        buckets, places = np.unique(self.buckets, return_inverse=True)
+        return buckets.astype(np.int32), np.bincount(places, uses).astype(np.int32)
 
 
 class Examples(NamedTuple):
-    """Labelled stretches of ``buckets``, none of them empty."""
+    """Labelled histograms, none of them empty.
+
+    Their ``buckets`` lie back to back, each with the ``running`` count of subwords. An example is ``lengths`` of
+    those subwords from ``starts`` on.
+    """
 
     labels: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     buckets: np.ndarray
+    running: np.ndarray
+
+    @classmethod
+    def of(cls, labels: np.ndarray, buckets: pa.ListArray, counts: pa.ListArray) -> Examples:
+        running = offsets_of(counts.flatten().to_numpy())
+        edges = running[offsets_of(counts.value_lengths().to_numpy())]
+        return cls(labels, edges[:-1], np.diff(edges), buckets.flatten().to_numpy(), running[1:])
 
     def subset(self, chosen: np.ndarray) -> Examples:
-        return Examples(self.labels[chosen], self.starts[chosen], self.lengths[chosen], self.buckets)
+        return self._replace(labels=self.labels[chosen], starts=self.starts[chosen], lengths=self.lengths[chosen])
 
     def draw(self, count: int, length: int, languages: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
-        """Runs of subwords with their classes and distinct lengths. The last eighth is noise."""
+        """Subwords from all over random examples, their classes, and the length of text that tells as much.
+
+        The last eighth is noise.
+        """
         rows = random.integers(len(self.labels), size=count)
-        places = (random.integers(self.lengths[rows])[:, None] + np.arange(length)) % self.lengths[rows, None]
-        buckets, labels = self.buckets[self.starts[rows, None] + places], self.labels[rows]
+        places = self.starts[rows, None] + random.integers(self.lengths[rows, None], size=(count, length))
+        buckets, labels = self.buckets[np.searchsorted(self.running, places, "right")], self.labels[rows]
         noise = slice(count - count // 8, count)
         buckets[noise], labels[noise] = random.integers(2**BUCKET_BITS, size=buckets[noise].shape), languages
-        return buckets, labels, np.minimum(self.lengths[rows], length)
+        return buckets, labels, np.minimum(self.lengths[rows], length * _SUBWORDS_PER_PLACE)
+
+
+class Trial(NamedTuple):
+    logits: np.ndarray
+    labels: np.ndarray
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -130,18 +153,22 @@ class SubwordModel:
         directions, reduced = np.linalg.qr(weights)
         return cls(np.asfortranarray(embeddings @ directions), reduced, biases)
 
-    def calibrated(self, examples: Examples, random: np.random.Generator) -> SubwordModel:
-        """The scaling under which the probabilities of unseen examples, long and short, are truest.
+    def trials(self, unseen: Examples, random: np.random.Generator) -> list[Trial]:
+        """How the model does on short and long draws from examples that it never saw."""
+        drawn = (unseen.draw(_CALIBRATION_BATCH, n, len(self.biases) - 1, random) for n in _CALIBRATION_LENGTHS)
+        return [Trial(self._logits(self.embeddings[buckets].mean(axis=1)), *rest) for buckets, *rest in drawn]
 
-        The fewer the examples, the closer it is held to no scaling at all.
+    def calibrated(self, trials: Sequence[Trial], texts: int) -> SubwordModel:
+        """The scaling under which the probabilities in trials on so many texts are truest.
+
+        The fewer the texts, the closer it is held to no scaling at all.
         """
-        drawn = [examples.draw(_CALIBRATION_BATCH, n, len(self.biases) - 1, random) for n in _CALIBRATION_LENGTHS]
-        runs = [(self.embeddings[buckets].mean(axis=1), labels, counts) for buckets, labels, counts in drawn]
-        means, labels, counts = map(np.concatenate, zip(*runs))
 
         def loss(model: SubwordModel) -> float:
-            surprise = -np.log(model._probabilities(means, counts)[np.arange(len(labels)), labels] + 1e-12).mean()
-            return surprise + _PRIOR_WEIGHT * np.sum(np.log([model.sharpness, model.doubt]) ** 2) / len(examples.labels)
+            scaled = ((model._probabilities(logits, counts), labels) for logits, labels, counts in trials)
+            surprises = [-np.log(own[np.arange(len(own)), labels] + 1e-12).mean() for own, labels in scaled]
+            prior = _PRIOR_WEIGHT * np.sum(np.log([model.sharpness, model.doubt]) ** 2)
+            return prior + sum(texts * surprise / len(trials) for surprise in surprises)
 
         grid = product(np.geomspace(0.25, 4, 9), np.geomspace(1, 128, 8))
         return min((replace(self, sharpness=sharpness, doubt=doubt) for sharpness, doubt in grid), key=loss)
@@ -155,11 +182,14 @@ class SubwordModel:
             for dimension, values in enumerate(self.embeddings.T):
                 per_word = segment_sums(values[subwords.buckets], subwords.buckets_per_word)
                 sums[rows, dimension] = subwords.per_text(per_word.astype(np.float64))
-        return self._probabilities(sums / np.maximum(counts, 1)[:, None], counts), counts > 0
+        return self._probabilities(self._logits(sums / np.maximum(counts, 1)[:, None]), counts), counts > 0
+
+    def _logits(self, means: np.ndarray) -> np.ndarray:
+        return means @ self.weights + self.biases
 
-    def _probabilities(self, means: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def _probabilities(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         scale = self.sharpness * counts / (counts + self.doubt)
-        return _softmax((means @ self.weights + self.biases) * scale[:, None])
+        return _softmax(logits * scale[:, None])
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.sql import literal, named
+from playtally.llm.arrays import byte_lengths, slices
 from playtally.llm.columns import Carried, lower_ascii
 from playtally.llm.sampling import balanced_sample
-from playtally.runtime import checkpointed
+from playtally.llm.url_model import BUCKETS, PENALTIES, Grams, cross_validated, probabilities
 
 ALLOW, BLOCK = "allow", "block"
 SAMPLE_ROWS = 10_000
 
-_GRAM_LENGTHS = (3, 4, 5)
-_FEATURES = 2**16
-_URL_PART = "regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', {})"
+_FOLDS = 3
+_BYTES_AT_ONCE = 2**18
+_URL_PART = "regexp_extract(make_valid_utf8(coalesce(url, '')), '://([^/?#]*)([^?#]*)', {})"
 _HOST_AND_PATH = {"host": lower_ascii(_URL_PART.format(1)), "path": _URL_PART.format(2)}
 
 
@@ -36,24 +36,24 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """A model of which URLs are blocked. With fewer than two verdicts to learn from, there is only a ``default``."""
+    """A model of which URLs are blocked, with the ``penalty`` that cross-validation chose for it."""
 
-    model: LogisticRegressionModel | None
-    default: float = 0.0
+    weights: np.ndarray
+    penalty: float
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, regularization: float = 0.01) -> UrlClassifier:
+    def fit(cls, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> UrlClassifier:
         """Learn from a table of ``url`` and ``verdict``; rows with neither verdict are skipped.
 
-        At most ``sample_rows`` distinct rows are used, about half for each verdict.
+        At most ``sample_rows`` distinct rows are used, about half for each verdict. Folds keep a host's URLs together,
+        so the penalty suits hosts never seen. Without any rows, every probability is one half.
         """
-        label = f"CASE verdict WHEN '{ALLOW}' THEN 0D WHEN '{BLOCK}' THEN 1D END"
+        label = f"CASE verdict WHEN '{ALLOW}' THEN 0 WHEN '{BLOCK}' THEN 1 END"
         sample = balanced_sample(labelled.select(*named({**_HOST_AND_PATH, "label": label})), sample_rows)
-        examples = checkpointed(_with_features(sample).select("label", "features"))
-        least, greatest = examples.selectExpr("min(label)", "max(label)").first()
-        if least == greatest:
-            return cls(None, least or 0.0)
-        return cls(LogisticRegression(regParam=regularization, standardization=False, tol=1e-4).fit(examples))
+        sample = sample.selectExpr("*", f"pmod(xxhash64(host), {_FOLDS}) AS fold").coalesce(1)
+        if not len(fitted := sample.mapInArrow(_fit_sample, "weights array<float>, penalty double").toArrow()):
+            return cls(np.zeros(BUCKETS, np.float32), PENALTIES[0])
+        return cls(fitted["weights"][0].values.to_numpy(), fitted["penalty"][0].as_py())
 
     def judge(self, pages: DataFrame, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
         """Every row with its ``host``, ``path``, fitting ``rule``, ``verdict`` and ``block_probability``.
@@ -66,11 +66,16 @@ class UrlClassifier:
         - Repeated rows get the same verdict, and an empty table gives no rows.
         - Other columns pass through, unless they are named like one of the five.
         """
-        carried = Carried(pages)
+        carried, weights = Carried(pages), self.weights
+
+        def block_probability(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+            portions = slices(byte_lengths(hosts) + byte_lengths(paths), _BYTES_AT_ONCE)
+            logits = [Grams.of(hosts[rows], paths[rows]).logits(weights) for rows in portions]
+            return pa.array(probabilities(np.concatenate([[], *logits])))
+
         rows = carried.beside(**_HOST_AND_PATH).withColumn("rule", F.expr(_longest_rule(rules)))
-        probability = F.lit(self.default)
-        if self.model:
-            rows, probability = self.model.transform(_with_features(rows)), vector_to_array("probability")[1]
+        rows = rows.withColumn("probability", F.arrow_udf(block_probability, "double")("host", "path"))
+        probability = F.col("probability")
         verdict = F.coalesce("rule.verdict", F.when(probability > threshold, BLOCK).otherwise(ALLOW))
         return carried.restore(
             rows, host="host", path="path", rule="rule.name", verdict=verdict, block_probability=probability
@@ -87,12 +92,9 @@ def _longest_rule(rules: Sequence[UrlRule]) -> str:
     return f"(CASE {' '.join(cases)} END)" if cases else "CAST(NULL AS struct<name: string, verdict: string>)"
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Hash the n-grams of host and path, kept apart from each other, with marks for their beginning and end."""
-    grams = [
-        f"transform(regexp_extract_all(concat('^', {part}, '$'), '(?s)(?=(.{{{length}}}))'), gram -> '{part}' || gram)"
-        for part in _HOST_AND_PATH
-        for length in _GRAM_LENGTHS
-    ]
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(rows.withColumn("grams", F.expr(f"concat({', '.join(grams)})")))
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train where the sample already is, so that only the weights travel."""
+    if arrived := [batch for batch in batches if len(batch)]:
+        hosts, paths, labels, folds = pa.concat_batches(arrived).columns
+        weights, penalty = cross_validated(Grams.of(hosts, paths), labels.to_numpy(), folds.to_numpy())
+        yield pa.record_batch({"weights": [weights], "penalty": [penalty]})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -11,12 +12,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.llm.arrays import scrambled
 from playtally.llm.language_id import LanguageIdentifier
 from playtally.llm.language_model import Corpus, LanguageModel
 from playtally.llm.queries import URL_RULES
 from playtally.llm.sampling import balanced_sample
+from playtally.llm.subword_model import BUCKET_BITS, Subwords
 from playtally.llm.token_blocks import word_shapes
 from playtally.llm.url_filter import UrlClassifier
+from playtally.llm.url_labels import starter_labels
+from playtally.llm.url_model import BUCKETS, PENALTIES, SEED, Grams, cross_validated
 from tests.llm.samples import AWKWARD, Document, bag, documents, prose, with_clashes, words
 from tests.support import table_of
 
@@ -27,6 +32,48 @@ def test_a_sample_is_bounded_and_keeps_rare_labels(spark):
     assert counts.keys() == {("rare",), ("usual",)} and counts["rare",] == 5 and 25 < counts.total() <= 100
 
 
+def test_every_label_gets_a_row_and_repeats_do_not_shrink_a_sample(spark):
+    many_labels = spark.range(5000).selectExpr("id", "id % 50 AS label")
+    assert len(bag(balanced_sample(many_labels, 50), "label")) == 50
+    assert balanced_sample(spark.range(50_000).selectExpr("least(id, 29) AS id", "0 AS label"), 100).count() == 30
+
+
+def subwords_of(text: str | None) -> list[int]:
+    found = []
+    for word in (word for word in re.findall(r"[A-Za-z\x80-\U0010FFFF]+", text or "") if any(map(str.isalpha, word))):
+        codes = list(map(ord, f"<{word.lower()}>"))
+        for start, first in enumerate(codes):
+            running = first * 0x9E3779B1 % 2**32
+            for code in codes[start + 1 : start + 4]:
+                running = (running ^ running >> 15 ^ code) * 0x9E3779B1 % 2**32
+                found.append(running >> (32 - BUCKET_BITS))
+    return found
+
+
+def test_predictions_equal_a_plain_computation_over_whole_texts(awkward):
+    identifier = LanguageIdentifier.fit(awkward)
+    model = identifier.model
+    for text, found in awkward.select("text", identifier.prediction()).collect():
+        buckets, expected = subwords_of(text), ("und", 0, True)
+        assert dict(zip(*Subwords.of(pa.array([text], pa.string())).histogram())) == Counter(buckets)
+        if buckets:
+            mean = sum(model.embeddings[bucket].astype(float) for bucket in buckets) / len(buckets)
+            scale = model.sharpness * len(buckets) / (len(buckets) + model.doubt)
+            odds = [math.exp(scale * logit) for logit in mean @ model.weights + model.biases]
+            score, language = max(zip((own / sum(odds) for own in odds), identifier.languages))
+            expected = (language, pytest.approx(score, abs=1e-5), score < 0.5)
+        assert tuple(found) == expected
+
+
+def test_a_language_is_learned_among_a_flood_of_useless_rows_with_its_label(spark):
+    real = documents(spark, [Document(n, prose(n, 30, lang), lang) for n, lang in enumerate(["aa"] * 600 + ["bb"] * 30)])
+    useless = f"CASE id % 3 WHEN 1 THEN string(id) WHEN 2 THEN '{prose(600, 30, 'bb')}' END AS text"
+    flood = spark.range(200_000).selectExpr("id + 1000 AS doc_id", useless, "'bb' AS lang")
+    prediction = LanguageIdentifier.fit(real.unionByName(flood, allowMissingColumns=True)).prediction()
+    found = bag(real.select("lang", prediction["lang_pred"], prediction["rejected"]))
+    assert found == {("aa", "aa", False): 600, ("bb", "bb", False): 30}
+
+
 def test_languages_are_recognised_and_anything_else_is_rejected(spark, awkward):
     identifier = LanguageIdentifier.fit(awkward)
     unseen = [Document(n, prose(5000 + n, 8, lang).title(), lang) for n, lang in enumerate(["aa", "bb", "cc"] * 10)]
@@ -144,3 +191,46 @@ def test_the_classifier_judges_unseen_urls(spark):
     unseen = with_clashes(table_of(spark, "url string, truth string", [*urls[100:], (None, "allow")]))
     assert all(truth == verdict for truth, verdict in bag(classifier.judge(unseen), "truth", "verdict"))
     assert classifier.judge(unseen.limit(0)).collect() == []
+
+
+@pytest.fixture(scope="module")
+def starter(spark) -> UrlClassifier:
+    return UrlClassifier.fit(starter_labels(spark))
+
+
+def test_hosts_held_out_of_the_starter_labels_are_judged_well(spark, starter):
+    site = F.regexp_extract("url", r"([^./]+)\.example", 1).alias("site")
+    unseen = starter_labels(spark, seed=1).withColumnRenamed("verdict", "truth").select("*", site)
+    counts = bag(starter.judge(unseen.join(starter_labels(spark).select(site), "site", "left_anti")), "truth", "verdict")
+    caught = counts["block", "block"]
+    assert caught > 500 and caught / (caught + max(counts["allow", "block"], counts["block", "allow"])) >= 0.9
+
+
+def test_the_starter_labels_teach_subjects_rather_than_sites(spark, starter):
+    # The sites are made up for this test.
+    blocked = ["www.casino-jackpot", "cheap-viagra", "porn", "warez", "luckypoker777", "m.torrents4u"]
+    allowed = ["blog.quilting", "m.tramways", "www.county-library", "cheap-flights", "beekeepers", "kindergarten"]
+    rows = [(f"https://{site}.example.org/de/2.html", site in blocked) for site in [*blocked, *allowed]]
+    judged = starter.judge(table_of(spark, "url string, is_spam boolean", rows))
+    assert bag(judged, "is_spam", "verdict") == {(True, "block"): 6, (False, "allow"): 6}
+
+
+def test_probabilities_equal_a_plain_computation(spark, starter):
+    def bucket(gram: str) -> int:
+        hashed = SEED
+        for character in gram:
+            hashed = int(scrambled(np.array([(hashed + ord(character)) % 2**64], np.uint64))[0])
+        return hashed % BUCKETS
+
+    urls = [None, "://", "http://É.casino.example/😀/aaaaaaa?q", "https://www.books.example.org/en/poker-1.html"] * 2
+    for row in starter.judge(table_of(spark, "url string", [(url,) for url in urls]).coalesce(1)).collect():
+        marked = f"^{row.host}$", f"^{row.path}$"
+        grams = [text[at : at + n] for text in marked for n in (3, 4, 5) for at in range(len(text) - n + 1)]
+        logit = sum(float(starter.weights[each]) for each in {0, *map(bucket, grams)})
+        assert row.block_probability == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_cross_validation_penalises_noise_more_than_signal(starter):
+    hosts, draw = pa.array([prose(number, 3) for number in range(300)]), np.random.default_rng(0)
+    _, penalty = cross_validated(Grams.of(hosts, hosts), draw.integers(2, size=300), np.arange(300) % 3)
+    assert penalty == max(PENALTIES) > starter.penalty
