@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.runtime import checkpointed
+
 TEXT = "coalesce(text, '')"
 
 # Tells documents apart even where ids are null or repeat.
@@ -25,16 +27,6 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.expr(f"crc32(CAST(doc_id AS string)) % {folds} <=> {fold}")
 
 
-def place_in_file(rows: DataFrame) -> Column:
-    """A tie-breaker for identical rows that is the same on every read: the place in the Parquet file, or else 0."""
-    try:
-        place = rows.metadataColumn("_metadata")["row_index"]
-        rows.select(place)
-    except AnalysisException:
-        return F.lit(0)
-    return place
-
-
 class Carried:
     """A caller's columns, set aside under neutral names so that none can clash with an operator's own."""
 
@@ -46,6 +38,16 @@ class Carried:
         """The rows with working columns, which are computed from the caller's."""
         return self._rows.select("*", *map(_column, working.values())).toDF(*self._neutral, *working)
 
+    def numbered(self, **working: Column | str) -> DataFrame:
+        """Like ``beside``, with a ``place`` that is the same on every read and tells a flood of equal rows apart.
+
+        It is the place in the Parquet file. Rows from any other source are stored once to give them one.
+        """
+        try:
+            return self.beside(**working, place=self._rows.metadataColumn("_metadata")["row_index"])
+        except AnalysisException:
+            return checkpointed(self.beside(**working, place=F.monotonically_increasing_id()))
+
     def neutral_name(self, name: str) -> str:
         """What one of the caller's columns is called in the meantime."""
         return self._neutral[[own.lower() for own in self._rows.columns].index(name)]

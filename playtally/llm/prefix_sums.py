@@ -26,6 +26,7 @@ class PrefixSums:
     ``keys`` is read several times, so it should be narrow and stored. Nulls sort first and form a group
     like any other value. Rows that tie on every column share a range, and follow each other in any order.
     The ranges' totals are broadcast up to the given size, and joined through a shuffle beyond it.
+    Ranges have about equally many rows, unless ``starts`` lists the key at which each one after the first begins.
     """
 
     def __init__(
@@ -34,14 +35,13 @@ class PrefixSums:
         order: Sequence[str],
         within: Sequence[str] = (),
         weight: str = "1",
-        min_ranges: int = 1,
+        starts: DataFrame | None = None,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> None:
         self._order, self._within, self._weight = list(order), list(within), F.expr(weight)
         rows, self.total = keys.agg(F.count("*"), F.coalesce(F.sum(self._weight), F.lit(0))).first()
-        wanted = max(min_ranges, shuffle_partitions(keys.sparkSession), -(-rows // ROWS_PER_RANGE))
-        self.ranges = max(1, min(wanted, rows))
-        self._range = self._range_column(keys, rows)
+        self._key = F.struct(*self._within, *self._order)
+        self.ranges, self._range = self._ranges(self._spaced(keys, rows) if starts is None else self._sorted(starts))
 
         totals = keys.groupBy(*within, self._range.alias("range"))
         totals = totals.agg(F.count("*").alias("rows"), F.sum(self._weight).alias("weight"))
@@ -70,15 +70,22 @@ class PrefixSums:
             }
         )
 
-    def _range_column(self, keys: DataFrame, rows: int) -> Column:
-        """A binary search for the row's key among evenly spaced keys of a sample."""
-        key = F.struct(*self._within, *self._order)
-        one_in = max(1, rows // min(self.ranges * _SAMPLES_PER_RANGE, _MAX_SAMPLES))
-        sample = keys.where(F.xxhash64(key) % one_in == 0).agg(F.sort_array(F.collect_set(key)).alias("found"))
-        spaced = f"transform(sequence(1L, {self.ranges}), i -> get(found, int(i * size(found) DIV {self.ranges})))"
-        (text,) = sample.selectExpr(f"to_json(array_compact({spaced}))").first()
-        cuts = F.from_json(F.lit(text), sample.schema["found"].dataType)
-        strides = F.lit([2**power for power in reversed(range(self.ranges.bit_length()))])
-        return F.aggregate(
+    def _sorted(self, keys: DataFrame) -> DataFrame:
+        return keys.agg(F.sort_array(F.collect_set(self._key)).alias("cuts"))
+
+    def _spaced(self, keys: DataFrame, rows: int) -> DataFrame:
+        """Evenly spaced keys of a sample."""
+        wanted = max(1, min(max(shuffle_partitions(keys.sparkSession), -(-rows // ROWS_PER_RANGE)), rows))
+        one_in = max(1, rows // min(wanted * _SAMPLES_PER_RANGE, _MAX_SAMPLES))
+        sample = self._sorted(keys.where(F.xxhash64(self._key) % one_in == 0))
+        spaced = f"transform(sequence(1L, {wanted}), i -> get(cuts, int(i * size(cuts) DIV {wanted})))"
+        return sample.selectExpr(f"array_compact({spaced}) AS cuts")
+
+    def _ranges(self, listed: DataFrame) -> tuple[int, Column]:
+        """The number of ranges between these cuts, and a binary search for a row's own."""
+        count, text = listed.selectExpr("size(cuts) + 1", "to_json(cuts)").first()
+        cuts, key = F.from_json(F.lit(text), listed.schema["cuts"].dataType), self._key
+        strides = F.lit([2**power for power in reversed(range(count.bit_length()))])
+        return count, F.aggregate(
             strides, F.lit(0), lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= key, at + stride).otherwise(at)
         )

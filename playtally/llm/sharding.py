@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playtally.functions.sql import aggregate
-from playtally.llm.columns import TEXT, Carried, place_in_file
+from playtally.functions.sql import aggregate, identifier
+from playtally.llm.columns import TEXT, Carried
 from playtally.llm.prefix_sums import PrefixSums
 from playtally.llm.task_files import require_unused
 from playtally.runtime import checkpointed
+from playtally.sources.files import create_text, read_text
 
 _ORDER = ("key", "text_hash", "size", "place")
+_SCHEMA_FILE = "schema.json"
 
 
-def shard_by_bytes(documents: DataFrame, shards: int, order_by: Column | str = "doc_id") -> DataFrame:
+def shard_by_bytes(
+    documents: DataFrame, shards: int, order_by: Column | str = "doc_id", shuffle_seed: int | None = None
+) -> DataFrame:
     """Every row with its ``size``, its ``shard`` from 0, and its gapless ``slot`` in that shard.
 
     Laid end to end in the given order, the documents are cut at equal byte targets, and each goes to the
     shard that holds its middle. So a shard misses its target by at most the size of one document. The size
     is the text's UTF-8 plus one byte for a separator. The result is in shard order, ready to be written.
 
+    With a ``shuffle_seed`` the order is random instead, as training needs it. Each copy of a repeated row is drawn
+    by itself, so repeats lie no closer than any two documents. Reruns agree, however the input is partitioned.
+
     - A null or empty text has size 1. A text longer than a whole shard may leave its neighbours empty.
     - Null keys come first. Ties are broken by the text, and repeated rows each get a slot of their own.
     - An empty table gives no rows. Other columns pass through, unless they are named like one of the three.
@@ -28,10 +38,13 @@ def shard_by_bytes(documents: DataFrame, shards: int, order_by: Column | str = "
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     carried = Carried(documents)
-    rows = carried.beside(
-        key=order_by, text_hash="xxhash64(text)", size=f"octet_length({TEXT}) + 1L", place=place_in_file(documents)
-    )
+    rows = carried.numbered(key=order_by, text_hash="xxhash64(text)", size=f"octet_length({TEXT}) + 1L")
     keys = checkpointed(rows.select(*_ORDER))
+    if shuffle_seed is not None:
+        copies = PrefixSums(keys, ["place"], within=["text_hash", "key"])
+        draw = F.expr(f"xxhash64({shuffle_seed}L, key, text_hash, rows_before)")
+        rows, keys = (copies.attach(each).withColumn("key", draw).select(each.columns) for each in (rows, keys))
+        keys = checkpointed(keys)
     sums = PrefixSums(keys, _ORDER, weight="size")
     shard = F.expr(f"int(CAST(2 * weight_before + size AS decimal(20)) * {shards} DIV {max(2 * sums.total, 1)})")
     first_rows = sums.attach(keys).groupBy(shard.alias("shard")).agg(F.min("rows_before").alias("first_row"))
@@ -48,6 +61,13 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     spark = sharded.sparkSession
     require_unused(spark, folder)
     sharded.sortWithinPartitions("shard", "slot").write.parquet(f"{folder}/documents", partitionBy="shard")
-    stored = spark.read.schema("size long, shard int").parquet(f"{folder}/documents")
+    create_text(spark, f"{folder}/{_SCHEMA_FILE}", sharded.schema.json())
+    stored = read_shards(spark, folder)
     aggregate(stored, ["shard"], {"documents": "count(*)", "bytes": "sum(size)"}).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
+
+
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that ``write_shards`` stored, with their columns in order even if there are no rows."""
+    schema = StructType.fromJson(json.loads(read_text(spark, f"{folder}/{_SCHEMA_FILE}")))
+    return spark.read.schema(schema).parquet(f"{folder}/documents").select(*map(identifier, schema.names))

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.sql import aggregate, with_columns
-from playtally.llm.columns import TEXT, place_in_file
+from playtally.llm.columns import TEXT, Carried
 from playtally.llm.prefix_sums import PrefixSums
 from playtally.llm.task_files import folder_uri, require_unused
 from playtally.llm.token_files import KEY_HASHES, MANIFEST, TokenFiles, write_index_part, write_shards
 from playtally.llm.tokenizing import Encoder
-from playtally.runtime import checkpointed
+from playtally.runtime import checkpointed, shuffle_partitions
 from playtally.sources.files import create_text
 
 SHARD_TEXT_BYTES = 256 * 2**20
 KEYS_PER_INDEX_PART = 500_000
+_ORDER = ("doc_id", "text_hash", "place")
 _PLACE_SCHEMA = "doc_id long, occurrence long, shard int, offset long, n_tokens long"
 
 
@@ -48,6 +49,7 @@ class TokenStore:
     ) -> TokenStore:
         """Write the documents into an unused folder in ascending ``doc_id`` order, each followed by ``end_id``.
 
+        No shard's texts exceed ``shard_text_bytes`` by more than its last document.
         The manifest is written last, so a store is either complete or can't be opened.
         """
         spark = documents.sparkSession
@@ -80,17 +82,18 @@ class TokenStore:
 
 
 def _in_shards(documents: DataFrame, shard_text_bytes: int) -> DataFrame:
-    """The documents in order, one partition per shard."""
-    rows = documents.select(
-        F.col("doc_id").cast("long"),
-        F.xxhash64("text").alias("text_hash"),
-        place_in_file(documents).alias("place"),
-        F.make_valid_utf8(F.expr(TEXT)).alias("text"),
-    )
-    keys = checkpointed(rows.selectExpr("doc_id", "text_hash", "place", "octet_length(text) AS size"))
-    (shards,) = keys.selectExpr(f"coalesce(ceil(sum(size) / {shard_text_bytes}), 1)").first()
-    ordered = PrefixSums(keys, ["text_hash", "place"], within=["doc_id"], min_ranges=shards).attach(rows)
-    ordered = ordered.sortWithinPartitions("range", "doc_id", "text_hash", "place")
+    """The documents in order, one partition per shard. A shard begins where the bytes so far pass a multiple."""
+    texts = Carried(documents.selectExpr("bigint(doc_id) AS doc_id", "text"))
+    rows = texts.numbered(text_hash="xxhash64(text)").toDF("doc_id", "text", "text_hash", "place")
+    rows = with_columns(rows, {"text": f"make_valid_utf8({TEXT})"})
+    keys = checkpointed(rows.selectExpr(*_ORDER, "octet_length(text) + 1L AS size"))
+
+    sizes = PrefixSums(keys, _ORDER, weight="size")
+    target = min(shard_text_bytes, sizes.total // shuffle_partitions(documents.sparkSession) + 1)
+    firsts = {"first": f"min(struct({', '.join(_ORDER)}))"}
+    starts = aggregate(sizes.attach(keys), [f"weight_before DIV {target} AS multiple"], firsts).where("multiple > 0")
+    ordered = PrefixSums(keys, _ORDER[1:], within=_ORDER[:1], starts=starts.select("first.*")).attach(rows)
+    ordered = ordered.sortWithinPartitions("range", *_ORDER)
     return ordered.selectExpr("doc_id", "rows_before AS occurrence", "range AS shard", "text")
 
 

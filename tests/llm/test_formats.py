@@ -10,7 +10,7 @@ import os
 from collections import Counter
 from datetime import UTC, datetime
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -73,6 +73,15 @@ def test_token_store_round_trip(spark, awkward, tmp_path):
     assert bag(store.fetch(wanted), "doc_id") == {(5,): 1, (101,): 1}
 
 
+def test_shards_are_cut_by_bytes_even_if_long_texts_or_copies_lie_together(spark, tmp_path):
+    texts = {number: prose(number, 2000 if number < 60 else 2) for number in range(1000)}
+    rows = table_of(spark, "doc_id long, text string", [*texts.items(), *[(5, texts[5])] * 30])
+    TokenStore.write(rows, str(tmp_path), vocabulary_file(), end_id=0, shard_text_bytes=50_000)
+    places = spark.read.parquet(f"{tmp_path}/documents").orderBy("shard", "offset").collect()
+    shards = [[len(texts[row.doc_id]) for row in own] for _, own in groupby(places, lambda row: row.shard)]
+    assert len(places) == 1030 and len(shards) > 15 and all(sum(sizes[:-1]) < 50_000 for sizes in shards)
+
+
 def test_large_ids_are_stored_in_four_bytes(spark, awkward, tmp_path):
     store = TokenStore.write(awkward.where("doc_id = 1"), str(tmp_path), vocabulary_file(), end_id=70_000)
     assert store.files.get(1).tolist() == [70_000]

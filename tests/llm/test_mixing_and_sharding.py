@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as parquet
 import pytest
@@ -130,3 +130,34 @@ def test_a_text_longer_than_a_shard_leaves_its_neighbours_empty(spark):
 def test_no_documents_give_no_rows(empty):
     mix = Mix(empty, RECIPE)
     assert mix.quotas().collect() == mix.documents().collect() == shard_by_bytes(empty, 4).collect() == []
+
+
+def test_the_cut_takes_the_documents_that_a_walk_in_hash_order_takes(awkward):
+    drawn = awkward.selectExpr("source", f"xxhash64({RECIPE.seed}L, doc_id, text) AS draw", "doc_id", "text").collect()
+    by_source, expected = defaultdict(list), Counter()
+    for source, _, doc_id, text in sorted(drawn, key=lambda row: row.draw):
+        by_source[source].append((doc_id, len(words(text))))
+    for source, target in water_filled({key: sum(size for _, size in own) for key, own in by_source.items()}).items():
+        left = round(target)
+        for doc_id, size in by_source[source] * 2:
+            expected[source, doc_id], left = expected[source, doc_id] + min(size, left), max(left - size, 0)
+    taken = Mix(awkward, RECIPE).quotas().groupBy("source", "doc_id").sum("taken").collect()
+    assert Counter({(source, doc_id): total for source, doc_id, total in taken}) == expected
+
+
+def test_shuffled_shards_put_repeats_apart_whatever_the_layout(spark):
+    def order(rows: list[Document], partitions: int, seed: int) -> list[int]:
+        sharded = shard_by_bytes(documents(spark, rows).repartition(partitions), 4, shuffle_seed=seed)
+        return [row.doc_id for row in sorted(sharded.collect(), key=lambda row: (row.shard, row.slot))]
+
+    rows = sorted(ORDINARY * 2)
+    ids = order(rows, 1, 0)
+    assert sorted(ids) == [row.doc_id for row in rows] and sum(left == right for left, right in pairwise(ids)) < 5
+    assert order(rows[::-1], 5, 0) == ids != order(rows, 1, 1)
+
+
+def test_copies_of_one_row_share_tasks_even_if_they_come_from_no_file(spark):
+    sharded = shard_by_bytes(documents(spark, [Document(1, "same")] * 4000), 4).withColumn("task", F.spark_partition_id())
+    rows = sharded.collect()
+    assert {(row.shard, row.slot) for row in rows} == {divmod(number, 1000) for number in range(4000)}
+    assert max(Counter(row.task for row in rows).values()) < 1000
