@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 
 from playtally.functions.sql import aggregate, named, with_columns
 from playtally.llm.columns import IDENTITY, TEXT, Carried, lower_ascii
-from playtally.operators.joins import broadcast_if_small, join_on, key_set, without_matches
+from playtally.operators.joins import broadcast_if_small, join_on, key_set, stacked, without_matches
 from playtally.runtime import checkpointed
 
 _WORDS = rf"regexp_extract_all({lower_ascii(TEXT)}, r'[a-z0-9\x{{80}}-\x{{10FFFF}}]+', 0)"
 _KEY = list(IDENTITY)
+_PHRASE = "array_join(words, ' ') AS phrase"
+_ITEM_IDS = {"item_ids": "sort_array(collect_set(item_id))"}
 
 # Texts are walked in overlapping chunks, so that no row for a single word ever holds a whole text.
 _CHUNK_WORDS = 256
@@ -67,12 +69,15 @@ class Contamination:
         # Repeated rows are reduced to one first, so that a window never holds more than one text's hits.
         marked = with_columns(self._occurrences().distinct(), {"opening": opening})
         spanned = with_columns(marked, {"span": f"max(opening) OVER ({in_order} CURRENT ROW)"})
-        spans = aggregate(spanned, [*_KEY, "span"], {"end": "max(first_word + length)", "item_ids": _union("item_ids")})
+        found = stacked([spanned, self._items(spanned, [*_KEY, "span"])])
+        spans = aggregate(found, [*_KEY, "span"], {"end": "max(first_word + length)", **_ITEM_IDS})
         return spans.selectExpr("doc_id", "span AS first_word", "bigint(`end` - span) AS n_hit", "item_ids")
 
     def report(self) -> DataFrame:
         """A row per document: ``n_words``, ``n_hit``, and the ``item_ids`` found, as sorted strings."""
-        found = aggregate(self._hit_masks(), _KEY, {"n_hit": "sum(bit_count(mask))", "item_ids": _union("item_ids")})
+        occurrences = self._occurrences()
+        found = stacked([_hit_masks(occurrences), self._items(occurrences, _KEY)])
+        found = aggregate(found, _KEY, {"n_hit": "sum(bit_count(mask))", **_ITEM_IDS})
         rows = join_on(self._scan.where("is_first").select(*_KEY, "n_words"), found, _KEY, "left")
         return rows.selectExpr(
             "doc_id", "n_words", "coalesce(n_hit, 0) AS n_hit", "coalesce(item_ids, array()) AS item_ids"
@@ -145,21 +150,23 @@ class Contamination:
         candidates = hits.selectExpr("*", shifts).selectExpr(
             *_KEY, "position + shift AS first_word", "array_join(slice(stretch, shift + 1, length), ' ') AS phrase"
         )
-        phrases = aggregate(
-            self._windows,
-            ["array_join(words, ' ') AS phrase", "size(words) AS length"],
-            {"item_ids": "sort_array(collect_set(item_id))"},
-        )
-        phrases = broadcast_if_small(phrases, self._winnowing.max_broadcast_bytes)
-        return join_on(candidates, phrases, ["phrase"]).drop("phrase")
+        phrases = self._windows.selectExpr(_PHRASE, "size(words) AS length").distinct()
+        return join_on(candidates, broadcast_if_small(phrases, self._winnowing.max_broadcast_bytes), ["phrase"])
+
+    def _items(self, occurrences: DataFrame, keys: list[str]) -> DataFrame:
+        """A row per ``item_id`` of each phrase. A template may be in thousands of items, so it joins once per key."""
+        owners = self._windows.selectExpr(_PHRASE, "item_id").distinct()
+        owners = broadcast_if_small(owners, self._winnowing.max_broadcast_bytes)
+        return join_on(occurrences.select(*keys, "phrase").distinct(), owners, ["phrase"]).drop("phrase")
+
 
-    def _hit_masks(self) -> DataFrame:
-        """A bit for each hit word, in cells of 64 words. Overlapping occurrences merge before any shuffle."""
-        cells = "explode(sequence(first_word DIV 64, (first_word + length - 1) DIV 64)) AS cell"
-        from_first = "shiftleft(-1L, int(greatest(first_word - 64 * cell, 0)))"
-        up_to_last = "shiftrightunsigned(-1L, int(greatest(64 * (cell + 1) - first_word - length, 0)))"
-        merged = {"mask": f"bit_or({from_first} & {up_to_last})", "item_ids": _union("item_ids")}
-        return aggregate(self._occurrences().selectExpr("*", cells), [*_KEY, "cell"], merged)
+def _hit_masks(occurrences: DataFrame) -> DataFrame:
+    """A bit for each hit word, in cells of 64 words. Overlapping occurrences merge before any shuffle."""
+    cells = "explode(sequence(first_word DIV 64, (first_word + length - 1) DIV 64)) AS cell"
+    from_first = "shiftleft(-1L, int(greatest(first_word - 64 * cell, 0)))"
+    up_to_last = "shiftrightunsigned(-1L, int(greatest(64 * (cell + 1) - first_word - length, 0)))"
+    mask = {"mask": f"bit_or({from_first} & {up_to_last})"}
+    return aggregate(occurrences.selectExpr("*", cells), [*_KEY, "cell"], mask)
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -172,7 +179,3 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     reaches = [window >> halvings for halvings in range(window.bit_length())]
     reach = " ".join(f"WHEN size(words) >= {reach} THEN {reach}" for reach in reaches)
     return items.selectExpr("item_id", f"explode({each}) AS words").selectExpr("*", f"CASE {reach} END AS reach")
-
-
-def _union(arrays: str) -> str:
-    return f"array_sort(array_distinct(flatten(collect_set({arrays}))))"

@@ -81,3 +81,11 @@ def test_either_table_may_be_empty(spark, empty):
     assert reported(Contamination(empty, table_of(spark, ITEMS, [(1, "a b")]))) == Counter()
     without_items = Contamination(documents(spark, [Document(1, "a b")]), table_of(spark, ITEMS, []))
     assert reported(without_items) == Counter([(1, 2, 0, ())])
+
+
+def test_a_template_shared_by_ten_thousand_items(spark):
+    template = prose(1, 11)
+    items = [(number, f"{template} q{number}") for number in range(10_000)]
+    rows = [Document(1, f"{template} " * 2000), Document(2, f"{template} q7"), Document(3, prose(2))]
+    found = Contamination(documents(spark, rows), table_of(spark, ITEMS, items))
+    assert reported(found) == Counter(searched(rows, items, 10))
