@@ -10,18 +10,19 @@ their input. What each does with nulls, repeats and empty tables is stated by th
 from __future__ import annotations
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.llm.decontamination import Contamination
-from playtally.llm.language_id import LanguageIdentifier
+from playtally.llm.language_id import LanguageIdentifier, Training
 from playtally.llm.mixing import Mix
-from playtally.llm.queries import RECIPE, SHARDS, SIMHASH, WINNOWING, table
-from playtally.llm.sharding import shard_by_bytes
+from playtally.llm.queries import RECIPE, SHARDS, SHUFFLE_SEED, SIMHASH, WINNOWING, table
+from playtally.llm.sharding import read_shards, shard_by_bytes, write_shards
 from playtally.llm.simhash import NearDuplicates
 from playtally.llm.task_files import require_unused
 from playtally.runtime import build_session, scratch_folder
-from playtally.sources.files import drafted, exists
+from playtally.sources.files import create_text, drafted, exists, read_text
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, each repeat too, its ``size``, ``shard`` and ``slot``."""
-    return shard_by_bytes(docs, SHARDS)
+    """Give every row, each repeat too, its ``size``, ``shard`` and ``slot``, in a seeded random order."""
+    return shard_by_bytes(docs, SHARDS, shuffle_seed=SHUFFLE_SEED)
 
 
 STAGES = [
@@ -61,21 +62,47 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each into ``<output>/<stage>``, and return the last.
 
-    A stage's folder appears only once it is complete. The output must be unused, unless ``resume`` asks to
-    go on with a run over the same data that was stopped; the stages that it finished are then not repeated.
+    That one holds a folder per shard and their manifest. A stage's folder appears only once it is complete.
+    The output must be unused, unless ``resume`` asks to go on with a stopped run; the stages that it finished are
+    then not repeated. It is an error if the input files or the settings have changed since.
     """
     output = output or scratch_folder(spark, "corpus")
-    if not resume:
+    origin, record = _origin(spark, sf_dir), f"{output}/made_from.json"
+    if not (resume and exists(spark, record)):
         require_unused(spark, output)
+        create_text(spark, record, json.dumps(origin))
+    elif changed := [name for name, then in json.loads(read_text(spark, record)).items() if origin[name] != then]:
+        raise ValueError(f"Can't resume {output}, since these have changed: {', '.join(changed)}.")
+
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        write, read = (write_shards, read_shards) if name == "sharding" else (_write_table, _read_table)
         if not exists(spark, folder := f"{output}/{name}"):
             with drafted(spark, folder) as draft:
-                stage(spark, docs, sf_dir).write.parquet(draft)
-        docs = spark.read.parquet(folder)
+                write(stage(spark, docs, sf_dir), draft)
+        docs = read(spark, folder)
     return docs
 
 
+def _origin(spark: SparkSession, sf_dir: str) -> dict[str, str]:
+    """The settings, and for each input a checksum of its files' names, sizes and times."""
+    file = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.file_modification_time)"
+    checksum = f"string(sum(CAST({file} AS decimal(19, 0))))"
+    # Reading none of the tables' columns keeps one of theirs from hiding the files' metadata.
+    reader = spark.read.schema("no_such_column int")
+    inputs = {name: reader.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark")}
+    settings = ([name for name, _ in STAGES], Training(), SIMHASH, WINNOWING, RECIPE, SHARDS, SHUFFLE_SEED)
+    return {"settings": repr(settings), **{name: rows.selectExpr(checksum).first()[0] for name, rows in inputs.items()}}
+
+
+def _write_table(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder)
+
+
+def _read_table(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(folder)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to a sharded training corpus.")
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
