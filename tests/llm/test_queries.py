@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -13,12 +14,6 @@ from tests.llm.samples import ORDINARY, Document, bag, prose, words
 from tests.support import assert_same, defined, lose_executor, table_of
 
 
-def url_verdicts(spark, folder):
-    # The labelled sites are made up for this test.
-    labels = [("http://casino.example/win", "block"), ("http://library.example/read", "allow")]
-    return queries.url_verdicts(spark, folder, table_of(spark, "url string, verdict string", labels))
-
-
 @pytest.mark.parametrize(
     "query", [queries.exact_duplicates, queries.benchmark_overlap, queries.repeated_passages, queries.mined_negatives]
 )
@@ -43,7 +38,7 @@ def test_shards_match_their_definition(spark, medium):
         (queries.repeated_passages, "documents", "doc_id"),
         (queries.tokenizer_alignment, "documents", "doc_id"),
         (queries.archived_captures, "pages", "page_id"),
-        (url_verdicts, "pages", "page_id"),
+        (queries.url_verdicts, "pages", "page_id"),
     ],
 )
 def test_query_covers_its_table_and_survives_the_loss_of_an_executor(spark, small, query, table, key):
@@ -81,9 +76,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, awkward, tmp_path):
     before, after = (sum(len(words(row[1])) for row in rows.elements()) for rows in (clean, mixed))
     assert after == pytest.approx(1.5 * before, abs=3)
     assert bag(sharded, *Document._fields) == mixed and set(bag(sharded, "shard", "slot").values()) == {1}
+    texts = [row.text for row in sharded.orderBy("shard", "slot").collect()]
+    assert len(texts) - len(set(texts)) > 30 and sum(left == right for left, right in pairwise(texts)) < 5
+    assert spark.read.parquet(f"{tmp_path}/out/sharding/manifest").groupBy().sum("documents").first()[0] == len(texts)
 
 
-def test_a_stopped_pipeline_resumes_after_its_last_complete_stage(spark, small, tmp_path, monkeypatch):
+def test_a_stopped_pipeline_resumes_after_its_last_complete_stage(spark, small, medium, tmp_path, monkeypatch):
     def keeping(condition: str):
         return lambda spark, docs, sf_dir: docs.where(condition)
 
@@ -95,6 +93,11 @@ def test_a_stopped_pipeline_resumes_after_its_last_complete_stage(spark, small,
     with pytest.raises(FileExistsError):
         corpus_pipeline.run(spark, small, output)
     assert bag(corpus_pipeline.run(spark, small, output, resume=True), "doc_id") == Counter([(5,), (6,)])
+    with pytest.raises(ValueError, match="documents"):
+        corpus_pipeline.run(spark, medium, output, resume=True)
+    monkeypatch.setattr(corpus_pipeline, "SHARDS", 3)
+    with pytest.raises(ValueError, match="settings"):
+        corpus_pipeline.run(spark, small, output, resume=True)
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, empty, tmp_path):
