@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ MIN_ITEMS_TO_HOLD_OUT = 3
 
 # A taste group's ranking starts as if from this many buyers with everyone's taste.
 _PRIOR_BUYERS = 5
+_SKETCH_DIMENSIONS = 1024
 
 
 def shop_purchases(events: DataFrame) -> DataFrame:
@@ -78,12 +78,18 @@ def recommend(purchases: DataFrame, count: int = 3, tastes: int = 8, attempts: i
 
 
 def _taste_groups(training: DataFrame, tastes: int, attempts: int) -> DataFrame:
-    """Cluster baskets as sparse vectors with one dimension per item, in the order of the items' names."""
-    basket = {"held_out": "max(held_out)", "owned": "count(*)", "items": "collect_list(item)"}
-    catalogue = sorted(item for (item,) in training.select("item").distinct().collect())
-    numbering = CountVectorizerModel.from_vocabulary(catalogue or [""], inputCol="items", outputCol="basket")
-    baskets = numbering.transform(aggregate(training, [PLAYER], basket))
-    baskets = Normalizer(inputCol="basket", outputCol="features").transform(baskets).drop("items", "basket")
+    """Cluster baskets by their count sketches, scaled to length 1.
+
+    Every item adds 1 or -1 to one of a fixed number of dimensions, which keeps distances about as they are. So
+    neither a basket nor a centre grows with the catalogue. The items themselves are ranked by exact counts.
+    """
+    dimension = f"int(pmod(xxhash64(item), {_SKETCH_DIMENSIONS})) AS dimension"
+    cell = {"held_out": "max(held_out)", "owned": "count(*)", "value": "sum(IF(xxhash64(item) < 0, -1, 1))"}
+    scaled = "struct(own.dimension AS dimension, own.value / sqrt(greatest(square, 1)) AS value)"
+    sketch = {"square": "sum(value * value)", "features": "sort_array(collect_list(struct(dimension, value)))"}
+    cells = aggregate(training, [PLAYER, dimension], cell)
+    baskets = aggregate(cells, [PLAYER], {"held_out": "max(held_out)", "owned": "sum(owned)", **sketch})
+    baskets = with_columns(baskets, {"features": f"transform(features, own -> {scaled})"}).drop("square")
     return with_clusters(checkpointed(baskets), tastes, attempts)
 
 

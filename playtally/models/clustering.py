@@ -1,49 +1,103 @@
-"""Repeatable k-means."""
+"""k-means whose result doesn't depend on how the points are laid out, so it can use any number of tasks.
+
+Seeds are drawn as in k-means++, by hashes of the points rather than by a generator. Means come from exact
+decimal sums. Several attempts run side by side, and each step of all of them is one aggregate over the points.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import json
+import math
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 
-from playtally.functions.sql import aggregate, with_columns
+from playtally.functions.sql import aggregate, literal
 from playtally.operators.joins import join_on
-from playtally.runtime import checkpointed, run_together
+from playtally.runtime import checkpointed
 
 # The fit ends when no centre moves farther than this. One that runs out of passes first is an error.
 _SETTLED = 0.01
 _MAX_PASSES = 10_000
 
+# A centre's values by dimension, and each attempt's centres.
+Centre = dict[int, float]
+Attempts = list[list[Centre]]
+
 
-def with_clusters(rows: DataFrame, clusters: int, attempts: int, tasks: int = 8) -> DataFrame:
-    """Replace the rows' ``features`` vector by a ``cluster`` number, counted from 1 and from the largest.
+def with_clusters(rows: DataFrame, clusters: int, attempts: int) -> DataFrame:
+    """Replace the rows' ``features`` by a ``cluster`` number, counted from 1 and from the largest.
 
-    Equal vectors become one weighted point. The rows are read twice, so they should be checkpointed.
-    Seeding depends on how the points are laid out, so that is decided by them and ``tasks`` alone.
+    Features are a sorted array of ``dimension`` and ``value`` that isn't empty. Centres are held in memory, so there
+    must be a fixed number of dimensions. Equal features become one weighted point, and of the attempts the one that
+    uses the most clusters and then fits closest is taken. The rows are read twice, so they should be checkpointed.
     """
     points = checkpointed(aggregate(rows, ["features"], {"weight": "count(*)"}))
-    if points.count() <= clusters:
-        assigned = with_columns(points, {"prediction": "row_number() OVER (ORDER BY features)"})
-    else:
-        assigned = _best_model(points, clusters, attempts, tasks).transform(points)
-    numbers = aggregate(assigned, ["prediction"], {"size": "sum(weight)"}).selectExpr(
-        "prediction", "row_number() OVER (ORDER BY size DESC, prediction) AS cluster"
+    if points.isEmpty():
+        return rows.selectExpr("* EXCEPT (features)", "1 AS cluster")
+    settled = _settled(points, _seeded(points, clusters, attempts))
+    fits = {"size": "sum(weight)", "cost": _exact_sum("distance")}
+    found = aggregate(_assigned(points, settled), ["attempt", "centre"], fits).collect()
+    best = min(
+        (sorted(own for own in found if own.attempt == attempt) for attempt in range(attempts)),
+        key=lambda centres: (-len(centres), sum(centre.cost for centre in centres)),
     )
-    by_point = assigned.join(numbers, "prediction").select("features", "cluster")
-    return join_on(rows, by_point, ["features"]).drop("features")
+    by_size = ", ".join(str(own.centre) for own in sorted(best, key=lambda own: -own.size))
+    numbered = _assigned(points, [settled[best[0].attempt]]).selectExpr(
+        "features", f"int(array_position(array({by_size}), centre)) AS cluster"
+    )
+    return join_on(rows, numbered, ["features"]).drop("features")
+
+
+def _seeded(points: DataFrame, clusters: int, attempts: int) -> Attempts:
+    """Each next centre is a point drawn in proportion to its weight and its squared distance from the others."""
+    centres: Attempts = [[] for _ in range(attempts)]
+    candidates = points.selectExpr("*", f"explode(sequence(0, {attempts - 1})) AS attempt", "1D AS distance")
+    for number in range(clusters):
+        uniform = f"(pmod(xxhash64(features, attempt, {number}), {2**52}) + 0.5D) / {2**52}"
+        winner = {"seed": f"min_by(features, -ln({uniform}) / (weight * distance))"}
+        for attempt, seed in aggregate(candidates.where("distance > 1e-12"), ["attempt"], winner).collect():
+            centres[attempt].append(dict(seed))
+        candidates = _assigned(points, centres)
+    return centres
+
+
+def _settled(points: DataFrame, seeds: Attempts) -> Attempts:
+    """Lloyd's passes. A centre without points stays where it is, and a settled attempt takes no further part."""
+    centres, moving = [list(own) for own in seeds], list(range(len(seeds)))
+    for _ in range(_MAX_PASSES):
+        # Dimension -1 is 1 for every point, so its total is the cluster's size.
+        values = "inline(array_append(features, struct(-1 AS dimension, 1D AS value)))"
+        assigned = _assigned(points, [centres[attempt] for attempt in moving]).selectExpr("*", values)
+        sums = aggregate(assigned, ["attempt", "centre", "dimension"], {"total": _exact_sum("value")})
+        totals, moved = defaultdict(dict), set()
+        for place, centre, dimension, total in sorted(sums.collect()):
+            totals[moving[place], centre][dimension] = total
+        for (attempt, centre), own in totals.items():
+            size, old = own.pop(-1), centres[attempt][centre]
+            new = centres[attempt][centre] = {dimension: float(total / size) for dimension, total in own.items()}
+            if math.hypot(*(new.get(each, 0) - old.get(each, 0) for each in new.keys() | old.keys())) > _SETTLED:
+                moved.add(attempt)
+        if not (moving := sorted(moved)):
+            return centres
+    raise RuntimeError("The clusters did not settle.")
+
+
+def _assigned(points: DataFrame, centres: Attempts) -> DataFrame:
+    """For each point and ``attempt``, the nearest ``centre`` and the squared ``distance`` from it."""
 
+    def dense(centre: Centre) -> dict:
+        values = [centre.get(dimension, 0) for dimension in range(max(centre) + 1)]
+        return {"square": math.fsum(value**2 for value in values), "values": values}
 
-def _best_model(points: DataFrame, clusters: int, attempts: int, tasks: int) -> KMeansModel:
-    """Of several seeds, the one that uses the most clusters and then fits closest."""
-    laid_out = checkpointed(points.repartition(tasks, "features").sortWithinPartitions("features"))
+    text = literal(json.dumps([list(map(dense, own)) for own in centres], separators=",:"))
+    listed = f"from_json({text}, 'array<array<struct<square: double, values: array<double>>>>')"
+    term = "own.value * (own.value - 2 * coalesce(get(centre.values, own.dimension), 0D))"
+    distance = f"aggregate(features, centre.square, (total, own) -> total + {term})"
+    nearest = f"array_min(transform(attempt, (centre, number) -> struct({distance} AS distance, number AS centre)))"
+    each = f"posexplode(transform({listed}, attempt -> {nearest})) AS (attempt, nearest)"
+    return points.selectExpr("*", each).selectExpr("* EXCEPT (nearest)", "nearest.*")
 
-    def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
-        means = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=_MAX_PASSES, tol=_SETTLED, weightCol="weight")
-        model = means.fit(laid_out)
-        if model.summary.numIter >= _MAX_PASSES:
-            raise RuntimeError("The clusters did not settle.")
-        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
-        # The cost's last digits depend on the order in which tasks finish.
-        return unused, float(f"{model.summary.trainingCost:.9g}"), seed, model
 
-    *_, best = min(run_together(points.sparkSession, attempt, range(attempts)))
-    return best
+def _exact_sum(value: str) -> str:
+    return f"sum(CAST(weight * {value} AS decimal(28, 10)))"

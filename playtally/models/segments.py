@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playtally.functions.sql import aggregate
+from playtally.functions.sql import aggregate, with_columns
 from playtally.models.clustering import with_clusters
 from playtally.runtime import checkpointed
 from playtally.schema import HAS_PLAYER, PLAYER, SESSION_ID
@@ -19,7 +17,7 @@ FEATURES = {
 }
 
 
-def play_styles(events: DataFrame, segments: int = 5, attempts: int = 3) -> DataFrame:
+def play_styles(events: DataFrame, segments: int = 5, attempts: int = 5) -> DataFrame:
     """Each player's activity counts and ``segment``, numbered from the largest.
 
     Counts are compared as standardised logarithms. Players with equal counts are one weighted point,
@@ -29,5 +27,6 @@ def play_styles(events: DataFrame, segments: int = 5, attempts: int = 3) -> Data
     players = checkpointed(aggregate(events.where(HAS_PLAYER), [PLAYER], FEATURES))
     spreads = players.selectExpr(*(f"stddev_pop(log1p({name}))" for name in names)).first()
     scaled = [f"log1p({name}) / {spread:.9e}D" if spread else "0D" for name, spread in zip(names, spreads)]
-    points = players.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    features = ", ".join(f"struct({number} AS dimension, {value} AS value)" for number, value in enumerate(scaled))
+    points = with_columns(players, {"features": f"array({features})"})
     return with_clusters(points, segments, attempts).withColumnRenamed("cluster", "segment")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
@@ -13,7 +14,7 @@ import pytest
 
 from playtally.events.flatten import ParamKeys, flatten
 from playtally.models import answers, baskets, churn, difficulty, outlook, queries, segments
-from tests.support import DAY, assert_same, defined, event, export, table_of
+from tests.support import DAY, assert_same, defined, event, export, settings, table_of
 
 ANSWER_SCHEMA = (
     "user_pseudo_id string, event_timestamp long, event_bundle_sequence_id long, batch_event_index long,"
@@ -51,9 +52,12 @@ def exact_difficulties(players, questions, missed) -> dict[str, float]:
 
 def assert_outlook_fits(rows: list, steps: list[dict]) -> None:
     found = {row.event_name: row for row in rows}
-    assert set(found) == {step["from_event"] for step in steps}
+    leaving = defaultdict(list)
+    for step in steps:
+        leaving[step["from_event"]].append(step)
+    assert set(found) == set(leaving)
     for name, row in found.items():
-        own = [step for step in steps if step["from_event"] == name]
+        own = leaving[name]
         onward = [(step["share"], found[step["to_event"]]) for step in own if step["to_event"]]
         assert row.event_count == sum(step["transition_count"] for step in own)
         assert row.expected_remaining == pytest.approx(sum(share * (1 + to.expected_remaining) for share, to in onward))
@@ -67,14 +71,19 @@ def test_outlook_solves_its_equations(spark, medium):
     assert_outlook_fits(queries.session_outlook(spark, medium).collect(), steps)
 
 
-def test_outlook_of_many_names_with_long_loops(spark):
-    names = [f"name {number}" for number in range(600)]
+@pytest.mark.parametrize("count", [600, 20_000])
+def test_outlook_of_many_names_with_long_loops_takes_memory_in_proportion(spark, count):
+    names = [f"name {number}" for number in range(count)]
     sessions = [[*names * 3, "ad_rewarded"], ["bot"] * 5000, [*["ping", "pong"] * 4000, "app_exception", *names[::7]]]
     counts = Counter(step for session in sessions for step in pairwise([*session, None]))
     leaving = Counter(name for session in sessions for name in session)
     steps = [(*step, count, count / leaving[step[0]]) for step, count in counts.items()]
     table = table_of(spark, "from_event string, to_event string, transition_count long, share double", steps)
-    rows = outlook.outlook(table).collect()
+    tracemalloc.start()
+    solved, (_, peak_bytes) = outlook.outlook(table), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 2000 * len(steps) + 2**22
+    rows = solved.collect()
     assert_outlook_fits(rows, table.toArrow().to_pylist())
     assert {row.event_name: row.expected_remaining for row in rows}["bot"] == pytest.approx(4999)
     assert outlook.outlook(table.limit(0)).collect() == []
@@ -191,7 +200,8 @@ def test_a_miss_prediction_ignores_outcomes_from_its_own_time_on(spark):
 
 def test_segments_are_tight_stable_and_numbered_by_size(spark, medium):
     result = queries.player_segments(spark, medium).toArrow()
-    assert_same(queries.player_segments(spark, medium), result)
+    with settings(spark, {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.enabled": "false"}):
+        assert_same(queries.player_segments(spark, medium), result)
     found = result.to_pandas().set_index("user_pseudo_id").sort_index()
     totals = defined("users_incremental_merge", medium).to_pandas().set_index("user_pseudo_id").sort_index()
     known = totals[["total_sessions", "total_questions_answered", "total_ads_watched"]]
