@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from playtally.config import DEFAULT_RULES, Rules
-from playtally.events.flatten import discover_keys, flatten, since
+from playtally.events.flatten import SPARSE, ParamKeys, discover_keys, flatten_sparsely, since
 from playtally.events.labels import Labels
 from playtally.events.mini_games import mini_game_features
 from playtally.events.progress import add_question_address, add_question_index
@@ -62,7 +62,19 @@ def enrich_export(
     Events before the start date are removed first, so a session that it cuts may lose its duration.
     """
     export = since(export, start_date)
-    return enrich(flatten(export, discover_keys(export), rules), labels, rules)
+    keys = discover_keys(export)
+    return with_sparse_columns(enrich(flatten_sparsely(export, keys, rules), labels, rules), keys, labels).drop(SPARSE)
+
+
+def with_sparse_columns(events: DataFrame, keys: ParamKeys, labels: Labels | None = None) -> DataFrame:
+    """Add a column for each sparse key, unless a derived column has taken its name. This comes after all shuffles."""
+    taken = set(events.columns)
+    columns = {name: value for name, value in keys.sparse_columns().items() if name not in taken}
+    if not columns:
+        return events
+    wide = events.selectExpr("*", *(f"{value} AS _sparse_{number}" for number, value in enumerate(columns.values())))
+    wide = wide.toDF(*events.columns, *columns)
+    return labels.apply(wide, columns) if labels else wide
 
 
 def locate(flat: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.params import keys_from_last, last_entry, param_value
-from playtally.functions.sql import identifier, literal
+from playtally.functions.sql import Expressions, identifier, literal, one_of, with_columns
 from playtally.functions.times import midnight_micros, utc_date
 from playtally.operators.columns import distinct_names, flat_name, require_columns, storable_name, with_absent_as_null
 from playtally.schema import DECLARED_PARAMS, EVENT_SCHEMA, FILE_ROW, NUMERIC_PARAMS, PARAM_PREFIXES
 
 EXPORT_TYPES = {field.name: field.dataType.simpleString() for field in EVENT_SCHEMA} | {FILE_ROW: "bigint"}
+# The values of undeclared keys, by ``<list>.<key>``.
+SPARSE = "sparse_params"
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,30 @@ class ParamKeys:
     def of(cls, *event_params: str) -> ParamKeys:
         return cls({"event_params": event_params})
 
+    def united(self, other: ParamKeys) -> ParamKeys:
+        """The declared keys, followed by the others of either set in order."""
+        found = {source: {*self.by_list.get(source, ()), *other.by_list.get(source, ())} for source in PARAM_PREFIXES}
+        return ParamKeys(
+            {source: (*known, *sorted(found[source] - set(known))) for source, known in DECLARED_PARAMS.items()}
+        )
+
+    def dense(self) -> ParamKeys:
+        """The keys that are declared or hold numbers. There are only so many of those, whatever clients send."""
+        return ParamKeys(
+            {source: [key for key in keys if key in _dense_keys(source)] for source, keys in self.by_list.items()}
+        )
+
+    def sparse_columns(self) -> Expressions:
+        """For each of the other keys, its column's name and its value in the sparse map."""
+        listed = [(source, key) for source, keys in self.by_list.items() for key in keys]
+        listed.sort(key=lambda entry: entry[1] not in _dense_keys(entry[0]))
+        names = distinct_names(_column_name(source, key) for source, key in listed)
+        return {
+            name: f"{SPARSE}[{literal(f'{source}.{key}')}]"
+            for name, (source, key) in zip(names, listed)
+            if key not in _dense_keys(source)
+        }
+
 
 DECLARED_KEYS = ParamKeys(DECLARED_PARAMS)
 
@@ -65,10 +92,42 @@ def flatten(
         *(f"{param_value(f'_entry_{n}', each, rules.keep_zeros)} AS _value_{n}" for n, each in enumerate(types)),
     )
     names = [name for name, _ in plain]
-    names += [storable_name(flat_name(PARAM_PREFIXES[source], key)) for source, key in params]
+    names += [_column_name(source, key) for source, key in params]
     return typed.toDF(*distinct_names(names))
 
 
+def flatten_sparsely(
+    export: DataFrame, keys: ParamKeys, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``flatten`` for the dense keys. The others are decoded in one pass over each list, into one map.
+
+    One client can invent thousands of keys. As columns they would cost every row a search and a place in every
+    shuffle; in the map they cost only the rows that have them. ``ParamKeys.sparse_columns`` unpacks it at the end.
+    """
+    export = with_absent_as_null(export, {source: EXPORT_TYPES[source] for source in PARAM_PREFIXES})
+    lists = ", ".join(f"coalesce({_sparse_entries(source, rules)}, array())" for source in PARAM_PREFIXES)
+    export = with_columns(export, {SPARSE: f"map_from_entries(concat({lists}))"})
+    return flatten(export, keys.dense(), rules, [*keep, SPARSE])
+
+
+@cache
+def _dense_keys(source: str) -> frozenset[str]:
+    return frozenset({*DECLARED_PARAMS[source], *NUMERIC_PARAMS})
+
+
+def _column_name(source: str, key: str) -> str:
+    return storable_name(flat_name(PARAM_PREFIXES[source], key))
+
+
+def _sparse_entries(source: str, rules: Rules) -> str:
+    """The last entry of each sparse key. Passing the candidates through an array works them out only once."""
+    from_last = f"reverse(filter({source}, entry -> NOT {one_of('entry.key', sorted(_dense_keys(source)))}))"
+    last = "filter(entries, (entry, place) -> array_position(entries.key, entry.key) = place + 1)"
+    value = param_value("entry.value", keep_zeros=rules.keep_zeros)
+    decoded = f"transform({last}, entry -> struct(concat('{source}.', entry.key) AS key, {value} AS value))"
+    return f"transform(array({from_last}), entries -> {decoded})[0]"
+
+
 def _plain_columns(schema: StructType) -> list[tuple[str, str]]:
     columns = {"event_datetime": "timestamp_micros(event_timestamp)", "event_date": utc_date("event_timestamp")}
     for declared in EVENT_SCHEMA:
@@ -129,9 +188,5 @@ def discover_keys(export: DataFrame) -> ParamKeys:
         .distinct()
         .collect()
     )
-    return ParamKeys(
-        {
-            source: (*known, *sorted({key for listed, key in found if listed == source} - set(known)))
-            for source, known in DECLARED_PARAMS.items()
-        }
-    )
+    by_list = {source: [key for listed, key in found if listed == source] for source in lists}
+    return DECLARED_KEYS.united(ParamKeys(by_list))

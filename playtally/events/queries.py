@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.dataset import Dataset
 from playtally.events import mini_games, progress, spending
-from playtally.events.flatten import ParamKeys, discover_keys, flatten
+from playtally.events.enrich import with_sparse_columns
+from playtally.events.flatten import SPARSE, ParamKeys, discover_keys, flatten, flatten_sparsely
 from playtally.events.prelabelled import FEATURE_COLUMNS, enrich_prelabelled
 from playtally.events.sessions import PROGRESS_COLUMNS, SESSION_CONTEXT_PARAMS, add_session_context
 from playtally.events.time_features import time_features
@@ -20,7 +21,8 @@ _TIME_KEYS = ParamKeys({"event_params": ["engagement_time_msec", "time_spent"],
 def flatten_events(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every event as one wide row, with a column for each record field and each parameter key that occurs."""
     export = Dataset(spark, folder, rules).table("game_events")
-    return flatten(export, discover_keys(export), rules).drop("raw_event_name", FILE_ROW)
+    keys = discover_keys(export)
+    return with_sparse_columns(flatten_sparsely(export, keys, rules), keys).drop("raw_event_name", FILE_ROW, SPARSE)
 
 
 def event_time_features(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

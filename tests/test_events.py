@@ -71,6 +71,29 @@ def test_every_key_gets_a_column_however_many_junk_keys_there_are(spark, labels,
     assert last["event_params__stack_trace"] == "rare"
 
 
+def test_two_thousand_junk_keys_do_not_widen_the_session_shuffle(spark, labels):
+    def shuffle_width(junk_keys: int) -> int:
+        junk = {f"junk_{number}": "x" for number in range(junk_keys)}
+        enriched = enrich_export(export(spark, event("e", 0, **junk), event("e", 1)), labels)
+        assert {f"event_params__{key}" for key in junk} < set(enriched.columns)
+        node = enriched._jdf.queryExecution().executedPlan().initialPlan()
+        while node.nodeName() != "Exchange":
+            node = node.children().head()
+        return node.output().size()
+
+    assert shuffle_width(2000) == shuffle_width(1)
+
+
+def test_keys_that_travel_in_the_map_keep_their_types_labels_and_precedence(spark):
+    params = [entry("mood", "sad"), entry(None, "x"), None, entry("mood", "ok"), entry("gone", 1), entry("gone", None)]
+    params += [entry("a.b", "dot"), entry("a__b", "bar"), entry("current_question_index", "junk"), entry("pack_size", "3")]
+    events = export(spark, event("e", event_params=params, user_properties=[entry("mood", 7)]), event("e", 1))
+    labels = Labels(spark.sql("SELECT 'mood' AS field_name, 'ok' AS raw_value, 'Fine' AS label"))
+    keys = ["mood", "gone", "a__b", "a__b__2", "current_question_index", "pack_size"]
+    found = values(enrich_export(events, labels), "user__mood", *(f"event_params__{key}" for key in keys))
+    assert found == [("7", "Fine", None, "dot", "bar", None, 3), (None,) * 7]
+
+
 def test_minutes_and_hours_are_rounded_from_the_stored_seconds(spark):
     events = [event("session_start", session=1), event("session_start", session=2)]
     events += [event("e", 92.7, session=1), event("e", 120.6, session=2)]
