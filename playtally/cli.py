@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,10 @@ from playtally.analytics import quality
 from playtally.catalog import named_queries
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.dataset import START_DATE, Dataset
-from playtally.plans import csv_export
+from playtally.plans import csv_export, erasure
 from playtally.plans.nightly import NightlyRun
 from playtally.runtime import build_session
-from playtally.sources import archive, csv_files, files, json_input
+from playtally.sources import archive, csv_files, expiry, files, json_input
 from playtally.sources.shards import ShardStore
 from playtally.streaming.ad_rewards import AdRewardMatch
 from playtally.streaming.aggregates import ErrorAlerts, SessionSummary
@@ -53,6 +53,25 @@ def reload(data: Dataset, args: argparse.Namespace) -> None:
     ShardStore(data.spark, f"{args.out}/store").reload(data.table("game_events"), args.shards)
 
 
+def withdraw(data: Dataset, args: argparse.Namespace) -> None:
+    """Take shards out of the nightly run's store; its next run then takes their events out of all tables."""
+    ShardStore(data.spark, f"{args.out}/store").withdraw(args.shards)
+
+
+def erase(data: Dataset, args: argparse.Namespace) -> None:
+    """Erase long-departed players from the nightly run's outputs. Prints the folders that must still be removed."""
+    run = NightlyRun.under(data.spark, args.out, args.start_date, args.today, data.rules)
+    if left := run.erase_departed(data.labels, args.days).left:
+        print(*left, sep="\n")
+        raise SystemExit(f"The erasure is complete only once these {len(left)} folders are removed. Then run it again.")
+
+
+def expire(data: Dataset, args: argparse.Namespace) -> None:
+    """Retire versions that were superseded before the grace period. Prints the folders that may now be removed."""
+    for folder in expiry.expire(data.spark, args.out, args.now or datetime.now(UTC), args.grace_hours).left:
+        print(folder)
+
+
 def export_csv(data: Dataset, args: argparse.Namespace) -> DataFrame:
     """Write the renamed edition's events and summary tables as CSV."""
     headers = args.mirror and csv_files.headers_from_folder(data.spark, args.mirror, csv_export.FILE_NAMES)
@@ -104,17 +123,22 @@ def build_parser() -> argparse.ArgumentParser:
     def add(name: str, run: Command, is_job: bool = True, has_start: bool = False) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--data", required=True, help="the folder of input tables")
+        command.add_argument("--data", required=run not in (withdraw, expire), help="the folder of input tables")
         command.add_argument("--out", required=is_job, help="the folder under which to write")
         command.add_argument("--rules", type=Path, help="a JSON file of settings that differ from the defaults")
         if has_start:
             command.add_argument("--start-date", type=date.fromisoformat, default=START_DATE, metavar="YYYY-MM-DD")
         return command
 
-    add("nightly", nightly, has_start=True).add_argument(
-        "--today", type=date.fromisoformat, default=datetime.now(UTC).date(), metavar="YYYY-MM-DD"
-    )
+    nights, erasures = add("nightly", nightly, has_start=True), add("erase", erase, has_start=True)
+    for command in (nights, erasures):
+        command.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date(), metavar="YYYY-MM-DD")
+    erasures.add_argument("--days", type=int, default=erasure.RETENTION_DAYS, help="how long after leaving")
     add("reload", reload).add_argument("shards", nargs="+", metavar="shard")
+    add("withdraw", withdraw).add_argument("shards", nargs="+", metavar="shard")
+    expiries = add("expire", expire)
+    expiries.add_argument("--now", type=datetime.fromisoformat, help="an ISO time with its offset; by default now")
+    expiries.add_argument("--grace-hours", type=_hours, default=expiry.GRACE_PERIOD)
     add("export-csv", export_csv).add_argument("--mirror", help="an earlier export, whose headers to keep")
     add("archive", archive_events)
     add("load-lines", load_lines)
@@ -133,6 +157,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     if args.run is None:

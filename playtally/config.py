@@ -58,6 +58,8 @@ class Rules:
 
     # Raw events that the system sends with a session's id long after play has stopped.
     background_events: tuple[str, ...] = ("app_remove", "app_update", "app_clear_data")
+    # Raw events after which a player is gone, unless they send more.
+    departure_events: tuple[str, ...] = ("app_remove", "app_clear_data")
     # Labelled events that say nothing about what a player was doing.
     passive_events: tuple[str, ...] = (
         "App Removed",

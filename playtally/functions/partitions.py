@@ -6,6 +6,8 @@ _SECONDS_PER_DAY = 86_400
 _SESSION_PARTITIONS = 1024
 
 BY_EVENT_DAY = whole_periods("event_timestamp", DAY)
+# The same partitions, for tables that have only the event's time as a timestamp.
+BY_EVENT_TIME = whole_periods("unix_micros(event_datetime)", DAY)
 
 
 def by_session_day(session_id: str) -> str:

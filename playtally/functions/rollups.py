@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,12 @@ class Rollup(NamedTuple):
     per_part: str | None
     overall: str
 
+    @property
+    def merge(self) -> str:
+        """The function that makes one result of several, so that they can be stored and combined again later."""
+        (function,) = set(re.findall(r"\b(min|max|sum)\(\{}\)", self.overall))
+        return function
+
 
 Rollups = dict[str, Rollup]
 

@@ -30,12 +30,6 @@ def storable_name(name: str) -> str:
     return name if name == name.upper().lower() else f"{name}__{hashlib.sha256(name.encode()).hexdigest()[:8]}"
 
 
-def exact_name(name: str) -> str:
-    """The inverse of ``storable_name``."""
-    stem = name.rpartition("__")[0]
-    return stem if storable_name(stem) == name else name
-
-
 def distinct_names(names: Iterable[str]) -> list[str]:
     """The names, with ``__2``, ``__3`` and so on after any that repeats an earlier one apart from case."""
     names = list(names)

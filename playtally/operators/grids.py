@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.sql import aggregate, identifier, literal, with_columns
-from playtally.operators.columns import distinct_names, storable_name
 from playtally.operators.timeline import ROW_NUMBER, Timeline
-from playtally.runtime import checkpointed
+from playtally.runtime import checkpointed, with_exact_case
 
 
 def axis(cells: DataFrame, order: Sequence[str], position: str) -> DataFrame:
@@ -33,12 +32,14 @@ def widen(
     value: str,
     order: str | None = None,
     rows: DataFrame | None = None,
-    column_name: Callable[[str], str] = storable_name,
 ) -> DataFrame:
     """One row per key and one zero-filled column per non-null ``title``, arranged by ``order`` or by title.
 
     There must be one cell per key and title. They are read twice, so they should be stored or checkpointed.
     To add the columns to other ``rows``, pass those here: Spark takes minutes to plan a join of very wide tables.
+
+    A column's name is exactly its title, and titles may differ only in case. So the result belongs to a
+    ``case_sensitive`` session, which is also what it takes to read all columns again once they are stored.
     """
     found = cells.where(f"{title} IS NOT NULL").select(F.col(order or title).alias("_order"), title).distinct()
     titles = [name for _, name in sorted(found.collect())]
@@ -48,8 +49,7 @@ def widen(
         narrow = rows.join(narrow, list(keys), "left")
     leading = narrow.columns[:-1]
     columns = [f"coalesce(_cells[{literal(name)}], 0) AS _{number}" for number, name in enumerate(titles)]
-    wide = narrow.selectExpr(*map(identifier, leading), *columns)
-    return wide.toDF(*distinct_names([*leading, *map(column_name, titles)]))
+    return with_exact_case(narrow).selectExpr(*map(identifier, leading), *columns).toDF(*leading, *titles)
 
 
 def with_share_of_total(counts: DataFrame, value: str, share: str) -> DataFrame:

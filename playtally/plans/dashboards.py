@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.spending import ITEM_COLUMNS
 from playtally.functions.sql import aggregate, identifier, literal
-from playtally.operators.columns import distinct_names
+from playtally.operators.columns import distinct_names, with_absent_as_null
 from playtally.operators.joins import join_on, stacked
 from playtally.runtime import run_together
 from playtally.schema import FILE_ROW, HAS_PLAYER, PLAYER, SESSION_ID, param_columns
@@ -26,6 +26,8 @@ class Topic(NamedTuple):
     columns: tuple[str, ...]
 
 
+# Enrichment doesn't derive this column, but events that bring it along are selected by it.
+_OPTIONAL = {"spent_in_crystal": "string"}
 _COMMON = (PLAYER, "event_name", "event_date", "app_info__version")
 _WHEN = ("event_datetime", SESSION_ID)
 _PROGRESS = (*param_columns("character_name", "current_tier"), "cumulative_question_index")
@@ -52,7 +54,9 @@ TOPICS = {
         "event_params__mini_game_name IS NOT NULL",
         ("event_datetime", *param_columns("mini_game_name", "time_spent_seconds")),
     ),
-    "crystal_and_energy": Topic("event_params__currency_name = 'Energy'", (SESSION_ID, *_CURRENCY, *_QUESTION)),
+    "crystal_and_energy": Topic(
+        "event_params__currency_name = 'Energy' OR spent_in_crystal IS NOT NULL", (SESSION_ID, *_CURRENCY, *_QUESTION)
+    ),
     "shop_and_gold": Topic(
         "event_params__currency_name = 'Gold'",
         (SESSION_ID, *_CURRENCY, *param_columns("spent_to"), *ITEM_COLUMNS.values(), *_QUESTION),
@@ -143,7 +147,8 @@ def players_view(labelled: DataFrame, now: date | datetime | None = None, rules:
 
 
 def topic_view(enriched: DataFrame, name: str) -> DataFrame:
-    return enriched.where(TOPICS[name].condition).selectExpr(*_COMMON, *TOPICS[name].columns)
+    events = with_absent_as_null(enriched, _OPTIONAL)
+    return events.where(TOPICS[name].condition).selectExpr(*_COMMON, *TOPICS[name].columns)
 
 
 def export_topic_views(
@@ -157,7 +162,7 @@ def export_topic_views(
         stored = files.store(retitled(view, titles), f"{folder}/{name}")
         return stored.toDF(*view.columns).selectExpr(f"{literal(name)} AS view_name", "event_date", PLAYER)
 
-    with files.stored_meanwhile(enriched.selectExpr(*needed)) as events:
+    with files.stored_meanwhile(with_absent_as_null(enriched, _OPTIONAL).selectExpr(*needed, *_OPTIONAL)) as events:
         views = run_together(enriched.sparkSession, write, names)
     counts = {"row_count": "count(*)", "player_count": f"count(DISTINCT {PLAYER})"}
     return aggregate(stacked(views), ["view_name", "event_date"], counts)

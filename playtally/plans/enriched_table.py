@@ -3,130 +3,200 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection
+import zlib
+from collections.abc import Collection, Iterator
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.config import DEFAULT_RULES, Rules
-from playtally.events.enrich import enrich
-from playtally.events.flatten import EXPORT_TYPES, discover_keys, flatten, since
+from playtally.events.enrich import enrich, with_sparse_columns
+from playtally.events.flatten import EXPORT_TYPES, ParamKeys, discover_keys, flatten_sparsely, since
 from playtally.events.labels import Labels
 from playtally.functions.numbers import scaled
 from playtally.functions.params import last_entry, param_value
-from playtally.functions.partitions import BY_EVENT_DAY
-from playtally.functions.sql import aggregate, identifier, with_columns
+from playtally.functions.partitions import BY_EVENT_DAY, by_session_day
+from playtally.functions.sql import aggregate, identifier, one_of, with_columns
+from playtally.operators.changes import Change
 from playtally.operators.columns import with_absent_as_null
-from playtally.operators.joins import join_on, key_set, stacked, with_matches, without_matches
+from playtally.operators.joins import broadcast_if_small, join_on, stacked, with_matches, without_matches
 from playtally.operators.timeline import ROW_NUMBER, Timeline
-from playtally.runtime import checkpointed
-from playtally.schema import FILE_ROW, IN_SESSION, PARAM_PREFIXES, SESSION, SESSION_ID
+from playtally.runtime import checkpointed, run_all
+from playtally.schema import FILE_ROW, IN_SESSION, SESSION, SESSION_ID
 from playtally.sources import files
-from playtally.sources.merge_table import MergeTable
-from playtally.sources.shards import SHARD, ShardStore
+from playtally.sources.shards import SHARD, ShardStore, read_shards
+from playtally.sources.versions import History, Snapshot, Version, partitions_of
 
 # A hash of the nested row, by which a shard that was fetched again is compared with what was enriched of it.
-_DIGEST = "row_digest"
-# Rows that are enriched together: a session, or the copies of one event outside any.
-_UNIT = (*SESSION, "_lone")
-_LONE = {"_lone": f"IF({IN_SESSION}, NULL, {_DIGEST})"}
+DIGEST = "row_digest"
+# Rows that are enriched together: a session, or one shard's copies of an event outside any.
+UNIT = (*SESSION, "lone_event")
+
+_BY_SESSION = by_session_day(SESSION_ID)
+# The bits of a row's place in its file that still order it, once the others are those of its digest.
+_PLACE_BITS = 2**24 - 1
+
+
+class Reworked(NamedTuple):
+    """The ``units`` that some refreshes touched, and all their enriched ``events`` before and after."""
+
+    units: DataFrame
+    events: Change
 
 
 class EnrichedTable:
     """The enriched events of a shard store, partitioned by date. A refresh takes effect at once or not at all.
 
     Each row also has its ``table_id``, the ``refresh_no`` that last enriched it, and whether it ``was_new`` then.
+    Rows that tie in event order are ordered by their content, so they fall alike in every refresh.
+
+    An index has an entry for each shard, session and date, with a checksum of its rows. It is stored by shard, to
+    tell what a fetch changed, and by session id, to tell where else those sessions lie. So a refresh opens only the
+    shards and dates that it has to.
     """
 
     def __init__(
         self, store: ShardStore, folder: str, labels: Labels, start_date: date | None, rules: Rules = DEFAULT_RULES
     ):
-        self._store, self._labels, self._start_date, self._rules = store, labels, start_date, rules
-        self._table = MergeTable(store.spark, folder, BY_EVENT_DAY)
+        self.store, self.labels, self.rules, self._start_date = store, labels, rules, start_date
+        self.history = History(store.spark, folder)
         self._settings = hashlib.sha256(repr((labels.digest(), start_date, rules)).encode()).hexdigest()
 
-    @property
-    def edition(self) -> str:
-        """What an up-to-date table is made from: the settings, and the store's fetches so far."""
-        return f"{self._settings}-{len(self._store.fetches)}"
-
-    @property
-    def is_current(self) -> bool:
-        return self._table.batches[-1:] == [self.edition]
-
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.history.latest()["events"].read()
 
     def refresh(self) -> int | None:
         """Catch up with the store, and return this refresh's number if there was anything to do.
 
         Only other labels, rules or another start date make it enrich all history again.
         """
-        if self.is_current:
+        version, shards = self.history.latest(), self.store.shards()
+        if version.notes.get("settings") != self._settings:
+            tables, keys = self._build(Version(self.history, version.number), shards)
+        elif changed := shards.changed_since(version.notes["shards"]):
+            tables, keys = self._rework(version, shards, changed)
+        else:
             return None
-        editions, fetches = self._table.batches, self._store.fetches
-        number = len(editions) + 1
-        settings, _, fetched = editions[-1].partition("-") if editions else ("", "", "")
-        if settings == self._settings:
-            since_then = range(int(fetched) + 1, len(fetches) + 1)
-            self._rework({name for fetch in since_then for name in fetches.entry(fetch)}, number)
+        return version.publish_next(tables, settings=self._settings, shards=shards.folders, keys=keys.by_list).number
+
+    def reworked(self, earlier: int, later: Version) -> Reworked | None:
+        """What changed between two versions. None if that is everything, or if the earlier one has expired."""
+        if not self.history.first_readable <= earlier < later.number:
+            return None
+        touched = [self.history.version(number + 1)["touched"] for number in range(earlier, later.number)]
+        if not all(each.exists for each in touched):
+            return None
+        units = broadcast_if_small(stacked(each.read() for each in touched))
+        old, new = self.history.version(earlier)["events"], later["events"]
+        days = new.changed_since(old.folders)
+        before = with_matches(old.only(days).read(), units, UNIT)
+        return Reworked(units, Change(before, new.only(days).read().where(f"refresh_no > {earlier}")))
+
+    def purge(self) -> int:
+        """Publish the table again without the list of what its last refresh touched. Returns the version's number."""
+        version = self.history.latest()
+        tables = [version[name] for name in version.stored if name != "touched"]
+        return version.publish_next([*tables, version["touched"].only([])], **version.notes).number
+
+    def _build(self, blank: Version, shards: Snapshot) -> tuple[list[Snapshot], ParamKeys]:
+        nested = self._nested(shards).withColumn("was_new", F.lit(True))
+        keys = discover_keys(nested)
+        events = self._write(blank["events"], self._enrich(nested, keys, blank.number + 1), keys)
+        entries = _index_entries(events.read())
+        indexes = run_all(
+            self.store.spark,
+            lambda: blank["index_by_shard"].with_partitions(entries, "table_id"),
+            lambda: blank["index_by_session"].with_partitions(entries.where(IN_SESSION), _BY_SESSION),
+        )
+        return [events, *indexes], keys
+
+    def _rework(self, version: Version, shards: Snapshot, changed: Collection[str]) -> tuple[list[Snapshot], ParamKeys]:
+        """Enrich again the units that gained or lost rows, from just the shards that hold any of them."""
+        by_shard, by_session = version["index_by_shard"], version["index_by_session"]
+        entries = checkpointed(_index_entries(self._nested(shards.only(changed))))
+        differing = checkpointed(Change(by_shard.only(changed).read(), entries).net())
+        touched = broadcast_if_small(differing.select(*UNIT))
+        homes = by_session.only(partitions_of(differing.where(IN_SESSION), _BY_SESSION))
+
+        def rewrite_events() -> tuple[Snapshot, ParamKeys]:
+            places = stacked([differing, with_matches(homes.read(), touched, UNIT)])
+            names, days = places.selectExpr("collect_set(table_id)", "collect_set(day)").first()
+            stored = version["events"].only(days).read()
+            # A checkpoint would remember how the digest follows from every other column. Spark then restates
+            # that for each combination of their later names, which takes it longer than any job.
+            with files.stored_meanwhile(with_matches(self._nested(shards.only(names)), touched, UNIT)) as rows:
+                keys = discover_keys(rows).united(ParamKeys(version.notes["keys"]))
+                marked = _marked_new(rows, stored, changed, by_shard.only(changed).folders)
+                enriched = self._enrich(marked, keys, version.number + 1)
+                narrow = stored.select([identifier(name) for name in enriched.columns if name in stored.columns])
+                merged = stacked([enriched, without_matches(narrow, touched, UNIT)])
+                return self._write(version["events"].without(days), merged, keys), keys
+
+        def rewrite_session_index() -> Snapshot:
+            current = Change.of_weighted(differing.where(IN_SESSION)).applied_to(homes.read())
+            return by_session.without(homes.folders).with_partitions(current, _BY_SESSION)
+
+        (events, keys), *others = run_all(
+            self.store.spark,
+            rewrite_events,
+            rewrite_session_index,
+            lambda: by_shard.without(changed).with_partitions(entries, "table_id"),
+            lambda: version["touched"].with_partition(touched.distinct()),
+        )
+        return [events, *others], keys
+
+    def _nested(self, shards: Snapshot) -> DataFrame:
+        """The shards' rows with their digest and their unit."""
+        rows = since(read_shards(shards), self._start_date)
+        digest = f"xxhash64({', '.join(_hashed_values(rows.drop('table_id', SHARD, FILE_ROW).schema))})"
+        session_entry = last_entry("event_params", "ga_session_id")
+        rows = with_columns(with_absent_as_null(rows, EXPORT_TYPES), {DIGEST: digest, "_entry": session_entry})
+        place = f"{DIGEST} & ~{_PLACE_BITS}L | {FILE_ROW} & {_PLACE_BITS}L"
+        rows = with_columns(rows, {SESSION_ID: param_value("_entry", "bigint", self.rules.keep_zeros), FILE_ROW: place})
+        return with_columns(rows, {"lone_event": f"IF({IN_SESSION}, NULL, xxhash64(table_id, {DIGEST}))"}).drop("_entry")
+
+    def _enrich(self, nested: DataFrame, keys: ParamKeys, number: int) -> DataFrame:
+        flat = flatten_sparsely(nested, keys, self.rules, keep=["table_id", DIGEST, "lone_event", "was_new"])
+        return enrich(flat, self.labels, self.rules).withColumn("refresh_no", F.lit(number))
+
+    def _write(self, table: Snapshot, rows: DataFrame, keys: ParamKeys) -> Snapshot:
+        """The sparse map is stored beside its columns, so that rows pass through later shuffles without those."""
+        return table.with_partitions(rows, BY_EVENT_DAY, lambda rows: with_sparse_columns(rows, keys, self.labels))
+
+
+def _hashed_values(record: StructType, path: str = "") -> Iterator[str]:
+    """Each field's value after a code for its name. Null adds nothing, so a digest outlasts a growing schema."""
+    for field in sorted(record, key=lambda field: field.name):
+        value = f"{path}{identifier(field.name)}"
+        if isinstance(field.dataType, StructType):
+            yield from _hashed_values(field.dataType, f"{value}.")
         else:
-            self._table.replace(self._enrich(self._nested().withColumn("was_new", F.lit(True)), number), self.edition)
-        return number
-
-    def _rework(self, fetched: Collection[str], number: int) -> None:
-        """Enrich again the sessions that gained or lost rows, from just the shards that hold any of them."""
-        stored = with_columns(self._table.read(), _LONE)
-        held = stored.where(F.col("table_id").isin(*fetched)).withColumn("is_held", F.lit(True))
-        tallies = {"held": "count(is_held)", "now": "count_if(is_held IS NULL)"}
-        present = self._in_units(self._nested(fetched)).select(*_UNIT, _DIGEST)
-        changes = aggregate(stacked([present, held.select(*present.columns, "is_held")]), present.columns, tallies)
-        changes = checkpointed(changes.where("held <> now"))
-
-        touched = key_set(changes, _UNIT)
-        outdated = with_matches(stored, touched, _UNIT).selectExpr("table_id", BY_EVENT_DAY).distinct().collect()
-        sources = self._in_units(self._nested({*fetched, *(shard for shard, _ in outdated)}))
-
-        def swap(old: DataFrame, new: DataFrame) -> DataFrame:
-            return stacked([without_matches(with_columns(old, _LONE), touched, _UNIT).drop(*_LONE), new])
-
-        # A checkpoint would remember how the digest follows from every other column. Spark then restates
-        # that for each combination of their later names, which takes it longer than any job.
-        with (
-            files.stored_meanwhile(with_matches(sources, touched, _UNIT)) as rows,
-            files.stored_meanwhile(_marked_new(rows, changes)) as marked,
-        ):
-            self._table.merge(self._enrich(marked, number), swap, self.edition, also={day for _, day in outdated})
-
-    def _nested(self, shards: Collection[str] | None = None) -> DataFrame:
-        """The digest ignores columns that are null, so it doesn't change when the export's schema grows."""
-        rows = since(self._store.read(shards), self._start_date)
-        lists = [name for name in PARAM_PREFIXES if name in rows.columns]
-        others = ", ".join(map(identifier, sorted(set(rows.columns) - {*lists, SHARD, FILE_ROW})))
-        digest = f"xxhash64({', '.join([f'to_json(struct({others}))', *lists])})"
-        return with_columns(with_absent_as_null(rows, EXPORT_TYPES), {_DIGEST: digest})
-
-    def _in_units(self, nested: DataFrame) -> DataFrame:
-        entries = with_columns(nested, {"_entry": last_entry("event_params", "ga_session_id")})
-        ids = with_columns(entries, {SESSION_ID: param_value("_entry", "bigint", self._rules.keep_zeros)})
-        return with_columns(ids, _LONE).drop("_entry")
-
-    def _enrich(self, nested: DataFrame, number: int) -> DataFrame:
-        flat = flatten(nested, discover_keys(nested), self._rules, keep=["table_id", _DIGEST, "was_new"])
-        return enrich(flat, self._labels, self._rules).withColumn("refresh_no", F.lit(number))
-
-
-def _marked_new(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Of the copies of a row, those beyond the number ``held`` before are new."""
-    numbered = Timeline.of(rows, [_DIGEST], [FILE_ROW]).scan(rows, {"copy_no": ROW_NUMBER})
-    compared = join_on(numbered, changes.select(*_UNIT, _DIGEST, "held"), [*_UNIT, _DIGEST], "left")
-    return with_columns(compared, {"was_new": "(copy_no > held) IS TRUE"})
+            yield f"IF({value} IS NULL, NULL, {zlib.crc32(value.encode())}L), {value}"
+
+
+def _index_entries(rows: DataFrame) -> DataFrame:
+    checks = {"events": "count(*)", "checksum": f"sum(CAST({DIGEST} AS decimal(19, 0)))"}
+    return aggregate(rows, ["table_id", *UNIT, f"{BY_EVENT_DAY} AS day"], checks)
+
+
+def _marked_new(rows: DataFrame, stored: DataFrame, changed: Collection[str], reloaded: Collection[str]) -> DataFrame:
+    """The rows of a new shard are new. In a reloaded one, so are the copies of a row beyond those stored."""
+    rows = with_columns(rows, {"was_new": one_of("table_id", sorted(changed))})
+    if not reloaded:
+        return rows
+    copy, is_reloaded = [DIGEST, "table_id"], one_of("table_id", reloaded)
+    again, held = rows.where(is_reloaded), aggregate(stored.where(is_reloaded), copy, {"held": "count(*)"})
+    numbered = Timeline.of(again, copy, [FILE_ROW]).scan(again, {"copy_no": ROW_NUMBER})
+    compared = with_columns(join_on(numbered, held, copy, "left"), {"was_new": "copy_no > coalesce(held, 0)"})
+    return checkpointed(rows.where(f"NOT {is_reloaded}").unionByName(compared.drop("copy_no", "held")))
 
 
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of the table in a folder, for readers that don't maintain it."""
-    return MergeTable(spark, folder, BY_EVENT_DAY).read()
+    return History(spark, folder).latest()["events"].read()
 
 
 def day_totals(enriched: DataFrame, refresh_no: int | None) -> DataFrame:

@@ -119,9 +119,9 @@ class SessionHistory:
 
 
 class PlayerHistory:
-    """A player table that takes in events batch by batch, at a cost that depends on the batch alone.
+    """A player table that takes in events batch by batch, and writes only the rows of the batch's players.
 
-    It is stored as totals per player, session and date. Those combine by themselves and keep distinct
+    Beside it are totals per player, session and date. Those combine by themselves and keep distinct
     counts exact, without a list per player.
     """
 
@@ -138,15 +138,19 @@ class PlayerHistory:
     }
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._parts = PartialTable(spark, f"{folder}/players", self._combine)
+        self._players = PartialTable(spark, f"{folder}/players", [PLAYER], self._combine, self._finish)
 
     def merge(self, batch: str, export: DataFrame) -> None:
         """Take in a named batch of nested events, unless a batch of that name has been merged."""
         events = flatten(export.drop(FILE_ROW), ParamKeys.of("ga_session_id")).where(HAS_PLAYER)
         values = {name: value for name, (value, _) in self._TOTALS.items()}
-        self._parts.append(events.select(*self._PART, *named(values)), batch)
+        self._players.append(events.select(*self._PART, *named(values)), batch)
 
     def read(self) -> DataFrame:
+        return self._players.read()
+
+    @staticmethod
+    def _finish(parts: DataFrame) -> DataFrame:
         totals = {
             "first_seen": "min(first_seen)",
             "last_seen": "max(last_seen)",
@@ -158,7 +162,7 @@ class PlayerHistory:
             "country": "min(country).value",
             "version": "max(version).value",
         }
-        return aggregate(self._parts.read(), [PLAYER], totals)
+        return aggregate(parts, [PLAYER], totals)
 
     def _combine(self, parts: DataFrame) -> DataFrame:
         return aggregate(parts, self._PART, {name: f"{how}({name})" for name, (_, how) in self._TOTALS.items()})

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -12,25 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.labels import Labels
-from playtally.plans import warehouse
+from playtally.plans import erasure
+from playtally.plans.editions import LABEL_CHECK
 from playtally.plans.enriched_table import EnrichedTable
-from playtally.runtime import run_together
-from playtally.sources import files
+from playtally.plans.report import Report
+from playtally.plans.summary_tables import SummaryTables
+from playtally.sources.expiry import Expiry
 from playtally.sources.shards import ShardStore
-from playtally.summaries.required_labels import label_check
 
 log = logging.getLogger(__name__)
 
-_LABEL_CHECK = "label_check"
-
 
 @dataclass(frozen=True)
 class NightlyRun:
     """One run, which can be stopped at any point and started again.
 
-    Only the sessions that new or reloaded shards touch are enriched. Each later stage replaces its own
-    output, and then stamps it with a digest of what it was made from. A later run skips the stages
-    whose output carries the digest of its own inputs.
+    Each stage publishes a version that names what it was made from, and reworks only what has changed there since.
+    A stage that is up to date does nothing.
     """
 
     spark: SparkSession
@@ -47,48 +45,46 @@ class NightlyRun:
     ) -> NightlyRun:
         return cls(spark, f"{folder}/store", f"{folder}/tables", f"{folder}/report", start_date, today, rules)
 
+    @property
+    def store(self) -> ShardStore:
+        return ShardStore(self.spark, self.store_folder)
+
+    @property
+    def report(self) -> Report:
+        return Report(self.spark, self.report_folder)
+
+    def summaries(self, labels: Labels) -> SummaryTables:
+        return summaries_under(self.store, self.tables_folder, labels, self.start_date, self.rules)
+
     def run(self, export: DataFrame, catalog: DataFrame, labels: Labels) -> DataFrame:
         """Bring all outputs up to date with the export, and return the published KPIs."""
-        store = ShardStore(self.spark, self.store_folder)
-        log.info("Ingested %d new shards.", len(store.ingest(export, catalog, self.start_date)))
-        table = EnrichedTable(store, f"{self.tables_folder}/enriched_events", labels, self.start_date, self.rules)
-        log.info("Refreshed the enriched events." if table.refresh() else "The enriched events are up to date.")
-        enriched, inputs = table.read(), table.edition
-
-        tables = [f"{self.tables_folder}/{name}" for name in (*warehouse.SUMMARY_TABLES, _LABEL_CHECK)]
-        datasets = [warehouse.dataset_folder(self.report_folder, name) for name in warehouse.REPORT_PAGES]
-        self._stage("summary tables", tables, inputs, lambda: self.summarise(enriched, labels))
-        self._report_missing_labels()
-        self._stage("report datasets", datasets, _digest(inputs, self.today), lambda: self.publish(enriched))
-        return self.spark.read.parquet(warehouse.dataset_folder(self.report_folder, "kpi_summary"))
-
-    def summarise(self, enriched: DataFrame, labels: Labels) -> None:
-        writes = [
-            lambda: warehouse.write_summary_tables(enriched, self.tables_folder, self.rules),
-            lambda: files.store(label_check(enriched, labels, self.rules), f"{self.tables_folder}/{_LABEL_CHECK}"),
-        ]
-        run_together(self.spark, lambda write: write(), writes)
-
-    def publish(self, enriched: DataFrame) -> None:
-        tables = warehouse.read_summary_tables(self.spark, self.tables_folder, warehouse.REPORT_TABLES)
-        warehouse.publish_report(enriched, tables, self.report_folder, self.today, self.rules)
-
-    def _report_missing_labels(self) -> None:
-        reader = self.spark.read.schema("field_name string, label string, status string")
-        for row in reader.parquet(f"{self.tables_folder}/{_LABEL_CHECK}").where("status = 'missing'").collect():
+        summaries = self.summaries(labels)
+        _stage("shard store", lambda: self.store.ingest(export, catalog, self.start_date))
+        _stage("enriched events", summaries.enriched.refresh)
+        _stage("summary tables", summaries.refresh)
+        edition = summaries.edition()
+        for row in edition.table(LABEL_CHECK).where("status = 'missing'").collect():
             log.warning("No %s has the label %r, so the figures that count it are too low.", row.field_name, row.label)
+        _stage("report", lambda: self.report.publish(edition, self.today, self.rules))
+        return self.report.read()["kpi_summary"]
+
+    def erase_departed(self, labels: Labels, days: int = erasure.RETENTION_DAYS) -> Expiry:
+        """Erase the players who left more than so many days before today, from all outputs."""
+        departed = erasure.departed_players(self.store.read(), self.today, days, self.rules)
+        return erasure.erase(departed, self.summaries(labels), self.today, self.report)
+
 
-    def _stage(self, name: str, folders: list[str], digest: str, write: Callable[[], None]) -> None:
-        """The stamps lie inside the output folders, so they vanish as soon as those are overwritten."""
-        stamps = [f"{folder}/_made_from_{digest}" for folder in folders]
-        if all(files.exists(self.spark, stamp) for stamp in stamps):
-            log.info("The %s are up to date.", name)
-            return
-        write()
-        for stamp in stamps:
-            files.create_text(self.spark, stamp, "")
-        log.info("Wrote the %s.", name)
+def summaries_under(
+    store: ShardStore, folder: str, labels: Labels, start_date: date | None = None, rules: Rules = DEFAULT_RULES
+) -> SummaryTables:
+    """A store's enriched events and their summaries, side by side in a folder."""
+    enriched = EnrichedTable(store, f"{folder}/enriched_events", labels, start_date, rules)
+    return SummaryTables(enriched, f"{folder}/summaries")
 
 
-def _digest(*inputs: object) -> str:
-    return hashlib.sha256(repr(inputs).encode()).hexdigest()
+def _stage(name: str, catch_up: Callable[[], object]) -> None:
+    started = time.monotonic()
+    if catch_up():
+        log.info("Updated the %s in %.1f s.", name, time.monotonic() - started)
+    else:
+        log.info("Nothing to do for the %s.", name)

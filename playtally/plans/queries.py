@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.dataset import START_DATE, TODAY, Dataset
 from playtally.events.enrich import MAIN_COLUMNS, enrich_export
-from playtally.operators.joins import stacked
-from playtally.plans import csv_export, dashboards, warehouse
+from playtally.functions.sql import aggregate, literal
+from playtally.operators.joins import stacked, without_matches
+from playtally.plans import csv_export, dashboards, editions, erasure, warehouse
 from playtally.plans.enriched_table import EnrichedTable, day_totals
 from playtally.plans.incremental import PlayerHistory, SessionHistory, UniqueEvents
-from playtally.plans.nightly import NightlyRun
-from playtally.runtime import scratch_folder
+from playtally.plans.nightly import NightlyRun, summaries_under
+from playtally.plans.report import Report
+from playtally.plans.summary_tables import SummaryTables
+from playtally.runtime import checkpointed, scratch_folder
 from playtally.schema import IDENTITY
 from playtally.sources import csv_files, files, shards
 
@@ -23,6 +26,8 @@ from playtally.sources import csv_files, files, shards
 BATCH_ENDS = ("events_20251215", "events_20260105")
 # The last shard that the enriched table starts out with.
 HISTORY_END = "events_20260114"
+# The shard that arrives on the night after the summaries were first built.
+NEWEST_SHARD = "events_20260115"
 
 
 def nightly_report_run(
@@ -89,9 +94,69 @@ def report_datasets_publish(
     spark: SparkSession, folder: str, output: str | None = None, today: date = TODAY, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the datasets behind the report's six pages. Returns what was published."""
+    report = Report(spark, output or scratch_folder(spark, "report"))
     with files.stored_meanwhile(_summary_inputs(Dataset(spark, folder, rules))) as enriched:
-        tables = warehouse.report_tables(enriched, rules)
-        return warehouse.publish_report(enriched, tables, output or scratch_folder(spark, "report"), today, rules)
+        report.publish_from_events(enriched, today, rules)
+    return report.contents()
+
+
+def summary_change_feed(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    start_date: date = START_DATE,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Keep the summaries current as shards arrive, grow and are withdrawn. Returns each edition's totals and changes."""
+    data, output = Dataset(spark, folder, rules), output or scratch_folder(spark, "editions")
+    export, store = data.table("game_events"), shards.ShardStore(spark, f"{output}/store")
+    unseen = without_matches(data.table("late_events").drop("delivered_at"), export, IDENTITY)
+    is_unwanted = f"NOT ({shards.is_daily_shard('table_id', start_date)})"
+    nights = [
+        lambda: store.write(export.where(f"table_id <> {literal(NEWEST_SHARD)}")),
+        lambda: store.reload(export, [NEWEST_SHARD]),
+        lambda: store.append(unseen, "unseen late events"),
+        lambda: store.withdraw(shards.shard_names(store.read().where(is_unwanted))),
+    ]
+    summaries, reports = summaries_under(store, f"{output}/tables", data.labels, rules=rules), []
+    for run_no, change_store in enumerate(nights, start=1):
+        change_store()
+        changed, edition = editions.TABLES if summaries.refresh() else (), summaries.edition()
+        tables = {name: editions.fixed_columns(edition.version[name]) for name in editions.TABLES}
+        totals = warehouse.control_totals(tables, {name: edition.changes(name) for name in changed})
+        reports.append(totals.selectExpr(f"{run_no} AS run_no", "*"))
+    return stacked(reports)
+
+
+def player_erasure(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date = TODAY,
+    days: int = erasure.RETENTION_DAYS,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Erase long-departed players from a store and its tables, and refuse their late rows. Returns the row counts."""
+    data, output = Dataset(spark, folder, rules), output or scratch_folder(spark, "erasure")
+    store, late = shards.ShardStore(spark, f"{output}/store"), data.table("late_events").drop("delivered_at")
+    summaries = summaries_under(store, f"{output}/tables", data.labels, rules=rules)
+    store.write(data.table("game_events"))
+    summaries.refresh()
+    before = checkpointed(_row_counts(store.read(), "before", summaries))
+
+    erasure.erase(erasure.departed_players(store.read(), today, days, rules), summaries, today)
+    kept = _row_counts(store.read(), "kept")
+    store.append(late, "late events")
+    summaries.refresh()
+
+    counts = stacked([before, kept, _row_counts(late, "sent"), _row_counts(store.read(), "after", summaries)])
+    totals = {
+        "rows_before": "sum(before)",
+        "rows_after": "sum(after)",
+        "rows_erased": "IF(table_name = 'store', sum(before - kept), NULL)",
+        "rows_refused": "IF(table_name = 'store', sum(kept + sent - after), NULL)",
+    }
+    return aggregate(counts.fillna(0), ["table_name", shards.SHARD], totals)
 
 
 def derived_csv_export(
@@ -180,3 +245,14 @@ def users_incremental_merge(
 
 def _summary_inputs(data: Dataset) -> DataFrame:
     return data.enriched().selectExpr(*warehouse.SUMMARY_INPUTS)
+
+
+def _row_counts(events: DataFrame, column: str, summaries: SummaryTables | None = None) -> DataFrame:
+    """The rows of each shard, and of the enriched events and each summary table if there are any."""
+    rows = [events.selectExpr("'store' AS table_name", f"table_id AS {shards.SHARD}")]
+    if summaries:
+        stored = summaries.edition().version
+        tables = {name: editions.fixed_columns(stored[name]) for name in warehouse.SUMMARY_TABLES}
+        tables["enriched_events"] = summaries.enriched.read()
+        rows += [table.selectExpr(f"{literal(name)} AS table_name") for name, table in tables.items()]
+    return aggregate(stacked(rows), ["table_name", shards.SHARD], {column: "count(*)"})

@@ -1,19 +1,19 @@
-"""Storing the summary tables, and publishing the report's datasets from them."""
+"""Building the summary tables from one set of enriched events, and their control totals."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from datetime import date
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from playtally.config import DEFAULT_RULES, Rules
-from playtally.functions.sql import aggregate, count_equal, literal
+from playtally.functions.sql import aggregate, literal
+from playtally.operators.changes import WEIGHT, Change
 from playtally.operators.joins import stacked
-from playtally.runtime import checkpointed, run_together
+from playtally.runtime import run_together
 from playtally.schema import EVENT_ORDER, param_columns
 from playtally.sources import files
-from playtally.summaries import charts, days, incidents, kpis, players, questions, sessions
+from playtally.summaries import days, incidents, players, questions, sessions
 from playtally.summaries.measures import GOLD_PARAMS
 
 SUMMARY_TABLES: dict[str, Callable[[DataFrame, Rules], DataFrame]] = {
@@ -25,29 +25,15 @@ SUMMARY_TABLES: dict[str, Callable[[DataFrame, Rules], DataFrame]] = {
     "technical_events": lambda enriched, _: incidents.error_table(enriched),
     "most_active_users": sessions.most_active_players,
 }
-# The summary tables that the report draws on. It counts its days itself, without the ad columns.
-REPORT_TABLES = ("by_sessions", "by_users", "by_questions", "by_ads")
-
-# The page of the report on which each dataset appears.
-REPORT_PAGES = {
-    "kpi_summary": "main",
-    "daily_series": "users",
-    "churned_user_last_events": "users",
-    "newest_users": "users",
-    "session_duration_histogram": "sessions",
-    "session_last_event_counts": "sessions",
-    "question_heatmaps": "questions",
-    "by_ads": "ads",
-    "latest_technical_events": "technical",
-}
 
 # Every table that counts rewarded ads does so in its own way, which makes them a check on each other.
 _ADS_WATCHED = {
-    "by_sessions": "coalesce(sum(ads_watched_count), 0L)",
-    "by_users": "coalesce(sum(total_ads_watched), 0L)",
-    "by_questions": "coalesce(sum(ads_watched), 0L)",
-    "by_date": "coalesce(sum(ads_watched), 0L)",
-    "by_ads": count_equal("event_name", "Ad Rewarded"),
+    "by_sessions": "ads_watched_count",
+    "by_users": "total_ads_watched",
+    "by_questions": "ads_watched",
+    "by_date": "ads_watched",
+    "by_ads": "event_name = 'Ad Rewarded'",
+    "kpi_summary": "total_ads_viewed",
 }
 
 # The enriched columns that the summary tables and the report read.
@@ -66,68 +52,29 @@ SUMMARY_INPUTS = tuple(
 
 
 def write_summary_tables(enriched: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Write the tables side by side, each under its name, and return them as read back.
+    """Write the tables side by side, each under its name, and return them as read back without the ad columns.
 
     Every table reads the enriched events, so these should be stored rather than computed on the fly.
     """
+    spark = enriched.sparkSession
 
     def write(name: str) -> tuple[str, DataFrame]:
-        return name, files.store(SUMMARY_TABLES[name](enriched, rules), f"{folder}/{name}")
-
-    return dict(run_together(enriched.sparkSession, write, SUMMARY_TABLES))
-
-
-def report_tables(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The tables that the report draws on, for when they aren't stored."""
-
-    def build(name: str) -> tuple[str, DataFrame]:
-        return name, checkpointed(SUMMARY_TABLES[name](enriched, rules))
-
-    return dict(run_together(enriched.sparkSession, build, REPORT_TABLES))
-
-
-def read_summary_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return dict(run_together(spark, lambda name: (name, spark.read.parquet(f"{folder}/{name}")), names))
-
-
-def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's rows, and the rewarded ads it accounts for."""
-    return stacked(
-        aggregate(
-            table,
-            [],
-            {
-                "table_name": literal(name),
-                "row_count": "count(*)",
-                "ads_watched": _ADS_WATCHED.get(name, "CAST(NULL AS BIGINT)"),
-            },
-        )
-        for name, table in tables.items()
-    )
-
-
-def publish_report(
-    enriched: DataFrame, tables: Mapping[str, DataFrame], folder: str, today: date, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Write each dataset to ``<page>/<dataset>``, replacing the last edition, and list what was published."""
-    datasets = {
-        "kpi_summary": lambda: kpis.kpi_row(enriched, rules),
-        "daily_series": lambda: days.series(days.day_table(enriched, rules)),
-        "churned_user_last_events": lambda: charts.inactive_player_endings(tables["by_users"], today, rules),
-        "newest_users": lambda: charts.newest_players(tables["by_users"]),
-        "session_duration_histogram": lambda: charts.duration_histogram(tables["by_sessions"]),
-        "session_last_event_counts": lambda: charts.session_endings(tables["by_sessions"]),
-        "question_heatmaps": lambda: questions.heatmaps(tables["by_questions"]),
-        "by_ads": lambda: tables["by_ads"],
-        "latest_technical_events": lambda: incidents.latest_errors(enriched),
-    }
-
-    def publish(name: str) -> DataFrame:
-        facts = {"dataset": literal(name), "page": literal(REPORT_PAGES[name]), "row_count": "count(*)"}
-        return aggregate(files.store(datasets[name](), dataset_folder(folder, name)), [], facts)
-
-    return stacked(run_together(enriched.sparkSession, publish, REPORT_PAGES))
-
-
-def dataset_folder(report_folder: str, name: str) -> str:
-    return f"{report_folder}/{REPORT_PAGES[name]}/{name}"
+        stored = files.store(SUMMARY_TABLES[name](enriched, rules), f"{folder}/{name}")
+        return name, spark.read.schema(days.without_ad_columns(stored.schema)).parquet(f"{folder}/{name}")
+
+    return dict(run_together(spark, write, SUMMARY_TABLES))
+
+
+def control_totals(tables: Mapping[str, DataFrame], changes: Mapping[str, Change] | None = None) -> DataFrame:
+    """Each table's rows and the rewarded ads it accounts for. With ``changes``, also its rows removed and added."""
+    counted = []
+    for name, table in tables.items():
+        own, ads = f"{literal(name)} AS table_name", _ADS_WATCHED.get(name)
+        counted.append(table.sparkSession.range(1).selectExpr(own, f"bigint({'0' if ads else 'NULL'}) AS ads"))
+        counted.append(table.selectExpr(own, f"bigint({ads or 'NULL'}) AS ads", f"0 AS {WEIGHT}"))
+        if changes and name in changes:
+            counted.append(changes[name].weighted().selectExpr(own, WEIGHT))
+    totals = {"row_count": f"count_if({WEIGHT} = 0)", "ads_watched": "sum(ads)"}
+    if changes is not None:
+        totals |= {"rows_removed": f"count_if({WEIGHT} < 0)", "rows_added": f"count_if({WEIGHT} > 0)"}
+    return aggregate(stacked(counted), ["table_name"], totals)

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,6 +22,8 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     # Plans over wide rows are long, and adaptive execution describes them anew after every stage.
     "spark.sql.ui.explainMode": "simple",
+    # Listing a few months of daily folders takes less time than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,6 +37,8 @@ SESSION_SETTINGS = {
 }
 MAX_CONCURRENT_JOBS = 10
 
+_CASE_SETTING = "spark.sql.caseSensitive"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Results are the same in any other session."""
@@ -50,6 +54,28 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session like this one, in which columns may differ only in case. The caller's session is left as it is."""
+    if spark.conf.get(_CASE_SETTING).lower() == "true":
+        return spark
+    child = spark.newSession()
+    for name, value in spark.conf.getAll.items() - child.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            child.conf.set(name, value)
+    child.conf.set(_CASE_SETTING, "true")
+    return child
+
+
+def with_exact_case(rows: DataFrame) -> DataFrame:
+    """The same rows in a ``case_sensitive`` session. Only their plan is handed over."""
+    spark, view = rows.sparkSession, f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return case_sensitive(spark).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -94,3 +120,8 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Like ``run_together``, for actions of different kinds."""
+    return run_together(spark, lambda action: action(), actions)

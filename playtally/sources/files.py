@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -16,6 +18,9 @@ from pyspark.sql.types import StructType
 from playtally.runtime import scratch_folder
 from playtally.schema import FILE_ROW
 
+# The URIs of the folders that this process has written under names of its own. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 def with_file_row(rows: DataFrame) -> DataFrame:
     """Number rows by their place in their Parquet file, which is the same on every read and retry.
@@ -61,6 +66,30 @@ def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(location, True)
 
 
+def write_new(rows: DataFrame, parent: str, partition_by: str | None = None) -> list[str]:
+    """Write Parquet to a folder with a generated name. Returns that name, or the path from there to each partition."""
+    spark, name = rows.sparkSession, uuid.uuid4().hex
+    _own_folders.add(full_uri(spark, f"{parent}/{name}"))
+    rows.write.parquet(f"{parent}/{name}", partitionBy=partition_by)
+    return [f"{name}/{part}" for part in list_names(spark, f"{parent}/{name}")] if partition_by else [name]
+
+
+def is_generated(name: str) -> bool:
+    """Whether a name is of the kind that ``write_new`` gives."""
+    return re.fullmatch("[0-9a-f]{32}", name) is not None
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if ``write_new`` made it in this process, as a whole or as a partition. Says whether it did."""
+    uri = full_uri(spark, folder)
+    if _own_folders.isdisjoint([uri, uri.rpartition("/")[0]]):
+        return False
+    system, location = _locate(spark, folder)
+    if is_removed := system.delete(location, True):
+        _own_folders.discard(uri)
+    return is_removed
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -81,6 +110,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def list_folders(spark: SparkSession, folder: str) -> dict[str, datetime]:
+    """The folders in a folder by name, with when each last changed."""
+    system, location = _locate(spark, folder)
+    found = [status for status in system.listStatus(location) if status.isDirectory()] if system.exists(location) else []
+    changed = {status.getPath().getName(): status.getModificationTime() for status in found}
+    return {name: datetime.fromtimestamp(changed[name] / 1000, UTC) for name in sorted(changed)}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

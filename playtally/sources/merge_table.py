@@ -1,39 +1,20 @@
-"""Upserts on plain Parquet that survive a stop at any moment.
-
-Overwriting a partition with rows read from it can lose that partition if the job dies while
-the files are swapped. Here a merge writes the partitions it changes to a new folder, and then
-publishes one small file that says where each partition now is. Until that file exists, readers
-and retried tasks see the table as it was. A table has one writer at a time.
-"""
+"""Upserts on plain Parquet that survive a stop at any moment."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playtally.operators.joins import without_matches
-from playtally.runtime import checkpointed, collect_at_most
-from playtally.sources import files
-
-MAX_PARTITIONS = 100_000
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    folders: dict[str, str] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
+from playtally.runtime import checkpointed
+from playtally.sources.versions import History, Version, partitions_of
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A table whose merges rewrite only the partitions they touch.
+    """A table whose merges rewrite only the partitions they touch, each as a new version.
 
     ``partition`` is an SQL expression over the table's key that gives a non-null integer.
     """
@@ -42,27 +23,10 @@ class MergeTable:
     folder: str
     partition: str
 
-    @property
-    def exists(self) -> bool:
-        return self._current().schema is not None
-
-    @property
-    def batches(self) -> list[str]:
-        """The names of the batches merged so far. They are published together with their rows."""
-        return self._current().batches
-
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions. Later merges don't change what the result holds."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder}.")
-        schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.folder}/{folder}"
-            for partition, folder in version.folders.items()
-            if partitions is None or int(partition) in partitions
-        ]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else files.no_rows(self.spark, schema)
+        table = self._latest()["data"]
+        return (table if partitions is None else table.only(partitions)).read()
 
     def merge(
         self,
@@ -70,67 +34,28 @@ class MergeTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: str | None = None,
         reach: Sequence[str] = (),
-        also: Collection[int] = (),
     ) -> None:
         """Replace the partitions that the changes fall into by ``combine(stored rows, changes)``.
 
-        In a new table the stored rows are none, with the changes' columns.
-        ``reach`` lists expressions for further partitions that a change can affect, and ``also`` further
-        partitions themselves. A named batch that has been merged before is ignored.
+        In a new table the stored rows are none, with the changes' columns. ``reach`` lists expressions for
+        further partitions that a change can affect. A named batch that has been merged before is ignored.
         """
-        version = self._current()
-        if batch in version.batches:
+        version = self._latest()
+        table, batches = version["data"], version.notes.get("batches", [])
+        if batch in batches:
             return
-        if version.schema is None:
-            touched, stored = set(), changes.limit(0)
-        else:
+        if table.exists:
             changes = checkpointed(changes)
-            affected = changes.selectExpr(f"explode(array({', '.join([self.partition, *reach])}))").distinct()
-            touched = {partition for (partition,) in collect_at_most(affected, MAX_PARTITIONS, "partitions")} | {*also}
-            stored = self.read(touched)
-
-        kept = {partition: folder for partition, folder in version.folders.items() if int(partition) not in touched}
-        self._publish(version, kept, combine(stored, changes), batch)
-
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make these rows the whole table. Readers see the old ones until then."""
-        self._publish(self._current(), {}, rows, batch)
+            touched = partitions_of(changes, self.partition, *reach)
+            stored = table.only(touched).read()
+        else:
+            touched, stored = set(), changes.limit(0)
+        merged = table.without(touched).with_partitions(combine(stored, changes), self.partition)
+        version.publish_next([merged], batches=batches if batch is None else [*batches, batch])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: str = "TRUE") -> None:
         """Replace or insert rows by key, null matching null. Changed rows that fail ``keep`` leave the table."""
         self.merge(changes, lambda stored, new: without_matches(stored, new, keys).unionByName(new.where(keep)))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. They are safe to expire once older reads have ended."""
-        in_use = set(self._current().folders.values())
-        return [
-            f"{self.folder}/data/{write}/{name}"
-            for write in files.list_names(self.spark, f"{self.folder}/data")
-            for name in files.list_names(self.spark, f"{self.folder}/data/{write}")
-            if f"data/{write}/{name}" not in in_use
-        ]
-
-    @property
-    def _versions(self) -> files.Journal:
-        return files.Journal(self.spark, f"{self.folder}/versions")
-
-    def _current(self) -> _Version:
-        latest = len(self._versions)
-        return _Version(**self._versions.entry(latest)) if latest else _Version()
-
-    def _publish(self, version: _Version, kept: dict[str, str], rows: DataFrame, batch: str | None) -> None:
-        following = _Version(
-            number=version.number + 1,
-            schema=rows.schema.jsonValue(),
-            folders=kept | self._write(rows),
-            batches=version.batches if batch is None else [*version.batches, batch],
-        )
-        self._versions.append(following.number, asdict(following))
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Rebalancing joins small partitions and splits large ones, so files are of even size."""
-        folder = f"data/{uuid.uuid4().hex}"
-        rows = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
-        rows.write.parquet(f"{self.folder}/{folder}", partitionBy="part")
-        names = files.list_names(self.spark, f"{self.folder}/{folder}")
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+    def _latest(self) -> Version:
+        return History(self.spark, self.folder).latest()

@@ -1,4 +1,4 @@
-"""A table of partial results, for keys such as players that every batch touches all over.
+"""Tables of partial results, for keys such as players that every batch touches all over.
 
 Partitions can't keep such a batch local, so merging it in would rewrite everything. Instead each batch
 adds its own rows, and reading combines them. Whenever several pieces of one generation have gathered
@@ -7,62 +7,95 @@ they become one of the next, so a row is rewritten only a logarithmic number of
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.sources import files
+from playtally.functions.sql import with_columns
+from playtally.operators.joins import key_set, with_matches
+from playtally.sources.versions import History, Snapshot
+
+# In pieces whose latest row wins, the number of the version that wrote a row.
+WRITTEN_IN = "written_in"
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """How to treat a snapshot's partitions as pieces.
+
+    ``combine`` reduces rows to fewer of the same columns, and must give the same result when done in steps.
+    Combined rows that fail ``keep`` only cancel older ones. They are never read, and go once nothing is older.
+    """
+
+    combine: Callable[[DataFrame], DataFrame]
+    keep: str = "TRUE"
+    per_generation: int = 8
+
+    @classmethod
+    def latest_per(cls, keys: Sequence[str], keep: str = "TRUE", per_generation: int = 8) -> Pieces:
+        """Upserts: of a key's rows, which are one per piece at most, the last ``written_in`` stands."""
+        is_latest = f"{WRITTEN_IN} = max({WRITTEN_IN}) OVER (PARTITION BY {', '.join(keys)})"
+
+        def latest(rows: DataFrame) -> DataFrame:
+            return with_columns(rows, {"_is_latest": is_latest}).where("_is_latest").drop("_is_latest")
+
+        return cls(latest, keep, per_generation)
+
+    def read(self, table: Snapshot, keys: DataFrame | None = None) -> DataFrame:
+        """The combined rows, or only those of some keys. These are picked before anything is shuffled."""
+        rows = table.read() if keys is None else with_matches(table.read(), keys, keys.columns)
+        return (self.combine(rows) if len(table.folders) > 1 else rows).where(self.keep)
+
+    def appended(self, table: Snapshot, rows: DataFrame) -> Snapshot:
+        """The table with one more piece. Its rows must be combined already."""
+        number, span = self._last(table) + 1, 1
+        while number % (span * self.per_generation) == 0:
+            span *= self.per_generation
+        staying = table.only(piece for piece in table.folders if int(piece) <= number - span)
+        if (absorbed := table.without(staying.folders)).folders:
+            rows = self.combine(rows.unionByName(absorbed.read()))
+        return staying.with_partition(rows if staying.folders else rows.where(self.keep), number)
+
+    def compacted(self, table: Snapshot) -> Snapshot:
+        """The table as one piece, which holds nothing that was replaced or cancelled."""
+        return table.only([]).with_partition(self.read(table), self._last(table)) if len(table.folders) > 1 else table
+
+    @staticmethod
+    def _last(table: Snapshot) -> int:
+        return max(map(int, table.folders), default=0)
 
 
 @dataclass(frozen=True)
 class PartialTable:
-    """``combine`` reduces rows to fewer of the same columns, and must give the same result when done in steps.
+    """Partial results that ``combine``, beside the rows that ``finish`` makes of them, one for each key.
 
-    A batch takes effect, together with its name, at once or not at all. A table has one writer at a time.
+    A batch writes its own partial results and the finished rows of its own keys. It takes effect, together with
+    its name, at once or not at all.
     """
 
     spark: SparkSession
     folder: str
+    keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
     pieces_per_generation: int = 8
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch's rows, unless a batch of that name has been added."""
-        batches, pieces = self._state()
-        if batch in batches:
+        version = History(self.spark, self.folder).latest()
+        if batch in (batches := version.notes.get("batches", [])):
             return
-        number, absorbed = len(batches) + 1, 0
-        while number % self.pieces_per_generation ** (absorbed + 1) == 0:
-            absorbed += 1
-        staying = len(pieces) - absorbed * (self.pieces_per_generation - 1)
-        if absorbed:
-            rows = rows.unionByName(self._rows(pieces[staying:]))
-        piece = uuid.uuid4().hex
-        self.combine(rows).write.parquet(f"{self.folder}/data/{piece}")
-        self._versions.append(number, {"batches": [*batches, batch], "pieces": [*pieces[:staying], piece]})
+        pieces = Pieces(self.combine, per_generation=self.pieces_per_generation)
+        partial = pieces.appended(version["partial"], self.combine(rows))
+        changed = self.finish(pieces.read(partial, key_set(rows, self.keys) if batches else None))
+        finished = self._rows.appended(version["rows"], with_columns(changed, {WRITTEN_IN: f"{version.number + 1}"}))
+        version.publish_next([partial, finished], batches=[*batches, batch])
 
     def read(self) -> DataFrame:
-        """The combined rows of all batches so far."""
-        _, pieces = self._state()
-        if not pieces:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder}.")
-        return self.combine(self._rows(pieces))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. They are safe to expire once older reads have ended."""
-        unused = set(files.list_names(self.spark, f"{self.folder}/data")) - set(self._state()[1])
-        return [f"{self.folder}/data/{piece}" for piece in sorted(unused)]
+        """The finished rows, as stored."""
+        return self._rows.read(History(self.spark, self.folder).latest()["rows"]).drop(WRITTEN_IN)
 
     @property
-    def _versions(self) -> files.Journal:
-        return files.Journal(self.spark, f"{self.folder}/versions")
-
-    def _state(self) -> tuple[list[str], list[str]]:
-        latest = len(self._versions)
-        version = self._versions.entry(latest) if latest else {"batches": [], "pieces": []}
-        return version["batches"], version["pieces"]
-
-    def _rows(self, pieces: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.folder}/data/{piece}" for piece in pieces))
+    def _rows(self) -> Pieces:
+        return Pieces.latest_per(self.keys, per_generation=self.pieces_per_generation)

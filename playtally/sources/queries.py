@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,13 @@ from playtally.operators.joins import stacked
 from playtally.runtime import checkpointed, scratch_folder
 from playtally.schema import IDENTITY, PLAYER, SESSION_ID
 from playtally.sources import archive, json_input, shards
+from playtally.sources.expiry import GRACE_PERIOD, expire
+from playtally.sources.shard_versions import shard_versions
 from playtally.sources.shards import SHARD, ShardStore
+from playtally.sources.versions import partitions_of
+
+# When the named query's expiry runs unless it is given another time: the morning after the last late delivery.
+EXPIRY_TIME = datetime(2026, 1, 19, 6, tzinfo=UTC)
 
 _LIST_SIZES = {
     "param_count": "array_size(event_params)",
@@ -65,6 +71,25 @@ def shard_reload(spark: SparkSession, folder: str, output: str | None = None) ->
     )
 
 
+def store_version_expiry(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    now: datetime = EXPIRY_TIME,
+    grace: timedelta = GRACE_PERIOD,
+) -> DataFrame:
+    """Store the shards, add each late delivery as a version, and expire old ones. Returns what can still be read."""
+    data = Dataset(spark, folder)
+    store, late = ShardStore(spark, output or scratch_folder(spark, "versions")), data.table("late_events")
+    deliveries = sorted(map(int, partitions_of(late, "unix_micros(delivered_at)")))
+    times = [datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros) for micros in deliveries]
+    store.write(data.table("game_events"), at=min([*times, now]))
+    for micros, time in zip(deliveries, times):
+        store.append(late.where(f"unix_micros(delivered_at) = {micros}").drop("delivered_at"), time.isoformat(), time)
+    expire(spark, store.folder, now, grace)
+    return shard_versions(store)
+
+
 def raw_archive_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive the nested events as JSON Lines and Parquet, and total up what reads back from each."""
     output = output or scratch_folder(spark, "archive")

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from playtally.functions.sql import aggregate, literal, one_of, with_columns
 from playtally.functions.text import stripped
+from playtally.operators.joins import key_set, stacked, with_matches, without_matches
 from playtally.runtime import collect_at_most
 from playtally.schema import PLAYER, SHARD_SCHEMA
 from playtally.sources import files
+from playtally.sources.versions import History, Snapshot, Version
 
 SHARD = "source_table"
 # There is one shard a day, so this is centuries' worth.
 MAX_SHARDS = 100_000
+EVENTS = "events"
 
+_ERASED = "erased_players"
 _DAILY_NAME = r"\Aevents_[0-9]{8}\z"
 
 
@@ -76,50 +78,41 @@ def _has_field(record: DataType, path: str) -> bool:
     return not rest or _has_field(record[name].dataType, rest)
 
 
-def read_shards(spark: SparkSession, folder: str, names: Collection[str] | None = None) -> DataFrame:
-    """All shards in a folder, or those named, as one table with each row's place in its file.
-
-    The export's schema drifts, so columns and nested fields are matched by name and are null
-    where a file lacks them. An empty or missing folder gives no rows.
-    """
-    paths = [folder]
-    if names is not None:
-        stored = files.list_names(spark, folder)
-        paths = [f"{folder}/{name}" for name in stored if unquote(name.removeprefix(f"{SHARD}=")) in names]
-    try:
-        return files.with_file_row(spark.read.option("mergeSchema", "true").parquet(*paths))
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return with_columns(files.no_rows(spark, SHARD_SCHEMA), {SHARD: "table_id"})
-
-
 @dataclass(frozen=True)
 class ShardStore:
-    """Fetched shards as partitions of one Parquet table, beside a text ledger of their names.
+    """Fetched shards as partitions of one versioned Parquet table, beside a text ledger of their names.
 
-    Writing a shard replaces its partition and no other, and a name enters the ledger only after
-    that. A run that stops in between fetches the shard again and still stores it once.
+    Writing shards replaces their partitions and no others, all at once, and a name enters the ledger only
+    after that. A run that stops in between fetches the shard again and still stores it once.
+    The store also keeps the ids of erased players, and refuses their rows from then on.
     """
 
     spark: SparkSession
     folder: str
 
     @property
-    def _events(self) -> str:
-        return f"{self.folder}/events"
+    def history(self) -> History:
+        return History(self.spark, self.folder)
 
     @property
     def _ledger(self) -> str:
         return f"{self.folder}/ledger"
 
+    def shards(self) -> Snapshot:
+        """The current shards."""
+        return self.history.latest()[EVENTS]
+
+    def read(self) -> DataFrame:
+        return read_shards(self.shards())
+
     @property
-    def fetches(self) -> files.Journal:
-        """The shard names of each ingest and reload, noted before it begins, so that even half of one is noticed."""
-        return files.Journal(self.spark, f"{self.folder}/fetches")
+    def erasure_count(self) -> int:
+        """How often players have been added to the erased ones."""
+        return len(self.history.latest()[_ERASED].folders)
 
-    def read(self, names: Collection[str] | None = None) -> DataFrame:
-        return read_shards(self.spark, self._events, names)
+    def erased_players(self) -> DataFrame:
+        record = self.history.latest()[_ERASED]
+        return record.read() if record.exists else files.no_rows(self.spark, SHARD_SCHEMA).select(PLAYER)
 
     def ledger(self) -> DataFrame:
         if not files.exists(self.spark, self._ledger):
@@ -130,16 +123,37 @@ class ShardStore:
         """Add a column of shard names to the ledger."""
         lines.write.mode("append").text(self._ledger)
 
-    def write(self, export: DataFrame) -> None:
-        """Store every shard that has rows here, unchanged. There is no shuffle, so a huge shard is no bottleneck."""
-        writer = export.selectExpr("*", f"table_id AS {SHARD}").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._events, mode="overwrite", partitionBy=SHARD)
+    def write(self, export: DataFrame, replacing: Collection[str] = (), at: datetime | None = None) -> None:
+        """Store every shard that has rows here, unchanged, in place of those shards and of any ``replacing`` names."""
+        version = self.history.latest()
+        self._publish(version, export, replacing, version[_ERASED], at)
 
     def reload(self, export: DataFrame, names: Sequence[str]) -> None:
         """Fetch the named shards whole, replacing what the store has of them."""
         if names:
-            self.fetches.append(len(self.fetches) + 1, list(names))
-            self.write(export.where(one_of("table_id", names)))
+            self.write(export.where(one_of("table_id", names)), names)
+
+    def append(self, delivery: DataFrame, name: str, at: datetime | None = None) -> None:
+        """Add late rows to their shards, unless a delivery of that name has been added."""
+        version = self.history.latest()
+        if name not in version.notes.get("deliveries", []):
+            grown = stacked([_as_exported(version[EVENTS].only(shard_names(delivery))), delivery])
+            self._publish(version, grown, [], version[_ERASED], at, [name])
+
+    def withdraw(self, names: Collection[str]) -> None:
+        """Take shards out of the store. The ledger keeps their names, so no ingest brings them back."""
+        version = self.history.latest()
+        if version[EVENTS].only(names).folders:
+            version.publish_next([version[EVENTS].without(names), version[_ERASED]], **version.notes)
+
+    def erase(self, players: DataFrame) -> None:
+        """Record these players as erased, and write the shards that hold their rows again without them."""
+        version = self.history.latest()
+        new = key_set(players.select(PLAYER).dropna().subtract(self.erased_players()), [PLAYER])
+        if not new.isEmpty():
+            record = version[_ERASED].with_partition(new, version.number + 1)
+            holding = shard_names(with_matches(read_shards(version[EVENTS]), new, [PLAYER]))
+            self._publish(version, _as_exported(version[EVENTS].only(holding)), holding, record)
 
     def ingest(self, export: DataFrame, catalog: DataFrame, start_date: date) -> list[str]:
         """Fetch and record the pending shards, even those without rows, and return their names."""
@@ -149,6 +163,39 @@ class ShardStore:
             self.record(name_table(self.spark, names))
         return names
 
+    @staticmethod
+    def _publish(
+        version: Version,
+        export: DataFrame,
+        replacing: Collection[str],
+        erased: Snapshot,
+        at: datetime | None = None,
+        deliveries: Sequence[str] = (),
+    ) -> None:
+        """Rows are written from where they are read, so a huge shard is no bottleneck."""
+        if erased.exists:
+            export = without_matches(export, key_set(erased.read(), [PLAYER]), [PLAYER])
+        before = version[EVENTS]
+        shards = before.without(replacing).with_parted(export.selectExpr("*", "table_id AS part"))
+        if before.exists:
+            shards = replace(shards, schema=stacked(each.only([]).read() for each in (before, shards)).schema)
+        written = shards.only(shards.changed_since(before.folders)).read()
+        sizes = dict(collect_at_most(written.groupBy("table_id").count(), MAX_SHARDS, "shards"))
+        named = [*version.notes.get("deliveries", []), *deliveries]
+        version.publish_next([shards, erased], at, rows_written=sizes, deliveries=named)
+
+
+def read_shards(shards: Snapshot) -> DataFrame:
+    """Shards as one table, with each row's ``source_table`` and its place in its file.
+
+    The export's schema drifts, so columns and nested fields are matched by name and are null where a file lacks them.
+    """
+    return with_columns(files.with_file_row(_as_exported(shards)), {SHARD: "table_id"})
+
+
+def _as_exported(shards: Snapshot) -> DataFrame:
+    return shards.read() if shards.exists else files.no_rows(shards.spark, SHARD_SCHEMA)
+
 
 def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     listed = F.expr(f"CAST(array({', '.join(map(literal, names))}) AS ARRAY<STRING>)")

@@ -37,14 +37,14 @@ class PlayerMilestones(StreamJob):
     """One row per player, revised when an earlier event arrives late.
 
     A late event can only move a milestone earlier, so the earliest few occasions of each kind are
-    all that needs remembering. A batch stores just those of its own players.
+    all that needs remembering. A batch stores just those of its own players, and their finished rows.
     """
 
     reads = (*IDENTITY, "event_params")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._occasions = PartialTable(spark, self.table_folder, _earliest)
+        self._players = PartialTable(spark, self.table_folder, [PLAYER], _earliest, _milestones)
 
     def writer(self, export: DataFrame) -> DataStreamWriter:
         events = flatten(export, ParamKeys.of("ga_session_id", "tutorial_video")).where(HAS_PLAYER)
@@ -54,14 +54,18 @@ class PlayerMilestones(StreamJob):
         return rows.where("occasion IS NOT NULL").writeStream.foreachBatch(self.merge)
 
     def merge(self, occasions: DataFrame, batch: int) -> None:
-        self._occasions.append(occasions, str(batch))
+        self._players.append(occasions, str(batch))
 
     def read(self) -> DataFrame:
-        times = {
-            name: f"timestamp_micros(min(IF(kind = '{kind}' AND number = {number}, micros, NULL)))"
-            for name, (kind, number) in MILESTONES.items()
-        }
-        return aggregate(self._occasions.read(), [PLAYER], times)
+        return self._players.read()
+
+
+def _milestones(occasions: DataFrame) -> DataFrame:
+    times = {
+        name: f"timestamp_micros(min(IF(kind = '{kind}' AND number = {number}, micros, NULL)))"
+        for name, (kind, number) in MILESTONES.items()
+    }
+    return aggregate(occasions, [PLAYER], times)
 
 
 def _earliest(sightings: DataFrame) -> DataFrame:

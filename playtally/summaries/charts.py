@@ -12,17 +12,26 @@ from playtally.functions.sql import aggregate, literal
 from playtally.operators.grids import with_share_of_total
 from playtally.schema import PLAYER
 
+SESSION_KIND = ("session_duration_seconds", "last_event_name")
 
-def duration_histogram(sessions: DataFrame, bin_minutes: int = 1) -> DataFrame:
-    """Sessions per length. A bin includes its lower edge, and empty bins are left out."""
+
+def session_kinds(sessions: DataFrame) -> DataFrame:
+    """The ``sessions`` per last action and length in whole minutes, which is all that their charts need."""
+    keys = ["floor(session_duration_seconds / 60D) * 60 AS session_duration_seconds", "last_event_name"]
+    return aggregate(sessions, keys, {"sessions": "count(*)"})
+
+
+def duration_histogram(sessions: DataFrame, bin_minutes: int = 1, weight: str = "1") -> DataFrame:
+    """Sessions per length, a row standing for ``weight`` of them. A bin includes its lower edge; none is empty."""
     lower_edge = f"floor(session_duration_seconds / {60 * bin_minutes}D) * {bin_minutes}"
     edges = [f"{lower_edge} AS minute_from", f"{lower_edge} + {bin_minutes} AS minute_to"]
-    return with_share_of_total(aggregate(sessions, edges, {"session_count": "count(*)"}), "session_count", "share")
+    counts = aggregate(sessions, edges, {"session_count": f"sum({weight})"})
+    return with_share_of_total(counts, "session_count", "share")
 
 
-def session_endings(sessions: DataFrame) -> DataFrame:
+def session_endings(sessions: DataFrame, weight: str = "1") -> DataFrame:
     """Sessions per last action, the most common first."""
-    counts = aggregate(sessions, ["last_event_name"], {"session_count": "count(*)"})
+    counts = aggregate(sessions, ["last_event_name"], {"session_count": f"sum({weight})"})
     return counts.orderBy(F.desc("session_count"), "last_event_name")
 
 

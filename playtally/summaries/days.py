@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.sql import Expressions, aggregate, count_equal, literal, with_columns
@@ -13,6 +14,8 @@ from playtally.summaries import measures
 
 # The ad parameters that are broken down by day, with the prefix of the columns that their values make.
 AD_PREFIXES = {"ad_network": "nwk_", "ad_unit_id": "unt_", "ad_instance": "ins_"}
+AD_COLUMN_NAMES = tuple(f"concat('{prefix}', event_params__{key})" for key, prefix in AD_PREFIXES.items())
+SYSTEMS = {"android_users": "ANDROID", "ios_users": "IOS"}
 CHARTED_METRICS = ("unique_users", "new_users", "unique_sessions", "ads_watched")
 
 
@@ -31,8 +34,7 @@ def day_counts(rules: Rules = DEFAULT_RULES) -> Expressions:
     return {
         "unique_users": f"count(DISTINCT {PLAYER})",
         **measures.event_counts(new_users="First Open"),
-        "android_users": on_system("ANDROID"),
-        "ios_users": on_system("IOS"),
+        **{name: on_system(system) for name, system in SYSTEMS.items()},
         **measures.event_counts(uninstall_count="App Removed"),
         "unique_sessions": distinct_sessions(rules),
         **measures.event_counts(
@@ -48,8 +50,7 @@ def day_table(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def ad_counts(events: DataFrame) -> DataFrame:
     """Events per date and ad ``column_name``, checkpointed. A null name counts all events, so no date is missing."""
-    names = ", ".join(f"concat('{prefix}', event_params__{key})" for key, prefix in AD_PREFIXES.items())
-    entries = events.selectExpr("event_date", f"explode(array(NULL, {names})) AS column_name")
+    entries = events.selectExpr("event_date", f"explode(array(NULL, {', '.join(AD_COLUMN_NAMES)})) AS column_name")
     return checkpointed(aggregate(entries, ["event_date", "column_name"], {"event_count": "count(*)"}))
 
 
@@ -71,6 +72,11 @@ def day_table_with_ads(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return ad_columns(ad_counts(events), day_table(events, rules))
 
 
+def without_ad_columns(stored: StructType) -> StructType:
+    """The part of a stored table's schema that any session can read, whether or not it is case-sensitive."""
+    return StructType([field for field in stored if not field.name.startswith(tuple(AD_PREFIXES.values()))])
+
+
 def with_cumulative_user_days(days: DataFrame) -> DataFrame:
     """Add the running total of daily players. The window holds one row per calendar day."""
     return with_columns(days, {"cumulative_user_days": "sum(unique_users) OVER (ORDER BY event_date)"})

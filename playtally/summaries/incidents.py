@@ -10,6 +10,7 @@ from playtally.schema import EVENT_ORDER, PLAYER, SESSION_ID, param_columns
 
 AD_EVENTS = ("Ad Loaded", "Ad Closed", "Ad Displayed", "Ad Rewarded", "Ad Load Failed", "Ad Clicked")
 ERROR_EVENTS = ("App Exception", "Ad Load Failed")
+LATEST_ERRORS = 100
 UNKNOWN = "Unknown/Missing"
 AD_PARAMS = ("ad_id", "ad_unit_id", "ad_network", "ad_placement", "ad_reward_type", "ad_instance", "ad_error_code")
 
@@ -68,7 +69,12 @@ def error_table(enriched: DataFrame) -> DataFrame:
     return _errors(enriched).selectExpr(*ERROR_COLUMNS)
 
 
-def latest_errors(enriched: DataFrame, count: int = 100) -> DataFrame:
+def ordered_errors(enriched: DataFrame) -> DataFrame:
+    """The error table with each row's place in event order, from which ``latest_errors`` can work as well."""
+    return _errors(enriched).selectExpr(*ERROR_COLUMNS, *EVENT_ORDER, "session_event_no")
+
+
+def latest_errors(enriched: DataFrame, count: int = LATEST_ERRORS) -> DataFrame:
     """The most recent rows of the error table. Ties go to the smaller player id, then to the later event."""
     time, *tie_breakers = (F.desc(column) for column in (*EVENT_ORDER, "session_event_no"))
     latest = _errors(enriched).orderBy(time, F.asc_nulls_last(PLAYER), *tie_breakers).limit(count)

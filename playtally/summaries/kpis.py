@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.sessions import in_session_or, played_millis
 from playtally.functions.numbers import ratio, scaled
-from playtally.functions.sql import aggregate, named, with_columns
+from playtally.functions.sql import Expressions, aggregate, named, with_columns
 from playtally.functions.times import utc_date
 from playtally.schema import HAS_PLAYER, SESSION, SESSION_ID
 from playtally.summaries import measures
@@ -17,11 +17,16 @@ from playtally.summaries.retention import HORIZONS, retention_pct
 
 # The parameters that the KPIs read.
 KPI_PARAMS = ("ga_session_id", "tutorial_video")
+EVENT_COUNTS = measures.event_counts(ads="Ad Rewarded", exceptions="App Exception", ad_failures="Ad Load Failed")
 
 
 def kpi_row(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Reach, sessions, ads, retention, errors and tutorial completion, from labelled events."""
-    totals = _totals(events, rules)
+    return from_totals(_totals(events, rules))
+
+
+def from_totals(totals: DataFrame) -> DataFrame:
+    """The figures, from one row of the dates and counts that they are ratios of."""
 
     def per(numerator: str, denominator: str) -> str:
         return ratio(numerator, denominator, 2)
@@ -49,36 +54,49 @@ def kpi_row(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return totals.select(named(kpis))
 
 
-def _totals(events: DataFrame, rules: Rules) -> DataFrame:
-    """All that the figures need, from one scan: each event counts towards its session and its player's day."""
-    counts = {
-        **measures.event_counts(ads="Ad Rewarded", exceptions="App Exception", ad_failures="Ad Load Failed"),
-        "tutorial_views": TUTORIAL_VIEWS,
-    }
-    timing = {
+def session_timing(rules: Rules) -> Expressions:
+    """Aggregates over a session's events, which are null outside a session."""
+    return {
         "seconds": in_session_or(f"{played_millis(rules)} / 1000D"),
         "start_date": in_session_or(utc_date("min(event_timestamp)")),
     }
+
+
+def session_totals(rules: Rules = DEFAULT_RULES) -> Expressions:
+    """Aggregates over the ``session_timing`` of sessions."""
+    is_timed = f"seconds > {rules.min_session_seconds}"
+    return {
+        "sessions": distinct_sessions(rules, is_timed),
+        "timed_sessions": f"count_if({is_timed})",
+        "centiseconds": f"sum(IF({is_timed}, {scaled('seconds', 2)}, NULL))",
+    }
+
+
+def is_tutored(views: str, rules: Rules) -> str:
+    return f"{views} {'=' if rules.tutorial_exactly_once else '>='} 1"
+
+
+def _totals(events: DataFrame, rules: Rules) -> DataFrame:
+    """All that the figures need, from one scan: each event counts towards its session and its player's day."""
+    counts = {**EVENT_COUNTS, "tutorial_views": TUTORIAL_VIEWS}
     twice = events.selectExpr(
         f"* EXCEPT ({SESSION_ID})", f"stack(2, {SESSION_ID}, NULL, NULL, event_date) AS ({SESSION_ID}, day)"
     )
     # A player's days have no session id, so these windows hold a calendar at most, or a single session.
     own_days = f"OVER (PARTITION BY {', '.join(SESSION)})"
     history = {"day_offset": f"datediff(day, min(day) {own_days})", "all_views": f"sum(tutorial_views) {own_days}"}
-    parts = with_columns(aggregate(twice, [*SESSION, "day"], counts | timing), history)
+    parts = with_columns(aggregate(twice, [*SESSION, "day"], counts | session_timing(rules)), history)
 
-    is_timed, is_player = f"seconds > {rules.min_session_seconds}", f"{HAS_PLAYER} AND day_offset = 0"
+    is_player = f"{HAS_PLAYER} AND day_offset = 0"
     totals = {
         "first_date": "min(day)",
         "last_date": "max(day)",
         "dates": "count(DISTINCT day)",
         **{name: f"coalesce(sum(IF(day IS NULL, 0L, {name})), 0L)" for name in counts},
-        "sessions": distinct_sessions(rules, is_timed),
-        "timed_sessions": f"count_if({is_timed})",
-        "centiseconds": f"sum(IF({is_timed}, {scaled('seconds', 2)}, NULL))",
+        **session_totals(rules),
         "session_dates": "count(DISTINCT start_date)",
         "total_users": f"count_if({is_player})",
         **{f"retained_{days}": f"count_if({HAS_PLAYER} AND day_offset = {days})" for days in HORIZONS},
-        "tutored": f"count_if({is_player} AND all_views {'=' if rules.tutorial_exactly_once else '>='} 1)",
+        "tutored": f"count_if({is_player} AND {is_tutored('all_views', rules)})",
     }
     return aggregate(parts, [], totals)

@@ -45,12 +45,12 @@ def first_known(column: str) -> Rollup:
 
 def total_over_sessions(duration: str, result: str = "{}") -> Rollup:
     """The sum of a duration over the player's sessions, 0 if there are none. It stands in for ``{}`` in ``result``."""
-    return Rollup(duration, result.format(f"coalesce(sum(IF({SESSION_ID} IS NULL, NULL, {{}})), 0L)"))
+    return Rollup(f"IF({SESSION_ID} IS NULL, NULL, {duration})", result.format("coalesce(sum({}), 0L)"))
 
 
 REACH = {
     "first_event_date": Rollup("min(event_date)", "min({})"),
-    "total_sessions": Rollup(f"max({SESSION_ID})", "count({})"),
+    "total_sessions": total_over_sessions("1L"),
     CHARACTERS_OPENED: Rollup(None, "count(met)"),
 }
 PROFILE = {name: first_known(column) for name, column in PROFILE_SOURCES.items()}
@@ -120,10 +120,10 @@ def last_actions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return per_player(without_sessions, last_event(rules))
 
 
-def player_table(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Profile, play time, activity counts and last action of every player, from labelled events."""
+def player_rollups(rules: Rules = DEFAULT_RULES) -> Rollups:
+    """The columns of the player table."""
     time_played = playtime(rules)
-    rollups = {
+    return {
         **REACH,
         "total_playtime_minutes": time_played["total_playtime_minutes"],
         **PROFILE,
@@ -133,7 +133,11 @@ def player_table(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         **summed(measures.wheel(rules.vocabulary)),
         "passed_10_min": time_played["passed_10_min"],
     }
-    return per_player(events, rollups)
+
+
+def player_table(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Profile, play time, activity counts and last action of every player, from labelled events."""
+    return per_player(events, player_rollups(rules))
 
 
 def extended_player_table(prelabelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

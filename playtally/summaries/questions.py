@@ -33,8 +33,12 @@ RATIOS = {
 HELPER_RATIOS = tuple(name for name in RATIOS if name.endswith("_use_ratio"))
 
 
-def question_counts(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Starts, answers, purchases, item use and ads per question and session id."""
+def question_key(rules: Rules = DEFAULT_RULES) -> list[str]:
+    return ["question_address", *QUESTION.values(), SESSION_ID, *[PLAYER] * rules.separate_shared_session_ids]
+
+
+def question_counts(enriched: DataFrame, rules: Rules = DEFAULT_RULES, **more: str) -> DataFrame:
+    """Starts, answers, purchases, item use, ads and any ``more`` aggregates per question and session id."""
     words = rules.vocabulary
     energy = measures.energy_items(words)
     counts = {
@@ -48,27 +52,38 @@ def question_counts(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         "answered_wrong": "coalesce(sum(event_params__answered_wrong), 0L)",
         **measures.event_counts(ads_watched="Ad Rewarded"),
     }
-    keys = ["question_address", *QUESTION.values(), SESSION_ID]
-    if rules.separate_shared_session_ids:
-        keys.append(PLAYER)
-    return aggregate(filter_here(enriched, f"question_address IS NOT NULL AND {SESSION_ID} IS NOT NULL"), keys, counts)
+    addressed = filter_here(enriched, f"question_address IS NOT NULL AND {SESSION_ID} IS NOT NULL")
+    return aggregate(addressed, question_key(rules), counts | more)
+
+
+def with_ratios(counts: DataFrame) -> DataFrame:
+    return with_columns(counts, {name: ratio(count, "question_started", 3) for name, count in RATIOS.items()})
 
 
 def question_table(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The question counts with their ratios to starts, which are 0 without starts."""
-    ratios = {name: ratio(count, "question_started", 3) for name, count in RATIOS.items()}
-    return with_columns(question_counts(enriched, rules), ratios)
+    return with_ratios(question_counts(enriched, rules))
 
 
-def mean_ratios(questions: DataFrame, metrics: Sequence[str] = tuple(RATIOS)) -> DataFrame:
-    """Each question's mean ratios, every session id weighing the same."""
+def ratio_totals(questions: DataFrame) -> DataFrame:
+    """Each question's ``rows`` in the question table, and the sum of each ratio in thousandths."""
     keys = [f"{column} AS {name}" for name, column in QUESTION.items()]
-    return aggregate(questions, keys, {name: f"sum({scaled(name, 3)}) / (count(*) * 1000D)" for name in metrics})
+    return aggregate(questions, keys, {"rows": "count(*)", **{name: f"sum({scaled(name, 3)})" for name in RATIOS}})
+
+
+def _mean_ratios(totals: DataFrame) -> DataFrame:
+    """Each question's mean ratios, every session id weighing the same."""
+    return with_columns(totals, {name: f"{name} / (rows * 1000D)" for name in RATIOS}).drop("rows")
 
 
 def heatmaps(questions: DataFrame) -> DataFrame:
     """All six matrices in long form, with a cell for every character and every question that anyone has."""
-    cells = checkpointed(with_columns(mean_ratios(questions), {"sort_name": "lower(character_name)"}))
+    return heatmaps_from(ratio_totals(questions))
+
+
+def heatmaps_from(totals: DataFrame) -> DataFrame:
+    """The same from ``ratio_totals``."""
+    cells = checkpointed(with_columns(_mean_ratios(totals), {"sort_name": "lower(character_name)"}))
     characters = axis(cells, ["sort_name", "character_name"], "row_position")
     grid = along_axis(characters, axis(cells, ["tier", "question_index"], "column_position"), "column_position")
     place = [*QUESTION, "row_position", "column_position"]
@@ -81,8 +96,8 @@ def heatmaps(questions: DataFrame) -> DataFrame:
 
 def matrices(questions: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Matrices ready to draw: a row per metric and character, and a column such as ``T1-Q3`` per question."""
-    cells = mean_ratios(questions, metrics).unpivot(list(QUESTION), list(metrics), "metric", "mean_ratio")
+    cells = _mean_ratios(ratio_totals(questions)).unpivot(list(QUESTION), list(metrics), "metric", "mean_ratio")
     titles = {"title": "concat('T', tier, '-Q', question_index)", "place": "struct(tier, question_index)"}
     cells = checkpointed(with_columns(cells, titles))
-    wide = widen(cells, ["metric", "character_name"], "title", "mean_ratio", order="place", column_name=str)
+    wide = widen(cells, ["metric", "character_name"], "title", "mean_ratio", order="place")
     return wide.orderBy("metric", F.lower("character_name"), "character_name")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from playtally.config import DEFAULT_RULES, Rules
@@ -39,15 +41,28 @@ def required_labels(rules: Rules = DEFAULT_RULES) -> list[tuple[str, str]]:
     return list(dict.fromkeys((field, label) for field, labels in by_field.items() for label in labels))
 
 
+def label_counts(rules: Rules = DEFAULT_RULES) -> dict[tuple[str, str], str]:
+    """For each required field and label, an aggregate that counts its enriched events."""
+    return {
+        (field, label): count_equal(f"event_params__{field}" if field in CHECKED_PARAMS else field, label)
+        for field, label in required_labels(rules)
+    }
+
+
+def counted(rows: DataFrame, counts: Mapping[tuple[str, str], str]) -> DataFrame:
+    """A row per field and label, with the value of its aggregate as ``event_count``."""
+    listed = ", ".join(f"{literal(field)}, {literal(label)}, _{number}" for number, (field, label) in enumerate(counts))
+    totals = aggregate(rows, [], {f"_{number}": count for number, count in enumerate(counts.values())})
+    return totals.selectExpr(f"stack({len(counts)}, {listed}) AS (field_name, label, event_count)")
+
+
 def label_check(enriched: DataFrame, labels: Labels, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each required label with its raw values and its events. It is ``missing``, ``unseen`` or ``ok``."""
-    counts, rows = {}, []
-    for number, (field, label) in enumerate(required_labels(rules)):
-        counts[f"_{number}"] = count_equal(f"event_params__{field}" if field in CHECKED_PARAMS else field, label)
-        rows.append(f"{literal(field)}, {literal(label)}, _{number}")
-    seen = aggregate(enriched, [], counts).selectExpr(
-        f"stack({len(rows)}, {', '.join(rows)}) AS (field_name, label, event_count)"
-    )
+    return with_status(counted(enriched, label_counts(rules)), labels)
+
+
+def with_status(seen: DataFrame, labels: Labels) -> DataFrame:
+    """The label check, from labels that are ``counted`` already."""
     listed = aggregate(labels.table, ["field_name", "label"], {"raw": "sort_array(collect_set(raw_value))"})
     return seen.join(listed, ["field_name", "label"], "left").selectExpr(
         "field_name",

@@ -156,5 +156,8 @@ def most_active_players(events: DataFrame, rules: Rules = DEFAULT_RULES, count:
     """The players with the most time in sessions that are long enough to rank. Ties go to the smaller id."""
     sessions = per_session(events, {DURATION: f"{played_millis(rules)} / 1000D"})
     ranked = sessions.where(f"{DURATION} > {rules.min_ranked_session_seconds}")
-    totals = aggregate(ranked, [PLAYER], {DURATION: f"sum({scaled(DURATION, 2)}) / 100D"})
+    return longest_playing(aggregate(ranked, [PLAYER], {DURATION: f"sum({scaled(DURATION, 2)}) / 100D"}), count)
+
+
+def longest_playing(totals: DataFrame, count: int = 100) -> DataFrame:
     return totals.orderBy(F.desc(DURATION), PLAYER).limit(count)

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from playtally.events.enrich import enrich_export
 from playtally.events.labels import Labels
-from playtally.plans import csv_export, dashboards, enriched_table, queries, warehouse
+from playtally.plans import csv_export, dashboards, enriched_table, queries
+from playtally.plans.editions import Edition
 from playtally.plans.incremental import PlayerHistory, SessionHistory, UniqueEvents
 from playtally.plans.nightly import NightlyRun
 from playtally.sources import csv_files, files
 from playtally.sources.shards import ShardStore
+from playtally.summaries import charts, sessions
 from tests.support import (
     DAY,
     TWO_EVENINGS,
@@ -41,21 +43,20 @@ def test_nightly_run_resumes_where_it_stopped_and_redoes_only_what_changed(spark
     run = NightlyRun.under(spark, str(tmp_path), date(2025, 12, 1), date(2025, 12, 8))
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(NightlyRun, "summarise", interrupt)
+        patch.setattr(sessions, "session_table", interrupt)
         run.run(events, catalog, labels)
     monkeypatch.setattr(enriched_table, "enrich", interrupt)
     (kpis,) = run.run(events, catalog, labels).collect()
     assert (kpis.total_users, kpis.total_sessions, kpis.total_ads_viewed) == (2, 1, 1)
-    assert spark.read.parquet(f"{tmp_path}/tables/by_date").columns[-1] == "nwk_n1"
+    assert Edition.latest(spark, f"{tmp_path}/tables/summaries").table("by_date").columns[-1] == "nwk_n1"
 
-    monkeypatch.setattr(NightlyRun, "summarise", interrupt)
-    inactive = warehouse.dataset_folder(run.report_folder, "churned_user_last_events")
-    assert spark.read.parquet(inactive).count() == 0
+    monkeypatch.setattr(sessions, "session_table", interrupt)
+    assert run.report.read()["churned_user_last_events"].count() == 0
     later = replace(run, today=date(2026, 1, 1))
     assert later.run(events, catalog, labels).collect() == [kpis]
-    assert spark.read.parquet(inactive).count() == 2
+    assert run.report.read()["churned_user_last_events"].count() == 2
 
-    monkeypatch.setattr(NightlyRun, "publish", interrupt)
+    monkeypatch.setattr(charts, "newest_players", interrupt)
     assert later.run(events, catalog, labels).collect() == [kpis]
     grown = events.unionByName(export(spark, event("first_open", 5 * DAY, "d")))
     with pytest.raises(Interrupted):
@@ -68,7 +69,7 @@ def test_nightly_run_publishes_whatever_the_number_of_ad_instances(spark, labels
     events = spark.read.parquet(f"{tmp_path}/in")
     run = NightlyRun.under(spark, str(tmp_path), date(2025, 12, 1), date(2025, 12, 8))
     assert run.run(events, events.select("table_id").distinct(), labels).first().total_users == 1
-    (day,) = parquet.read_table(tmp_path / "tables" / "by_date").to_pylist()
+    (day,) = parquet.read_table(*tmp_path.glob("tables/summaries/by_date/*")).to_pylist()
     assert [day[f"ins_{number}"] for number in range(10_001)] == [1] * 10_001
 
 
@@ -119,8 +120,7 @@ def test_nightly_run_without_events_publishes_an_empty_report_and_names_missing_
     (kpis,) = run.run(export(spark), export(spark).select("table_id"), labels).collect()
     assert list(kpis) == [None] * 3 + [0] * 17
     assert [each.args for each in caplog.records if each.levelname == "WARNING"] == [("event_name", "Ad Rewarded")]
-    for name in set(warehouse.REPORT_PAGES) - {"kpi_summary"}:
-        assert spark.read.parquet(warehouse.dataset_folder(run.report_folder, name)).count() == 0
+    assert values(run.report.contents(), "row_count", order=["row_count"]) == [0] * 8 + [1]
 
 
 def test_csv_export_holds_the_tables_under_the_mirrored_headers(spark, medium, tmp_path):
@@ -164,6 +164,12 @@ def test_headers_may_repeat_a_name_or_leave_one_blank(spark, tmp_path):
     assert csv_files.headers_from_folder(spark, str(tmp_path), headers) == headers
 
 
+def test_crystal_spends_join_the_energy_view_where_events_have_them(spark, labels):
+    enriched = enrich_export(export(spark, event("a", 0, currency_name="energy"), event("b", 1), event("c", 2)), labels)
+    with_crystals = enriched.withColumn("spent_in_crystal", F.expr("IF(event_name = 'b', 'coffee', NULL)"))
+    assert [dashboards.topic_view(rows, "crystal_and_energy").count() for rows in (enriched, with_crystals)] == [1, 2]
+
+
 def test_titles_may_hold_any_characters(spark, tmp_path):
     titles = {"b": "Gold (net), 1.0", "absent": "skipped", "a": "it's `a`"}
     report = dashboards.export_presentation(spark.sql("SELECT 1 AS a, '' AS b, 2 AS c"), titles, str(tmp_path))
@@ -243,5 +249,6 @@ def test_a_small_batch_does_not_rewrite_the_player_table(spark, tmp_path):
     history.merge("all", export(spark, *(event("e", 0, f"p{number}") for number in range(500))))
     before = set(tmp_path.rglob("*.parquet"))
     history.merge("few", export(spark, *(event("e", 1, f"p{number}") for number in range(5))))
-    assert sum(parquet.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before) == 5
+    partial, finished = map(parquet.read_table, sorted(set(tmp_path.rglob("*.parquet")) - before))
+    assert partial.num_rows == 5 and finished["total_events"].to_pylist() == [2] * 5
     assert values(history.read().groupBy("total_events").count(), "count", order=["total_events"]) == [495, 5]

@@ -69,7 +69,7 @@ def test_ad_columns_are_the_breakdown_in_wide_form(spark, medium, query):
     assert set(wide) == {cell["event_date"] for cell in cells}
     for cell in cells:
         day, name = wide[cell["event_date"]], cell["column_name"]
-        assert day[storable_name(name)] == cell["event_count"]
+        assert day[name] == cell["event_count"]
 
 
 def test_every_query_says_what_it_does():

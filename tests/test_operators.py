@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from playtally.functions.sql import aggregate
-from playtally.operators.columns import conform_to_header, distinct_names, exact_name, normalize_names, storable_name
+from playtally.operators.columns import conform_to_header, distinct_names, normalize_names
 from playtally.operators.components import least_connected
 from playtally.operators.grids import widen
 from playtally.operators.joins import join_on, key_set, with_matches, without_matches
@@ -75,7 +75,7 @@ def test_wide_tables_cope_with_awkward_titles(spark):
     cells = [(1, "a.b", 1), (1, "Net", 2), (1, "net", 3), (2, "x y`", 4), (3, None, 9)]
     table = spark.createDataFrame(cells, "day int, title string, amount long")
     wide = widen(table, ["day"], "title", "amount")
-    assert [exact_name(name) for name in wide.columns] == ["day", "Net", "a.b", "net", "x y`"]
+    assert wide.columns == ["day", "Net", "a.b", "net", "x y`"]
     assert sorted(wide.collect()) == [(1, 2, 1, 3, 0), (2, 0, 0, 0, 4), (3, 0, 0, 0, 0)]
 
 
@@ -83,7 +83,7 @@ def test_a_title_keeps_its_column_whether_or_not_another_spelling_occurs(spark):
     for others in ([], [(1, "TapHarbor", 38), (1, "incense", 2)]):
         cells = [(1, "tapHarbor", 150), (1, "ıncense", 7), *others]
         wide = widen(table_of(spark, "day int, title string, amount long", cells), ["day"], "title", "amount")
-        assert wide.select(storable_name("tapHarbor"), storable_name("ıncense")).collect() == [(150, 7)]
+        assert wide.select("tapHarbor", "ıncense").collect() == [(150, 7)]
 
 
 def test_a_suffix_never_takes_a_name_that_comes_later():

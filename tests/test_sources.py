@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import csv
 import json
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from playtally.schema import EVENT_SCHEMA, IDENTITY
 from playtally.sources import archive, csv_files, files, json_input, queries, shards
+from playtally.sources.expiry import expire
 from playtally.sources.merge_table import MergeTable
 from playtally.sources.partial_table import PartialTable
 from playtally.sources.shards import ShardStore
@@ -239,7 +240,8 @@ def test_a_merge_rewrites_only_its_partitions_and_takes_effect_at_once_or_not_at
     assert sorted(table.read().collect()) == [(1, "a"), (2, "B"), (3, "new"), (11, "c")]
     assert before.count() == 4
     assert [path for path in table.read().inputFiles() if path in before.inputFiles()] == table.read([1]).inputFiles()
-    assert sorted(folder[-6:] for folder in table.superseded_folders()) == ["part=0", "part=0", "part=2", "part=2"]
+    expire(spark, str(tmp_path), datetime.now(UTC), timedelta(0))
+    assert sorted(folder.name for folder in tmp_path.glob("data/*/part=*")) == ["part=0", "part=1"]
 
 
 def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
@@ -255,8 +257,12 @@ def test_rows_from_other_sources_get_no_file_row(spark):
 
 
 def test_partial_results_are_compacted_without_changing_the_total(spark, tmp_path):
-    table = PartialTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), pieces_per_generation=2)
+    def total(rows):
+        return rows.groupBy("key").agg(F.sum("id").alias("id"))
+
+    table = PartialTable(spark, str(tmp_path), ["key"], total, total, pieces_per_generation=2)
     for number in (1, 2, 3, 3, 4, 5, 6):
-        table.append(spark.range(number, number + 1), f"{number}")
-    assert table.read().collect() == [(21,)]
-    assert (len(table.read().inputFiles()), len(table.superseded_folders())) == (2, 4)
+        table.append(spark.range(number, number + 1).selectExpr("id % 3 AS key", "id"), f"{number}")
+    assert sorted(table.read().collect()) == [(0, 9), (1, 5), (2, 7)]
+    superseded = expire(spark, str(tmp_path), datetime.now(UTC), timedelta(0)).removed
+    assert (len(table.read().inputFiles()), len(superseded)) == (2, 2 * 4)

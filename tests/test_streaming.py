@@ -105,6 +105,12 @@ def test_late_events_move_milestones_earlier(spark, tmp_path, deliver, deliver_w
     seconds = [f"(unix_micros({name}) - {micros(0)}) DIV 1000000" for name in MILESTONES]
     found = values(job.read(), *seconds, order=["user_pseudo_id"])
     assert found == [(50, 50, 100, 101, 108, None, 100), (7, None, None, None, None, None, None)]
+    stored = spark.read.parquet(*job.read().inputFiles())
+    assert values(stored, "written_in", "user_pseudo_id", seconds[0], order=["written_in", "user_pseudo_id"]) == [
+        (1, "a", 100),
+        (1, "b", 7),
+        (2, "a", 50),
+    ]
 
 
 def test_rewards_find_their_displays_across_batches_and_midnight(spark, tmp_path, deliver, deliver_with_crash):
