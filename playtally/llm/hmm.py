@@ -2,6 +2,7 @@
 
 Many sequences advance together. They are ordered from longest to shortest and interleaved: first every
 sequence's first symbol, then every second one, and so on. ``widths`` says how many are left at each step.
+A step costs a round of Python calls however narrow it is, so one very long sequence sets the pace of its whole batch.
 """
 
 from __future__ import annotations

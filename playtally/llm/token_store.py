@@ -7,7 +7,6 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtally.functions.sql import aggregate, with_columns
 from playtally.llm.columns import TEXT, Carried

@@ -43,7 +43,10 @@ _ONSETS = [*"bcdfghjklmnprstvwz", *"bl br ch cl cr fl fr gr ph pl pr scr sh sl s
 _VOWELS = [*"aaeeiioou", "ai", "ea", "ee", "oo", "ou"]
 _CODAS = [*[""] * 8, *"dklmnprst", *"ck ll mb nd nk nt rm rt sh st tt".split()]
 _PREFIXES = "be con de dis ex in pre pro re sub un".split()
-_SUFFIXES = ["", "", *"s s es e ed ed ing ing er ers tion ation ate ated ent ment al ic ica ia is ly y ette ware".split()]
+_SUFFIXES = [
+    *["", "", "s", "s", "es", "e", "ed", "ed", "ing", "ing"],
+    *"er ers tion ation ate ated ent ment al ic ica ia is ly y ette ware".split(),
+]
 
 
 def starter_labels(spark: SparkSession, urls_per_verdict: int = 1500, seed: int = 0) -> DataFrame:

@@ -22,6 +22,7 @@ from playtally.llm.merge_path import overlaps
 from playtally.llm.token_groups import ID_BITS, Grouped, Tokens
 from playtally.llm.tokenizing import Encoder, SentencePieceEncoder
 from tests.llm.samples import AWKWARD, Document, bag, documents, with_clashes
+from tests.support import tuples
 
 FILES = [Path(os.environ["TOKENIZER_DIR"], name) for name in (queries.TOKENIZER_FILE, queries.SECOND_TOKENIZER_FILE)]
 A, B = Tokenizer.from_file(str(FILES[0])), SentencePieceProcessor(model_file=str(FILES[1]))
@@ -121,10 +122,8 @@ def test_agreement_matches_brute_force_however_many_pairs_are_joined(alignment,
 def test_groups_and_their_notation_match_brute_force(alignment):
     expected = [(row.doc_id, groups_of(row.text)) for row in ROWS]
     assert bag(alignment.notation(), "doc_id", "groups") == Counter((key, written(own)) for key, own in expected)
-    found = alignment.groups().toArrow().to_pylist()
-    assert Counter((row["doc_id"], row["group_no"], written([(row["a_ids"], row["b_ids"])])) for row in found) == Counter(
-        (key, number, written([group])) for key, own in expected for number, group in enumerate(own)
-    )
+    found = Counter((key, number, written([group])) for _, key, number, *group in tuples(alignment.groups().toArrow()))
+    assert found == Counter((key, at, written([group])) for key, own in expected for at, group in enumerate(own))
 
 
 def test_the_query_matches_brute_force(spark, small):

@@ -52,7 +52,7 @@ def brute_force(rows: list[tuple], mining: Mining) -> Counter:
 
 
 def mined(spark, rows, mining=Mining()):
-    clashing = dict.fromkeys(["vector", "row", "is_anchor", "windows", "rank", "score", "anchor_block"], F.lit("theirs"))
+    clashing = dict.fromkeys("vector row is_anchor windows rank score anchor_block".split(), F.lit("theirs"))
     return hard_negatives(table_of(spark, SCHEMA, rows).withColumns(clashing), F.expr("vec_id % 100 = 0"), mining)
 
 

@@ -157,7 +157,7 @@ def test_shuffled_shards_put_repeats_apart_whatever_the_layout(spark):
 
 
 def test_copies_of_one_row_share_tasks_even_if_they_come_from_no_file(spark):
-    sharded = shard_by_bytes(documents(spark, [Document(1, "same")] * 4000), 4).withColumn("task", F.spark_partition_id())
-    rows = sharded.collect()
+    sharded = shard_by_bytes(documents(spark, [Document(1, "same")] * 4000), 4)
+    rows = sharded.withColumn("task", F.spark_partition_id()).collect()
     assert {(row.shard, row.slot) for row in rows} == {divmod(number, 1000) for number in range(4000)}
     assert max(Counter(row.task for row in rows).values()) < 1000

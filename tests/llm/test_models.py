@@ -66,7 +66,8 @@ def test_predictions_equal_a_plain_computation_over_whole_texts(awkward):
 
 
 def test_a_language_is_learned_among_a_flood_of_useless_rows_with_its_label(spark):
-    real = documents(spark, [Document(n, prose(n, 30, lang), lang) for n, lang in enumerate(["aa"] * 600 + ["bb"] * 30)])
+    languages = ["aa"] * 600 + ["bb"] * 30
+    real = documents(spark, [Document(n, prose(n, 30, lang), lang) for n, lang in enumerate(languages)])
     useless = f"CASE id % 3 WHEN 1 THEN string(id) WHEN 2 THEN '{prose(600, 30, 'bb')}' END AS text"
     flood = spark.range(200_000).selectExpr("id + 1000 AS doc_id", useless, "'bb' AS lang")
     prediction = LanguageIdentifier.fit(real.unionByName(flood, allowMissingColumns=True)).prediction()
@@ -201,7 +202,8 @@ def starter(spark) -> UrlClassifier:
 def test_hosts_held_out_of_the_starter_labels_are_judged_well(spark, starter):
     site = F.regexp_extract("url", r"([^./]+)\.example", 1).alias("site")
     unseen = starter_labels(spark, seed=1).withColumnRenamed("verdict", "truth").select("*", site)
-    counts = bag(starter.judge(unseen.join(starter_labels(spark).select(site), "site", "left_anti")), "truth", "verdict")
+    unseen = unseen.join(starter_labels(spark).select(site), "site", "left_anti")
+    counts = bag(starter.judge(unseen), "truth", "verdict")
     caught = counts["block", "block"]
     assert caught > 500 and caught / (caught + max(counts["allow", "block"], counts["block", "allow"])) >= 0.9
 
