@@ -40,6 +40,7 @@ _STREAMS: dict[str, Callable[[Dataset, argparse.Namespace], StreamJob]] = {
 }
 # Results with more columns are printed one column to a line.
 _MAX_COLUMNS_ACROSS = 8
+_EXPIRY_SECONDS = 3600
 
 
 def nightly(data: Dataset, args: argparse.Namespace) -> DataFrame:
@@ -97,8 +98,10 @@ def validate(data: Dataset, args: argparse.Namespace) -> DataFrame:
 
 
 def stream(data: Dataset, args: argparse.Namespace) -> None:
-    """Keep a table current from the export files that land in a folder."""
-    _STREAMS[args.job](data, args).start(args.landing, args.every, args.files_per_batch).awaitTermination()
+    """Keep a table current from the export files that land in a folder, expiring its old versions every hour."""
+    running = _STREAMS[args.job](data, args).start(args.landing, args.every, args.files_per_batch)
+    while not running.awaitTermination(_EXPIRY_SECONDS):
+        expiry.expire(data.spark, args.out, datetime.now(UTC), expiry.GRACE_PERIOD)
 
 
 def query(data: Dataset, args: argparse.Namespace) -> DataFrame:

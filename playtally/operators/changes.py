@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from playtally.functions.sql import aggregate, identifier, with_columns
+from playtally.functions.sql import aggregate, identifier
 from playtally.operators.joins import stacked
 
 # How many times a row is added, or removed if it is negative.
@@ -64,7 +64,7 @@ class Change(NamedTuple):
 
     def added_to(self, totals: DataFrame | None, keys: Sequence[str]) -> DataFrame:
         """Totals per key, brought up to date by a change to such totals. Keys whose totals are all zero vanish."""
-        parts = Change(self.before, self.after if totals is None else self.after.union(totals.select(self.after.columns)))
+        parts = self if totals is None else Change(self.before, self.after.union(totals.select(self.after.columns)))
         sums = {name: f"sum({WEIGHT} * {name})" for name in self.after.columns if name not in keys}
         return aggregate(parts.weighted(), keys, sums).where(" OR ".join(f"{name} <> 0" for name in sums))
 

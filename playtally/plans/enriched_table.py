@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.enrich import enrich, with_sparse_columns
@@ -27,11 +26,9 @@ from playtally.operators.timeline import ROW_NUMBER, Timeline
 from playtally.runtime import checkpointed, run_all
 from playtally.schema import FILE_ROW, IN_SESSION, SESSION, SESSION_ID
 from playtally.sources import files
-from playtally.sources.shards import SHARD, ShardStore, read_shards
+from playtally.sources.shards import DIGEST, ShardStore, read_shards
 from playtally.sources.versions import History, Snapshot, Version, partitions_of
 
-# A hash of the nested row, by which a shard that was fetched again is compared with what was enriched of it.
-DIGEST = "row_digest"
 # Rows that are enriched together: a session, or one shard's copies of an event outside any.
 UNIT = (*SESSION, "lone_event")
 
@@ -82,24 +79,22 @@ class EnrichedTable:
             return None
         return version.publish_next(tables, settings=self._settings, shards=shards.folders, keys=keys.by_list).number
 
-    def reworked(self, earlier: int, later: Version) -> Reworked | None:
-        """What changed between two versions. None if that is everything, or if the earlier one has expired."""
-        if not self.history.first_readable <= earlier < later.number:
-            return None
-        touched = [self.history.version(number + 1)["touched"] for number in range(earlier, later.number)]
+    def reworked(self, earlier: Version, later: Version) -> Reworked | None:
+        """What changed between two versions, or None if that is everything."""
+        touched = [self.history.version(number + 1)["touched"] for number in range(earlier.number, later.number)]
         if not all(each.exists for each in touched):
             return None
         units = broadcast_if_small(stacked(each.read() for each in touched))
-        old, new = self.history.version(earlier)["events"], later["events"]
+        old, new = earlier["events"], later["events"]
         days = new.changed_since(old.folders)
         before = with_matches(old.only(days).read(), units, UNIT)
-        return Reworked(units, Change(before, new.only(days).read().where(f"refresh_no > {earlier}")))
+        return Reworked(units, Change(before, new.only(days).read().where(f"refresh_no > {earlier.number}")))
 
-    def purge(self) -> int:
-        """Publish the table again without the list of what its last refresh touched. Returns the version's number."""
+    def purge(self) -> Version:
+        """Publish the table again without the list of what its last refresh touched."""
         version = self.history.latest()
         tables = [version[name] for name in version.stored if name != "touched"]
-        return version.publish_next([*tables, version["touched"].only([])], **version.notes).number
+        return version.publish_next([*tables, version["touched"].only([])], **version.notes)
 
     def _build(self, blank: Version, shards: Snapshot) -> tuple[list[Snapshot], ParamKeys]:
         nested = self._nested(shards).withColumn("was_new", F.lit(True))
@@ -127,9 +122,11 @@ class EnrichedTable:
             stored = version["events"].only(days).read()
             # A checkpoint would remember how the digest follows from every other column. Spark then restates
             # that for each combination of their later names, which takes it longer than any job.
-            with files.stored_meanwhile(with_matches(self._nested(shards.only(names)), touched, UNIT)) as rows:
+            with (
+                files.stored_meanwhile(with_matches(self._nested(shards.only(names)), touched, UNIT)) as rows,
+                _marked_new(rows, stored, changed, by_shard.only(changed).folders) as marked,
+            ):
                 keys = discover_keys(rows).united(ParamKeys(version.notes["keys"]))
-                marked = _marked_new(rows, stored, changed, by_shard.only(changed).folders)
                 enriched = self._enrich(marked, keys, version.number + 1)
                 narrow = stored.select([identifier(name) for name in enriched.columns if name in stored.columns])
                 merged = stacked([enriched, without_matches(narrow, touched, UNIT)])
@@ -149,14 +146,13 @@ class EnrichedTable:
         return [events, *others], keys
 
     def _nested(self, shards: Snapshot) -> DataFrame:
-        """The shards' rows with their digest and their unit."""
-        rows = since(read_shards(shards), self._start_date)
-        digest = f"xxhash64({', '.join(_hashed_values(rows.drop('table_id', SHARD, FILE_ROW).schema))})"
-        session_entry = last_entry("event_params", "ga_session_id")
-        rows = with_columns(with_absent_as_null(rows, EXPORT_TYPES), {DIGEST: digest, "_entry": session_entry})
+        """The shards' rows with their unit."""
+        rows = with_absent_as_null(since(read_shards(shards), self._start_date), EXPORT_TYPES)
+        rows = with_columns(rows, {"_entry": last_entry("event_params", "ga_session_id")})
         place = f"{DIGEST} & ~{_PLACE_BITS}L | {FILE_ROW} & {_PLACE_BITS}L"
         rows = with_columns(rows, {SESSION_ID: param_value("_entry", "bigint", self.rules.keep_zeros), FILE_ROW: place})
-        return with_columns(rows, {"lone_event": f"IF({IN_SESSION}, NULL, xxhash64(table_id, {DIGEST}))"}).drop("_entry")
+        lone = f"IF({IN_SESSION}, NULL, xxhash64(table_id, {DIGEST}))"
+        return with_columns(rows.drop("_entry"), {"lone_event": lone})
 
     def _enrich(self, nested: DataFrame, keys: ParamKeys, number: int) -> DataFrame:
         flat = flatten_sparsely(nested, keys, self.rules, keep=["table_id", DIGEST, "lone_event", "was_new"])
@@ -167,31 +163,23 @@ class EnrichedTable:
         return table.with_partitions(rows, BY_EVENT_DAY, lambda rows: with_sparse_columns(rows, keys, self.labels))
 
 
-def _hashed_values(record: StructType, path: str = "") -> Iterator[str]:
-    """Each field's value after a code for its name. Null adds nothing, so a digest outlasts a growing schema."""
-    for field in sorted(record, key=lambda field: field.name):
-        value = f"{path}{identifier(field.name)}"
-        if isinstance(field.dataType, StructType):
-            yield from _hashed_values(field.dataType, f"{value}.")
-        else:
-            yield f"IF({value} IS NULL, NULL, {zlib.crc32(value.encode())}L), {value}"
-
-
 def _index_entries(rows: DataFrame) -> DataFrame:
     checks = {"events": "count(*)", "checksum": f"sum(CAST({DIGEST} AS decimal(19, 0)))"}
     return aggregate(rows, ["table_id", *UNIT, f"{BY_EVENT_DAY} AS day"], checks)
 
 
-def _marked_new(rows: DataFrame, stored: DataFrame, changed: Collection[str], reloaded: Collection[str]) -> DataFrame:
+def _marked_new(
+    rows: DataFrame, stored: DataFrame, changed: Collection[str], reloaded: Collection[str]
+) -> AbstractContextManager[DataFrame]:
     """The rows of a new shard are new. In a reloaded one, so are the copies of a row beyond those stored."""
     rows = with_columns(rows, {"was_new": one_of("table_id", sorted(changed))})
     if not reloaded:
-        return rows
+        return nullcontext(rows)
     copy, is_reloaded = [DIGEST, "table_id"], one_of("table_id", reloaded)
     again, held = rows.where(is_reloaded), aggregate(stored.where(is_reloaded), copy, {"held": "count(*)"})
     numbered = Timeline.of(again, copy, [FILE_ROW]).scan(again, {"copy_no": ROW_NUMBER})
     compared = with_columns(join_on(numbered, held, copy, "left"), {"was_new": "copy_no > coalesce(held, 0)"})
-    return checkpointed(rows.where(f"NOT {is_reloaded}").unionByName(compared.drop("copy_no", "held")))
+    return files.stored_meanwhile(rows.where(f"NOT {is_reloaded}").unionByName(compared.drop("copy_no", "held")))
 
 
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:

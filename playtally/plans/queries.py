@@ -107,7 +107,7 @@ def summary_change_feed(
     start_date: date = START_DATE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Keep the summaries current as shards arrive, grow and are withdrawn. Returns each edition's totals and changes."""
+    """Keep the summaries current as shards arrive, grow and are withdrawn. Returns each run's totals and changes."""
     data, output = Dataset(spark, folder, rules), output or scratch_folder(spark, "editions")
     export, store = data.table("game_events"), shards.ShardStore(spark, f"{output}/store")
     unseen = without_matches(data.table("late_events").drop("delivered_at"), export, IDENTITY)

@@ -74,7 +74,7 @@ class Report:
         No events are read, and of the ad table only the days that changed are copied.
         """
         previous, stored = self._latest(), edition.version
-        made_from = f"{stored.published_at.isoformat()} {today}"
+        made_from = f"{stored.stamp} on {today}"
         if previous.notes.get("made_from") == made_from:
             return False
         tables = (fixed_columns(stored[name]) for name in ("kpi_summary", "by_date", "by_users"))

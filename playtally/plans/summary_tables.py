@@ -9,7 +9,9 @@ A refresh of the enriched events hands on whole sessions, as they were and as th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +20,13 @@ from playtally.functions.sql import aggregate, with_columns
 from playtally.operators.changes import WEIGHT, Change
 from playtally.operators.joins import key_set, stacked, with_matches, without_matches
 from playtally.plans.editions import LABEL_CHECK, PLAYER_PIECES, TABLES, Edition, feed_name, fixed_columns
-from playtally.plans.enriched_table import DIGEST, UNIT, EnrichedTable
+from playtally.plans.enriched_table import UNIT, EnrichedTable, Reworked
 from playtally.plans.warehouse import SUMMARY_INPUTS
 from playtally.runtime import checkpointed, run_all
 from playtally.schema import FILE_ROW, HAS_PLAYER, PLAYER, SESSION, SESSION_ID
 from playtally.sources import files
 from playtally.sources.partial_table import WRITTEN_IN, Pieces
+from playtally.sources.shards import DIGEST
 from playtally.sources.versions import History, Snapshot, Version, partitions_of
 from playtally.summaries import charts, incidents, player_state, questions, required_labels, sessions, tallies
 
@@ -56,19 +59,20 @@ class SummaryTables:
         """
         self.enriched.refresh()
         source, previous = self.enriched.history.latest(), self.history.latest()
-        if (made_from := previous.notes.get("made_from", 0)) == source.number:
+        if (made_from := previous.notes.get("made_from")) == source.stamp:
             return None
-        if reworked := self.enriched.reworked(made_from, source):
-            with files.stored_meanwhile(reworked.events.through(_inputs).weighted()) as weighted:
-                tables = _Update(self.enriched, previous, Change.of_weighted(weighted), reworked.units).run()
+        earlier = self.enriched.history.stamped(made_from)
+        if reworked := earlier and self.enriched.reworked(earlier, source):
+            with _Touched.by(reworked, previous["by_users"]) as touched:
+                tables = _Update(self.enriched, previous, touched.events, touched).run()
         else:
             tables = _Update(self.enriched, previous, Change(None, _inputs(source["events"].read()))).run()
-        return previous.publish_next(tables, made_from=source.number).number
+        return previous.publish_next(tables, made_from=source.stamp).number
 
     def purge(self) -> None:
         """Refresh, and publish the result again without any trace of removed rows: no feeds and no older pieces."""
         self.refresh()
-        made_from, version = self.enriched.purge(), self.history.latest()
+        made_from, version = self.enriched.purge().stamp, self.history.latest()
         pieces = {"by_users": PLAYER_PIECES, CHARACTERS: _CHARACTER_PIECES}
         kept = version.stored.keys() - set(map(feed_name, TABLES))
         tables = [pieces[name].compacted(version[name]) if name in pieces else version[name] for name in sorted(kept)]
@@ -81,21 +85,59 @@ def _inputs(enriched: DataFrame) -> DataFrame:
     return with_columns(chosen, {FILE_ROW: DIGEST, "home": _HOME})
 
 
+class _Touched(NamedTuple):
+    """All that a change of events reaches: units, partitions, players, and those players' rows so far.
+
+    The ``losers`` are the players who lost an event, or None if there are none.
+    """
+
+    events: Change
+    units: DataFrame
+    homes: Collection[str]
+    days: Collection[str]
+    players: DataFrame
+    losers: DataFrame | None
+    player_rows: DataFrame
+
+    @classmethod
+    @contextmanager
+    def by(cls, reworked: Reworked, player_table: Snapshot) -> Iterator[_Touched]:
+        """Removed rows may be those of erased players, so they are stored only for as long as they are needed."""
+        with files.stored_meanwhile(reworked.events.through(_inputs).weighted()) as events:
+            own = events.where(HAS_PLAYER)
+            lost = aggregate(own, [PLAYER, DIGEST], {"copies": f"sum({WEIGHT})"}).where("copies < 0")
+            homes, days, players, losers = run_all(
+                player_table.spark,
+                lambda: partitions_of(events, "home"),
+                lambda: partitions_of(events, BY_EVENT_TIME),
+                lambda: key_set(own, [PLAYER]),
+                lambda: None if lost.isEmpty() else key_set(lost, [PLAYER]),
+            )
+            with files.stored_meanwhile(PLAYER_PIECES.read(player_table, players)) as rows:
+                yield cls(Change.of_weighted(events), reworked.units, homes, days, players, losers, rows)
+
+    def sources(self, changed_parts: DataFrame, all_parts: Snapshot) -> tuple[DataFrame, list[DataFrame]]:
+        """The weighted parts, and what is carried over from stored rows, that together make the players' new rows.
+
+        A player who lost an event carries over only their id, and gets all their parts instead of the changed ones.
+        """
+        parts, carried = with_matches(changed_parts, self.players, [PLAYER]), player_state.from_rows(self.player_rows)
+        if self.losers is None:
+            return parts, [carried]
+        parts, carried = (without_matches(rows, self.losers, [PLAYER]) for rows in (parts, carried))
+        anew = Change(None, with_matches(all_parts.read(), self.losers, [PLAYER])).weighted()
+        return parts.unionByName(anew), [carried, self.losers]
+
+
 class _Update:
-    """Writes the tables of one edition. Without touched ``units`` it starts from nothing, and ``events`` are all."""
+    """Writes the tables of one edition. Unless something was ``touched`` it starts from nothing, with all events."""
 
-    def __init__(self, enriched: EnrichedTable, previous: Version, events: Change, units: DataFrame | None = None):
+    def __init__(self, enriched: EnrichedTable, previous: Version, events: Change, touched: _Touched | None = None):
         self._spark, self._labels, self._rules = enriched.store.spark, enriched.labels, enriched.rules
-        self._previous, self._events, self._units = previous, events, units
-        self._base = Version(previous.history) if units is None else previous
+        self._previous, self._events, self._touched = previous, events, touched
+        self._base = previous if touched else Version(previous.history)
+        self._homes, self._days = (touched.homes, touched.days) if touched else ((), ())
         self._written: list[Snapshot] = []
-        self._homes, self._days = set(), set()
-        if units is not None:
-            self._homes, self._days = run_all(
-                self._spark,
-                lambda: partitions_of(events.weighted(), "home"),
-                lambda: partitions_of(events.weighted(), BY_EVENT_TIME),
-            )
 
     def run(self) -> list[Snapshot]:
         run_all(
@@ -127,39 +169,38 @@ class _Update:
     def _players_and_totals(self) -> None:
         current = player_state.session_parts(self._events.after, [*UNIT, "home"], self._rules)
         counts = self._events.through(player_state.character_counts).added_to(None, player_state.CHARACTER_KEY)
-        parts, characters, touched, of_events = run_all(
+        parts, characters, of_events = run_all(
             self._spark,
             lambda: self._replace_units(SESSION_PARTS, "home", current, UNIT),
             lambda: self._keep(_CHARACTER_PIECES.appended(self._base[CHARACTERS], counts)),
-            lambda: None if self._units is None else _TouchedPlayers(self._events, self._base["by_users"]),
             lambda: checkpointed(tallies.of_events(self._events.weighted(), self._rules)),
         )
         (table, players), of_sessions = run_all(
             self._spark,
-            lambda: self._players(parts, characters, touched),
+            lambda: self._players(parts, characters),
             lambda: checkpointed(tallies.of_sessions(self._change(parts).weighted(), self._rules)),
         )
+        of_players = tallies.of_players(players.weighted(), self._rules)
         run_all(
             self._spark,
-            lambda: self._totals(stacked([of_events, of_sessions, tallies.of_players(players.weighted(), self._rules)])),
-            lambda: self._feed(table, touched and players.through(player_state.published)),
+            lambda: self._totals(stacked([of_events, of_sessions, of_players])),
+            lambda: self._feed(table, players.through(player_state.published) if self._touched else None),
             lambda: self._feed(self._replace("most_active_users", player_state.most_active(PLAYER_PIECES.read(table)))),
         )
 
-    def _players(
-        self, parts: Snapshot, characters: Snapshot, touched: _TouchedPlayers | None
-    ) -> tuple[Snapshot, Change]:
+    def _players(self, parts: Snapshot, characters: Snapshot) -> tuple[Snapshot, Change]:
         """The player table with a piece for the touched players, and the change to their rows."""
-        weighted_parts, carried = self._change(parts).weighted(), []
-        if touched:
-            weighted_parts, carried = touched.sources(weighted_parts, parts)
-        met = _CHARACTER_PIECES.read(characters, touched and touched.ids)
-        rows = player_state.player_rows([player_state.from_parts(weighted_parts, self._rules), *carried], met, self._rules)
+        weighted_parts, carried, ids, before = self._change(parts).weighted(), [], None, None
+        if self._touched:
+            weighted_parts, carried = self._touched.sources(weighted_parts, parts)
+            ids, before = self._touched.players, self._touched.player_rows
+        contributions = [player_state.from_parts(weighted_parts, self._rules), *carried]
+        rows = player_state.player_rows(contributions, _CHARACTER_PIECES.read(characters, ids), self._rules)
 
         number, stored = self._previous.number + 1, self._base["by_users"]
         table = self._keep(PLAYER_PIECES.appended(stored, with_columns(rows, {WRITTEN_IN: f"{number}"})))
-        written = PLAYER_PIECES.read(table.without(stored.folders)).where(f"{WRITTEN_IN} = {number}")
-        return table, Change(touched and touched.rows, written)
+        after = PLAYER_PIECES.read(table.without(stored.folders)).where(f"{WRITTEN_IN} = {number}")
+        return table, Change(before, after)
 
     def _totals(self, changes: DataFrame) -> None:
         totals = self._replace(TALLIES, Change(None, changes).added_to(self._stored(TALLIES), tallies.KEY)).read()
@@ -189,7 +230,7 @@ class _Update:
     def _replace_units(self, name: str, partition: str, current: DataFrame, key: Sequence[str]) -> Snapshot:
         """A touched session's old row goes even if it has no new one, as when it stops counting."""
         if (stored := self._stored(name, self._homes)) is not None:
-            current = current.unionByName(without_matches(stored, self._units, key))
+            current = current.unionByName(without_matches(stored, self._touched.units, key))
         return self._rewrite(name, partition, self._homes, current)
 
     def _change(self, table: Snapshot) -> Change:
@@ -211,25 +252,3 @@ class _Update:
         """Besides the feed, keep up the totals from which the report's charts are drawn."""
         counts = self._change(table).through(count).added_to(self._stored(name), key)
         run_all(self._spark, lambda: self._feed(table), lambda: self._replace(name, counts))
-
-
-class _TouchedPlayers:
-    """The ``ids`` of the players whose events changed, and their ``rows`` as stored so far."""
-
-    def __init__(self, events: Change, stored: Snapshot):
-        own = events.weighted().where(HAS_PLAYER)
-        lost = aggregate(own, [PLAYER, DIGEST], {"copies": f"sum({WEIGHT})"}).where("copies < 0")
-        self.ids, self._losers = run_all(stored.spark, lambda: key_set(own, [PLAYER]), lambda: key_set(lost, [PLAYER]))
-        self.rows = checkpointed(PLAYER_PIECES.read(stored, self.ids))
-
-    def sources(self, changed_parts: DataFrame, all_parts: Snapshot) -> tuple[DataFrame, list[DataFrame]]:
-        """The weighted parts, and what is carried over from stored rows, that together make their new rows.
-
-        A player who lost an event carries over only their id, and gets all their parts instead of the changed ones.
-        """
-        parts, carried = with_matches(changed_parts, self.ids, [PLAYER]), player_state.from_rows(self.rows)
-        if self._losers.isEmpty():
-            return parts, [carried]
-        parts, carried = (without_matches(rows, self._losers, [PLAYER]) for rows in (parts, carried))
-        anew = Change(None, with_matches(all_parts.read(), self._losers, [PLAYER])).weighted()
-        return parts.unionByName(anew), [carried, self._losers]

@@ -30,7 +30,8 @@ def expire(spark: SparkSession, folder: str, now: datetime, grace: timedelta) ->
 
     This covers shard stores, enriched events, summaries, reports and the tables of streams. The newest version
     never expires. Versions are marked first and their files go afterwards, so a stopped expiry harms no reader
-    and the next one completes it. Folders of runs that failed before publishing go once they are equally old.
+    and the next one completes it. Folders of runs that failed before publishing go once they are equally old,
+    so beside a running job the grace period must be longer than that job.
 
     Only folders that this process wrote itself are removed. Any other path rests on an argument and on the contents
     of files, so it is returned instead, to be checked and removed with the storage's own tools.
@@ -39,9 +40,9 @@ def expire(spark: SparkSession, folder: str, now: datetime, grace: timedelta) ->
         raise ValueError("A grace period can't be negative.")
     cutoff, outcome = now.astimezone(UTC) - grace, Expiry([], [])
     for history in _histories(spark, folder.rstrip("/"), _SEARCH_DEPTH):
-        versions = history.records()
+        versions = history.recent_records()
         successors = list(takewhile(lambda version: version.published_at < cutoff, versions[1:]))
-        history.expire_before(len(successors) + 1)
+        history.expire_before(versions[len(successors)].number)
         for path in _unneeded(history, versions, cutoff):
             (outcome.removed if files.remove_if_own(spark, path) else outcome.left).append(path)
     return outcome
@@ -57,7 +58,8 @@ def _histories(spark: SparkSession, folder: str, depth: int) -> Iterator[History
 
 def _unneeded(history: History, versions: list[Version], cutoff: datetime) -> Iterator[str]:
     """Whole writes of which nothing is in use, and the superseded partitions of the others."""
-    needed = {folder for version in versions[history.first_readable - 1 :] for folder in version.folders}
+    readable = versions[history.first_readable - versions[0].number :]
+    needed = {folder for version in readable for folder in version.folders}
     published = {_write_of(folder) for version in versions for folder in version.folders}
     partly_needed = {_write_of(folder) for folder in needed} - needed
 

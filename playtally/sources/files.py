@@ -113,8 +113,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def list_folders(spark: SparkSession, folder: str) -> dict[str, datetime]:
     """The folders in a folder by name, with when each last changed."""
     system, location = _locate(spark, folder)
-    found = [status for status in system.listStatus(location) if status.isDirectory()] if system.exists(location) else []
-    changed = {status.getPath().getName(): status.getModificationTime() for status in found}
+    found = system.listStatus(location) if system.exists(location) else []
+    changed = {status.getPath().getName(): status.getModificationTime() for status in found if status.isDirectory()}
     return {name: datetime.fromtimestamp(changed[name] / 1000, UTC) for name in sorted(changed)}
 
 

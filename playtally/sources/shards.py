@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+import zlib
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -10,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from playtally.functions.sql import aggregate, literal, one_of, with_columns
+from playtally.functions.sql import aggregate, identifier, literal, one_of, with_columns
 from playtally.functions.text import stripped
 from playtally.operators.joins import key_set, stacked, with_matches, without_matches
 from playtally.runtime import collect_at_most
-from playtally.schema import PLAYER, SHARD_SCHEMA
+from playtally.schema import FILE_ROW, PLAYER, SHARD_SCHEMA
 from playtally.sources import files
 from playtally.sources.versions import History, Snapshot, Version
 
 SHARD = "source_table"
+# A hash of a row's content, by which a shard that was fetched again is compared with what was made of it.
+DIGEST = "row_digest"
 # There is one shard a day, so this is centuries' worth.
 MAX_SHARDS = 100_000
 EVENTS = "events"
@@ -137,7 +140,7 @@ class ShardStore:
         """Add late rows to their shards, unless a delivery of that name has been added."""
         version = self.history.latest()
         if name not in version.notes.get("deliveries", []):
-            grown = stacked([_as_exported(version[EVENTS].only(shard_names(delivery))), delivery])
+            grown = stacked([_stored_rows(version[EVENTS].only(shard_names(delivery))), delivery])
             self._publish(version, grown, [], version[_ERASED], at, [name])
 
     def withdraw(self, names: Collection[str]) -> None:
@@ -153,7 +156,7 @@ class ShardStore:
         if not new.isEmpty():
             record = version[_ERASED].with_partition(new, version.number + 1)
             holding = shard_names(with_matches(read_shards(version[EVENTS]), new, [PLAYER]))
-            self._publish(version, _as_exported(version[EVENTS].only(holding)), holding, record)
+            self._publish(version, _stored_rows(version[EVENTS].only(holding)), holding, record)
 
     def ingest(self, export: DataFrame, catalog: DataFrame, start_date: date) -> list[str]:
         """Fetch and record the pending shards, even those without rows, and return their names."""
@@ -175,8 +178,9 @@ class ShardStore:
         """Rows are written from where they are read, so a huge shard is no bottleneck."""
         if erased.exists:
             export = without_matches(export, key_set(erased.read(), [PLAYER]), [PLAYER])
-        before = version[EVENTS]
-        shards = before.without(replacing).with_parted(export.selectExpr("*", "table_id AS part"))
+        before, content = version[EVENTS], export.drop("table_id", SHARD, FILE_ROW, DIGEST).schema
+        tags = {DIGEST: f"xxhash64({', '.join(_hashed_values(content))})", "part": "table_id"}
+        shards = before.without(replacing).with_parted(with_columns(export, tags))
         if before.exists:
             shards = replace(shards, schema=stacked(each.only([]).read() for each in (before, shards)).schema)
         written = shards.only(shards.changed_since(before.folders)).read()
@@ -186,15 +190,25 @@ class ShardStore:
 
 
 def read_shards(shards: Snapshot) -> DataFrame:
-    """Shards as one table, with each row's ``source_table`` and its place in its file.
+    """Shards as one table, with each row's ``source_table``, its digest and its place in its file.
 
     The export's schema drifts, so columns and nested fields are matched by name and are null where a file lacks them.
     """
-    return with_columns(files.with_file_row(_as_exported(shards)), {SHARD: "table_id"})
+    return with_columns(files.with_file_row(_stored_rows(shards)), {SHARD: "table_id"})
 
 
-def _as_exported(shards: Snapshot) -> DataFrame:
-    return shards.read() if shards.exists else files.no_rows(shards.spark, SHARD_SCHEMA)
+def _stored_rows(shards: Snapshot) -> DataFrame:
+    return shards.read() if shards.exists else with_columns(files.no_rows(shards.spark, SHARD_SCHEMA), {DIGEST: "0L"})
+
+
+def _hashed_values(record: StructType, path: str = "") -> Iterator[str]:
+    """Each field's value after a code for its name. Null adds nothing, so a digest outlasts a growing schema."""
+    for field in sorted(record, key=lambda field: field.name):
+        value = f"{path}{identifier(field.name)}"
+        if isinstance(field.dataType, StructType):
+            yield from _hashed_values(field.dataType, f"{value}.")
+        else:
+            yield f"IF({value} IS NULL, NULL, {zlib.crc32(value.encode())}L), {value}"
 
 
 def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:

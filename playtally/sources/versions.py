@@ -102,15 +102,19 @@ class Version:
             return blank
         return replace(blank, schema=StructType.fromJson(table["schema"]), folders=table["folders"])
 
+    @property
+    def stamp(self) -> str:
+        """Names this version, and no other of the same number in a folder that was started afresh."""
+        return f"{self.number} of {self.published_at}"
+
     @property
     def folders(self) -> set[str]:
         return {folder for table in self.stored.values() for folder in table["folders"].values()}
 
     def publish_next(self, tables: Iterable[Snapshot], at: datetime | None = None, **notes: Any) -> Version:
         """Make exactly these tables the next version. It is an error if another writer was quicker."""
-        stored = {
-            table.name: {"schema": table.schema.jsonValue(), "folders": table.folders} for table in tables if table.exists
-        }
+        written = (table for table in tables if table.exists)
+        stored = {table.name: {"schema": table.schema.jsonValue(), "folders": table.folders} for table in written}
         at = (at or datetime.now(UTC)).astimezone(UTC)
         self.history.journal.append(self.number + 1, {"at": at.isoformat(), "tables": stored, "notes": notes})
         return Version(self.history, self.number + 1, at, stored, notes)
@@ -142,9 +146,20 @@ class History:
             raise LookupError(f"Version {number} of {self.folder} has expired, or doesn't exist.")
         return self._recorded(number)
 
-    def records(self) -> list[Version]:
-        """What every version held, including those that can no longer be read."""
-        return [self._recorded(number) for number in range(1, len(self.journal) + 1)]
+    def stamped(self, stamp: str | None) -> Version | None:
+        """The version with this stamp, if it can still be read."""
+        number = int(stamp.split()[0]) if stamp else 0
+        found = self._recorded(number) if self.first_readable <= number <= len(self.journal) else None
+        return found if found and found.stamp == stamp else None
+
+    def records(self, first: int = 1) -> list[Version]:
+        """What every version from that one on held, including those that can no longer be read."""
+        return [self._recorded(number) for number in range(first, len(self.journal) + 1)]
+
+    def recent_records(self) -> list[Version]:
+        """Those of the readable versions, and of the ones that expired last, whose files may not all be gone."""
+        expiries = len(self._expiries)
+        return self.records(self._expiries.entry(expiries - 1) if expiries > 1 else 1)
 
     def expire_before(self, number: int) -> None:
         """Refuse reads of earlier versions from now on. This leaves their files where they are."""

@@ -18,7 +18,7 @@ from playtally.config import Rules
 from playtally.events.sessions import in_session_or, played_millis
 from playtally.functions import day_sets
 from playtally.functions.numbers import scaled
-from playtally.functions.rollups import Rollup, Rollups, summed
+from playtally.functions.rollups import Rollup, Rollups
 from playtally.functions.sql import aggregate, literal, named
 from playtally.operators.changes import WEIGHT
 from playtally.operators.joins import stacked
@@ -91,5 +91,9 @@ def most_active(rows: DataFrame) -> DataFrame:
 def _rollups(rules: Rules) -> Rollups:
     seconds = in_session_or(f"{played_millis(rules)} / 1000D")
     is_ranked = f"{seconds} > {rules.min_ranked_session_seconds}"
-    ranking = {"ranked_sessions": f"IF({is_ranked}, 1L, 0L)", "ranked_time": f"IF({is_ranked}, {scaled(seconds, 2)}, 0L)"}
-    return {**players.player_rollups(rules), **summed(ranking), "total_events": Rollup("count(*)", "coalesce(sum({}), 0L)")}
+    return {
+        **players.player_rollups(rules),
+        "ranked_sessions": Rollup(f"IF({is_ranked}, 1L, 0L)", "sum({})"),
+        "ranked_time": Rollup(f"IF({is_ranked}, {scaled(seconds, 2)}, 0L)", "sum({})"),
+        "total_events": Rollup("count(*)", "coalesce(sum({}), 0L)"),
+    }

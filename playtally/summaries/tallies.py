@@ -28,16 +28,17 @@ def of_events(weighted: DataFrame, rules: Rules) -> DataFrame:
     """Everything that counts events: per day with its weekday, per ad column, and per required label."""
     distinct = {*audiences(rules), "unique_sessions"}
     counts = {name: count for name, count in days.day_counts(rules).items() if name not in distinct} | kpis.EVENT_COUNTS
-    labels = {f"_{number}": each for number, each in enumerate(required_labels.label_counts(rules).items())}
+    per_label = required_labels.label_counts(rules)
+    labels = {f"_{number}": pair for number, pair in enumerate(per_label)}
     keys = [WEIGHT, "event_date", "ts_weekday", *(f"event_params__{key}" for key in days.AD_PREFIXES)]
-    wide = aggregate(weighted, keys, {"events": "count(*)", **counts, **{name: sql for name, (_, sql) in labels.items()}})
+    wide = aggregate(weighted, keys, {"events": "count(*)", **counts, **dict(zip(labels, per_label.values()))})
     return _long(
         wide,
         [
             ("event_date", "events", "ts_weekday", "events"),
             *(("event_date", "ad_column", name, "events") for name in days.AD_COLUMN_NAMES),
             *(("event_date", name, _NO_ITEM, name) for name in counts),
-            *((_NO_DATE, f"label {field}", literal(label), name) for name, ((field, label), _) in labels.items()),
+            *((_NO_DATE, f"label {field}", literal(label), name) for name, (field, label) in labels.items()),
         ],
     )
 
@@ -68,12 +69,13 @@ def of_players(weighted_rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def day_table(tallies: DataFrame) -> DataFrame:
-    columns = {"weekday": "max(IF(measure = 'events', item, NULL))", **{name: _total(name) for name in days.day_counts()}}
+    counts = {name: _total(name) for name in days.day_counts()}
+    columns = {"weekday": "max(IF(measure = 'events', item, NULL))", **counts}
     return aggregate(tallies.where("event_date IS NOT NULL"), ["event_date"], columns)
 
 
 def day_table_with_ads(tallies: DataFrame) -> DataFrame:
-    ads = tallies.where("measure = 'ad_column'").selectExpr("event_date", "item AS column_name", "amount AS event_count")
+    ads = tallies.where("measure = 'ad_column'").withColumnsRenamed({"item": "column_name", "amount": "event_count"})
     return days.ad_columns(ads, day_table(tallies))
 
 

@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import random
 import shutil
+from dataclasses import replace
 
 import pyarrow.parquet as parquet
 import pytest
 
 from playtally.catalog import named_queries
+from playtally.plans import summary_tables
+from playtally.plans.editions import TABLES, fixed_columns
+from playtally.plans.nightly import summaries_under
 from playtally.schema import IDENTITY
+from playtally.sources.shards import ShardStore
 from tests.support import DAY, HOUR, assert_same, defined, entry, event, export
 
 NAMES = [
@@ -98,3 +103,20 @@ def test_query_matches_its_definition(spark, awkward, query):
     expected = defined(query, awkward)
     assert expected.num_rows > 0
     assert_same(named_queries()[query](spark, awkward), expected)
+
+
+def test_summaries_match_their_definitions_after_random_changes(spark, awkward, labels, tmp_path, monkeypatch):
+    for name in ("PLAYER_PIECES", "_CHARACTER_PIECES"):
+        monkeypatch.setattr(summary_tables, name, replace(getattr(summary_tables, name), per_generation=2))
+    chance, events = random.Random(5), parquet.read_table(f"{awkward}/game_events.parquet").to_pylist()
+    store = ShardStore(spark, f"{tmp_path}/store")
+    summaries = summaries_under(store, f"{tmp_path}/tables", labels)
+    for fetched, withdrawn, rows in [("abc", "", 300), ("d", "", 150), ("be", "c", 100), ("a", "e", 40)]:
+        drawn = [{**each, "table_id": chance.choice(fetched)} for each in chance.choices(events, k=rows)]
+        store.write(export(spark, *drawn), replacing=withdrawn)
+        summaries.refresh()
+
+    parquet.write_table(store.shards().read().toArrow(), tmp_path / "game_events.parquet")
+    shutil.copy(f"{awkward}/value_labels.parquet", tmp_path)
+    for name in TABLES:
+        assert_same(fixed_columns(summaries.edition().version[name]), defined(name, str(tmp_path)))

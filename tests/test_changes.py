@@ -11,9 +11,10 @@ from tests.support import table_of
 
 def test_a_net_change_counts_copies_matches_nulls_and_ignores_noise(spark):
     same = [("nulls", None, None), ("zero", 0.0, ["a"]), ("endless", float("inf"), [])]
-    before = [*same, ("noise", 0.1 + 0.2, None), ("large", 1e15 + 0.125, None), ("cent", 1e6, None), *[("n", 1.0, None)] * 3]
-    after = [*same, ("noise", 0.3, None), ("large", 1e15, None), ("cent", 1e6 + 0.01, None), *[("n", 1.0, None)] * 25_000]
-    change = Change(*(table_of(spark, "name string, amount double, items array<string>", rows) for rows in (before, after)))
+    before = [*same, ("noise", 0.1 + 0.2, None), ("large", 1e15 + 0.125, None), ("cent", 1e6, None)]
+    after = [*same, ("noise", 0.3, None), ("large", 1e15, None), ("cent", 1e6 + 0.01, None)]
+    copy, schema = ("n", 1.0, None), "name string, amount double, items array<string>"
+    change = Change(table_of(spark, schema, before + [copy] * 3), table_of(spark, schema, after + [copy] * 25_000))
     net = Counter(map(tuple, change.net().drop("items").collect()))
     assert net == {("cent", 1e6, -1): 1, ("cent", 1e6 + 0.01, 1): 1, ("n", 1.0, 1): 24_997}
     assert Change.of_weighted(change.net()).applied_to(change.before).count() == len(after)

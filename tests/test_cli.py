@@ -3,6 +3,8 @@ from __future__ import annotations
 import pytest
 
 from playtally import cli
+from playtally.sources import files
+from playtally.sources.shards import ShardStore
 from tests.support import assert_same, defined, event, export
 
 
@@ -53,3 +55,13 @@ def test_a_query_takes_today_the_start_date_and_rules(run, spark, tmp_path):
     assert result("filter_start_date", "--start-date", "2025-12-07").isEmpty()
     with pytest.raises(SystemExit, match="--today"):
         result("retention_rates", "--today", "2025-12-09")
+
+
+def test_a_withdrawn_shard_is_listed_for_removal_once_its_grace_period_ends(run, spark, tmp_path, monkeypatch):
+    store = ShardStore(spark, f"{tmp_path}/store")
+    store.write(export(spark, event("e", table_id="kept"), event("e", table_id="wrong")))
+    monkeypatch.setattr(files, "_own_folders", set())
+    run("withdraw", "--out", tmp_path, "wrong")
+    assert list(store.shards().folders) == ["kept"] and run("expire", "--out", tmp_path) == ""
+    (listed,) = run("expire", "--out", tmp_path, "--grace-hours", "0").splitlines()
+    assert listed.endswith("/part=wrong") and files.exists(spark, listed)

@@ -86,7 +86,8 @@ def test_two_thousand_junk_keys_do_not_widen_the_session_shuffle(spark, labels):
 
 def test_keys_that_travel_in_the_map_keep_their_types_labels_and_precedence(spark):
     params = [entry("mood", "sad"), entry(None, "x"), None, entry("mood", "ok"), entry("gone", 1), entry("gone", None)]
-    params += [entry("a.b", "dot"), entry("a__b", "bar"), entry("current_question_index", "junk"), entry("pack_size", "3")]
+    params += [entry("a.b", "dot"), entry("a__b", "bar"), entry("pack_size", "3")]
+    params += [entry("current_question_index", "junk")]
     events = export(spark, event("e", event_params=params, user_properties=[entry("mood", 7)]), event("e", 1))
     labels = Labels(spark.sql("SELECT 'mood' AS field_name, 'ok' AS raw_value, 'Fine' AS label"))
     keys = ["mood", "gone", "a__b", "a__b__2", "current_question_index", "pack_size"]

@@ -104,6 +104,8 @@ def test_a_refresh_reworks_only_touched_sessions_and_equals_a_rebuild(spark, lab
 
     before = files_by_day()
     store.reload(export(spark), ["events_20251231"])
+    assert table.refresh() is None
+    store.reload(export(spark, *events[::-1]), ["events_20251206"])
     assert table.refresh() == 3 and files_by_day() == before
 
 

@@ -11,8 +11,9 @@ from playtally.schema import EVENT_SCHEMA, IDENTITY
 from playtally.sources import archive, csv_files, files, json_input, queries, shards
 from playtally.sources.expiry import expire
 from playtally.sources.merge_table import MergeTable
-from playtally.sources.partial_table import PartialTable
+from playtally.sources.partial_table import PartialTable, Pieces
 from playtally.sources.shards import ShardStore
+from playtally.sources.versions import History
 from tests.support import DAY, Interrupted, assert_same, entry, event, export, interrupt, run_sql, settings, values
 
 START = date(2025, 12, 6)
@@ -266,3 +267,13 @@ def test_partial_results_are_compacted_without_changing_the_total(spark, tmp_pat
     assert sorted(table.read().collect()) == [(0, 9), (1, 5), (2, 7)]
     superseded = expire(spark, str(tmp_path), datetime.now(UTC), timedelta(0)).removed
     assert (len(table.read().inputFiles()), len(superseded)) == (2, 2 * 4)
+
+
+def test_a_cancelled_row_stays_gone_through_partial_and_full_compaction(spark, tmp_path):
+    pieces = Pieces.latest_per(["key"], "is_alive", per_generation=2)
+    table = History(spark, str(tmp_path)).latest()["rows"]
+    for number, (key, is_alive) in enumerate([("a", True), *[("b", True)] * 3, ("a", False), ("c", True)], start=1):
+        row = spark.sql(f"SELECT '{key}' AS key, {is_alive} AS is_alive, {number} AS written_in")
+        table = pieces.appended(table, row)
+    assert sorted(table.folders) == ["4", "6"] and values(pieces.read(table), "key", order=["key"]) == ["b", "c"]
+    assert values(pieces.compacted(table).read(), "key", order=["key"]) == ["b", "c"]

@@ -202,7 +202,8 @@ def test_a_run_that_fails_while_publishing_leaves_the_whole_report(nights, monke
 def test_other_rules_cut_groups_and_expired_events(spark, labels, tmp_path, cutting_small_groups):
     def assert_equals_rebuild() -> None:
         builders, events = {**warehouse.SUMMARY_TABLES, "kpi_summary": kpis.kpi_row}, summaries.enriched.read()
-        run_together(spark, lambda name: assert_same(summaries.edition().table(name), builders[name](events, rules)), TABLES)
+        edition = summaries.edition()
+        run_together(spark, lambda name: assert_same(edition.table(name), builders[name](events, rules)), TABLES)
 
     choices = ["playtime_per_event", "separate_shared_session_ids", "count_players_per_system", "tutorial_exactly_once"]
     rules, store = Rules(**dict.fromkeys(choices, True)), ShardStore(spark, f"{tmp_path}/store")
