@@ -249,10 +249,10 @@ def _summary_inputs(data: Dataset) -> DataFrame:
 
 def _row_counts(events: DataFrame, column: str, summaries: SummaryTables | None = None) -> DataFrame:
     """The rows of each shard, and of the enriched events and each summary table if there are any."""
-    rows = [events.selectExpr("'store' AS table_name", f"table_id AS {shards.SHARD}")]
-    if summaries:
-        stored = summaries.edition().version
-        tables = {name: editions.fixed_columns(stored[name]) for name in warehouse.SUMMARY_TABLES}
-        tables["enriched_events"] = summaries.enriched.read()
-        rows += [table.selectExpr(f"{literal(name)} AS table_name") for name, table in tables.items()]
-    return aggregate(stacked(rows), ["table_name", shards.SHARD], {column: "count(*)"})
+    counts = aggregate(events, ["'store' AS table_name", f"table_id AS {shards.SHARD}"], {column: "count(*)"})
+    if summaries is None:
+        return counts
+    stored = summaries.edition().version
+    tables = {name: editions.fixed_columns(stored[name]) for name in warehouse.SUMMARY_TABLES}
+    derived = warehouse.control_totals({"enriched_events": summaries.enriched.read(), **tables})
+    return stacked([counts, derived.selectExpr("table_name", f"row_count AS {column}")])
