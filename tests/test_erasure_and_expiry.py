@@ -113,3 +113,9 @@ def test_folders_of_other_processes_are_listed_but_never_removed(spark, tmp_path
     assert outcome == ([f"{tmp_path}/{unpublished}"], [f"{tmp_path}/{folder}" for folder in earlier.folders])
     assert earlier["rows"].read().count() == 1 and (tmp_path / "rows" / "notes").exists()
     assert not files.remove_if_own(spark, str(tmp_path))
+
+
+def test_a_store_without_rows_has_no_versions_and_nothing_to_expire(spark, tmp_path):
+    store = ShardStore(spark, str(tmp_path))
+    store.write(export(spark))
+    assert expire(spark, str(tmp_path), NOON, HOUR) == ([], []) and shard_versions(store).isEmpty()
