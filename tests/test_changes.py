@@ -17,7 +17,7 @@ def test_a_net_change_counts_copies_matches_nulls_and_ignores_noise(spark):
     change = Change(table_of(spark, schema, before + [copy] * 3), table_of(spark, schema, after + [copy] * 25_000))
     net = Counter(map(tuple, change.net().drop("items").collect()))
     assert net == {("cent", 1e6, -1): 1, ("cent", 1e6 + 0.01, 1): 1, ("n", 1.0, 1): 24_997}
-    assert Change.of_weighted(change.net()).applied_to(change.before).count() == len(after)
+    assert Change.of_weighted(change.net()).applied_to(change.before).count() == len(after) + 25_000
 
 
 def test_totals_follow_a_change_and_vanish_at_zero(spark):
