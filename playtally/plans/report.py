@@ -15,10 +15,10 @@ from playtally.functions.partitions import BY_EVENT_TIME
 from playtally.functions.sql import aggregate, literal, with_columns
 from playtally.operators.joins import stacked
 from playtally.plans.editions import Edition, fixed_columns
-from playtally.plans.summary_tables import RATIO_TOTALS, SESSION_KINDS, TALLIES
+from playtally.plans.summary_tables import NEWEST, RATIO_TOTALS, SESSION_KINDS, TALLIES
 from playtally.runtime import checkpointed, run_together
 from playtally.sources.versions import History, Snapshot, Version
-from playtally.summaries import charts, days, incidents, kpis, players, questions, sessions, tallies
+from playtally.summaries import charts, days, incidents, kpis, player_state, players, questions, sessions, tallies
 
 # The page on which each dataset appears.
 PAGES = {
@@ -39,7 +39,8 @@ class _Sources(NamedTuple):
 
     kpis: DataFrame
     days: DataFrame
-    players: DataFrame
+    last_actions: DataFrame
+    newest: DataFrame
     session_kinds: DataFrame
     ratio_totals: DataFrame
     errors: DataFrame
@@ -71,14 +72,19 @@ class Report:
     def publish(self, edition: Edition, today: date, rules: Rules = DEFAULT_RULES) -> bool:
         """Publish from stored summaries, unless that has been done for this edition and day. Says whether it did.
 
-        No events are read, and of the ad table only the days that changed are copied.
+        Neither events nor the player table are read, and of the ad table only the days that changed are copied.
         """
         previous, stored = self._latest(), edition.version
         made_from = f"{stored.stamp} on {today}"
         if previous.notes.get("made_from") == made_from:
             return False
-        tables = (fixed_columns(stored[name]) for name in ("kpi_summary", "by_date", "by_users"))
-        sources = _Sources(*tables, stored[SESSION_KINDS].read(), stored[RATIO_TOTALS].read(), _recent_errors(stored))
+        sources = _Sources(
+            fixed_columns(stored["kpi_summary"]),
+            fixed_columns(stored["by_date"]),
+            tallies.last_actions(stored[TALLIES].read()),
+            *(stored[name].read() for name in (NEWEST, SESSION_KINDS, RATIO_TOTALS)),
+            _recent_errors(stored),
+        )
 
         def copy_ads(published: Snapshot) -> Snapshot:
             ads = stored["by_ads"]
@@ -90,10 +96,12 @@ class Report:
 
     def publish_from_events(self, enriched: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> None:
         """Publish without stored summaries. The events are read several times, so they should be stored."""
+        player_table = checkpointed(players.player_table(enriched, rules))
         sources = _Sources(
             kpis.kpi_row(enriched, rules),
             days.day_table(enriched, rules),
-            checkpointed(players.player_table(enriched, rules)),
+            with_columns(player_table, {"players": "1"}),
+            player_table,
             checkpointed(charts.session_kinds(sessions.session_table(enriched, rules))),
             questions.ratio_totals(questions.question_table(enriched, rules)),
             enriched,
@@ -113,8 +121,10 @@ class Report:
         datasets = {
             "kpi_summary": lambda: sources.kpis,
             "daily_series": lambda: days.series(sources.days),
-            "churned_user_last_events": lambda: charts.inactive_player_endings(sources.players, today, rules),
-            "newest_users": lambda: charts.newest_players(sources.players),
+            "churned_user_last_events": lambda: charts.inactive_player_endings(
+                sources.last_actions, today, rules, weight="players"
+            ),
+            "newest_users": lambda: charts.newest_players(player_state.published(sources.newest)),
             "session_duration_histogram": lambda: charts.duration_histogram(sources.session_kinds, weight="sessions"),
             "session_last_event_counts": lambda: charts.session_endings(sources.session_kinds, weight="sessions"),
             "question_heatmaps": lambda: questions.heatmaps_from(sources.ratio_totals),

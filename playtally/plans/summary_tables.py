@@ -4,6 +4,7 @@ A refresh of the enriched events hands on whole sessions, as they were and as th
 
 - Tables by session, question or event rewrite the partitions that those sessions lie in.
 - The player table gains a piece with the new rows of those sessions' players (see ``player_state``).
+- The most active and the newest players are chosen from those rows and from the last leaders (see ``leaders``).
 - The day table, the KPIs and the label check come from small sums, to which the change is added (see ``tallies``).
 """
 
@@ -19,6 +20,7 @@ from playtally.functions.partitions import BY_EVENT_TIME, by_session_day
 from playtally.functions.sql import aggregate, with_columns
 from playtally.operators.changes import WEIGHT, Change
 from playtally.operators.joins import key_set, stacked, with_matches, without_matches
+from playtally.operators.leaders import Leaders
 from playtally.plans.editions import LABEL_CHECK, PLAYER_PIECES, TABLES, Edition, feed_name, fixed_columns
 from playtally.plans.enriched_table import UNIT, EnrichedTable, Reworked
 from playtally.plans.warehouse import SUMMARY_INPUTS
@@ -33,6 +35,7 @@ from playtally.summaries import charts, incidents, player_state, questions, requ
 # What an edition keeps besides its published tables.
 SESSION_PARTS, CHARACTERS, TALLIES = "state/session_parts", "state/characters", "state/tallies"
 SESSION_KINDS, RATIO_TOTALS = "state/session_kinds", "state/ratio_totals"
+MOST_ACTIVE, NEWEST = "state/most_active", "state/newest"
 
 _BY_SESSION = by_session_day(SESSION_ID)
 # The partition of an event's part. Events without a session id join the sessions that began on their day.
@@ -40,6 +43,10 @@ _HOME = by_session_day(f"coalesce({SESSION_ID}, unix_seconds(event_datetime))")
 _CHARACTER_PIECES = Pieces(
     lambda rows: aggregate(rows, player_state.CHARACTER_KEY, {"events": "sum(events)"}), keep="events > 0"
 )
+_LEADERS = {
+    MOST_ACTIVE: Leaders(sessions.DURATION, PLAYER, sessions.MOST_ACTIVE),
+    NEWEST: Leaders("first_event_date", PLAYER, charts.NEWEST_PLAYERS),
+}
 
 
 class SummaryTables:
@@ -125,7 +132,9 @@ class _Touched(NamedTuple):
         if self.losers is None:
             return parts, [carried]
         parts, carried = (without_matches(rows, self.losers, [PLAYER]) for rows in (parts, carried))
-        anew = Change(None, with_matches(all_parts.read(), self.losers, [PLAYER])).weighted()
+        listed = with_matches(self.player_rows, self.losers, [PLAYER]).selectExpr("explode(homes) AS home")
+        own = all_parts.only({*partitions_of(listed, "home"), *self.homes})
+        anew = Change(None, with_matches(own.read(), self.losers, [PLAYER])).weighted()
         return parts.unionByName(anew), [carried, self.losers]
 
 
@@ -185,7 +194,8 @@ class _Update:
             self._spark,
             lambda: self._totals(stacked([of_events, of_sessions, of_players])),
             lambda: self._feed(table, players.through(player_state.published) if self._touched else None),
-            lambda: self._feed(self._replace("most_active_users", player_state.most_active(PLAYER_PIECES.read(table)))),
+            lambda: self._most_active(self._leaders(MOST_ACTIVE, player_state.ranked_time, table, players.after)),
+            lambda: self._leaders(NEWEST, player_state.published, table, players.after),
         )
 
     def _players(self, parts: Snapshot, characters: Snapshot) -> tuple[Snapshot, Change]:
@@ -202,6 +212,21 @@ class _Update:
         after = PLAYER_PIECES.read(table.without(stored.folders)).where(f"{WRITTEN_IN} = {number}")
         return table, Change(before, after)
 
+    def _leaders(self, name: str, ranked: Callable[[DataFrame], DataFrame], table: Snapshot, new: DataFrame) -> Snapshot:
+        """The top of the player table, which is read only if the ``new`` rows and the last leaders can't tell."""
+        leaders, stored = _LEADERS[name], self._stored(name)
+
+        def everyone() -> DataFrame:
+            return ranked(PLAYER_PIECES.read(table))
+
+        if stored is None:
+            return self._replace(name, leaders.of(everyone()))
+        return self._replace(name, leaders.updated(stored, self._touched.players, ranked(new), everyone))
+
+    def _most_active(self, leaders: Snapshot) -> None:
+        longest = sessions.longest_playing(leaders.read().select(PLAYER, sessions.DURATION))
+        self._feed(self._replace("most_active_users", longest))
+
     def _totals(self, changes: DataFrame) -> None:
         totals = self._replace(TALLIES, Change(None, changes).added_to(self._stored(TALLIES), tallies.KEY)).read()
         run_all(

@@ -13,6 +13,7 @@ from playtally.operators.grids import with_share_of_total
 from playtally.schema import PLAYER
 
 SESSION_KIND = ("session_duration_seconds", "last_event_name")
+NEWEST_PLAYERS = 100
 
 
 def session_kinds(sessions: DataFrame) -> DataFrame:
@@ -35,14 +36,16 @@ def session_endings(sessions: DataFrame, weight: str = "1") -> DataFrame:
     return counts.orderBy(F.desc("session_count"), "last_event_name")
 
 
-def inactive_player_endings(players: DataFrame, today: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Inactive players per last action, the most common first."""
+def inactive_player_endings(
+    players: DataFrame, today: date, rules: Rules = DEFAULT_RULES, weight: str = "1"
+) -> DataFrame:
+    """Inactive players per last action, the most common first. A row stands for ``weight`` of them."""
     inactive = players.where(f"datediff({literal(today)}, last_event_date) > {rules.inactive_days}")
-    counts = aggregate(inactive, ["last_event_name"], {"user_count": "count(*)"})
+    counts = aggregate(inactive, ["last_event_name"], {"user_count": f"sum({weight})"})
     return counts.orderBy(F.desc("user_count"), "last_event_name")
 
 
-def newest_players(players: DataFrame, count: int = 100) -> DataFrame:
+def newest_players(players: DataFrame, count: int = NEWEST_PLAYERS) -> DataFrame:
     """The players with the latest first date, numbered from 1. Ties go to the smaller id."""
     newest = players.orderBy(F.desc("first_event_date"), PLAYER).limit(count)
     return newest.selectExpr(f"row_number() OVER (ORDER BY first_event_date DESC, {PLAYER}) AS list_position", "*")

@@ -5,7 +5,8 @@ earliest and latest values that it was finished from, and a bitmap of the player
 
 When a session is summarised again, its old part is subtracted from the sums and its new one added. An earliest
 value or a day can't be subtracted, but needn't be as long as events only arrive. Only a player who lost an event
-is worked out anew, from the stored parts of their sessions and not from those sessions' events.
+is worked out anew, from the stored parts of their sessions and not from those sessions' events. The row lists
+the ``homes``, the partitions in which those parts lie, so that no others need to be opened.
 """
 
 from __future__ import annotations
@@ -56,12 +57,12 @@ def from_parts(weighted_parts: DataFrame, rules: Rules) -> DataFrame:
         for name, each in _rollups(rules).items()
         if each.per_part
     }
-    return visits.select(PLAYER, "visit", *named(results))
+    return visits.select(PLAYER, "visit", "home", *named(results))
 
 
 def from_rows(stored: DataFrame) -> DataFrame:
     """What players' stored rows contribute to their next ones."""
-    return stored.select(PLAYER, "results.*", "days")
+    return stored.select(PLAYER, "results.*", "days", "homes")
 
 
 def player_rows(contributions: Iterable[DataFrame], characters: DataFrame, rules: Rules) -> DataFrame:
@@ -74,8 +75,13 @@ def player_rows(contributions: Iterable[DataFrame], characters: DataFrame, rules
         f"{day_sets.of_dates(f'collect_set(IF({condition}, visit.event_date, NULL))', earlier.format(name))} AS {name}"
         for name, condition in audiences(rules).items()
     )
-    finished = {name: each.overall.format(name) for name, each in rollups.items()}
-    return aggregate(rows, [PLAYER], {**finished, "results": f"struct({results})", "days": f"struct({bitmaps})"})
+    earlier_homes = "any_value(homes, TRUE)" if "homes" in rows.columns else "NULL"
+    state = {
+        "results": f"struct({results})",
+        "days": f"struct({bitmaps})",
+        "homes": f"array_union(collect_set(home), coalesce({earlier_homes}, array()))",
+    }
+    return aggregate(rows, [PLAYER], {name: each.overall.format(name) for name, each in rollups.items()} | state)
 
 
 def published(rows: DataFrame) -> DataFrame:
@@ -83,9 +89,9 @@ def published(rows: DataFrame) -> DataFrame:
     return rows.select(PLAYER, *players.player_rollups())
 
 
-def most_active(rows: DataFrame) -> DataFrame:
-    totals = rows.where("ranked_sessions > 0").selectExpr(PLAYER, f"ranked_time / 100D AS {sessions.DURATION}")
-    return sessions.longest_playing(totals)
+def ranked_time(rows: DataFrame) -> DataFrame:
+    """The seconds by which players rank as most active. Those without a session that counts are left out."""
+    return rows.where("ranked_sessions > 0").selectExpr(PLAYER, f"ranked_time / 100D AS {sessions.DURATION}")
 
 
 def _rollups(rules: Rules) -> Rollups:

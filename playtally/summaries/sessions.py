@@ -21,6 +21,7 @@ from playtally.functions.times import in_seconds
 from playtally.schema import EVENT_ORDER, IN_SESSION, PLAYER, SESSION, SESSION_ID
 from playtally.summaries import measures
 
+MOST_ACTIVE = 100
 DURATION = "session_duration_seconds"
 LONG_SESSION_SECONDS = 600
 CHARACTERS_PER_PURCHASE = 3
@@ -152,12 +153,12 @@ def item_usage(prelabelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return per_counted_session(prelabelled, counts, rules, duration=in_seconds(SPAN_MICROS)).drop(DURATION)
 
 
-def most_active_players(events: DataFrame, rules: Rules = DEFAULT_RULES, count: int = 100) -> DataFrame:
+def most_active_players(events: DataFrame, rules: Rules = DEFAULT_RULES, count: int = MOST_ACTIVE) -> DataFrame:
     """The players with the most time in sessions that are long enough to rank. Ties go to the smaller id."""
     sessions = per_session(events, {DURATION: f"{played_millis(rules)} / 1000D"})
     ranked = sessions.where(f"{DURATION} > {rules.min_ranked_session_seconds}")
     return longest_playing(aggregate(ranked, [PLAYER], {DURATION: f"sum({scaled(DURATION, 2)}) / 100D"}), count)
 
 
-def longest_playing(totals: DataFrame, count: int = 100) -> DataFrame:
+def longest_playing(totals: DataFrame, count: int = MOST_ACTIVE) -> DataFrame:
     return totals.orderBy(F.desc(DURATION), PLAYER).limit(count)

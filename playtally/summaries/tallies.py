@@ -15,6 +15,7 @@ from playtally.config import Rules
 from playtally.functions import day_sets
 from playtally.functions.sql import aggregate, literal
 from playtally.operators.changes import WEIGHT
+from playtally.operators.joins import stacked
 from playtally.summaries import days, kpis, required_labels
 from playtally.summaries.player_state import audiences
 from playtally.summaries.retention import HORIZONS
@@ -65,7 +66,8 @@ def of_players(weighted_rows: DataFrame, rules: Rules) -> DataFrame:
     per_day = weighted_rows.selectExpr(f"explode(map({bitmaps})) AS (measure, days)", WEIGHT).selectExpr(
         f"explode({day_sets.dates('days')}) AS event_date", "measure", f"{_NO_ITEM} AS item", f"{WEIGHT} AS amount"
     )
-    return _overall(aggregate(weighted_rows, [WEIGHT], overall), overall).unionByName(per_day)
+    endings = _long(weighted_rows, [("last_event_date", "last_action", "last_event_name", "1L")])
+    return stacked([_overall(aggregate(weighted_rows, [WEIGHT], overall), overall), per_day, endings])
 
 
 def day_table(tallies: DataFrame) -> DataFrame:
@@ -103,6 +105,12 @@ def errors_per_day(tallies: DataFrame) -> DataFrame:
     return aggregate(errors, ["event_date"], {"errors": "sum(amount)"})
 
 
+def last_actions(tallies: DataFrame) -> DataFrame:
+    """The ``players`` per date and name of their last action."""
+    names = {"event_date": "last_event_date", "item": "last_event_name", "amount": "players"}
+    return tallies.where("measure = 'last_action'").withColumnsRenamed(names)
+
+
 def _total(measure: str, condition: str = "TRUE") -> str:
     return f"coalesce(sum(IF(measure = {literal(measure)} AND {condition}, amount, NULL)), 0L)"
 

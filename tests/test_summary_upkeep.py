@@ -46,9 +46,12 @@ def visit(player: str | None, day: int, country: str = "TR", **columns) -> list[
 
 # Day 0 is the 6th of December. Everything on day -20 is history that no later night may open.
 HISTORY = [*visit("old", -20), *visit("ann", -20, "DE")]
+# No player who loses an event played on this day.
+BYSTANDER_DAY = -30
 FIRST_EVENT = event("first_open", -21 * DAY, "ann", None, geo={"country": "FR"}, character_name="t", table_id="extra")
 FIRST_NIGHT = [
     *HISTORY,
+    *visit("old", BYSTANDER_DAY),
     FIRST_EVENT,
     *visit("ann", 0),
     *visit("bob", 0),
@@ -69,9 +72,13 @@ def folders(table: Snapshot, partitions: Iterable[object]) -> list[Path]:
     return [Path(table.root, folder) for folder in table.only(partitions).folders.values()]
 
 
+def day_number(day: int) -> int:
+    return micros(day * DAY) // (DAY * 10**6)
+
+
 def history_folders(summaries: SummaryTables, tables: Iterable[str]) -> list[Path]:
     """Wherever day -20 is stored: its shard, its enriched events, their index, and these tables."""
-    day, shard = micros(-20 * DAY) // (DAY * 10**6), HISTORY[0]["table_id"]
+    day, shard = day_number(-20), HISTORY[0]["table_id"]
     enriched, edition = summaries.enriched.history.latest(), summaries.history.latest()
     snapshots = [summaries.enriched.store.shards(), *(edition[name] for name in tables)]
     snapshots += [enriched[name] for name in ("events", "index_by_shard", "index_by_session")]
@@ -98,7 +105,7 @@ def nights(spark, labels, small, tmp_path_factory) -> tuple[SummaryTables, Repor
     """Three editions, and for each a folder with the events then held.
 
     The second gains a shard, and is stopped once. The third loses one, and with it a player's first event, a whole
-    player, a day, and the start of a session.
+    player, a day, and the start of a session. No report may open the player table.
     """
     folder = tmp_path_factory.mktemp("nights")
     store, report, inputs = ShardStore(spark, f"{folder}/store"), Report(spark, f"{folder}/report"), {}
@@ -107,7 +114,9 @@ def nights(spark, labels, small, tmp_path_factory) -> tuple[SummaryTables, Repor
     def refresh(number: int, closed: list[Path]) -> None:
         with unreadable(closed):
             assert summaries.refresh() == number
-        assert report.publish(summaries.edition(), TODAY)
+        players = summaries.history.latest()["by_users"]
+        with unreadable(folders(players, players.folders)):
+            assert report.publish(summaries.edition(), TODAY)
         inputs[number] = str(held := tmp_path_factory.mktemp("held"))
         parquet.write_table(store.shards().read().toArrow(), held / "game_events.parquet")
         shutil.copy(f"{small}/value_labels.parquet", held)
@@ -127,7 +136,8 @@ def nights(spark, labels, small, tmp_path_factory) -> tuple[SummaryTables, Repor
     with unreadable(closed := history_folders(summaries, PARTITIONED[:-1])):
         summaries.enriched.refresh()
     store.withdraw(["extra"])
-    refresh(3, closed)
+    (bystanders,) = folders(summaries.history.latest()[SESSION_PARTS], [day_number(BYSTANDER_DAY) % 1024])
+    refresh(3, [*closed, bystanders])
     return summaries, report, inputs
 
 
@@ -170,7 +180,7 @@ def test_a_feed_holds_only_what_changed(nights):
 def test_untouched_partitions_and_players_are_not_written_again(nights):
     summaries, report, _ = nights
     first, last = summaries.history.version(1), summaries.history.latest()
-    assert all(len(first[name].folders.items() & last[name].folders.items()) == 1 for name in PARTITIONED)
+    assert all(len(first[name].folders.items() & last[name].folders.items()) == 2 for name in PARTITIONED)
     assert [parquet.read_table(folder).num_rows for folder in folders(last["by_users"], [1, 2, 3])] == [5, 3, 3]
     assert len({path.split("/")[-3] for path in report.read()["by_ads"].inputFiles()}) == 3
     assert summaries.refresh() is None and not report.publish(summaries.edition(), TODAY)
@@ -179,7 +189,7 @@ def test_untouched_partitions_and_players_are_not_written_again(nights):
 def test_ad_columns_are_stored_under_their_exact_names(spark, nights):
     edition, names = nights[0].edition(), ["nwk_Kite Media", "nwk_TapHarbor", "nwk_tapHarbor"]
     stored = parquet.read_table(*folders(edition.version["by_date"], ["all"]))
-    assert {name: sum(stored[name].to_pylist()) for name in stored.column_names[-3:]} == dict(zip(names, [1, 10, 8]))
+    assert {name: sum(stored[name].to_pylist()) for name in stored.column_names[-3:]} == dict(zip(names, [1, 11, 9]))
     assert_same(edition.table("by_date"), stored)
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
