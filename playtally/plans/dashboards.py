@@ -6,16 +6,16 @@ from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.spending import ITEM_COLUMNS
 from playtally.functions.sql import aggregate, identifier, literal
 from playtally.operators.columns import distinct_names, with_absent_as_null
 from playtally.operators.joins import join_on, stacked
-from playtally.runtime import run_together
 from playtally.schema import FILE_ROW, HAS_PLAYER, PLAYER, SESSION_ID, param_columns
 from playtally.sources import files
+from playtally.sources.versions import History
 from playtally.summaries.retention import lifecycle
 
 
@@ -154,15 +154,24 @@ def topic_view(enriched: DataFrame, name: str) -> DataFrame:
 def export_topic_views(
     enriched: DataFrame, titles: Mapping[str, str], folder: str, names: Iterable[str] = TOPICS
 ) -> DataFrame:
-    """Write each view under its name, and count its rows and players by day, as read back."""
+    """Publish the views together, each under its name, and count their rows and players by day, as read back.
+
+    An export that fails leaves the views of the last one as they were.
+    """
     needed = dict.fromkeys([*_COMMON, *(column for topic in TOPICS.values() for column in topic.columns)])
+    history = History(enriched.sparkSession, folder)
+    with files.stored_meanwhile(with_absent_as_null(enriched, _OPTIONAL).selectExpr(*needed, *_OPTIONAL)) as events:
+        version = history.publish_whole(names, lambda name: retitled(topic_view(events, name), titles))
 
-    def write(name: str) -> DataFrame:
-        view = topic_view(events, name)
-        stored = files.store(retitled(view, titles), f"{folder}/{name}")
-        return stored.toDF(*view.columns).selectExpr(f"{literal(name)} AS view_name", "event_date", PLAYER)
+    def read_back(name: str) -> DataFrame:
+        view = version[name].read().toDF(*_COMMON, *TOPICS[name].columns)
+        return view.selectExpr(f"{literal(name)} AS view_name", "event_date", PLAYER)
 
-    with files.stored_meanwhile(with_absent_as_null(enriched, _OPTIONAL).selectExpr(*needed, *_OPTIONAL)) as events:
-        views = run_together(enriched.sparkSession, write, names)
     counts = {"row_count": "count(*)", "player_count": f"count(DISTINCT {PLAYER})"}
-    return aggregate(stacked(views), ["view_name", "event_date"], counts)
+    return aggregate(stacked(map(read_back, version.stored)), ["view_name", "event_date"], counts)
+
+
+def read_topic_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The views that the latest export published in a folder."""
+    version = History(spark, folder).latest()
+    return {name: version[name].read() for name in version.stored}

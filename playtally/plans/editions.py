@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators.changes import Change
 from playtally.runtime import case_sensitive
 from playtally.schema import PLAYER
-from playtally.sources.partial_table import Pieces
+from playtally.sources.partial_table import WRITTEN_IN, Pieces
 from playtally.sources.versions import History, Snapshot, Version
 from playtally.summaries import days, incidents, player_state
 
@@ -65,7 +65,7 @@ class Edition:
     def changes(self, name: str) -> Change:
         """The rows that this edition removed from one of ``TABLES`` and added to it. A changed row is one of each.
 
-        They have the ``fixed_columns``. The first edition, and one that completes an erasure, start anew: there is
+        They have the ``fixed_columns``. A first edition, a one-off build and the end of an erasure start anew: there is
         nothing ``before``, the stored table serves as the added rows, and consumers must drop what they hold.
         """
         feed = self.version[feed_name(name)]
@@ -80,5 +80,6 @@ def fixed_columns(stored: Snapshot) -> DataFrame:
     """A stored summary's published columns, except those that are named after values in the data."""
     if stored.name == "by_date" and stored.exists:
         stored = replace(stored, schema=days.without_ad_columns(stored.schema))
-    rows = PLAYER_PIECES.read(stored) if stored.name == "by_users" else stored.read()
+    is_in_pieces = stored.exists and WRITTEN_IN in stored.schema.names
+    rows = PLAYER_PIECES.read(stored) if is_in_pieces else stored.read()
     return _PUBLISHED[stored.name](rows) if stored.name in _PUBLISHED else rows

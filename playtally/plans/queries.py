@@ -86,8 +86,8 @@ def summary_tables_build(
 ) -> DataFrame:
     """Store the seven summary tables from one set of enriched events. Returns their control totals."""
     with files.stored_meanwhile(_summary_inputs(Dataset(spark, folder, rules))) as enriched:
-        tables = warehouse.write_summary_tables(enriched, output or scratch_folder(spark, "tables"), rules)
-    return warehouse.control_totals(tables)
+        edition = warehouse.write_summary_tables(enriched, output or scratch_folder(spark, "tables"), rules)
+    return warehouse.control_totals(_summary_tables(edition))
 
 
 def report_datasets_publish(
@@ -247,12 +247,15 @@ def _summary_inputs(data: Dataset) -> DataFrame:
     return data.enriched().selectExpr(*warehouse.SUMMARY_INPUTS)
 
 
+def _summary_tables(edition: editions.Edition) -> dict[str, DataFrame]:
+    return {name: editions.fixed_columns(edition.version[name]) for name in warehouse.SUMMARY_TABLES}
+
+
 def _row_counts(events: DataFrame, column: str, summaries: SummaryTables | None = None) -> DataFrame:
     """The rows of each shard, and of the enriched events and each summary table if there are any."""
     counts = aggregate(events, ["'store' AS table_name", f"table_id AS {shards.SHARD}"], {column: "count(*)"})
     if summaries is None:
         return counts
-    stored = summaries.edition().version
-    tables = {name: editions.fixed_columns(stored[name]) for name in warehouse.SUMMARY_TABLES}
-    derived = warehouse.control_totals({"enriched_events": summaries.enriched.read(), **tables})
+    tables = {"enriched_events": summaries.enriched.read(), **_summary_tables(summaries.edition())}
+    derived = warehouse.control_totals(tables)
     return stacked([counts, derived.selectExpr("table_name", f"row_count AS {column}")])

@@ -10,9 +10,9 @@ from playtally.config import DEFAULT_RULES, Rules
 from playtally.functions.sql import aggregate, literal
 from playtally.operators.changes import WEIGHT, Change
 from playtally.operators.joins import stacked
-from playtally.runtime import run_together
+from playtally.plans.editions import Edition
 from playtally.schema import EVENT_ORDER, param_columns
-from playtally.sources import files
+from playtally.sources.versions import History
 from playtally.summaries import days, incidents, players, questions, sessions
 from playtally.summaries.measures import GOLD_PARAMS
 
@@ -51,18 +51,13 @@ SUMMARY_INPUTS = tuple(
 )
 
 
-def write_summary_tables(enriched: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Write the tables side by side, each under its name, and return them as read back without the ad columns.
+def write_summary_tables(enriched: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> Edition:
+    """Write each table under its name, and publish all as one edition. A build that fails leaves the last one whole.
 
     Every table reads the enriched events, so these should be stored rather than computed on the fly.
     """
-    spark = enriched.sparkSession
-
-    def write(name: str) -> tuple[str, DataFrame]:
-        stored = files.store(SUMMARY_TABLES[name](enriched, rules), f"{folder}/{name}")
-        return name, spark.read.schema(days.without_ad_columns(stored.schema)).parquet(f"{folder}/{name}")
-
-    return dict(run_together(spark, write, SUMMARY_TABLES))
+    history = History(enriched.sparkSession, folder)
+    return Edition(history.publish_whole(SUMMARY_TABLES, lambda name: SUMMARY_TABLES[name](enriched, rules)))
 
 
 def control_totals(tables: Mapping[str, DataFrame], changes: Mapping[str, Change] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.runtime import collect_at_most
+from playtally.runtime import collect_at_most, run_together
 from playtally.sources import files
 
 MAX_PARTITIONS = 100_000
@@ -161,6 +161,12 @@ class History:
         expiries = len(self._expiries)
         return self.records(self._expiries.entry(expiries - 1) if expiries > 1 else 1)
 
+    def publish_whole(self, names: Iterable[str], rows_of: Callable[[str], DataFrame]) -> Version:
+        """Write whole tables side by side, and then publish them together in place of all earlier ones."""
+        previous = self.latest()
+        tables = run_together(self.spark, lambda name: Version(self)[name].with_partition(rows_of(name)), names)
+        return previous.publish_next(tables)
+
     def expire_before(self, number: int) -> None:
         """Refuse reads of earlier versions from now on. This leaves their files where they are."""
         if number > self.first_readable:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally.events.enrich import enrich_export
 from playtally.events.labels import Labels
-from playtally.plans import csv_export, dashboards, enriched_table, queries
+from playtally.plans import csv_export, dashboards, enriched_table, queries, warehouse
 from playtally.plans.editions import Edition
 from playtally.plans.incremental import PlayerHistory, SessionHistory, UniqueEvents
 from playtally.plans.nightly import NightlyRun
@@ -125,6 +125,40 @@ def test_nightly_run_without_events_publishes_an_empty_report_and_names_missing_
     assert values(run.report.contents(), "row_count", order=["row_count"]) == [0] * 8 + [1]
 
 
+def test_a_failed_build_leaves_all_earlier_tables_and_a_rerun_replaces_them(spark, labels, tmp_path, monkeypatch):
+    def sizes(edition: Edition) -> list[int]:
+        return [edition.table(name).count() for name in ("by_users", "by_sessions", "by_ads")]
+
+    events = files.store(enrich_export(export(spark, *TWO_EVENINGS), labels), f"{tmp_path}/events")
+    folder = f"{tmp_path}/tables"
+    first = warehouse.write_summary_tables(events, folder)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setitem(warehouse.SUMMARY_TABLES, "by_questions", interrupt)
+        warehouse.write_summary_tables(events.limit(0), folder)
+    assert sizes(Edition.latest(spark, folder)) == [2, 1, 2] and first.table("by_date").columns[-1] == "nwk_n1"
+
+    warehouse.write_summary_tables(events.limit(0), folder)
+    assert sizes(Edition.latest(spark, folder)) == [0, 0, 0] and sizes(first) == [2, 1, 2]
+
+
+def test_topic_views_change_together_or_not_at_all(spark, labels, tmp_path, monkeypatch):
+    def sizes() -> dict[str, int]:
+        views = dashboards.read_topic_views(spark, str(tmp_path))
+        return {name: rows.select("Event Name").count() for name, rows in views.items()}
+
+    def export_views(events: list[dict], *names: str) -> None:
+        enriched = enrich_export(export(spark, *events), labels)
+        dashboards.export_topic_views(enriched, {"event_name": "Event Name"}, str(tmp_path), names)
+
+    export_views([event("e"), event("e", player=None)], "players", "technical")
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(files, "create_text", interrupt)
+        export_views([], "players", "technical")
+    assert sizes() == {"players": 1, "technical": 2}
+    export_views([event("e")], "technical")
+    assert sizes() == {"technical": 1}
+
+
 def test_csv_export_holds_the_tables_under_the_mirrored_headers(spark, medium, tmp_path):
     report = {row.file_name: row for row in queries.derived_csv_export(spark, medium, str(tmp_path)).collect()}
     earlier = dict(tuples(run_sql("SELECT * FROM csv_headers WHERE header_line <> ''", medium)))
