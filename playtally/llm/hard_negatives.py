@@ -3,6 +3,7 @@
 The search is exact. Anchors and candidates are dealt into blocks of bounded size, and a task takes one block of
 each. It multiplies them tile by tile with Strassen's method, and keeps only small heaps of the best scores, which
 Spark then merges. One search finds the positives; a second one fills a heap for each positive's window of scores.
+Blocks are sorted by label, and a tile that holds no pair of the wanted kind is not multiplied.
 """
 
 from __future__ import annotations
@@ -127,22 +128,23 @@ class _Grid:
 def _search_blocks(anchors: pa.Table, candidates: pa.Table, size: int, same_label: bool) -> pa.Table:
     if not len(anchors) or not len(candidates):
         return _FOUND.empty_table()
+    anchors, candidates = anchors.sort_by("label"), candidates.sort_by("label")
     anchor_ids, candidate_ids = anchors["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     labels = pa.concat_arrays([*anchors["label"].chunks, *candidates["label"].chunks]).dictionary_encode()
     anchor_labels, candidate_labels = np.split(labels.indices.to_numpy(), [len(anchors)])
     windows = anchors["windows"].combine_chunks()
     windows_each = windows.value_lengths().to_numpy()
     owners, first_windows = np.repeat(np.arange(len(anchors)), windows_each), offsets_of(windows_each)
-    heaps = ScoreHeaps(*(windows.flatten().field(bound).to_numpy() for bound in ("low", "high")), size)
+    heaps = ScoreHeaps(*(windows.flatten().field(bound).to_numpy() for bound in ("low", "high")), size, windows_each)
 
     for columns in _tiles(len(candidates), _TILE_CANDIDATES):
         for rows in _tiles(len(anchors), _TILE_ANCHORS):
-            scores = _scores(anchors["vector"][rows].combine_chunks(), candidates["vector"][columns].combine_chunks())
             allowed = (anchor_labels[rows, None] == candidate_labels[columns]) == same_label
+            if not allowed.any():
+                continue
             allowed &= anchor_ids[rows, None] != candidate_ids[columns]
-            own = np.arange(first_windows[rows.start], first_windows[rows.stop])
-            per_window = owners[own] - rows.start
-            heaps.offer(own, scores[per_window], allowed[per_window], candidate_ids[columns])
+            scores = _scores(anchors["vector"][rows].combine_chunks(), candidates["vector"][columns].combine_chunks())
+            heaps.offer(np.arange(rows.start, rows.stop), scores, allowed, candidate_ids[columns])
 
     window, found_id, score = np.array(list(heaps.entries()), np.int64).reshape(-1, 3).T
     return pa.table([anchor_ids[owners[window]], window - first_windows[owners[window]], found_id, score], _FOUND)

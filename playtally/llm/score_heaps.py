@@ -7,30 +7,40 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from playtally.llm.arrays import ranges
+from playtally.llm.arrays import offsets_of, ranges
 
 
 class ScoreHeaps:
     """One heap per window ``low <= score <= high``, with its ``size`` highest scores. Smaller ids win ties.
 
+    Consecutive windows may share an owner and its scores. ``windows_each`` says how many each owner has, at least one.
     What a heap holds doesn't depend on the order of offers. So heaps over parts of the candidates can be
     merged, by keeping the best of their entries.
     """
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, size: int) -> None:
+    def __init__(self, low: np.ndarray, high: np.ndarray, size: int, windows_each: np.ndarray | None = None) -> None:
         self._floor, self._high, self._size = low.copy(), high, size
+        self._offsets = np.arange(len(low) + 1) if windows_each is None else offsets_of(windows_each)
         self._heaps: list[list[tuple[int, int]]] = [[] for _ in low]
 
-    def offer(self, windows: np.ndarray, scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray) -> None:
-        """Offer a matrix with a row for each of these windows and a column for each id.
+    def offer(self, owners: np.ndarray, scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray) -> None:
+        """Offer a matrix with a row for each of these owners and a column for each id.
 
-        Only a row's best entries are pushed, and only if they reach the worst entry of a full heap.
+        A row is screened once, against the span of all its windows. Only a window's best entries are then pushed,
+        and only if they reach the worst entry of a full heap.
         """
-        inside = (scores >= self._floor[windows, None]) & (scores <= self._high[windows, None])
-        rows, columns = np.nonzero(allowed & inside)
-        found, found_ids = scores[rows, columns], ids[columns]
-        best = np.lexsort((found_ids, ~found, rows))[ranges(0, np.bincount(rows)) < self._size]
-        for window, score, own_id in zip(windows[rows[best]].tolist(), found[best].tolist(), found_ids[best].tolist()):
+        counts = self._offsets[owners + 1] - self._offsets[owners]
+        windows, firsts = ranges(self._offsets[owners], counts), offsets_of(counts)[:-1]
+        floor, high = self._floor[windows], self._high[windows]
+        lowest, highest = np.minimum.reduceat(floor, firsts)[:, None], np.maximum.reduceat(high, firsts)[:, None]
+        rows, columns = np.divmod(np.flatnonzero(allowed & (scores >= lowest) & (scores <= highest)), len(ids))
+
+        slots = ranges(firsts[rows], counts[rows])
+        found, found_ids = (np.repeat(values, counts[rows]) for values in (scores[rows, columns], ids[columns]))
+        inside = (found >= floor[slots]) & (found <= high[slots])
+        slots, found, found_ids = slots[inside], found[inside], found_ids[inside]
+        best = np.lexsort((found_ids, ~found, slots))[ranges(0, np.bincount(slots)) < self._size]
+        for window, score, own_id in zip(windows[slots[best]].tolist(), found[best].tolist(), found_ids[best].tolist()):
             heap = self._heaps[window]
             (heapq.heappush if len(heap) < self._size else heapq.heappushpop)(heap, (score, -own_id))
             if len(heap) == self._size:

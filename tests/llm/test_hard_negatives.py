@@ -7,16 +7,18 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from playtally.llm import hard_negatives as mining_module
 from playtally.llm.hard_negatives import Mining, hard_negatives
 from playtally.llm.score_heaps import ScoreHeaps
 from playtally.llm.strassen import multiply
 from tests.llm.samples import bag
-from tests.support import final_plan, table_of
+from tests.support import final_plan, table_of, tuples
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 ODD = [
@@ -73,6 +75,36 @@ def test_heaps_keep_the_same_entries_in_any_order_of_offers(scores, draw):
     assert sorted((-score, key) for _, key, score in heaps.entries()) == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(-4, 4), st.integers(-4, 4)), min_size=1), min_size=1, max_size=4))
+def test_windows_of_one_owner_may_overlap_lie_apart_or_be_empty(per_owner):
+    windows = [(owner, *bounds) for owner, own in enumerate(per_owner) for bounds in own]
+    _, low, high = np.array(windows).T
+    heaps = ScoreHeaps(low, high, 2, np.array([len(own) for own in per_owner]))
+    scores = np.random.default_rng(len(windows)).integers(-4, 5, (len(per_owner), 20))
+    for ids in np.split(np.arange(20)[::-1], 4):
+        heaps.offer(np.arange(len(per_owner)), scores[:, ids], ids[None] != 5, ids)
+    expected = []
+    for window, (owner, lowest, highest) in enumerate(windows):
+        inside = [(-score, key) for key, score in enumerate(scores[owner]) if lowest <= score <= highest and key != 5]
+        expected += [(window, key, -negated) for negated, key in sorted(inside)[:2]]
+    assert sorted(heaps.entries()) == sorted(expected)
+
+
+def test_the_search_for_positives_multiplies_only_tiles_that_share_a_label(monkeypatch):
+    def counted(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        products.append(len(left) * right.shape[1])
+        return multiply(left, right)
+
+    products, ids = [], np.arange(4096)
+    monkeypatch.setattr(mining_module, "multiply", counted)
+    candidates = pa.table({"vec_id": ids, "label": ids % 4, "vector": [[key + 1] for key in ids]})
+    anchors = candidates[:1024].append_column("windows", pa.array([[{"low": 0, "high": 2**40}]] * 1024))
+    found = mining_module._search_blocks(anchors, candidates, 1, same_label=True).select(["anchor_id", "found_id"])
+    assert sorted(tuples(found)) == [(key, 4092 + key % 4) for key in range(1024)]
+    assert sum(products) == len(anchors) * len(candidates) // 4
+
+
 @pytest.mark.parametrize("mining", [Mining(), Mining(4, 2, 3, 50, 90, block_components=2500)])
 def test_mining_matches_brute_force_with_ties_a_hot_vector_and_odd_rows(spark, mining):
     draw, hot = random.Random(0), [0.3] * 40
