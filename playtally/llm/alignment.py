@@ -40,7 +40,9 @@ class Alignment:
 
     - A text has no tokens, and zeros for all counts, if it is null or empty or a tokenizer doesn't spell it exactly.
     - Every row is a document, even if it is repeated or its id is null or shared; ``row_id`` tells them apart.
-    - Texts of any length are aligned whole. Other columns are left out. No rows give no rows.
+    - Texts of any length are aligned whole. A task holds a text and its tokens, and works through them in portions
+      of fixed size. Only a stretch without any word end has to be encoded at once, however long it is.
+    - Other columns are left out. No rows give no rows.
     """
 
     rows: DataFrame
@@ -115,7 +117,8 @@ class Alignment:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = [np.append(column, 0) for column in known.value]
             for part in _parts(batches, "a_tokens"):
-                yield from _tallies(part, *table)
+                for portion in Grouped.unpacked(part).portions():
+                    yield from _tallies(part.select(["row_id", "doc_id"]), portion, *table)
 
         schema = ", ".join([_OWNER, *(f"{name} long" for name in ("pair", *_TALLIES))])
         tallies = join_on(self.rows.mapInArrow(tally, schema), counts, ["pair"], "left")
@@ -147,9 +150,11 @@ def _documents_per_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
     held: list[np.ndarray] = []
     for part in _parts(batches, "a_tokens"):
-        pairs, _, offsets = Grouped.unpacked(part).links()
-        keys = np.sort(np.repeat(np.arange(len(part)) << 2 * ID_BITS, np.diff(offsets)) | pairs)
-        held.append(keys[np.diff(keys, prepend=-1) > 0] & (2 ** (2 * ID_BITS) - 1))
+        rows, distinct = np.arange(len(part)) << 2 * ID_BITS, np.empty(0, np.int64)
+        for pairs, _, offsets in map(Grouped.links, Grouped.unpacked(part).portions()):
+            keys = np.sort(np.append(distinct, np.repeat(rows, np.diff(offsets)) | pairs))
+            distinct = keys[np.diff(keys, prepend=-1) > 0]
+        held.append(distinct & (2 ** (2 * ID_BITS) - 1))
         if sum(map(len, held)) >= _PAIRS_AT_ONCE:
             yield counted(held)
             held = []
@@ -157,13 +162,12 @@ def _documents_per_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _tallies(
-    part: pa.RecordBatch, known: np.ndarray, documents: np.ndarray, is_best: np.ndarray
+    owners: pa.RecordBatch, grouped: Grouped, known: np.ndarray, documents: np.ndarray, is_best: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """A row per document for its links of ``known`` pairs, and a row for each other link.
 
     The three arrays end in a zero, which unknown pairs get. A document's own row has a pair that matches nothing.
     """
-    grouped = Grouped.unpacked(part)
     pairs, copies, offsets = grouped.links()
     encoded = pa.array(pairs).dictionary_encode()
     distinct = encoded.dictionary.to_numpy()
@@ -171,11 +175,10 @@ def _tallies(
     places = np.where(known[places] == distinct, places, -1)[encoded.indices.to_numpy()]
     found = documents[places]
 
-    owners = part.select(["row_id", "doc_id"])
     names = [*owners.column_names, "pair", *_TALLIES]
     sizes = (np.diff(own) for own in (grouped.a.offsets, grouped.b.offsets, grouped.first_groups()))
     sums = (segment_sums(copies * values, np.diff(offsets)) for values in (found > 0, is_best[places], found))
-    yield pa.record_batch([*owners.columns, ~part["row_id"].to_numpy(), *sizes, *sums], names)
+    yield pa.record_batch([*owners.columns, ~owners["row_id"].to_numpy(), *sizes, *sums], names)
 
     rare = np.flatnonzero(found == 0)
     zeros, owners = np.zeros(len(rare), np.int64), owners.take(np.searchsorted(offsets, rare, "right") - 1)

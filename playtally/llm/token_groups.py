@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playtally.llm.arrays import byte_lengths, flat_bytes, offsets_of, ranges, texts_from, wrapped
+from playtally.llm.arrays import byte_lengths, flat_bytes, offsets_of, ranges, segment_sums, slices, texts_from, wrapped
 from playtally.llm.merge_path import overlaps
 from playtally.llm.tokenizing import PiecewiseEncoder
 
 ID_BITS = 24
 _CODE = np.dtype("<u4")
 _LONG_GROUP = 16
+_BYTES_AT_ONCE = 2**21
+_GROUPS_AT_ONCE = 2**18
 
 
 class Tokens(NamedTuple):
@@ -40,6 +44,10 @@ class Tokens(NamedTuple):
     def group_offsets(self) -> np.ndarray:
         return np.flatnonzero(np.append(True, (self.codes & 1).astype(bool)))
 
+    def portions(self) -> Iterator[Tokens]:
+        for start, end in pairwise([0, *self.group_offsets()[_GROUPS_AT_ONCE:-1:_GROUPS_AT_ONCE], len(self.codes)]):
+            yield Tokens(self.codes[start:end], self.offsets.clip(start, end) - start)
+
     def tallied(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, how many tokens each entry stands for, and the groups' offsets among them.
 
@@ -77,6 +85,10 @@ class Grouped(NamedTuple):
         """The texts' offsets among all groups."""
         return np.searchsorted(self.a.group_offsets(), self.a.offsets)
 
+    def portions(self) -> Iterator[Grouped]:
+        """The same texts again and again, each time with only the next so many of all their groups."""
+        return map(Grouped, self.a.portions(), self.b.portions())
+
     def links(self) -> Links:
         """Every A token with every B token of its group."""
         (a_ids, a_copies, a_offsets), (b_ids, b_copies, b_offsets) = self.a.tallied(), self.b.tallied()
@@ -95,18 +107,29 @@ class Grouper:
         self._sides = [(encoder, encoder.spellings()) for encoder in (a, b)]
 
     def group(self, texts: pa.Array) -> Grouped:
-        """A text has no tokens if it is null or empty, or if either tokenizer's tokens don't spell it."""
-        spaced = wrapped(_null_unless(byte_lengths(texts) > 0, texts).cast(pa.large_string()), " ", "").fill_null("")
-        encoded, is_spelled = [], np.ones(len(texts), bool)
+        """A text has no tokens if it is null or empty, or if either tokenizer's tokens don't spell it.
+
+        A long text is worked through in stretches, cut where both tokenizers are sure to end a token.
+        """
+        spaced = wrapped(_null_unless(byte_lengths(texts) > 0, texts).cast(pa.large_string()), " ", "")
+        data, offsets = flat_bytes(spaced)
+        a_ends, b_ends = (set(encoder.word_ends(data, _BYTES_AT_ONCE // 8)) for encoder, _ in self._sides)
+        cuts = np.unique([*offsets, *a_ends & b_ends])
+        stretches, stretches_each = texts_from(data, cuts), np.diff(np.searchsorted(cuts, offsets))
+        parts = [self._group_stretches(stretches[rows]) for rows in slices(np.diff(cuts), _BYTES_AT_ONCE)]
+        return Grouped(*(_stitched([part[side] for part in parts], stretches_each) for side in (0, 1)))
+
+    def _group_stretches(self, stretches: pa.Array) -> Grouped:
+        encoded, is_spelled = [], np.ones(len(stretches), bool)
         for encoder, spellings in self._sides:
-            ids, offsets = encoder.encode(spaced)
+            ids, offsets = encoder.encode(stretches)
             data, ends = flat_bytes(spellings.take(ids))
-            is_spelled &= pc.equal(texts_from(data, ends[offsets]), spaced).to_numpy(zero_copy_only=False)
+            is_spelled &= pc.equal(texts_from(data, ends[offsets]), stretches).to_numpy(zero_copy_only=False)
             encoded.append((Tokens(ids << 1, offsets), ends[1:]))
         if not is_spelled.all():
-            return self.group(_null_unless(is_spelled, texts))
+            return self._group_stretches(_null_unless(is_spelled, stretches).fill_null(""))
 
-        # Both sides end together at the end of each text, so all texts can be merged as one.
+        # Both sides end together at the end of each stretch, so all of them can be merged as one.
         (a, a_ends), (b, b_ends) = encoded
         found = overlaps(a_ends, b_ends)
         closing = np.flatnonzero(found.closes)
@@ -122,6 +145,10 @@ class Notation:
         self._written = pa.array([], pa.large_string())
 
     def write(self, grouped: Grouped) -> pa.Array:
+        joined = pc.binary_join_element_wise(*map(self._portion, grouped.portions()), pa.scalar("", pa.large_string()))
+        return pc.ascii_rtrim(joined, ";").cast(pa.string())
+
+    def _portion(self, grouped: Grouped) -> pa.Array:
         a, b = grouped
         sizes = np.column_stack([np.diff(a.group_offsets()), np.diff(b.group_offsets())])
         is_b = np.repeat(np.tile([False, True], len(sizes)), sizes.ravel())
@@ -132,7 +159,15 @@ class Notation:
         more = pa.array([f"{entry // 4}{',,|;'[entry % 4]}" for entry in unseen], pa.large_string())
         self._written = pa.concat_arrays([self._written, more])
         data, offsets = flat_bytes(self._written.take(entries))
-        return pc.ascii_rtrim(texts_from(data, offsets[a.offsets + b.offsets]), ";").cast(pa.string())
+        return texts_from(data, offsets[a.offsets + b.offsets])
+
+
+def _stitched(parts: list[Tokens], stretches_each: np.ndarray) -> Tokens:
+    """The tokens of whole texts from those of their stretches. A text has none if any of its stretches has none."""
+    codes = np.concatenate([np.empty(0, _CODE), *(part.codes for part in parts)])
+    counts = np.concatenate([np.empty(0, np.int64), *(np.diff(part.offsets) for part in parts)])
+    per_text, is_whole = segment_sums(counts, stretches_each), segment_sums(counts == 0, stretches_each) == 0
+    return Tokens(codes[np.repeat(is_whole, per_text)], offsets_of(per_text * is_whole))
 
 
 def _null_unless(condition: np.ndarray, texts: pa.Array) -> pa.Array:

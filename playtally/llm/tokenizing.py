@@ -19,6 +19,7 @@ from playtally.llm.arrays import byte_lengths, flat_bytes, offsets_of, texts_fro
 
 _PIECES_PER_CALL = 256
 _REMEMBERED_PIECES = 2**19
+_WORD_END_WITHIN = 2**12
 # How SentencePiece writes a space.
 _SPACE_MARK = "\u2581"
 
@@ -43,6 +44,12 @@ class PiecewiseEncoder(ABC):
     def _encode_text(self, text: str) -> list[int]:
         """The ids of one text, straight from the library."""
 
+    def word_ends(self, data: np.ndarray, every: int) -> list[int]:
+        """Offsets about so many bytes apart, as far as there are any, at which cutting UTF-8 changes no token."""
+        starts = () if self._token_bytes is None else range(every, len(data), every)
+        nearby = (start + np.flatnonzero(_safe_cuts(data[start : start + _WORD_END_WITHIN])) for start in starts)
+        return [int(found[0]) for found in nearby if len(found)]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and their offsets. The texts must be valid UTF-8; null is empty."""
         data, offsets = flat_bytes(texts)

@@ -16,10 +16,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from playtally.llm import queries
+from playtally.llm import queries, token_groups
 from playtally.llm.alignment import Alignment
 from playtally.llm.merge_path import overlaps
-from playtally.llm.token_groups import ID_BITS, Grouped, Tokens
+from playtally.llm.token_groups import ID_BITS, Grouped, Grouper, Notation, Tokens
 from playtally.llm.tokenizing import Encoder, SentencePieceEncoder
 from tests.llm.samples import AWKWARD, Document, bag, documents, with_clashes
 from tests.support import tuples
@@ -28,6 +28,7 @@ FILES = [Path(os.environ["TOKENIZER_DIR"], name) for name in (queries.TOKENIZER_
 A, B = Tokenizer.from_file(str(FILES[0])), SentencePieceProcessor(model_file=str(FILES[1]))
 A.encode_special_tokens = True
 ENCODERS = Encoder(FILES[0].read_text("utf-8"), plain_specials=True), SentencePieceEncoder(FILES[1].read_bytes())
+GROUPER, NOTATION = Grouper(*ENCODERS), Notation()
 
 FRAGMENTS = [*"ab.,; \n\r\t\x00é語😀 ▁'1", "  ", "the", "'s", "<|endoftext|>", "<s>", "<unk>", "<0x41>", "..."]
 TRICKY = [" ", "a▁b", "<|endoftext|> <s></s> <0x41>", "-" * 5000, "ab" * 3000, " " * 999, "語😀" * 50, "x.\n\ny,"]
@@ -104,6 +105,23 @@ def test_reusing_pieces_gives_the_ids_of_whole_texts(texts):
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1, max_size=4))
+def test_tiny_stretches_and_portions_give_the_groups_of_whole_texts(texts):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_groups, "_BYTES_AT_ONCE", 16)
+        patch.setattr(token_groups, "_GROUPS_AT_ONCE", 3)
+        found = NOTATION.write(GROUPER.group(pa.array(texts, pa.string())))
+    assert found.to_pylist() == [written(groups_of(text)) for text in texts]
+
+
+def test_a_text_of_many_portions_is_one_document_and_one_flaw_voids_it_whole(spark, tmp_path):
+    text = "the unaligned cat sat, twice. " * 75_000
+    rows = [Document(1, "the cat sat"), Document(2, text), Document(3, f"{text}▁"), Document(4, "twice.")]
+    found = Alignment.write(documents(spark, rows), f"{tmp_path}/long", *FILES).agreement(broadcast_pairs=4)
+    assert bag(found, *COUNTS) == Counter(row[:-1] for row in brute_force(rows))
+
+
 def test_a_huge_group_is_linked_by_its_distinct_ids():
     def one_group(*ids: int) -> Tokens:
         codes = np.tile(np.array(ids, np.uint32) * 2, 100_000)
