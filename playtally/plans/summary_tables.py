@@ -212,7 +212,9 @@ class _Update:
         after = PLAYER_PIECES.read(table.without(stored.folders)).where(f"{WRITTEN_IN} = {number}")
         return table, Change(before, after)
 
-    def _leaders(self, name: str, ranked: Callable[[DataFrame], DataFrame], table: Snapshot, new: DataFrame) -> Snapshot:
+    def _leaders(
+        self, name: str, ranked: Callable[[DataFrame], DataFrame], table: Snapshot, new: DataFrame
+    ) -> Snapshot:
         """The top of the player table, which is read only if the ``new`` rows and the last leaders can't tell."""
         leaders, stored = _LEADERS[name], self._stored(name)
 
