@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 from datetime import UTC, date, datetime, timedelta
 
@@ -113,6 +114,15 @@ def test_archives_read_back_whole(spark, small, tmp_path):
     assert list(json.loads(spark.read.text(f"{tmp_path}/jsonl").first().value)) == EVENT_SCHEMA.names
 
 
+def test_the_json_archive_is_compressed_in_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "LINES_PER_FILE", 200)
+    archive.write_json_lines(export(spark, *(event("e", at) for at in range(500))).coalesce(1), f"{tmp_path}/jsonl")
+    packed = [path.read_bytes() for path in (tmp_path / "jsonl").glob("part-*")]
+    texts = [gzip.decompress(content) for content in packed]
+    assert sorted(len(text.splitlines()) for text in texts) == [100, 200, 200]
+    assert sum(map(len, packed)) < sum(map(len, texts)) / 10
+
+
 def test_each_line_is_accepted_or_quarantined_with_a_reason(spark, tmp_path):
     # The broken lines are made up for the test.
     good = '{"event_timestamp": 1, "event_name": "\\u015f"}'
