@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playtally.operators.joins import without_matches
+from playtally.operators.joins import broadcast_if_small, with_matches, without_matches
 from playtally.runtime import collect_at_most
 from playtally.sources import files
 
@@ -36,9 +36,11 @@ class FirstRows:
         """Store those of the rows, one per key and all on these days, that no earlier batch had.
 
         A batch owns its partitions and looks only at earlier ones, so running it again changes nothing.
+        Keys are compared on their own, so that whole rows needn't be sorted for that.
         """
         earlier = self.read(rows.drop("day").schema, days).where(f"batch < {batch}")
-        new = without_matches(rows, earlier, self.keys).selectExpr("*", f"{batch}L AS batch")
+        known = broadcast_if_small(with_matches(earlier.select(*self.keys), rows, self.keys))
+        new = without_matches(rows, known, self.keys).selectExpr("*", f"{batch}L AS batch")
         writer = new.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy=["day", "batch"])
 

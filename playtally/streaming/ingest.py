@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from playtally.functions.partitions import BY_EVENT_DAY
-from playtally.operators.repeats import first_rows
+from playtally.operators.repeats import once_per_key
 from playtally.schema import IDENTITY, SHARD_SCHEMA
 from playtally.sources.shards import SHARD, is_daily_shard
 from playtally.streaming.first_rows import FirstRows, days_of
@@ -46,8 +46,7 @@ class EventDedup(StreamJob):
         return export.selectExpr("*", f"{BY_EVENT_DAY} AS day").writeStream.foreachBatch(self.append)
 
     def append(self, arrived: DataFrame, batch: int) -> None:
-        once = first_rows(arrived, IDENTITY, ["table_id"], 1, "_copy").drop("_copy")
-        self._events.add(once, days_of(arrived), batch)
+        self._events.add(once_per_key(arrived, IDENTITY, ["table_id"]), days_of(arrived), batch)
 
     def read(self) -> DataFrame:
         return self._events.read(SHARD_SCHEMA).drop("day", "batch")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -90,6 +91,31 @@ def lose_executor(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+@contextmanager
+def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that afterwards holds the metrics of the tasks run meanwhile, from an event log in the folder."""
+    java, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    entries = map(json.loads, (folder / "tasks").read_bytes().splitlines())
+    tasks.extend(each["Task Metrics"] for each in entries if "Task Metrics" in each)
+
+
+def shuffled_bytes(tasks: Iterable[dict]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def initial_plan(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

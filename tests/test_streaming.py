@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,20 @@ from playtally.streaming.aggregates import ErrorAlerts, SessionSummary
 from playtally.streaming.days import DailyActivity
 from playtally.streaming.ingest import EventDedup, ShardIngest
 from playtally.streaming.milestones import MILESTONES, PlayerMilestones
-from tests.support import DAY, HOUR, Interrupted, event, export, interrupt, micros, values
+from tests.support import (
+    DAY,
+    HOUR,
+    Interrupted,
+    assert_same,
+    event,
+    export,
+    interrupt,
+    micros,
+    recorded_tasks,
+    settings,
+    shuffled_bytes,
+    values,
+)
 
 MIDNIGHT = 4 * HOUR
 
@@ -62,6 +76,24 @@ def test_repeats_are_dropped_however_late_and_first_rows_never(spark, tmp_path,
     assert values(job.read(), "event_name") == ["anonymous", "late", "recent"]
 
 
+def test_events_without_repeats_are_shuffled_only_to_be_written(spark, tmp_path, deliver):
+    job, size = EventDedup(spark, f"{tmp_path}/job"), 10_000
+    events = [event("e", at, note=Random(at).randbytes(size // 2).hex()) for at in range(200)]
+    deliver(job, events[0])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_tasks(spark, tmp_path) as tasks:
+        deliver(job, *events, events[1])
+    assert shuffled_bytes(tasks) < 1.5 * size * len(events)
+    assert_same(job.read(), export(spark, *events))
+
+
+def test_identities_that_hash_alike_both_stay_and_the_first_shard_wins(spark, tmp_path, deliver):
+    job = EventDedup(spark, f"{tmp_path}/job")
+    # Nulls add nothing to a hash, so these two have the same.
+    events = [event("e", event_bundle_sequence_id=1), event("e", batch_event_index=1)]
+    deliver(job, {**events[0], "table_id": "events_intraday_20251206"}, *events)
+    assert_same(job.read(), export(spark, *events))
+
+
 def test_a_late_event_corrects_its_own_day(spark, labels, tmp_path, deliver, deliver_with_crash):
     job = DailyActivity(spark, f"{tmp_path}/job", labels)
     deliver(job, event("ad_rewarded"), event("first_open", 40 * DAY, player=None, session=None))
