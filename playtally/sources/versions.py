@@ -72,11 +72,12 @@ class Snapshot:
 
         A shuffle joins small partitions and splits large ones, so files are of even size. ``finish`` comes after it.
         """
-        return self.with_parted(finish(rows.withColumn("part", F.expr(partition)).hint("rebalance", "part")))
+        shuffled = rows.withColumn("part", F.expr(partition)).hint("rebalance", "part")
+        return self.with_parted(finish(shuffled), may_sort=True)
 
-    def with_parted(self, rows: DataFrame) -> Snapshot:
+    def with_parted(self, rows: DataFrame, may_sort: bool = False) -> Snapshot:
         """Write the rows by their column ``part``, from the tasks that they are in."""
-        written = files.write_new(rows, f"{self.root}/{self.name}", "part")
+        written = files.write_new(rows, f"{self.root}/{self.name}", "part", may_sort)
         names = (unquote(folder.partition("=")[2]).replace(_UNNAMED_PARTITION, "") for folder in written)
         return self._with(rows.drop("part"), dict(zip(names, written)))
 
