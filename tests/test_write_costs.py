@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from playtally.analytics import quality
 from playtally.sources import files
 from playtally.sources.shards import ShardStore
 from tests.support import DAY, assert_same, event, export, recorded_tasks, settings
@@ -41,3 +42,11 @@ def test_a_task_may_meet_more_shards_than_it_keeps_open(spark, mixed, tmp_path):
         assert files.for_partitioned_write(mixed).sparkSession.conf.get(OPEN_FILES) == "2"
         store.write(mixed)
     assert_same(store.read().select(mixed.columns), mixed)
+
+
+def test_validation_sorts_no_events_by_verdict(spark, mixed, tmp_path):
+    with recorded_tasks(spark, tmp_path) as tasks:
+        quality.validate(mixed, str(tmp_path), START)
+    assert_written_unsorted(tasks)
+    verdicts = spark.read.parquet(f"{tmp_path}/events").groupBy("verdict").count()
+    assert dict(verdicts.collect()) == {"clean": 30, "quarantined": 30}
