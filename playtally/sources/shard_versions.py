@@ -45,7 +45,7 @@ def shard_versions(store: ShardStore) -> DataFrame:
         earlier = shards.folders
 
     everything = replace(history.latest()[EVENTS], folders={folder: folder for folder in sorted(readable)}).read()
-    write = "regexp_extract(input_file_name(), '([^/]+)/[^/]+/[^/]+$') AS write"
+    write = "substring_index(substring_index(input_file_name(), '/', -3), '/', 1) AS write"
     counts = {"rows_readable": "count(*)", "players_readable": f"count(DISTINCT {PLAYER})"}
     found = aggregate(everything.selectExpr(f"table_id AS {SHARD}", PLAYER, write), [SHARD, "write"], counts)
     listed = store.spark.createDataFrame(pa.Table.from_pylist(records, _RECORD))

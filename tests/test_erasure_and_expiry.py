@@ -14,7 +14,7 @@ from playtally.sources.merge_table import MergeTable
 from playtally.sources.shard_versions import shard_versions
 from playtally.sources.shards import ShardStore
 from playtally.sources.versions import History
-from tests.support import DAY, TWO_EVENINGS, Interrupted, event, export, interrupt, values
+from tests.support import DAY, TWO_EVENINGS, Interrupted, event, export, initial_plan, interrupt, values
 
 NOON, HOUR = datetime(2026, 1, 1, 12, tzinfo=UTC), timedelta(hours=1)
 
@@ -99,6 +99,14 @@ def test_a_stopped_expiry_harms_no_kept_version_and_the_next_completes_it(spark,
     ]
 
 
+def test_the_audit_tells_versions_apart_without_a_pattern_search_in_every_rows_path(spark, tmp_path):
+    store = ShardStore(spark, f"{tmp_path}/a store")
+    store.write(export(spark, event("e", table_id="a/b")), at=NOON)
+    store.append(export(spark, event("late", player="b", table_id="a/b")), "late", NOON + HOUR)
+    assert "regexp" not in initial_plan(shard_versions(store))
+    assert values(shard_versions(store), "rows_readable", "players_readable", order=["version_no"]) == [(1, 1), (2, 2)]
+
+
 def test_folders_of_other_processes_are_listed_but_never_removed(spark, tmp_path, monkeypatch):
     history = History(spark, str(tmp_path))
     with monkeypatch.context() as patch:
