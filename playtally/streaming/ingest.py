@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from playtally.functions.partitions import BY_EVENT_DAY
 from playtally.operators.repeats import once_per_key
 from playtally.schema import IDENTITY, SHARD_SCHEMA
+from playtally.sources import files
 from playtally.sources.shards import SHARD, is_daily_shard
 from playtally.streaming.first_rows import FirstRows, days_of
 from playtally.streaming.job import StreamJob
@@ -20,6 +21,7 @@ class ShardIngest(StreamJob):
     """Append the rows of daily shards to a store divided by shard.
 
     The sink's log decides which files are read, so shards of this store can't be reloaded in batch.
+    The stream runs in a child session, so it is reached through the query that ``start`` returns.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start_date: date):
@@ -28,7 +30,8 @@ class ShardIngest(StreamJob):
 
     def writer(self, export: DataFrame) -> DataStreamWriter:
         daily = export.where(is_daily_shard("table_id", self.start_date)).selectExpr("*", f"table_id AS {SHARD}")
-        return daily.writeStream.format("parquet").option("path", self.table_folder).partitionBy(SHARD)
+        writer = files.for_partitioned_write(daily).writeStream.options(**files.SMALL_BUFFERS)
+        return writer.format("parquet").option("path", self.table_folder).partitionBy(SHARD)
 
     def read(self) -> DataFrame:
         schema = StructType(list(SHARD_SCHEMA)).add(SHARD, "string")

@@ -9,6 +9,7 @@ import pytest
 from playtally.analytics import quality
 from playtally.sources import files
 from playtally.sources.shards import ShardStore
+from playtally.streaming.ingest import ShardIngest
 from tests.support import DAY, assert_same, event, export, recorded_tasks, settings
 
 START = date(2025, 12, 6)
@@ -50,3 +51,11 @@ def test_validation_sorts_no_events_by_verdict(spark, mixed, tmp_path):
     assert_written_unsorted(tasks)
     verdicts = spark.read.parquet(f"{tmp_path}/events").groupBy("verdict").count()
     assert dict(verdicts.collect()) == {"clean": 30, "quarantined": 30}
+
+
+def test_a_stream_sorts_no_events_by_shard(spark, mixed, tmp_path):
+    job = ShardIngest(spark, f"{tmp_path}/job", START)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        job.catch_up(f"{tmp_path}/landing")
+    assert_written_unsorted(tasks)
+    assert_same(job.read().select(mixed.columns), mixed)
