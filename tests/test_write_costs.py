@@ -10,7 +10,7 @@ from playtally.analytics import quality
 from playtally.sources import files
 from playtally.sources.shards import ShardStore
 from playtally.streaming.ingest import ShardIngest
-from tests.support import DAY, assert_same, event, export, recorded_tasks, settings
+from tests.support import DAY, assert_same, event, export, recorded_tasks, settings, values
 
 START = date(2025, 12, 6)
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -59,3 +59,12 @@ def test_a_stream_sorts_no_events_by_shard(spark, mixed, tmp_path):
         job.catch_up(f"{tmp_path}/landing")
     assert_written_unsorted(tasks)
     assert_same(job.read().select(mixed.columns), mixed)
+
+
+def test_a_reload_sorts_no_events(spark, mixed, tmp_path):
+    store = ShardStore(spark, f"{tmp_path}/store")
+    store.write(mixed)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        store.reload(mixed.union(mixed), ["events_20251206", "events_20251208"])
+    assert_written_unsorted(tasks)
+    assert values(store.read().groupBy("table_id").count(), "count", order=["table_id"]) == [40, 20, 40]
