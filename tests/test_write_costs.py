@@ -68,3 +68,12 @@ def test_a_reload_sorts_no_events(spark, mixed, tmp_path):
         store.reload(mixed.union(mixed), ["events_20251206", "events_20251208"])
     assert_written_unsorted(tasks)
     assert values(store.read().groupBy("table_id").count(), "count", order=["table_id"]) == [40, 20, 40]
+
+
+def test_shards_of_a_drifted_schema_are_written_unsorted(spark, mixed, tmp_path):
+    store = ShardStore(spark, f"{tmp_path}/store")
+    store.write(mixed.drop("is_active_user"))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        store.write(mixed.where("table_id > 'events_20251206'").selectExpr(*reversed(mixed.columns), "'new' AS note"))
+    assert_written_unsorted(tasks)
+    assert dict(store.read().groupBy("note").count().collect()) == {None: 20, "new": 40}
