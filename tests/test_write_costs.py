@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from playtally.analytics import quality
+from playtally.runtime import TUNING
 from playtally.sources import files
 from playtally.sources.shards import ShardStore
 from playtally.streaming.ingest import ShardIngest
@@ -77,3 +78,10 @@ def test_shards_of_a_drifted_schema_are_written_unsorted(spark, mixed, tmp_path)
         store.write(mixed.where("table_id > 'events_20251206'").selectExpr(*reversed(mixed.columns), "'new' AS note"))
     assert_written_unsorted(tasks)
     assert dict(store.read().groupBy("note").count().collect()) == {None: 20, "new": 40}
+
+
+def test_shards_are_written_with_the_speed_settings_in_any_session(spark, mixed, tmp_path):
+    plain = spark.newSession()
+    first, second = (files.for_partitioned_write(plain.read.parquet(f"{tmp_path}/landing")) for _ in range(2))
+    assert TUNING.items() <= first.sparkSession.conf.getAll.items()
+    assert second.sparkSession is first.sparkSession and TUNING.keys().isdisjoint(plain.conf.getAll)
