@@ -13,15 +13,23 @@ from pyspark.sql import functions as F
 
 from playtally.config import DEFAULT_RULES, Rules
 from playtally.events.enrich import enrich, with_sparse_columns
-from playtally.events.flatten import EXPORT_TYPES, ParamKeys, discover_keys, flatten_sparsely, since
+from playtally.events.flatten import EXPORT_TYPES, SPARSE, ParamKeys, discover_keys, flatten_sparsely, since
 from playtally.events.labels import Labels
 from playtally.functions.numbers import scaled
 from playtally.functions.params import last_entry, param_value
 from playtally.functions.partitions import BY_EVENT_DAY, by_session_day
-from playtally.functions.sql import aggregate, identifier, one_of, with_columns
+from playtally.functions.sql import aggregate, one_of, with_columns
 from playtally.operators.changes import Change
 from playtally.operators.columns import with_absent_as_null
-from playtally.operators.joins import broadcast_if_small, join_on, stacked, with_matches, without_matches
+from playtally.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    join_on,
+    measured,
+    stacked,
+    with_matches,
+    without_matches,
+)
 from playtally.operators.timeline import ROW_NUMBER, Timeline
 from playtally.runtime import checkpointed, run_all
 from playtally.schema import FILE_ROW, IN_SESSION, SESSION, SESSION_ID
@@ -99,7 +107,7 @@ class EnrichedTable:
     def _build(self, blank: Version, shards: Snapshot) -> tuple[list[Snapshot], ParamKeys]:
         nested = self._nested(shards).withColumn("was_new", F.lit(True))
         keys = discover_keys(nested)
-        events = self._write(blank["events"], self._enrich(nested, keys, blank.number + 1), keys)
+        events = _with_days(blank["events"], self._enrich(nested, keys, blank.number + 1))
         entries = _index_entries(events.read())
         indexes = run_all(
             self.store.spark,
@@ -113,24 +121,26 @@ class EnrichedTable:
         by_shard, by_session = version["index_by_shard"], version["index_by_session"]
         entries = checkpointed(_index_entries(self._nested(shards.only(changed))))
         differing = checkpointed(Change(by_shard.only(changed).read(), entries).net())
-        touched = broadcast_if_small(differing.select(*UNIT))
+        touched, is_broadcast = measured(differing.select(*UNIT).distinct(), MAX_BROADCAST_BYTES)
         homes = by_session.only(partitions_of(differing.where(IN_SESSION), _BY_SESSION))
 
         def rewrite_events() -> tuple[Snapshot, ParamKeys]:
             places = stacked([differing, with_matches(homes.read(), touched, UNIT)])
             names, days = places.selectExpr("collect_set(table_id)", "collect_set(day)").first()
-            stored = version["events"].only(days).read()
+            stored, reloaded = version["events"].only(days).read(), by_shard.only(changed).folders
             # A checkpoint would remember how the digest follows from every other column. Spark then restates
             # that for each combination of their later names, which takes it longer than any job.
             with (
                 files.stored_meanwhile(with_matches(self._nested(shards.only(names)), touched, UNIT)) as rows,
-                _marked_new(rows, stored, changed, by_shard.only(changed).folders) as marked,
+                _marked_new(rows, with_matches(stored, touched, UNIT), changed, reloaded) as marked,
             ):
-                keys = discover_keys(rows).united(ParamKeys(version.notes["keys"]))
-                enriched = self._enrich(marked, keys, version.number + 1)
-                narrow = stored.select([identifier(name) for name in enriched.columns if name in stored.columns])
-                merged = stacked([enriched, without_matches(narrow, touched, UNIT)])
-                return self._write(version["events"].without(days), merged, keys), keys
+                known = ParamKeys(version.notes["keys"])
+                keys = discover_keys(rows).united(known)
+                # The other rows of these dates already lie by date, unless the join has to shuffle them.
+                untouched = without_matches(_named_for(stored, known, keys), touched, UNIT)
+                enriched = [] if rows.isEmpty() else [self._enrich(marked, keys, version.number + 1)]
+                merged = stacked([*enriched, untouched if is_broadcast else _by_day(untouched)])
+                return _with_days(version["events"].without(days), merged), keys
 
         def rewrite_session_index() -> Snapshot:
             current = Change.of_weighted(differing.where(IN_SESSION)).applied_to(homes.read())
@@ -141,7 +151,7 @@ class EnrichedTable:
             rewrite_events,
             rewrite_session_index,
             lambda: by_shard.without(changed).with_partitions(entries, "table_id"),
-            lambda: version["touched"].with_partition(touched.distinct()),
+            lambda: version["touched"].with_partition(touched),
         )
         return [events, *others], keys
 
@@ -156,11 +166,24 @@ class EnrichedTable:
 
     def _enrich(self, nested: DataFrame, keys: ParamKeys, number: int) -> DataFrame:
         flat = flatten_sparsely(nested, keys, self.rules, keep=["table_id", DIGEST, "lone_event", "was_new"])
-        return enrich(flat, self.labels, self.rules).withColumn("refresh_no", F.lit(number))
+        events = enrich(flat, self.labels, self.rules, _by_day)
+        return with_sparse_columns(events.withColumn("refresh_no", F.lit(number)), keys, self.labels).drop(SPARSE)
 
-    def _write(self, table: Snapshot, rows: DataFrame, keys: ParamKeys) -> Snapshot:
-        """The sparse map is stored beside its columns, so that rows pass through later shuffles without those."""
-        return table.with_partitions(rows, BY_EVENT_DAY, lambda rows: with_sparse_columns(rows, keys, self.labels))
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """A shuffle that joins small dates and splits large ones, so that files are of even size."""
+    return with_columns(rows, {"_day": BY_EVENT_DAY}).hint("rebalance", "_day").drop("_day")
+
+
+def _with_days(table: Snapshot, rows: DataFrame) -> Snapshot:
+    return table.with_parted(with_columns(rows, {"part": BY_EVENT_DAY}))
+
+
+def _named_for(stored: DataFrame, known: ParamKeys, keys: ParamKeys) -> DataFrame:
+    """Stored rows under the column names of these keys. A new key, such as ``a.b``, can take a known one's name."""
+    names = keys.sparse_names()
+    renamed = {name: names[key] for key, name in known.sparse_names().items()}
+    return stored.toDF(*(renamed.get(name, name) for name in stored.columns)).drop(SPARSE)
 
 
 def _index_entries(rows: DataFrame) -> DataFrame:

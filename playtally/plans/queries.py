@@ -18,7 +18,7 @@ from playtally.plans.incremental import PlayerHistory, SessionHistory, UniqueEve
 from playtally.plans.nightly import NightlyRun, summaries_under
 from playtally.plans.report import Report
 from playtally.plans.summary_tables import SummaryTables
-from playtally.runtime import checkpointed, scratch_folder
+from playtally.runtime import checkpointed, scratch_folder, tuned
 from playtally.schema import IDENTITY
 from playtally.sources import csv_files, files, shards
 
@@ -128,6 +128,7 @@ def summary_change_feed(
     return stacked(reports)
 
 
+@tuned
 def player_erasure(
     spark: SparkSession,
     folder: str,

@@ -65,15 +65,13 @@ class Snapshot:
         written = files.write_new(rows, f"{self.root}/{self.name}")
         return self._with(rows, {str(name): folder for folder in written})
 
-    def with_partitions(
-        self, rows: DataFrame, partition: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> Snapshot:
+    def with_partitions(self, rows: DataFrame, partition: str) -> Snapshot:
         """Write the rows by an SQL expression, replacing the partitions that they fall into.
 
-        A shuffle joins small partitions and splits large ones, so files are of even size. ``finish`` comes after it.
+        A shuffle joins small partitions and splits large ones, so files are of even size.
         """
         shuffled = rows.withColumn("part", F.expr(partition)).hint("rebalance", "part")
-        return self.with_parted(finish(shuffled), may_sort=True)
+        return self.with_parted(shuffled, may_sort=True)
 
     def with_parted(self, rows: DataFrame, may_sort: bool = False) -> Snapshot:
         """Write the rows by their column ``part``, from the tasks that they are in."""
