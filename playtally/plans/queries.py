@@ -11,7 +11,7 @@ from playtally.config import DEFAULT_RULES, Rules
 from playtally.dataset import START_DATE, TODAY, Dataset
 from playtally.events.enrich import MAIN_COLUMNS, enrich_export
 from playtally.functions.sql import aggregate, literal
-from playtally.operators.joins import stacked, without_matches
+from playtally.operators.joins import stacked
 from playtally.plans import csv_export, dashboards, editions, erasure, warehouse
 from playtally.plans.enriched_table import EnrichedTable, day_totals
 from playtally.plans.incremental import PlayerHistory, SessionHistory, UniqueEvents
@@ -100,6 +100,7 @@ def report_datasets_publish(
     return report.contents()
 
 
+@tuned
 def summary_change_feed(
     spark: SparkSession,
     folder: str,
@@ -110,12 +111,12 @@ def summary_change_feed(
     """Keep the summaries current as shards arrive, grow and are withdrawn. Returns each run's totals and changes."""
     data, output = Dataset(spark, folder, rules), output or scratch_folder(spark, "editions")
     export, store = data.table("game_events"), shards.ShardStore(spark, f"{output}/store")
-    unseen = without_matches(data.table("late_events").drop("delivered_at"), export, IDENTITY)
+    late = data.table("late_events").drop("delivered_at")
     is_unwanted = f"NOT ({shards.is_daily_shard('table_id', start_date)})"
     nights = [
         lambda: store.write(export.where(f"table_id <> {literal(NEWEST_SHARD)}")),
         lambda: store.reload(export, [NEWEST_SHARD]),
-        lambda: store.append(unseen, "unseen late events"),
+        lambda: store.append_unseen(late, export, "unseen late events"),
         lambda: store.withdraw(shards.shard_names(store.read().where(is_unwanted))),
     ]
     summaries, reports = summaries_under(store, f"{output}/tables", data.labels, rules=rules), []

@@ -15,7 +15,7 @@ from playtally.functions.sql import aggregate, identifier, literal, one_of, with
 from playtally.functions.text import stripped
 from playtally.operators.joins import key_set, stacked, with_matches, without_matches
 from playtally.runtime import collect_at_most
-from playtally.schema import FILE_ROW, PLAYER, SHARD_SCHEMA
+from playtally.schema import FILE_ROW, IDENTITY, PLAYER, SHARD_SCHEMA
 from playtally.sources import files
 from playtally.sources.versions import History, Snapshot, Version
 
@@ -143,6 +143,17 @@ class ShardStore:
             grown = stacked([_stored_rows(version[EVENTS].only(shard_names(delivery))), delivery])
             self._publish(version, grown, [], version[_ERASED], at, [name])
 
+    def append_unseen(self, delivery: DataFrame, seen: DataFrame, name: str) -> None:
+        """Like ``append``, for the rows whose identity is not among those ``seen``.
+
+        An identity includes the time, so only the period that the delivery covers is searched, and only once.
+        """
+        first, last = delivery.selectExpr("min(event_timestamp)", "max(event_timestamp)").first()
+        time = F.col("event_timestamp")
+        unseen = without_matches(delivery, seen.where(time.between(first, last) | time.isNull()), IDENTITY)
+        with files.stored_meanwhile(unseen) as rows:
+            self.append(rows, name)
+
     def withdraw(self, names: Collection[str]) -> None:
         """Take shards out of the store. The ledger keeps their names, so no ingest brings them back."""
         version = self.history.latest()

@@ -8,8 +8,9 @@ from playtally.events.enrich import enrich_export
 from playtally.plans import enriched_table
 from playtally.plans.enriched_table import EnrichedTable
 from playtally.runtime import TUNING, tuned
+from playtally.sources import files
 from playtally.sources.shards import ShardStore
-from tests.support import assert_same, event, export, recorded_tasks
+from tests.support import DAY, assert_same, event, export, recorded_tasks, settings, values
 
 LONG_SESSION = [event("e", second, "regular", mood="ok") for second in range(300)]
 
@@ -50,3 +51,16 @@ def test_a_tuned_job_leaves_the_session_alone_and_answers_in_it(spark):
     plain = spark.newSession()
     result = job(plain, count=3)
     assert result.sparkSession is plain and result.count() == 3 and TUNING.keys().isdisjoint(plain.conf.getAll)
+
+
+def test_a_delivery_is_compared_once_and_only_with_its_own_period(spark, tmp_path):
+    history = [event("e", -DAY - second) for second in range(1000)]
+    seen = files.store(export(spark, *history, *LONG_SESSION), f"{tmp_path}/seen")
+    delivery = export(spark, LONG_SESSION[0], LONG_SESSION[-1], *[event("late", 5, None)] * 2)
+    store = ShardStore(spark, f"{tmp_path}/store")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_tasks(spark, tmp_path) as tasks:
+        store.append_unseen(delivery, seen, "late")
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 2 * len(LONG_SESSION)
+    store.append_unseen(delivery, seen, "late")
+    store.append_unseen(export(spark), seen, "nothing")
+    assert values(store.read(), "event_name") == ["late", "late"]
