@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from playtally.functions.numbers import scaled
 from playtally.functions.params import last_entry, param_value
 from playtally.functions.partitions import BY_EVENT_DAY, by_session_day
 from playtally.functions.sql import aggregate, one_of, with_columns
-from playtally.operators.changes import Change
+from playtally.operators.changes import WEIGHT, Change
 from playtally.operators.columns import with_absent_as_null
 from playtally.operators.joins import (
     MAX_BROADCAST_BYTES,
@@ -191,18 +191,27 @@ def _index_entries(rows: DataFrame) -> DataFrame:
     return aggregate(rows, ["table_id", *UNIT, f"{BY_EVENT_DAY} AS day"], checks)
 
 
+@contextmanager
 def _marked_new(
     rows: DataFrame, stored: DataFrame, changed: Collection[str], reloaded: Collection[str]
-) -> AbstractContextManager[DataFrame]:
-    """The rows of a new shard are new. In a reloaded one, so are the copies of a row beyond those stored."""
+) -> Iterator[DataFrame]:
+    """The rows of a new shard are new. In a reloaded one, so are the copies of a row beyond those stored.
+
+    Copies are counted by their digests alone. Whole rows are numbered only where that count has grown.
+    """
     rows = with_columns(rows, {"was_new": one_of("table_id", sorted(changed))})
     if not reloaded:
-        return nullcontext(rows)
+        yield rows
+        return
     copy, is_reloaded = [DIGEST, "table_id"], one_of("table_id", reloaded)
-    again, held = rows.where(is_reloaded), aggregate(stored.where(is_reloaded), copy, {"held": "count(*)"})
+    digests = Change(stored, rows).through(lambda side: side.where(is_reloaded).select(*copy)).weighted()
+    counts = aggregate(digests, copy, {"held": f"count_if({WEIGHT} < 0)", "gain": f"sum({WEIGHT})"})
+    grown = broadcast_if_small(counts.where("gain > 0").drop("gain"))
+    again = join_on(rows, grown, copy)
     numbered = Timeline.of(again, copy, [FILE_ROW]).scan(again, {"copy_no": ROW_NUMBER})
-    compared = with_columns(join_on(numbered, held, copy, "left"), {"was_new": "copy_no > coalesce(held, 0)"})
-    return files.stored_meanwhile(rows.where(f"NOT {is_reloaded}").unionByName(compared.drop("copy_no", "held")))
+    others = with_columns(without_matches(rows, grown, copy), {"was_new": f"was_new AND NOT {is_reloaded}"})
+    with files.stored_meanwhile(with_columns(numbered, {"was_new": "copy_no > held"}).drop("copy_no", "held")) as told:
+        yield others.unionByName(told)
 
 
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:

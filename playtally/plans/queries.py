@@ -57,6 +57,7 @@ def enrich_events(
     return files.store(enrich_export(data.export, data.labels, start_date, rules), target).selectExpr(*MAIN_COLUMNS)
 
 
+@tuned
 def enriched_incremental_refresh(
     spark: SparkSession,
     folder: str,

@@ -64,3 +64,19 @@ def test_a_delivery_is_compared_once_and_only_with_its_own_period(spark, tmp_pat
     store.append_unseen(delivery, seen, "late")
     store.append_unseen(export(spark), seen, "nothing")
     assert values(store.read(), "event_name") == ["late", "late"]
+
+
+def test_a_reload_numbers_only_the_rows_that_gained_copies(spark, table, tmp_path):
+    table.store.append(export(spark, LONG_SESSION[7], *[event("late", 9, "regular")] * 2), "late")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        table.refresh()
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 2.5 * len(LONG_SESSION)
+    assert values(table.read().where("refresh_no = 2 AND was_new"), "event_name") == ["e", "late", "late"]
+    assert table.read().where("refresh_no = 2 AND NOT was_new").count() == len(LONG_SESSION)
+
+
+def test_a_tuned_job_reads_in_small_splits(spark, tmp_path):
+    spark.range(0, 3_000_000, 1, 2).selectExpr("xxhash64(id) AS noise").write.parquet(folder := f"{tmp_path}/rows")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        tasks = tuned(lambda session: session.read.parquet(folder))(spark).rdd.getNumPartitions()
+        assert (spark.read.parquet(folder).rdd.getNumPartitions(), tasks) == (1, 2)
