@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.config import DEFAULT_RULES, Rules
-from playtally.events.enrich import enrich, with_sparse_columns
+from playtally.events.enrich import enrich, with_rest_packed, with_sparse_columns
 from playtally.events.flatten import EXPORT_TYPES, SPARSE, ParamKeys, discover_keys, flatten_sparsely, since
 from playtally.events.labels import Labels
 from playtally.functions.numbers import scaled
@@ -34,7 +34,7 @@ from playtally.operators.timeline import ROW_NUMBER, Timeline
 from playtally.runtime import checkpointed, run_all
 from playtally.schema import FILE_ROW, IN_SESSION, SESSION, SESSION_ID
 from playtally.sources import files
-from playtally.sources.shards import DIGEST, ShardStore, read_shards
+from playtally.sources.shards import DIGEST, SKIP_BY, ShardStore, read_shards
 from playtally.sources.versions import History, Snapshot, Version, partitions_of
 
 # Rows that are enriched together: a session, or one shard's copies of an event outside any.
@@ -166,7 +166,7 @@ class EnrichedTable:
 
     def _enrich(self, nested: DataFrame, keys: ParamKeys, number: int) -> DataFrame:
         flat = flatten_sparsely(nested, keys, self.rules, keep=["table_id", DIGEST, "lone_event", "was_new"])
-        events = enrich(flat, self.labels, self.rules, _by_day)
+        events = with_rest_packed(flat, self.labels, lambda rows: enrich(rows, self.labels, self.rules, _by_day))
         return with_sparse_columns(events.withColumn("refresh_no", F.lit(number)), keys, self.labels).drop(SPARSE)
 
 
@@ -176,7 +176,8 @@ def _by_day(rows: DataFrame) -> DataFrame:
 
 
 def _with_days(table: Snapshot, rows: DataFrame) -> Snapshot:
-    return table.with_parted(with_columns(rows, {"part": BY_EVENT_DAY}))
+    skip_by = [*SKIP_BY, "event_datetime", SESSION_ID, "refresh_no"]
+    return table.with_parted(with_columns(rows, {"part": BY_EVENT_DAY}), skip_by=skip_by)
 
 
 def _named_for(stored: DataFrame, known: ParamKeys, keys: ParamKeys) -> DataFrame:

@@ -30,6 +30,7 @@ HISTORY_END = "events_20260114"
 NEWEST_SHARD = "events_20260115"
 
 
+@tuned
 def nightly_report_run(
     spark: SparkSession,
     folder: str,

@@ -25,6 +25,8 @@ DIGEST = "row_digest"
 # There is one shard a day, so this is centuries' worth.
 MAX_SHARDS = 100_000
 EVENTS = "events"
+# The columns by whose least and greatest values readers can skip files and pages of events.
+SKIP_BY = ("table_id", "event_date", "event_timestamp", "event_name", PLAYER)
 
 _ERASED = "erased_players"
 _DAILY_NAME = r"\Aevents_[0-9]{8}\z"
@@ -191,7 +193,7 @@ class ShardStore:
             export = without_matches(export, key_set(erased.read(), [PLAYER]), [PLAYER])
         before, content = version[EVENTS], export.drop("table_id", SHARD, FILE_ROW, DIGEST).schema
         tags = {DIGEST: f"xxhash64({', '.join(_hashed_values(content))})", "part": "table_id"}
-        shards = before.without(replacing).with_parted(with_columns(export, tags))
+        shards = before.without(replacing).with_parted(with_columns(export, tags), skip_by=SKIP_BY)
         if before.exists:
             shards = replace(shards, schema=stacked(each.only([]).read() for each in (before, shards)).schema)
         written = shards.only(shards.changed_since(before.folders)).read()

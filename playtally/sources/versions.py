@@ -7,7 +7,7 @@ readers and retried tasks see everything as it was. A folder has one writer at a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
@@ -73,9 +73,9 @@ class Snapshot:
         shuffled = rows.withColumn("part", F.expr(partition)).hint("rebalance", "part")
         return self.with_parted(shuffled, may_sort=True)
 
-    def with_parted(self, rows: DataFrame, may_sort: bool = False) -> Snapshot:
+    def with_parted(self, rows: DataFrame, may_sort: bool = False, skip_by: Sequence[str] = ()) -> Snapshot:
         """Write the rows by their column ``part``, from the tasks that they are in."""
-        written = files.write_new(rows, f"{self.root}/{self.name}", "part", may_sort)
+        written = files.write_new(rows, f"{self.root}/{self.name}", "part", may_sort, skip_by)
         names = (unquote(folder.partition("=")[2]).replace(_UNNAMED_PARTITION, "") for folder in written)
         return self._with(rows.drop("part"), dict(zip(names, written)))
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as parquet
 import pytest
 
-from playtally.events.enrich import enrich_export
+from playtally.events import flatten
+from playtally.events.enrich import enrich, enrich_export, with_rest_packed
+from playtally.events.labels import Labels
 from playtally.plans import enriched_table
 from playtally.plans.enriched_table import EnrichedTable
 from playtally.runtime import TUNING, tuned
 from playtally.sources import files
 from playtally.sources.shards import ShardStore
-from tests.support import DAY, assert_same, event, export, recorded_tasks, settings, values
+from tests.support import DAY, assert_same, entry, event, export, recorded_tasks, settings, values
 
 LONG_SESSION = [event("e", second, "regular", mood="ok") for second in range(300)]
 
@@ -80,3 +83,35 @@ def test_a_tuned_job_reads_in_small_splits(spark, tmp_path):
     with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
         tasks = tuned(lambda session: session.read.parquet(folder))(spark).rdd.getNumPartitions()
         assert (spark.read.parquet(folder).rdd.getNumPartitions(), tasks) == (1, 2)
+
+
+def test_a_few_undeclared_keys_need_no_lambdas_and_come_out_as_from_the_map(spark, labels, tmp_path, monkeypatch):
+    params = [entry("mood", "sad"), entry(None, "x"), None, entry("mood", "ok"), entry("gone", 1), entry("gone", None)]
+    params += [entry("a.b", 1.5), entry("a__b", 0), entry("Mood", ""), entry("current_question_index", "junk")]
+    rows = [event("e", event_params=params, user_properties=[entry("mood", 7)]), event("e", 1, event_params=None)]
+    events = files.store(export(spark, *rows), f"{tmp_path}/events")
+    listed = enrich_export(events, labels)
+    monkeypatch.setattr(flatten, "MAX_LISTED_KEYS", 0)
+    mapped = enrich_export(events, labels)
+    assert "lambdafunction" in mapped._jdf.queryExecution().optimizedPlan().toJSON().lower()
+    assert "lambdafunction" not in listed._jdf.queryExecution().optimizedPlan().toJSON().lower()
+    assert_same(listed, mapped)
+
+
+@pytest.mark.parametrize("inline_limit", [0, 10])
+def test_packed_columns_come_back_in_place_and_labelled_once(spark, inline_limit):
+    pairs = "('geo__country', 'TR', 'DE'), ('geo__country', 'DE', 'FR'), ('event_name', 'e', 'Event')"
+    labels = Labels(spark.sql(f"VALUES {pairs} AS labels(field_name, raw_value, label)"), inline_limit)
+    flat = flatten.flatten(export(spark, event("e", geo={"country": "TR"}, spent_to="key"), event("f", 1, gold=2)))
+    packed, plain = with_rest_packed(flat, labels, lambda rows: enrich(rows, labels)), enrich(flat, labels)
+    assert packed.columns == plain.columns
+    assert_same(packed, plain)
+
+
+def test_stored_events_have_statistics_only_for_what_readers_skip_by(table):
+    for rows in (table.store.read(), table.read()):
+        group = parquet.read_metadata(rows.inputFiles()[0].removeprefix("file://")).row_group(0)
+        known = {column["path_in_schema"] for column in group.to_dict()["columns"] if column["is_stats_set"]}
+        assert {"table_id", "event_date", "event_timestamp", "user_pseudo_id"} <= known and len(known) < 10
+        assert rows.where("platform IS NULL").count() == len(LONG_SESSION) + 1
+    assert table.read().where("event_params__mood = 'ok'").count() == len(LONG_SESSION)
